@@ -54,11 +54,11 @@ def upsert_lesson_progress(spark: SparkSession, source: Source, *, target: str |
     judged = materialize(_judged_submissions(t))
     recency = F.struct("ocorrido_em", "envio_id")
     winners = last_per_key(judged.where(F.size("rules") == 0).drop("rules", "recebido_em"), _PAIR, recency)
-    current = stored.select(*_PAIR, "id", recency.alias("set_by"))
+    current = stored.select(*_PAIR, "id", "action", recency.alias("set_by"))
     is_newer = F.isnull("set_by.envio_id") | (recency > F.col("set_by"))
     changes = materialize(winners.join(current, _PAIR, "left").where(is_newer).drop("set_by"))
 
-    updated = changes.where("id IS NOT NULL").withColumn("action", F.lit("updated"))
+    updated = changes.where("id IS NOT NULL").fillna("updated", "action")
     inserted = changes.where("id IS NULL").withColumn("action", F.lit("inserted"))
     inserted = number_in_any_order(inserted, "id", _PAIR, highest_id(stored))
     kept = stored.join(broadcast_if_small(updated), "id", "left_anti")

@@ -35,7 +35,9 @@ def segment_students(
     points = materialize(students.groupBy(figures).count()).select(point.alias("features"), "count")
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, weightCol="count", predictionCol="segment", maxIter=50, tol=1e-3).fit(points)
+        # The block solver fails if there are fewer distinct points than segments.
+        means = KMeans(k=k, seed=seed + start, weightCol="count", maxIter=50, tol=1e-3, solver="row")
+        return means.setPredictionCol("segment").fit(points)
 
     best = min(run_together(spark, fit, range(starts)).values(), key=lambda model: model.summary.trainingCost)
     return best.transform(students.withColumn("features", point)).drop("features")

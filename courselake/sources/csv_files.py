@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courselake.operators.frames import union_all
 from courselake.schema import STORED
 from courselake.sources.files import Location
 
 # Spark skips names that start with an underscore, so this folder is not mistaken for the files of a table.
-_IRREGULAR = "_irregular"
+_IRREGULAR = "_irregular/lines"
 
 # RFC 4180 in UTF-8. Text keeps its spaces, and null (nothing) stays apart from the empty string ("").
 _EXPORT_DIALECT = {
@@ -28,10 +29,10 @@ def write_delivery_files(lines: DataFrame, folder: str) -> str:
     A line that a text file would alter, because it has a line break or starts like a byte-order mark, is kept as JSON
     beside the others. So is a line for an unknown table, whose name may not be usable as a folder.
     """
-    is_regular = F.col("tabela").isin(list(STORED)) & ~F.coalesce("texto", F.lit("")).rlike(r"[\r\n]|\A﻿")
+    is_regular = F.col("tabela").isin(list(STORED)) & ~F.coalesce("texto", F.lit("")).rlike(r"[\r\n]|\A\uFEFF")
     lines = lines.select("tabela", "texto")
     lines.where(is_regular).write.partitionBy("tabela").text(folder)
-    lines.where(~is_regular).write.json(f"{folder}/{_IRREGULAR}/lines")
+    lines.where(~is_regular).write.json(f"{folder}/{_IRREGULAR}")
     return folder
 
 
@@ -42,10 +43,14 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.schema("texto string, tabela string")
     columns = ["tabela", "nullif(texto, '') AS texto", "_metadata.file_path AS file"]
-    lines = reader.text(folder).selectExpr(*columns)
-    if Location(spark, irregular := f"{folder}/{_IRREGULAR}/lines").exists():
-        return lines.union(reader.json(irregular).selectExpr(*columns))
-    return lines
+    parts = []
+    if Location(spark, f"{folder}/tabela=*").last_match():
+        parts.append(reader.text(folder))
+    if Location(spark, f"{folder}/{_IRREGULAR}").exists():
+        parts.append(reader.json(f"{folder}/{_IRREGULAR}"))
+    if not parts:
+        raise FileNotFoundError(f"{folder} has no folder named tabela=<table>.")
+    return union_all(part.selectExpr(*columns) for part in parts)
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
