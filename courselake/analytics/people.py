@@ -26,9 +26,14 @@ def search_names(
     Similarity is the share of trigrams that the two have in common, so case, word order and spacing do not matter.
     """
     t = open_tables(spark, source)
-    names = union_all(t[n].selectExpr(f"'{n}' AS table_name", "id", "nome") for n in ("alunos", "instrutores", "categorias"))
+    searched = ("alunos", "instrutores", "categorias")
+    names = union_all(t[table].selectExpr(f"'{table}' AS table_name", "id", "nome") for table in searched)
     wanted = trigrams(F.lit(text))
-    compared = computed_once(names, "pieces", trigrams(F.col("nome")))
+    # A name can share only those trigrams whose letters it contains, which rules most names out cheaply.
+    lowered = computed_once(names, "lowered", F.lower("nome"))
+    at_most = F.size(F.filter(wanted, lambda piece: F.contains(F.col("lowered"), F.trim(piece))))
+    hopeful = lowered.where(at_most >= F.ceil(exactly(threshold) * F.size(wanted)))
+    compared = computed_once(hopeful, "pieces", trigrams(F.col("nome")))
     compared = computed_once(compared, "n_shared", F.size(F.array_intersect("pieces", wanted)))
     n_either = F.size("pieces") + F.size(wanted) - F.col("n_shared")
     matches = compared.where((F.size("pieces") > 0) & (F.col("n_shared") >= exactly(threshold) * n_either))
@@ -43,7 +48,8 @@ def duplicate_student_groups(spark: SparkSession, source: Source) -> DataFrame:
     students = open_tables(spark, source).alunos
     birth = F.col("data_nascimento").cast("string")
     identity = F.when(birth != EARLIEST_BIRTH, F.concat_ws(" ", birth, tidy_name(F.col("nome"))))
-    clues = students.select("id", F.posexplode(F.array(mailbox(F.col("email")), identity)).alias("kind", "clue")).dropna()
+    both = F.array(mailbox(F.col("email")), identity)
+    clues = students.select("id", F.posexplode(both).alias("kind", "clue")).dropna()
 
     # Linking each account to the lowest one with the same clue connects as much as linking all pairs would.
     shared = clues.groupBy("kind", "clue").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed
 from courselake.operators.joins import HotKeys, lookup
-from courselake.plans.curriculum import course_lengths, course_lessons, own_course_progress, teaching_order, with_position
+from courselake.plans.curriculum import (
+    course_lengths,
+    course_lessons,
+    own_course_progress,
+    teaching_order,
+    with_position,
+)
 from courselake.schema import ACTIVE, COMPLETED
 from courselake.sources.tables import Source, open_tables
 

@@ -29,7 +29,10 @@ def approx_instructor_reach(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("aluno_id", SKETCH_BITS).alias("students"))
         .join(keyed(t.cursos, "curso_id", "instrutor_id"), "curso_id")
         .groupBy("instrutor_id")
-        .agg(F.sum("n").alias("n_enrollments"), F.hll_sketch_estimate(F.hll_union_agg("students")).alias("approx_students"))
+        .agg(
+            F.sum("n").alias("n_enrollments"),
+            F.hll_sketch_estimate(F.hll_union_agg("students")).alias("approx_students"),
+        )
     )
 
 

@@ -1,5 +1,6 @@
 WITH cohorts AS (
-    SELECT aluno_id, date_trunc('month', min(data_matricula)) AS began, count(*) OVER (PARTITION BY began) AS cohort_size
+    SELECT aluno_id, date_trunc('month', min(data_matricula)) AS began,
+           count(*) OVER (PARTITION BY began) AS cohort_size
     FROM matriculas GROUP BY aluno_id
 )
 SELECT strftime(began, '%Y-%m') AS cohort,

@@ -11,7 +11,7 @@ from courselake import defaults
 from courselake.functions.dates import HOUR, month_label, period_number, utc_date
 from courselake.functions.exact import percentage
 from courselake.operators.frames import keyed, union_all
-from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.joins import lookup
 from courselake.operators.ordered import KeyOrder
 from courselake.plans.changes import is_delete
 from courselake.schema import ACTIVE, CANCELLED, COMPLETED
@@ -85,14 +85,16 @@ def submissions_after_cancellation(spark: SparkSession, source: Source) -> DataF
     state = F.when(is_delete(), "deleted").otherwise(F.col("status")).alias("state")
     changes = t.matriculas_mudancas.select("matricula_id", "ocorrido_em", F.struct("mudanca_id", state).alias("change"))
     submissions = t.progresso_envios.select("envio_id", "matricula_id", "ocorrido_em").dropna()
-    events = union_all([submissions, changes])
+    # The stored status acts as a change with no id and no time, which puts it below and before all real ones.
+    exported = F.struct(F.lit(None).cast("bigint").alias("mudanca_id"), F.col("status").alias("state"))
+    stored = keyed(t.matriculas.where(F.col("status") == CANCELLED), "matricula_id", exported.alias("change"))
+    events = union_all([submissions, changes, stored])
 
     # A change has no envio_id, and so comes before the submissions of the same instant.
-    hot = HotKeys(events, "matricula_id")
-    order = KeyOrder("matricula_id", ["ocorrido_em", "envio_id"], period_number(F.col("ocorrido_em"), HOUR) if hot else None)
-    judged = order.running(events.distinct(), in_force=(F.max, F.col("change"))).where("envio_id IS NOT NULL")
-
-    by_change = judged.where(F.col("in_force.state").isin(CANCELLED, "deleted")).select(*submissions.columns, "in_force.*")
-    cancelled = keyed(t.matriculas.where(F.col("status") == CANCELLED), "matricula_id", state="status")
-    by_export = lookup(judged.where("in_force IS NULL").select(submissions.columns), cancelled, "matricula_id", hot=hot)
-    return union_all([by_change, by_export]).select(*submissions.columns, "state", "mudanca_id")
+    hour = period_number(F.col("ocorrido_em"), HOUR)
+    order = KeyOrder.suited_to(events, "matricula_id", ["ocorrido_em", "envio_id"], hour)
+    return (
+        order.running(order.distinct(events), in_force=(F.max, F.col("change")))
+        .where(F.col("envio_id").isNotNull() & F.col("in_force.state").isin(CANCELLED, "deleted"))
+        .select(*submissions.columns, "in_force.state", "in_force.mudanca_id")
+    )

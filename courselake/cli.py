@@ -75,7 +75,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, source, show, parquet, csv = (options.pop(key) for key in ("job", "source", "show", "save_parquet", "save_csv"))
+    job, source = options.pop("job"), options.pop("source")
+    show, parquet, csv = options.pop("show"), options.pop("save_parquet"), options.pop("save_csv")
     if "every" in options:
         options["pace"] = Pace(options.pop("batch_bytes"), options.pop("every"))
     logging.basicConfig()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from courselake.concurrency import run_together
 from courselake.operators.frames import empty_frame, keyed, union_all
-from courselake.operators.joins import HotKeys, broadcast_if_small, lookup
+from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.sizes import broadcast_if_small
 from courselake.schema import CANCELLED, CASCADE, RESTRICT, STORED, children_of
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables, working_copy
@@ -58,7 +59,9 @@ def delete_rows(t: Tables, name: str, rows: DataFrame, warehouse: Warehouse) ->
 
     if any(table not in warehouse for table in remaining) or not requested.isEmpty():
         warehouse.commit(replace=remaining)
-    return union_all(ids.selectExpr(f"'{table}' AS table_name", "id AS row_id", "root_id") for table, ids in deleted.items())
+    return union_all(
+        ids.selectExpr(f"'{table}' AS table_name", "id AS row_id", "root_id") for table, ids in deleted.items()
+    )
 
 
 def delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,7 +121,7 @@ def delete_courses_cascade(
 def delete_enrollments_cascade(
     spark: SparkSession, source: Source, *, target: str | None = None, before: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Purge the cancelled enrollments that began before a date, with their progress and reviews, and list those rows."""
+    """Purge and list the cancelled enrollments that began before a date, with their progress and reviews."""
     names = ["matriculas", "progresso_aulas", "avaliacoes"]
     warehouse = working_copy(open_tables(spark, source), names, target, "delete_enrollments")
     t = open_tables(spark, warehouse)

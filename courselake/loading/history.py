@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed, union_all
-from courselake.operators.joins import broadcast_if_small
 from courselake.operators.ordered import KeyOrder
+from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete
 from courselake.sources.tables import Source, open_tables
 from courselake.sources.warehouse import open_warehouse
@@ -34,7 +34,7 @@ def enrollment_history(spark: SparkSession, source: Source, *, target: str | Non
 
     chunk = F.shiftright("mudanca_id", CHANGE_ID_BITS_PER_CHUNK)
     order = KeyOrder.suited_to(feed, "matricula_id", ["mudanca_id"], chunk)
-    versions = union_all([stored.join(touched, "matricula_id", "left_semi"), changes.distinct()])
+    versions = order.distinct(union_all([stored.join(touched, "matricula_id", "left_semi"), changes]))
     versions = order.previous(versions, "state_before", "state").where("NOT state <=> state_before")
     versions = order.following(order.running(versions, version=(F.sum, F.lit(1))), "valid_to", "valid_from")
 

@@ -145,7 +145,14 @@ def import_course_trees(spark: SparkSession, source: Source, *, target: str | No
             rows = lookup(rows, parents, ["lote_id", parent_key]).withColumn(parent_key, F.col("new_id"))
         rows = number_in_order(materialize(rows), "id", "linha_id", after=highest_id(t[table.name]))
         staged[table.name] = warehouse.stage(table.name, rows.select(*table.columns, "linha_id", "lote_id", "old_id"))
-        mapping = [f"'{table.name}' AS tabela", "old_id", "id AS new_id", f"bigint({parent_key or 'NULL'}) AS new_parent_id"]
-        mappings.append(staged[table.name].read(spark).selectExpr("lote_id", "linha_id", *mapping))
+        mapping = staged[table.name].read(spark).selectExpr(
+            "lote_id",
+            "linha_id",
+            f"'{table.name}' AS tabela",
+            "old_id",
+            "id AS new_id",
+            f"bigint({parent_key or 'NULL'}) AS new_parent_id",
+        )
+        mappings.append(mapping)
     warehouse.commit(replace=staged)
     return union_all(mappings).drop("lote_id")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed, last_per_key, union_all
-from courselake.operators.joins import HotKeys, broadcast_if_small, lookup
+from courselake.operators.joins import HotKeys, lookup
 from courselake.operators.numbering import highest_id, number_in_any_order
+from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete, latest_changes, newer_than
 from courselake.quality.rules import REQUIRED, fault_if
 from courselake.quality.submissions import with_broken_rules

@@ -1,7 +1,8 @@
 WITH named AS (
     SELECT 'advanced' AS request, id AS curso_id FROM cursos WHERE nivel = 'avancado'
     UNION ALL
-    SELECT 'unused', id FROM cursos WHERE id NOT IN (SELECT curso_id FROM matriculas UNION SELECT curso_id FROM avaliacoes)
+    SELECT 'unused', id FROM cursos
+    WHERE id NOT IN (SELECT curso_id FROM matriculas UNION SELECT curso_id FROM avaliacoes)
 ), blocking AS (
     SELECT request, 'matriculas' AS table_name, id AS row_id FROM named JOIN matriculas USING (curso_id)
     UNION ALL SELECT request, 'avaliacoes', id FROM named JOIN avaliacoes USING (curso_id)

@@ -1,5 +1,6 @@
 WITH counting AS MATERIALIZED (
-    SELECT linha_id, lote_id, tabela, v['id']::BIGINT AS old_id, coalesce(v['curso_id'], v['modulo_id'])::BIGINT AS parent
+    SELECT linha_id, lote_id, tabela, v['id']::BIGINT AS old_id,
+           coalesce(v['curso_id'], v['modulo_id'])::BIGINT AS parent
     FROM ${sound_rows}
     QUALIFY linha_id = min(linha_id) OVER (PARTITION BY lote_id, tabela, old_id)
 ), new_courses AS (

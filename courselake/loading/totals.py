@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courselake.functions.dates import instant
 from courselake.functions.exact import total_or_zero
 from courselake.operators.frames import keyed, union_all
-from courselake.operators.joins import broadcast_if_small
+from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete
 from courselake.plans.measures import is_paying
 from courselake.schema import ACTIVE
@@ -42,7 +42,7 @@ class CourseTotals:
         return self._warehouse.read(TOTALS)
 
     def after(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The totals after some changes, and the versions to append with them. Repeated and outdated changes are void."""
+        """The totals after some changes, and the versions to append. Repeated and outdated changes have no effect."""
         row = F.when(~is_delete(), F.struct(*_VALUES)).alias("row")
         incoming = changes.select("matricula_id", "mudanca_id", row, F.lit(True).alias("is_incoming"))
         history = [self._stored, *([self._warehouse.read(VERSIONS)] if VERSIONS in self._warehouse else [])]

@@ -57,21 +57,26 @@ def predict_rating_from_comment(
     return predictions.selectExpr("id", "nota", "greatest(1D, least(5D, prediction)) AS predicted")
 
 
-def review_themes(
-    spark: SparkSession, source: Source, *, min_share: float = 0.01, low_rating: int = 2
-) -> DataFrame:
-    """Discover what review comments keep talking about, and rank those themes by their part in each course's low ratings.
+def review_themes(spark: SparkSession, source: Source, *, min_share: float = 0.01, low_rating: int = 2) -> DataFrame:
+    """Discover the recurring themes of review comments, and rank them by their part in each course's low ratings.
 
     A theme is the subject of a clause, such as the audio or the final project, that at least ``min_share`` of all such
     clauses have. There is one row per course and theme in its reviews. ``excess_low`` is how many more of those reviews
-    are rated ``low_rating`` or less than the course's commented reviews would lead one to expect, and ``position`` 1 has
-    the most. ``example`` is a clause on the theme from its lowest-rated review.
+    are rated ``low_rating`` or less than the course's commented reviews would lead one to expect, and ``position`` 1
+    has the most. ``example`` is a clause on the theme from its lowest-rated review.
     """
     t = open_tables(spark, source)
     reviews = _commented(t.avaliacoes).withColumn("is_low", F.col("nota") <= low_rating)
     clauses = reviews.withColumn("clause", F.explode(F.split(F.lower("comentario"), _CLAUSE_BREAK)))
-    subjects = {"noun": F.regexp_extract("clause", _SUBJECT, 1), "next_word": F.regexp_extract("clause", _SUBJECT, 2)}
-    mentions = clauses.select("id", "curso_id", "nota", "is_low", F.trim("clause").alias("clause")).withColumns(subjects)
+    mentions = clauses.select(
+        "id",
+        "curso_id",
+        "nota",
+        "is_low",
+        F.trim("clause").alias("clause"),
+        F.regexp_extract("clause", _SUBJECT, 1).alias("noun"),
+        F.regexp_extract("clause", _SUBJECT, 2).alias("next_word"),
+    )
     mentions = materialize(mentions.where("noun <> ''"))
 
     per_course = (
@@ -100,8 +105,8 @@ def review_themes(
 
 def _recurring_subjects(mentions: DataFrame, min_share: float) -> DataFrame:
     """``(noun, theme)`` for the nouns that recur and have at least ``min_share`` of the mentions."""
-    usual = F.max(F.struct("count", "next_word"))
-    nouns = mentions.groupBy("noun", "next_word").count().groupBy("noun").agg(F.sum("count").alias("n"), usual.alias("usual"))
+    phrases = mentions.groupBy("noun", "next_word").count()
+    nouns = phrases.groupBy("noun").agg(F.sum("count").alias("n"), F.max(F.struct("count", "next_word")).alias("usual"))
     second_word = F.when(F.col("usual.count") >= COMPOUND_SHARE * F.col("n"), F.col("usual.next_word"))
     recurring = nouns.where(F.col("n") >= max(2, min_share * mentions.count()))
     return materialize(recurring.select("noun", F.rtrim(F.concat_ws(" ", "noun", second_word)).alias("theme")))

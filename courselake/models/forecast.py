@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed
@@ -14,6 +14,7 @@ from courselake.sources.tables import Source, open_tables
 
 # A week counts half as much as one that is this many weeks more recent.
 HALF_LIFE_WEEKS = 10
+DECAY = 0.5 ** (1 / HALF_LIFE_WEEKS)
 # A category's own weekly pattern is blended with the platform's, which weighs as much as this many enrollments.
 PATTERN_PRIOR = 2000
 
@@ -33,16 +34,18 @@ def forecast_enrollments(
     daily = materialize(by_category.groupBy("categoria_id", "day").agg(F.count("*").alias("actual")))
 
     # Week 0 ends on learn_through. Earlier weeks have positive ages and coming ones negative.
-    age, weekday, decay = F.floor(F.datediff(F.lit(learn_through), "day") / 7), F.weekday("day"), 0.5 ** (1 / HALF_LIFE_WEEKS)
-    history = daily.where(F.col("day") <= learn_through).withColumn("weighted", F.col("actual") * F.pow(decay, age))
+    age = F.floor(F.datediff(F.lit(learn_through), "day") / 7)
+    weekday = F.weekday("day")
+    history = daily.where(F.col("day") <= learn_through).withColumn("weighted", F.col("actual") * F.pow(DECAY, age))
     by_weekday = F.array(*(F.sum(F.when(weekday == i, F.col("weighted")).otherwise(0.0)) for i in range(7)))
     sums = history.groupBy("categoria_id").agg(
         F.sum("weighted").alias("total"), F.sum(F.col("weighted") * age).alias("moment"), by_weekday.alias("pattern")
     )
+
     platform = [value or 0.0 for value in history.agg(by_weekday).first()[0]]
     prior = F.lit([PATTERN_PRIOR * value / (sum(platform) or 1.0) for value in platform])
     share = (F.col("pattern")[weekday] + prior[weekday]) / (F.col("total") + PATTERN_PRIOR)
-    forecast = F.greatest(_trend_line(F.col("total"), F.col("moment"), decay, age) * share, F.lit(0.0))
+    forecast = F.greatest(_trend_line(F.col("total"), F.col("moment"), age) * share, F.lit(0.0))
 
     horizon = F.explode(F.sequence(F.lit(learn_through + timedelta(days=1)), F.lit(last_day))).alias("day")
     return (
@@ -53,13 +56,13 @@ def forecast_enrollments(
     )
 
 
-def _trend_line(total: Column, moment: Column, decay: float, age: Column) -> Column:
+def _trend_line(total: Column, moment: Column, age: Column) -> Column:
     """The weighted least-squares line through the weekly totals, at a given age.
 
     Weeks without enrollments count as 0, all the way back, so the ages follow a geometric distribution whose mean and
     variance are known, and the line needs only two sums over the data.
     """
-    mean_age, age_variance = decay / (1 - decay), decay / (1 - decay) ** 2
-    mean = total * (1 - decay)
-    slope = (moment * (1 - decay) - mean * mean_age) / age_variance
+    mean_age, age_variance = DECAY / (1 - DECAY), DECAY / (1 - DECAY) ** 2
+    mean = total * (1 - DECAY)
+    slope = (moment * (1 - DECAY) - mean * mean_age) / age_variance
     return mean + slope * (age - mean_age)

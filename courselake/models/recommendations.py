@@ -32,7 +32,7 @@ def recommend_courses(
     overlaps = audience_overlaps(lookup(earlier, keyed(t.cursos, "curso_id"), "curso_id", "left_semi"))
     taken = overlaps.memberships
 
-    closest = overlaps.top_partners(neighbours).selectExpr("item", "other_item", f"n_shared / (size + {SHRINKAGE}) AS vote")
+    closest = overlaps.top_partners(neighbours).withColumn("vote", F.col("n_shared") / (F.col("size") + SHRINKAGE))
     votes = lookup(taken, closest, "item").selectExpr("member", "other_item AS item", "vote")
     scores = (
         union_all([votes, _popular_offers(taken, overlaps.sizes, k), taken.withColumn("is_taken", F.lit(True))])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake import defaults
@@ -24,12 +24,10 @@ def segment_students(
     """
     students = materialize(open_tables(spark, source).matriculas.groupBy("aluno_id").agg(*student_measures()))
     figures = students.columns[1:]
-    logs = [F.log1p(name) for name in figures]
-    spreads = students.agg(*(F.array(F.avg(value), F.stddev_pop(value), F.max(value) - F.min(value)) for value in logs)).first()
-    if not any(extent for _, _, extent in spreads):
+    axes = _standardised_logs(students, figures)
+    if not axes:
         return students.withColumn("segment", F.lit(0))
-    scaled = ((value - mean) / deviation if extent else F.lit(0.0) for value, (mean, deviation, extent) in zip(logs, spreads))
-    point = array_to_vector(F.array(*scaled))
+    point = array_to_vector(F.array(*axes))
 
     # Most students share their figures with many others, so each distinct point is fitted once, with a weight.
     points = materialize(students.groupBy(figures).count()).select(point.alias("features"), "count")
@@ -41,3 +39,10 @@ def segment_students(
 
     best = min(run_together(spark, fit, range(starts)).values(), key=lambda model: model.summary.trainingCost)
     return best.transform(students.withColumn("features", point)).drop("features")
+
+
+def _standardised_logs(rows: DataFrame, columns: list[str]) -> list[Column]:
+    """``ln(1 + x)`` of each column, scaled to mean 0 and variance 1. A constant column is left out."""
+    logs = [F.log1p(name) for name in columns]
+    summaries = rows.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()
+    return [(x - mean) / deviation for x, (mean, deviation, varies) in zip(logs, summaries) if varies]

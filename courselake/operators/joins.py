@@ -9,37 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courselake.operators.sizes import fits_broadcast, shuffle_partitions
+
 PROBE_FRACTION = 0.01
 MIN_HOT_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That bounds any frame that only filters, aggregates or joins by key. Spark's own estimate for such a frame
-    multiplies the sizes of joined inputs, and so rules out broadcasts that are safe.
-    """
-    budget = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget >= 0 and inputs.hasNext():
-        budget -= int(inputs.next().stats().sizeInBytes())
-    return budget >= 0
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """For joins between unique keys, where the other side has no hot key to look for."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 class HotKeys:
     """The most frequent keys of a frame, found when first needed.
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselake.operators.joins import shuffle_partitions
+from courselake.operators.sizes import shuffle_partitions
 
 BUCKETS_PER_PARTITION = 8
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators.frames import union_all
 from courselake.operators.joins import HotKeys
+from courselake.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -32,6 +33,10 @@ class KeyOrder:
         """Pay for the extra shuffles of chunking only if ``rows`` has a hot key."""
         return cls(key, order, chunk if HotKeys(rows, key) else None)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows. Without a hot key, this shares its shuffle with the windows that follow."""
+        return (rows.repartition(self.key) if self.chunk is None else rows).distinct()
+
     def previous(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add the ``value`` of the row before, which is null for a key's first row."""
         return self._neighbour(rows, name, value, 1)
@@ -48,7 +53,7 @@ class KeyOrder:
 
         # Each chunk is headed by one extra row that stands for all earlier chunks of its key.
         values = {name: value for name, (_, value) in totals.items()}
-        chunked = rows.withColumns({"_chunk": self.chunk, "_is_row": F.lit(True), **values})
+        chunked = materialize(rows.withColumns({"_chunk": self.chunk, "_is_row": F.lit(True), **values}))
         earlier = Window.partitionBy(self.key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         heads = (
             chunked.groupBy(self.key, "_chunk")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from courselake.functions.exact import exactly
 from courselake.operators.frames import top_per_key, union_all
-from courselake.operators.joins import HotKeys, lookup, shuffle_partitions
+from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.sizes import broadcast_if_small, shuffle_partitions
 from courselake.sources.scratch import materialize
 
 MAX_SETS_PER_ORDINARY_MEMBER = 200
@@ -48,17 +49,20 @@ class Overlaps:
             "stack(2, item, other_item, other_item, item) AS (item, other_item)", "n_shared"
         )
         if self._profiles:
-            pairs = _merge(pairs, self._profiles.best_partners(k))
+            # Where a pair is in both, its whole count is the larger.
+            both = union_all([pairs, self._profiles.best_partners(k)])
+            pairs = both.groupBy("item", "other_item").agg(F.max("n_shared").alias("n_shared"))
         return self._with_sizes(top_per_key(pairs, "item", [F.desc("n_shared"), "other_item"], k))
 
     def similar_pairs(self, min_similarity: float | Decimal) -> DataFrame:
         """Every pair whose Jaccard similarity reaches a positive threshold, as ``(item, other_item, similarity)``."""
         if min_similarity <= 0:
             raise ValueError("min_similarity must be above 0, or every pair of sets would qualify.")
-        pairs = self._pairs_with_an_ordinary_member()
+        similar = _similar_enough(self._with_sizes(self._pairs_with_an_ordinary_member()), min_similarity)
         if self._profiles:
-            pairs = _merge(pairs, self._profiles.similar_pairs(self.sizes, min_similarity))
-        similar = _similar_enough(self._with_sizes(pairs), min_similarity)
+            similar, by_busy = materialize(similar), self._profiles.similar_pairs(self.sizes, min_similarity)
+            only_busy = by_busy.join(broadcast_if_small(similar), ["item", "other_item"], "left_anti")
+            similar = union_all([similar, only_busy])
         return similar.selectExpr("item", "other_item", "n_shared / (size + other_size - n_shared) AS similarity")
 
     def _pairs_with_an_ordinary_member(self) -> DataFrame:
@@ -91,9 +95,8 @@ class _Profiles:
 
         members = lookup(busy_memberships.withColumnRenamed("item", "profile"), names, "profile", "left_semi")
         members = materialize(members)
-        spread = members.repartition(shuffle_partitions(members.sparkSession), "profile")
         self.overlaps = materialize(
-            lookup(spread, _as_other(members, "member"), "member", hot=HotKeys(members, "member"))
+            _fan_out(members, _as_other(members, "member"), ["member"])
             .groupBy("profile", "other_profile")
             .agg(F.count("*").alias("n_shared"))
         )
@@ -120,17 +123,18 @@ class _Profiles:
         """The pairs that are similar enough by busy members alone, found by profile and size before they are listed."""
         items = materialize(self.of_item.join(sizes, "item"))
         kinds = items.select("profile", "size").distinct()
-        near = lookup(self.overlaps, kinds, "profile").where(F.col("n_shared") >= exactly(min_similarity) * F.col("size"))
+        is_possible = F.col("n_shared") >= exactly(min_similarity) * F.col("size")
+        near = lookup(self.overlaps, kinds, "profile").where(is_possible)
         similar = materialize(_similar_enough(lookup(near, _as_other(kinds), "other_profile"), min_similarity))
-        halves = lookup(items, similar, ["profile", "size"])
-        return lookup(halves, _as_other(items), ["other_profile", "other_size"]).where("item < other_item")
+        halves = materialize(lookup(items, similar, ["profile", "size"]))
+        return _fan_out(halves, _as_other(items), ["other_profile", "other_size"]).where("item < other_item")
 
 
 def _similar_enough(pairs: DataFrame, min_similarity: float | Decimal) -> DataFrame:
     return pairs.where(F.col("n_shared") >= exactly(min_similarity) * F.expr("size + other_size - n_shared"))
 
 
-def _merge(whole_counts: DataFrame, busy_counts: DataFrame) -> DataFrame:
-    """One row per pair. Where both frames have it, the whole count is the larger."""
-    both = union_all(pairs.select("item", "other_item", "n_shared") for pairs in (whole_counts, busy_counts))
-    return both.groupBy("item", "other_item").agg(F.max("n_shared").alias("n_shared"))
+def _fan_out(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
+    """A join that yields far more rows than it reads, and so needs more tasks than the size of its input suggests."""
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    return lookup(spread, partners, on, hot=HotKeys(rows, on))

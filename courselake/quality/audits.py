@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,17 @@ from courselake import defaults
 from courselake.operators.frames import keyed, union_all
 from courselake.operators.joins import HotKeys, lookup
 from courselake.quality.deliveries import stored_keys
-from courselake.quality.rules import FOREIGN_KEY, as_array, broken_rules, fault_if, typed_faults
-from courselake.schema import STORED, Table
+from courselake.quality.rules import (
+    FOREIGN_KEY,
+    KEY,
+    KEY_RULE,
+    KEY_TABLE,
+    as_array,
+    broken_rules,
+    fault_if,
+    typed_faults,
+)
+from courselake.schema import STORED, ForeignKey, Table
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables
 
@@ -22,14 +30,12 @@ def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored row that points at a missing parent, once for each such key."""
     t = open_tables(spark, source)
 
-    def orphans() -> Iterator[DataFrame]:
-        for name, table in STORED.items():
-            for key in table.foreign_keys:
-                children = keyed(t[name], "row_id", missing_id=key.column)
-                found = lookup(children, keyed(t[key.parent], "missing_id"), "missing_id", "left_anti")
-                yield found.selectExpr(f"'{name}' AS table_name", "row_id", f"'{key.column}' AS column_name", "missing_id")
+    def orphans(name: str, key: ForeignKey) -> DataFrame:
+        children = keyed(t[name], "row_id", missing_id=key.column)
+        found = lookup(children, keyed(t[key.parent], "missing_id"), "missing_id", "left_anti")
+        return found.selectExpr(f"'{name}' AS table_name", "row_id", f"'{key.column}' AS column_name", "missing_id")
 
-    return union_all(orphans())
+    return union_all(orphans(name, key) for name, table in STORED.items() for key in table.foreign_keys)
 
 
 def audit_review_course(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,22 +67,23 @@ def audit_stored_tables(spark: SparkSession, source: Source, *, as_of: date = de
     An empty result means that a database with all constraints on would accept the tables as they are.
     """
     t = open_tables(spark, source)
-    keys = stored_keys(t).where("key IS NOT NULL")
-    repeated = materialize(keys.groupBy("tabela", "rule", "key").count().where("count > 1"))
-    clashes = lookup(keys, repeated, ["tabela", "rule", "key"], "left_semi")
-    by_row = (_row_and_parent_violations(t, table, as_of) for table in STORED.values())
-    return union_all([*by_row, clashes.selectExpr("tabela AS table_name", "id AS row_id", "rule")])
+    keys = stored_keys(t)
+    repeated = materialize(keys.groupBy(KEY).count().where("count > 1"))
+    clashes = lookup(keys, repeated, KEY, "left_semi")
+    # A repeated parent id, which is a finding of its own, would repeat the findings of its children.
+    by_row = union_all(_row_and_parent_violations(t, table, as_of) for table in STORED.values()).distinct()
+    return union_all([by_row, clashes.selectExpr(f"{KEY_TABLE} AS table_name", "id AS row_id", f"{KEY_RULE} AS rule")])
 
 
 def _row_and_parent_violations(t: Tables, table: Table, as_of: date) -> DataFrame:
     rows, faults = t[table.name], typed_faults(table.fields, as_of)
     for key in table.foreign_keys:
         parent, compared = f"{key.column}_parent", key.check.parent_column if key.check else "id"
-        # Grouping keeps a repeated parent id, which is a finding of its own, from repeating its children.
-        parents = t[key.parent].groupBy("id").agg(F.struct(F.max(compared).alias("value")).alias(parent))
-        rows = lookup(rows, keyed(parents, key.column, parent), key.column, "left", HotKeys(t[table.name], key.column))
+        parents = keyed(t[key.parent], key.column, F.struct(F.col(compared).alias("value")).alias(parent))
+        rows = lookup(rows, parents, key.column, "left", HotKeys(t[table.name], key.column))
         faults.append(fault_if(f"{key.column} IS NOT NULL AND {parent} IS NULL", FOREIGN_KEY))
         if key.check:
             faults.append(fault_if(f"NOT ({key.check.column} {key.check.comparison} {parent}.value)", key.check.rule))
     rules = f"explode({broken_rules(as_array(faults))}) AS rule"
-    return rows.selectExpr(f"'{table.name}' AS table_name", "id AS row_id", rules)
+    faulty = rows.where(f"coalesce({', '.join(faults)}) IS NOT NULL")
+    return faulty.selectExpr(f"'{table.name}' AS table_name", "id AS row_id", rules)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from courselake import defaults
 from courselake.functions.records import read_field, split_record
 from courselake.operators.frames import computed_once
-from courselake.quality.rules import MALFORMED, REQUIRED, TYPE, as_array, broken_rules, field_fault
-from courselake.schema import STORED, Field, Table
+from courselake.operators.sizes import across_cores
+from courselake.quality.rules import MALFORMED, REQUIRED, TYPE, as_array, broken_rules, fault_conditions, first_fault
+from courselake.schema import STORED, Table
 from courselake.sources.tables import Source, open_tables
 
 
@@ -27,14 +28,19 @@ def parse_lines(lines: DataFrame, as_of: date, tables: Collection[Table] = tuple
     Adds ``rules``, the row rules that the line breaks, and one struct column named after each table. A well-formed line
     has its typed row in the column of its own table, with null for any field that does not read.
     """
-    typed = _with_fields(lines, tables).selectExpr("*", *(f"{_typed_row(table)} AS {table.name}" for table in tables))
 
     def faults(table: Table) -> str:
         values = {name: f"{table.name}.{name}" for name in table.columns}
-        return as_array(field_fault(field, f"fields[{i}]", values, as_of) for i, field in enumerate(table.fields))
+        found = (fault_conditions(field, f"given[{i}]", values, as_of) for i, field in enumerate(table.fields))
+        return f"IF({table.name} IS NULL, NULL, {as_array(map(first_fault, found))})"
 
-    rules = f"IF(fields IS NULL, array('{MALFORMED}'), {broken_rules(by_table(tables, faults))})"
-    return computed_once(typed, "rules", F.expr(rules)).drop("fields")
+    # Both steps hold a lambda, which keeps them out of whole-stage code generation. That would fuse the expressions of
+    # all nine tables into one method too large for the JVM to compile, and more than double the time taken.
+    given = "transform(fields, text -> nvl2(text, true, NULL)) AS given"
+    rows = (f"{_typed_row(table)} AS {table.name}" for table in tables)
+    typed = _with_fields(lines).selectExpr(*lines.columns, *rows, given)
+    rules = f"coalesce({broken_rules(by_table(tables, faults))}, array('{MALFORMED}'))"
+    return computed_once(typed, "rules", F.expr(rules)).drop("given")
 
 
 def typed_rows(parsed: DataFrame, table: Table, *line_columns: str) -> DataFrame:
@@ -47,11 +53,8 @@ def lines_for(lines: DataFrame, tables: Iterable[Table]) -> DataFrame:
     return lines.where(F.col("tabela").isin([table.name for table in tables]))
 
 
-def _with_fields(lines: DataFrame, tables: Collection[Table]) -> DataFrame:
-    """Add ``fields``, the unquoted texts of a well-formed line and null for any other."""
-    split = computed_once(lines, "fields", F.expr(split_record("texto")))
-    width = by_table(tables, lambda table: len(table.fields))
-    return computed_once(split, "fields", F.expr(f"IF(size(fields) = {width}, fields, NULL)"))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return computed_once(across_cores(lines), "fields", F.expr(split_record("texto")))
 
 
 def _read_fields(table: Table) -> dict[str, str]:
@@ -60,15 +63,7 @@ def _read_fields(table: Table) -> dict[str, str]:
 
 def _typed_row(table: Table) -> str:
     values = ", ".join(f"'{name}', {value}" for name, value in _read_fields(table).items())
-    return f"IF(tabela = '{table.name}' AND fields IS NOT NULL, named_struct({values}), NULL)"
-
-
-def _can_break(field: Field, rules: Collection[str]) -> bool:
-    return (
-        (REQUIRED in rules and not field.nullable)
-        or (TYPE in rules and (field.type != "string" or field.max_length is not None))
-        or (field.check is not None and field.check.rule in rules)
-    )
+    return f"IF(tabela = '{table.name}' AND size(fields) = {len(table.fields)}, named_struct({values}), NULL)"
 
 
 def field_violations(lines: DataFrame, rules: Collection[str], as_of: date = defaults.AS_OF) -> DataFrame:
@@ -76,24 +71,21 @@ def field_violations(lines: DataFrame, rules: Collection[str], as_of: date = def
 
     Only the tables and fields that the rules apply to are read.
     """
-    tables = [table for table in STORED.values() if any(_can_break(field, rules) for field in table.fields)]
 
-    def findings(table: Table) -> str:
+    def findings(table: Table) -> Iterator[str]:
         values = _read_fields(table)
-        return as_array(
-            f"named_struct('column_name', '{field.name}', 'rule', {field_fault(field, f'fields[{i}]', values, as_of)},"
-            f" 'value', fields[{i}])"
-            for i, field in enumerate(table.fields)
-            if _can_break(field, rules)
-        )
-
-    return (
-        _with_fields(lines_for(lines, tables), tables)
-        .where("fields IS NOT NULL")
-        .selectExpr("linha_id", "tabela", f"inline({by_table(tables, findings)})")
-        .where(F.col("rule").isin(list(rules)))
-        .select("linha_id", "column_name", "tabela", "rule", "value")
-    )
+        for i, field in enumerate(table.fields):
+            conditions = fault_conditions(field, f"fields[{i}]", values, as_of)
+            while conditions and next(reversed(conditions)) not in rules:
+                conditions.popitem()
+            if conditions:
+                yield f"struct('{field.name}' AS column_name, {first_fault(conditions)} AS rule, fields[{i}] AS value)"
+
+    checked = {table: found for table in STORED.values() if (found := list(findings(table)))}
+    per_line = by_table(checked, lambda t: f"IF(size(fields) = {len(t.fields)}, {as_array(checked[t])}, NULL)")
+    broken = F.filter(F.expr(per_line), lambda finding: finding["rule"].isin(list(rules)))
+    found = _with_fields(lines_for(lines, checked)).select("linha_id", "tabela", F.inline(broken))
+    return found.select("linha_id", "column_name", "tabela", "rule", "value")
 
 
 def check_required_fields(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,39 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from courselake.functions.records import read_field
-from courselake.schema import EMAIL_PATTERN, Field, Table
+from courselake.schema import EMAIL_PATTERN, STORED, Field, Table
 
 MALFORMED, REQUIRED, TYPE = "malformed", "required", "type"
 PRIMARY_KEY, UNIQUE, FOREIGN_KEY = "primary_key", "unique", "foreign_key"
 
+# The most varied field is first, because Spark sorts by a prefix of the first join key.
+KEY = ["key_first", "key_second", "key_text", "key_kind"]
+KEY_RULE = f"IF(key_kind % 2 = 0, '{PRIMARY_KEY}', '{UNIQUE}')"
+KEY_TABLE = f"array{tuple(STORED)}[int(key_kind div 2)]"
 
-def field_fault(field: Field, given: str, values: Mapping[str, str], as_of: date) -> str:
-    """The one rule that a field breaks, or null.
 
-    ``given`` is the field as it came. ``values`` has every field of the row as its type, null where it does not read.
+def fault_conditions(field: Field, given: str, values: Mapping[str, str], as_of: date) -> dict[str, str]:
+    """The rules that a field can break, each with its condition. Only the first condition that holds counts.
+
+    ``given`` is null if the field came empty. ``values`` has the row's fields as their types, null where unreadable.
     """
-    cases = [] if field.nullable else [f"WHEN {given} IS NULL THEN '{REQUIRED}'"]
-    cases.append(f"WHEN {given} IS NOT NULL AND {values[field.name]} IS NULL THEN '{TYPE}'")
+    conditions = {} if field.nullable else {REQUIRED: f"{given} IS NULL"}
+    if field.type != "string" or field.max_length:
+        conditions[TYPE] = f"{given} IS NOT NULL AND {values[field.name]} IS NULL"
     if field.check:
-        holds = field.check.holds.format(
-            values[field.name], as_of=f"DATE '{as_of.isoformat()}'", email_pattern=EMAIL_PATTERN, **values
-        )
-        cases.append(f"WHEN NOT ({holds}) THEN '{field.check.rule}'")
-    return f"CASE {' '.join(cases)} END"
+        constants = {"as_of": f"DATE '{as_of.isoformat()}'", "email_pattern": EMAIL_PATTERN}
+        conditions[field.check.rule] = f"NOT ({field.check.holds.format(values[field.name], **constants, **values)})"
+    return conditions
+
+
+def first_fault(conditions: Mapping[str, str]) -> str:
+    """The first rule whose condition holds, or null."""
+    cases = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in conditions.items())
+    return f"CASE {cases} END" if cases else "NULL"
+
+
+def typed_faults(fields: Sequence[Field], as_of: date) -> list[str]:
+    """The fault of each column that is typed already, though perhaps wider or longer than the schema allows."""
 
+    def narrowed(field: Field) -> str:
+        return read_field(field.name, field) if field.type == "string" else f"try_cast({field.name} AS {field.type})"
 
-def typed_faults(fields: Iterable[Field], as_of: date) -> list[str]:
-    """``field_fault`` for columns that are typed already, though perhaps wider or longer than the schema allows."""
-    fields = list(fields)
-    values = {
-        field.name: read_field(field.name, field) if field.type == "string" else f"try_cast({field.name} AS {field.type})"
-        for field in fields
-    }
-    return [field_fault(field, field.name, values, as_of) for field in fields]
+    values = {field.name: narrowed(field) for field in fields}
+    return [first_fault(fault_conditions(field, field.name, values, as_of)) for field in fields]
 
 
 def fault_if(condition: str, rule: str) -> str:
@@ -47,7 +57,7 @@ def as_array(expressions: Iterable[str]) -> str:
 
 def broken_rules(faults: str) -> str:
     """The distinct rules in an array of faults."""
-    return f"array_except({faults}, array(CAST(NULL AS string)))"
+    return f"array_distinct(array_compact({faults}))"
 
 
 def natural_key(table: Table, prefix: str = "") -> list[str]:
@@ -56,10 +66,16 @@ def natural_key(table: Table, prefix: str = "") -> list[str]:
 
 
 def keys_of(table: Table, prefix: str = "") -> str:
-    """A row's keys as an array of ``(rule, key)``. As text, the keys of all tables can share one shuffle.
+    """A row's keys as an array of structs with the ``KEY`` fields, so that all tables can share one shuffle.
 
-    A key with a null part is null.
+    A key is one or two integers, or a text. ``key_kind`` stands for the table and for which of its two keys this is.
     """
-    keys = {PRIMARY_KEY: [f"{prefix}id"], UNIQUE: natural_key(table, prefix)}
-    texts = {rule: " || ',' || ".join(f"string({part})" for part in parts) for rule, parts in keys.items() if parts}
-    return as_array(f"named_struct('rule', '{rule}', 'key', {text})" for rule, text in texts.items())
+    keys = []
+    for is_natural, parts in enumerate(filter(None, [[f"{prefix}id"], natural_key(table, prefix)])):
+        if is_natural and table.field(table.unique[0]).type == "string":
+            first, second, text = f"xxhash64({parts[0]})", "0", parts[0]
+        else:
+            first, second, text = parts[0], parts[1] if parts[1:] else "0", "''"
+        values = [f"bigint({first})", f"bigint({second})", text, 2 * list(STORED).index(table.name) + is_natural]
+        keys.append(f"struct({', '.join(f'{value} AS {name}' for name, value in zip(KEY, values))})")
+    return as_array(keys)

@@ -6,7 +6,8 @@ WITH lines AS MATERIALIZED ${delivered_rows}, pointers AS (
         ('modulo_id', 'modulos'), ('aula_id', 'aulas'), ('aluno_id', 'alunos'), ('matricula_id', 'matriculas')
     ) targets(column_name, parent_table) ON v[column_name] IS NOT NULL
 ), first_lines AS (
-    SELECT linha_id, lote_id, tabela, v['id']::BIGINT AS id, coalesce(v['duracao_minutos'], v['curso_id'])::BIGINT AS fact
+    SELECT linha_id, lote_id, tabela, v['id']::BIGINT AS id,
+           coalesce(v['duracao_minutos'], v['curso_id'])::BIGINT AS fact
     FROM lines
     QUALIFY row_number() OVER (PARTITION BY lote_id, tabela, id ORDER BY linha_id) = 1
 )

@@ -17,7 +17,7 @@ def with_broken_rules(
 ) -> DataFrame:
     """Add ``rules``: what keeps each submission from being a progress row. Enrollments are not looked up."""
     faults = [
-        *typed_faults((field for field in PROGRESSO_AULAS.fields if field.name != "id"), defaults.AS_OF),
+        *typed_faults([field for field in PROGRESSO_AULAS.fields if field.name != "id"], defaults.AS_OF),
         fault_if("aula_id IS NOT NULL AND duracao_minutos IS NULL", "lesson_missing"),
         fault_if("tempo_assistido_minutos > duracao_minutos", "watch_time"),
         *more_faults,

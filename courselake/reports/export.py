@@ -8,11 +8,14 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courselake import defaults
 from courselake.concurrency import run_together
+from courselake.operators.frames import union_all
 from courselake.reports import courses, instructors, revenue, students
 from courselake.sources import csv_files
+from courselake.sources.scratch import checkpoint
 from courselake.sources.tables import Source, open_tables
 from courselake.sources.warehouse import Warehouse, open_warehouse
 
@@ -73,22 +76,24 @@ def export_reports(
     saved = run_together(spark, lambda name: _save(reports[name](spark, t), f"{edition}/{name}", formats), reports)
     warehouse.commit(marks={CURRENT_EDITION: edition})
 
-    rows = ", ".join(f"('{name}', '{kind}', {n}L)" for name, counts in saved.items() for kind, n in counts.items())
-    return spark.sql(f"VALUES {rows} AS saved(report, format, n_rows)")
+    # Every output starts from zero, so that an empty one is listed too.
+    outputs = {(name, kind): rows for name, written in saved.items() for kind, rows in written.items()}
+    zeros = spark.sql(f"VALUES {', '.join(str((*output, 0)) for output in outputs)} AS saved(report, format, n)")
+    ones = (
+        rows.selectExpr(f"'{name}' AS report", f"'{kind}' AS format", "1 AS n")
+        for (name, kind), rows in outputs.items()
+    )
+    return union_all([zeros, *ones]).groupBy("report", "format").agg(F.sum("n").alias("n_rows"))
 
 
-def _save(report: DataFrame, folder: str, formats: Sequence[str]) -> dict[str, int]:
-    """Compute a report once, write it in each format, and count the records in what was written."""
-    spark = report.sparkSession
-    counts = {}
-    report.persist()
-    try:
-        if "csv" in formats:
-            csv_files.write_export(report, f"{folder}/csv")
-            counts["csv"] = csv_files.read_export(spark, f"{folder}/csv", report.schema).count()
-        if "parquet" in formats:
-            report.write.parquet(f"{folder}/parquet")
-            counts["parquet"] = spark.read.schema(report.schema).parquet(f"{folder}/parquet").count()
-    finally:
-        report.unpersist()
-    return counts
+def _save(report: DataFrame, folder: str, formats: Sequence[str]) -> dict[str, DataFrame]:
+    """Compute a report once, write it in each format, and open what was written."""
+    spark, written = report.sparkSession, {}
+    rows = checkpoint(report) if len(formats) > 1 else report
+    if "csv" in formats:
+        csv_files.write_export(rows, f"{folder}/csv")
+        written["csv"] = csv_files.read_export(spark, f"{folder}/csv", rows.schema)
+    if "parquet" in formats:
+        rows.write.parquet(f"{folder}/parquet")
+        written["parquet"] = spark.read.schema(rows.schema).parquet(f"{folder}/parquet")
+    return written

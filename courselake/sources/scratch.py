@@ -48,6 +48,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep their order, which ``materialize`` does not."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def short_lived_copies() -> Iterator[None]:
     """Remove what ``materialize`` writes inside the block when the block ends, so that a stream can run for months."""

@@ -18,13 +18,15 @@ from courselake.schema import MONEY_TOTAL
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
 from courselake.sources.warehouse import open_warehouse
-from courselake.streaming.runner import Batch, KeyedTable, Pace, read_feed, run_stream
+from courselake.streaming.runner import Batch, KeyedTable, Pace, first_sightings, read_feed, run_stream
 
 DASHBOARD, MONTHLY, EVENTS = "dashboard", "monthly_enrollments", "enrollment_events"
 FIRST_DAYS = KeyedTable("first_day_activity", ("mudanca_id",))
 
 
-def stream_dashboard(spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_dashboard(
+    spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the headline figures current as enrollments are inserted, changed and deleted.
 
     They are published as ``dashboard`` after every batch. A cancellation or a delete takes its revenue back.
@@ -57,17 +59,19 @@ def stream_monthly_enrollments(
         read_feed(t, "matriculas_mudancas", pace)
         .where(is_insert() & F.col("data_matricula").isNotNull())
         .select("mudanca_id", "curso_id", "data_matricula", "valor_pago")
-        .dropDuplicates(["mudanca_id"])
     )
 
     def handle(batch: Batch) -> None:
         new = lookup(batch.rows, keyed(t.cursos, "curso_id", "categoria_id"), "curso_id").select(
-            month_label("data_matricula").alias("mes"), "categoria_id", F.lit(1).alias("qtd"), F.col("valor_pago").alias("total_paid")
+            month_label("data_matricula").alias("mes"),
+            "categoria_id",
+            F.lit(1).alias("qtd"),
+            F.col("valor_pago").alias("total_paid"),
         )
         sums = [F.sum("qtd").alias("qtd"), total_or_zero(F.sum("total_paid")).alias("total_paid")]
         batch.commit(replace={MONTHLY: warehouse.including(MONTHLY, new).groupBy("mes", "categoria_id").agg(*sums)})
 
-    run_stream(inserts, warehouse, handle, pace)
+    run_stream(first_sightings(inserts), warehouse, handle, pace)
     return warehouse.read(MONTHLY)
 
 
@@ -94,7 +98,7 @@ def stream_first_day_activity(
             events = events.unionByName(materialize(related))
         batch.commit(append={EVENTS: batch.rows}, upsert={FIRST_DAYS: _activity_within(events, DAY)})
 
-    run_stream(union_all([inserts, submissions]).dropDuplicates(["mudanca_id", "envio_id"]), warehouse, handle, pace)
+    run_stream(first_sightings(union_all([inserts, submissions])), warehouse, handle, pace)
     return FIRST_DAYS.read(warehouse)
 
 

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from courselake.functions.dates import HOUR, later_by, period_number, period_start
 from courselake.functions.exact import percentage
 from courselake.operators.frames import keyed, union_all
-from courselake.operators.joins import broadcast_if_small, lookup
+from courselake.operators.joins import lookup
+from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.curriculum import course_lengths, course_lessons
 from courselake.quality.submissions import with_broken_rules
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
 from courselake.sources.warehouse import open_warehouse
-from courselake.streaming.runner import Batch, KeyedTable, Pace, read_feed, run_stream
+from courselake.streaming.runner import Batch, KeyedTable, Pace, first_sightings, read_feed, run_stream
 
 SESSION_GAP = timedelta(minutes=30)
 
 ACCEPTED, QUARANTINED = "accepted_submissions", "quarantined_submissions"
 SLOTS, COMPLETIONS = "activity_slots", "submitted_completions"
-LESSON_HOURS = KeyedTable("lesson_activity", ("aula_id", "hour_start"))
+LESSON_HOURS = KeyedTable("lesson_activity", ("aula_id", "hour_start"), additive=True)
 SESSIONS = KeyedTable("study_sessions", ("matricula_id",))
 PERCENTAGES = KeyedTable("enrollment_completion", ("matricula_id",))
 
@@ -41,7 +42,7 @@ def stream_progress_quarantine(
         judged, is_sound = with_broken_rules(batch.rows, t.aulas), F.size("rules") == 0
         batch.commit(append={ACCEPTED: judged.where(is_sound).drop("rules"), QUARANTINED: judged.where(~is_sound)})
 
-    run_stream(read_feed(t, "progresso_envios", pace).dropDuplicates(["envio_id"]), warehouse, handle, pace)
+    run_stream(first_sightings(read_feed(t, "progresso_envios", pace)), warehouse, handle, pace)
     return warehouse.read(QUARANTINED).select("envio_id", F.explode("rules").alias("rule"), "recebido_em")
 
 
@@ -51,19 +52,22 @@ def stream_lesson_activity(
     """Count submissions, completions and reports that came over an hour late, per lesson and UTC hour of happening."""
     warehouse = open_warehouse(spark, target, "stream_lesson_activity")
     happened = F.col("ocorrido_em")
-    hours = (
+    hour, is_late = period_start(happened, HOUR), F.col("recebido_em") > later_by(happened, HOUR)
+    submissions = (
         read_feed(open_tables(spark, source), "progresso_envios", pace)
         .dropna(subset=["aula_id", "ocorrido_em"])
-        .select("envio_id", "aula_id", "concluida", "ocorrido_em", "recebido_em")
-        .dropDuplicates(["envio_id"])
-        .groupBy("aula_id", period_start(happened, HOUR).alias("hour_start"))
-        .agg(
+        .select("envio_id", "aula_id", hour.alias("hour_start"), "concluida", is_late.alias("is_late"))
+    )
+
+    def handle(batch: Batch) -> None:
+        counts = batch.rows.groupBy("aula_id", "hour_start").agg(
             F.count("*").alias("n_submissions"),
             F.count_if("concluida").alias("n_completed"),
-            F.count_if(F.col("recebido_em") > later_by(happened, HOUR)).alias("n_late"),
+            F.count_if("is_late").alias("n_late"),
         )
-    )
-    run_stream(hours, warehouse, lambda batch: batch.commit(upsert={LESSON_HOURS: batch.rows}), pace, "update")
+        batch.commit(upsert={LESSON_HOURS: counts})
+
+    run_stream(first_sightings(submissions), warehouse, handle, pace)
     return LESSON_HOURS.read(warehouse)
 
 
@@ -80,7 +84,6 @@ def stream_study_sessions(
         read_feed(open_tables(spark, source), "progresso_envios", pace)
         .dropna(subset=["matricula_id", "ocorrido_em"])
         .select("envio_id", "matricula_id", "aula_id", "ocorrido_em")
-        .dropDuplicates(["envio_id"])
     )
 
     def handle(batch: Batch) -> None:
@@ -93,7 +96,7 @@ def stream_study_sessions(
             slots = slots.unionByName(materialize(lookup(warehouse.read(SLOTS), touched, "matricula_id", "left_semi")))
         batch.commit(append={SLOTS: new}, upsert={SESSIONS: _sessions(slots)})
 
-    run_stream(submissions, warehouse, handle, pace)
+    run_stream(first_sightings(submissions), warehouse, handle, pace)
     return SESSIONS.read(warehouse)
 
 
@@ -137,7 +140,6 @@ def stream_enrollment_completion(
         read_feed(t, "progresso_envios", pace)
         .where("matricula_id IS NOT NULL")
         .select("matricula_id", F.when(is_completion, F.col("aula_id")).alias("aula_id"))
-        .dropDuplicates()
     )
     stored = t.progresso_aulas.where(is_completion).select(news.columns)
     lessons = course_lessons(t.modulos, t.aulas)
@@ -156,5 +158,5 @@ def stream_enrollment_completion(
         )
         batch.commit(append={COMPLETIONS: batch.rows.dropna()}, upsert={PERCENTAGES: changed})
 
-    run_stream(news, warehouse, handle, pace)
+    run_stream(first_sightings(news), warehouse, handle, pace)
     return PERCENTAGES.read(warehouse)

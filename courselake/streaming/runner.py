@@ -40,18 +40,24 @@ class Pace:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that is upserted by writing only the changed keys. A key's rows are those of the last batch that had it."""
+    """A table that a batch upserts by writing only the keys that it changes.
+
+    A key's rows are those of the last batch that had it. If the table is ``additive``, they are added up instead.
+    """
 
     name: str
     key: tuple[str, ...]
+    additive: bool = False
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         rows = warehouse.read(self.name)
-        return (rows if len(warehouse.tables[self.name].paths) == 1 else self.newest(rows)).drop("_batch")
+        return (rows if len(warehouse.tables[self.name].paths) == 1 else self.merged(rows)).drop("_batch")
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        last = rows.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-        return lookup(rows, last, [*self.key, "_batch"], "left_semi").select(rows.columns)
+    def merged(self, rows: DataFrame) -> DataFrame:
+        by_key, last = rows.groupBy(*self.key), F.max("_batch").alias("_batch")
+        if self.additive:
+            return by_key.agg(*(F.sum(name).alias(name) for name in rows.drop(*self.key, "_batch").columns), last)
+        return lookup(rows, by_key.agg(last), [*self.key, "_batch"], "left_semi").select(rows.columns)
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ class Batch:
         for table, rows in (upsert or {}).items():
             stamped = rows.withColumn("_batch", F.lit(self.number).cast("bigint"))
             if table.name in self.warehouse and len(self.warehouse.tables[table.name].paths) >= MAX_PIECES:
-                replace[table.name] = table.newest(self.warehouse.including(table.name, stamped))
+                replace[table.name] = table.merged(self.warehouse.including(table.name, stamped))
             else:
                 append[table.name] = stamped
         self.warehouse.commit(append=append, replace=replace, marks={LAST_BATCH: self.number})
@@ -92,9 +98,18 @@ def read_feed(tables: Tables, name: str, pace: Pace) -> DataFrame:
     return tables.spark.readStream.schema(TABLES[name].ddl).option("maxBytesPerTrigger", pace.batch_bytes).parquet(path)
 
 
-def run_stream(
-    stream: DataFrame, warehouse: Warehouse, handle: Callable[[Batch], None], pace: Pace, output_mode: str = "append"
-) -> None:
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies before the shuffle, and
+    a row is new if all of its copies so far bear the time of one batch. A replayed batch keeps its time.
+    """
+    stamped = stream.withColumn("_seen", F.current_timestamp())
+    sightings = stamped.groupBy(stream.columns).agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+    return sightings.where("_is_new").drop("_is_new")
+
+
+def run_stream(stream: DataFrame, warehouse: Warehouse, handle: Callable[[Batch], None], pace: Pace) -> None:
     """Pass each micro-batch to ``handle``, resuming from the checkpoint that lies with the warehouse.
 
     After a crash Spark offers the last batch again. If that was committed already, it only rebuilds the state.
@@ -113,7 +128,7 @@ def run_stream(
     if warehouse.marks.get(LAST_BATCH, -1) >= 0 and not Location(spark, checkpoint).exists():
         raise RuntimeError(f"{checkpoint} is gone, so new batches could not be told from old ones. Use a new target.")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with _unless_set(spark, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=checkpoint)
     try:

@@ -77,7 +77,8 @@ def _stage_tables(warehouse: Warehouse, make: Generator, sizes: Sizes, kept: Tab
         instrutores=make.instructors(sizes.instructors, after["instrutores"]),
         alunos=make.students(sizes.students, after["alunos"]),
     )
-    new = stage(cursos=make.courses(kept.categorias.union(new.categorias), new.instrutores, sizes.courses, after["cursos"]))
+    all_categories = kept.categorias.union(new.categorias)
+    new = stage(cursos=make.courses(all_categories, new.instrutores, sizes.courses, after["cursos"]))
     modules = make.modules(new.cursos, sizes.modules, after["modulos"])
     new = stage(
         modulos=modules,
@@ -85,8 +86,9 @@ def _stage_tables(warehouse: Warehouse, make: Generator, sizes: Sizes, kept: Tab
         matriculas=make.enrollments(new.alunos, new.cursos, sizes.enrollments, after["matriculas"]),
     )
     block = (F.col("matricula_id") - after["matriculas"] - 1) * max(LESSONS_STARTED) + after["progresso_aulas"]
+    progress = make.progress(new.matriculas, new.modulos, new.aulas)
     stage(
-        progresso_aulas=make.progress(new.matriculas, new.modulos, new.aulas).withColumn("id", block + F.col("pick") + 1),
+        progresso_aulas=progress.withColumn("id", block + F.col("pick") + 1),
         avaliacoes=make.reviews(new.matriculas, kept.avaliacoes),
     )
     return staged

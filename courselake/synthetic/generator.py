@@ -78,8 +78,11 @@ class Generator:
 
     def students(self, n: int, after: int = 0) -> DataFrame:
         dice = Dice(self.seed, "alunos", "id")
-        born, joined = self._days_ago(dice, "birth", STUDENT_AGE_DAYS), self._days_ago(dice, "sign-up", ACCOUNT_AGE_DAYS)
-        return self._people(dice, n, after).withColumns({"data_nascimento": born, "data_cadastro": utc_midnight(joined)})
+        details = {
+            "data_nascimento": self._days_ago(dice, "birth", STUDENT_AGE_DAYS),
+            "data_cadastro": utc_midnight(self._days_ago(dice, "sign-up", ACCOUNT_AGE_DAYS)),
+        }
+        return self._people(dice, n, after).withColumns(details)
 
     def courses(self, categorias: DataFrame, instrutores: DataFrame, n: int, after: int = 0) -> DataFrame:
         """``n`` courses spread over the given parents, or none if either table is empty."""
@@ -151,7 +154,8 @@ class Generator:
         rows = students.with_id(lookup(rows, keyed(cursos, "curso_id", "preco"), "curso_id"), "student", "aluno_id")
 
         dice = Dice(self.seed, "matriculas", "id")
-        start, status = self._days_ago(dice, "start", ENROLLMENT_AGE_DAYS), dice.weighted_choice("status", STATUS_PERCENTAGES)
+        start = self._days_ago(dice, "start", ENROLLMENT_AGE_DAYS)
+        status = dice.weighted_choice("status", STATUS_PERCENTAGES)
         end = F.date_add("data_matricula", dice.between("length", *DAYS_TO_COMPLETE_COURSE))
         return (
             rows.withColumns({"data_matricula": start, "status": status})

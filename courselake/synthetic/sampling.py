@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from courselake.functions.draws import Dice
 from courselake.functions.exact import quotient
+from courselake.operators.frames import computed_once
 from courselake.operators.joins import lookup
 from courselake.operators.numbering import number_in_any_order
 
-FEISTEL_PASSES = 3
+FEISTEL_PASSES = 2
 
 
 class IdPool:
@@ -41,14 +42,14 @@ def with_distinct_pair(rows: DataFrame, index: Column, seed: int, **sizes: int)
     """Add two slot columns, given as ``name=size``, such that distinct indexes under their product get distinct pairs.
 
     The index is laid out on the grid of all pairs, and the grid is shuffled by a Feistel network: each pass shifts one
-    coordinate by a hash of the other. A shift can be undone, so no two cells collide and nothing has to be deduplicated.
+    coordinate by a hash of the other. A shift can be undone, so no two cells collide and no pair has to be redrawn.
     """
     (first, n_first), (second, n_second) = sizes.items()
     rows = rows.withColumns({first: index % n_first, second: quotient(index, n_first)})
     for step in range(FEISTEL_PASSES):
         for moved, size, fixed in ((second, n_second, first), (first, n_first, second)):
             shift = Dice(seed, moved, fixed).below(f"pass {step}", size)
-            rows = rows.withColumn(moved, (F.col(moved) + shift) % size)
+            rows = computed_once(rows, moved, (F.col(moved) + shift) % size)
     return rows
 
 
@@ -62,4 +63,5 @@ def distinct_positions(dice: Dice, count: Column, size: Column) -> Column:
         drawn = dice.split(highest).between("position", 1, highest)
         return F.array_append(taken, F.when(F.array_contains(taken, drawn), highest).otherwise(drawn))
 
-    return F.aggregate(F.sequence((size - count + 1).cast("int"), size.cast("int")), F.array().cast("array<int>"), take_one)
+    limits = F.sequence((size - count + 1).cast("int"), size.cast("int"))
+    return F.aggregate(limits, F.array().cast("array<int>"), take_one)

@@ -1,6 +1,6 @@
 """Small random tables crowded with hard cases: orphans, ties, boundaries, repeats, hot keys and corrupted CSV lines.
 
-Every name, address, comment and corruption is made up for the tests. Values come from short lists, so that they collide.
+Every name, address, comment and corruption is made up for the tests. Values come from short lists, so they collide.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from itertools import product
 from courselake.schema import LESSON_KINDS, LEVELS, STATUSES, STORED
 from tests.support import utc
 
-NAMES = ["Brelina Tavorin", "tavorin  BRELINA", " Brelina Tavorim ", "Bré\u0301lina Tav", "Zé 𝒜na", "zé  𝒜na", "--", "Ana"]
-TITLES = ["Ateliê de luz", "ATELIÊ", "atelie", "Atelie\u0302 à mão", 'Com "aspas", e\nquebra', " SQL ", "SQL", "SQL", "a\rb"]
+NAMES = "Brelina Tavorin|tavorin  BRELINA| Brelina Tavorim |Bré́lina Tav|Zé 𝒜na|zé  𝒜na|--|Ana".split("|")
+TITLES = 'Ateliê de luz|ATELIÊ|atelie|Ateliê à mão|Com "aspas", e\nquebra| SQL |SQL|SQL|a\rb'.split("|")
 COMMENTS = [None, "", "  ", "O áudio falha. A edição ajuda!", "👍", "O áudio é ótimo", 'Diz "sim",\ne não', "x " * 3000]
 AMOUNTS = [Decimal(text) for text in "0.00 0.01 0.03 0.25 15.92 15.91 18.90 18.91 19.90 19.91 99999999.99".split()]
-DAYS = [date.fromisoformat(text) for text in "2022-06-30 2023-12-31 2024-01-01 2024-02-28 2024-02-29 2024-08-31".split()]
+DAYS = list(map(date.fromisoformat, "2022-06-30 2023-12-31 2024-01-01 2024-02-28 2024-02-29 2024-08-31".split()))
 GAPS = [timedelta(seconds=n) for n in (0, 1, 1799, 1800, 1801, 3600, 3601, 86399, 86400, 86401)]
 CORRUPT_FIELDS = [
     *("", '""', " ", '"  "', "\t", "NULL", "-", "-0", "007", "+1", " 1", "1.0", "1e3", "٣", "-1", "0", "6", "32768"),
@@ -70,7 +70,8 @@ def _stored(rng: random.Random, ids: range, size: float, orphans: bool = True) -
 
     def student(row_id: int) -> tuple:
         born = pick([date(1900, 1, 1), *(date(1990, 1, day) for day in range(1, 9))])
-        return row_id, pick(NAMES), pick([f"user{row_id}", f"Box{row_id % 9}+{row_id}"]) + "@x.example", born, _moment(rng)
+        name, box = pick(NAMES), pick([f"user{row_id}", f"Box{row_id % 9}+{row_id}"])
+        return row_id, name, f"{box}@x.example", born, _moment(rng)
 
     return {
         "categorias": [(i, pick(["Foto", "foto", "Brelina"]) + str(i), pick(COMMENTS)) for i in categories],
@@ -81,7 +82,9 @@ def _stored(rng: random.Random, ids: range, size: float, orphans: bool = True) -
             for i in courses
         ],
         "modulos": [(i, course, pick(TITLES), order, None) for i, (course, order) in modules],
-        "aulas": [(i, module, pick(TITLES), order, pick([5, 32767]), pick(LESSON_KINDS)) for i, (module, order) in lessons],
+        "aulas": [
+            (i, module, pick(TITLES), order, pick([5, 32767]), pick(LESSON_KINDS)) for i, (module, order) in lessons
+        ],
         "alunos": [student(i) for i in students],
         "matriculas": [enrollment(i, *pair) for i, pair in enrollments],
         "progresso_aulas": [progress_row(i, pair) for i, pair in progress],
@@ -114,11 +117,12 @@ def _lines(rng: random.Random, stored: dict[str, list[tuple]]) -> list[tuple]:
                 fields = [_csv_field(rng, value) for value in row]
                 while not is_clean and rng.random() < (0.6 if lote_id % 3 == 1 else 0.08):
                     i = rng.randrange(len(fields))
-                    fields[i] = rng.choice([rng.choice(CORRUPT_FIELDS)] * 2 + [_csv_field(rng, rng.choice(stored[name])[i])])
+                    corrupt, borrowed = rng.choice(CORRUPT_FIELDS), _csv_field(rng, rng.choice(stored[name])[i])
+                    fields[i] = rng.choice([corrupt, corrupt, borrowed])
                 batch.append((name, ",".join(fields)))
         if not is_clean:
             name, text = rng.choice(batch)
-            strays = [(name, text), (name, text[:-9]), (name, text + ","), (name, None), (name, ""), (name.upper(), text)]
+            strays = [(name, other) for other in (text, text[:-9], text + ",", None, "")] + [(name.upper(), text)]
             batch += rng.sample([*strays, (name, ",".join(STORED[name].columns)), ("", text), ("a/b=c", text)], 3)
         lines += [(lote_id, *line) for line in batch]
     rng.shuffle(lines)
@@ -140,7 +144,8 @@ def _feeds(rng: random.Random, stored: dict[str, list[tuple]]) -> dict[str, list
     for submission_id in rng.sample(range(-50, 5000), 600):
         done = rng.random() < 0.5
         ended = _moment(rng) if done == (rng.random() < 0.9) else None
-        values = (rng.choice([*enrollments, 999]), rng.choice(lessons), done, ended, rng.choice([-1, 0, 5, 5, 6]), _moment(rng))
+        pair = rng.choice([*enrollments, 999]), rng.choice(lessons)
+        values = (*pair, done, ended, rng.choice([-1, 0, 5, 5, 6]), _moment(rng))
         submissions.append((submission_id, *map(maybe, values), _moment(rng)))
     feeds = {"matriculas_mudancas": changes, "progresso_envios": submissions}
     for rows in feeds.values():

@@ -11,7 +11,8 @@ BORN = date(1990, 5, 17)
 ROWS = {
     "categorias": [(1, "Dados", None), (2, "Mobile", None), (3, "Carreira", "")],
     "instrutores": [
-        (i, name, f"teacher{i}@school.example", "Dados", None) for i, name in enumerate(["Ana", "Ana", "Caio", "Duda"], 1)
+        (i, name, f"teacher{i}@school.example", "Dados", None)
+        for i, name in enumerate(["Ana", "Ana", "Caio", "Duda"], 1)
     ],
     "alunos": [
         (i, name, f"student{i}@school.example", BORN, THEN) for i, name in enumerate(["Bia", "Davi", "Eva", "Gil"], 1)

@@ -29,7 +29,8 @@ def assert_close(estimates, truths):
     """The same keys and exact counts in the first two columns, and estimates within 5% or 2 in the others."""
     estimates, truths = sorted(rows_of(estimates)), sorted(truths)
     assert [row[:2] for row in estimates] == [row[:2] for row in truths]
-    assert [n for row in estimates for n in row[2:]] == pytest.approx([n for row in truths for n in row[2:]], rel=0.05, abs=2)
+    for estimate, truth in zip(estimates, truths):
+        assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
 def test_instructor_reach(spark, folder):

@@ -26,7 +26,8 @@ def evaluate(spark, rows, schema, expression):
 
 def test_ratios_are_rounded_once_with_halves_up(spark):
     rng = random.Random(1)
-    pairs = [(201, 200), (805, 201), (1, 200), (0, 3), *((rng.randrange(5000), rng.randrange(1, 400)) for _ in range(2000))]
+    pairs = [(201, 200), (805, 201), (1, 200), (0, 3)]
+    pairs += [(rng.randrange(5000), rng.randrange(1, 400)) for _ in range(2000)]
     actual = evaluate(spark, pairs, "n bigint, d bigint", exact.rounded_ratio(F.col("n"), F.col("d")))
     assert actual == [(Decimal(n) / d).quantize(CENT, ROUND_HALF_UP) for n, d in pairs]
 
@@ -52,7 +53,8 @@ def test_days_and_hours_are_utc_in_any_session(spark, zone):
         frame = spark.createDataFrame([(m,) for m in moments], "at timestamp")
         actual = rows_of(frame.select(*columns, dates.later_by(at, dates.DAY)))
     assert actual == [
-        (m.date(), utc(str(m.date())), m.replace(minute=0, second=0, microsecond=0), m + timedelta(days=1)) for m in moments
+        (m.date(), utc(str(m.date())), m.replace(minute=0, second=0, microsecond=0), m + timedelta(days=1))
+        for m in moments
     ]
 
 
@@ -87,7 +89,8 @@ def test_trigrams_never_span_words(spark):
 
 def test_a_mailbox_loses_only_its_tag(spark):
     emails = [("Ana+a+b@X.example",), ("+a@x.example",), ("a.b@x.example",)]
-    assert evaluate(spark, emails, "e string", text.mailbox(F.col("e"))) == ["ana@x.example", "@x.example", "a.b@x.example"]
+    mailboxes = evaluate(spark, emails, "e string", text.mailbox(F.col("e")))
+    assert mailboxes == ["ana@x.example", "@x.example", "a.b@x.example"]
 
 
 @example_settings(max_examples=10, deadline=None, database=None, derandomize=True)

@@ -64,7 +64,10 @@ def test_a_run_that_stops_just_before_publishing_leaves_no_trace(spark, small, t
 
 @pytest.mark.parametrize(
     ("job", "n_loaded"),
-    [(deliveries.load_deliveries_atomic, "sum(n_written)"), (deliveries.load_valid_rows, "count_if(outcome = 'loaded')")],
+    [
+        (deliveries.load_deliveries_atomic, "sum(n_written)"),
+        (deliveries.load_valid_rows, "count_if(outcome = 'loaded')"),
+    ],
 )
 def test_loading_adds_rows_but_no_violation(spark, awkward_folder, target, job, n_loaded):
     (n_loaded,) = job(spark, awkward_folder, target=target).selectExpr(n_loaded).first()
@@ -75,7 +78,8 @@ def test_loading_adds_rows_but_no_violation(spark, awkward_folder, target, job,
 
 def test_refused_deliveries_and_held_lines_say_why(spark, awkward_folder, tmp_path):
     deliveries.load_deliveries_atomic(spark, awkward_folder, target=str(tmp_path / "whole"))
-    assert_matches_sql(Warehouse(spark, tmp_path / "whole").read(deliveries.REFUSALS), awkward_folder, "validate_deliveries")
+    refusals = Warehouse(spark, tmp_path / "whole").read(deliveries.REFUSALS)
+    assert_matches_sql(refusals, awkward_folder, "validate_deliveries")
 
     deliveries.load_valid_rows(spark, awkward_folder, target=str(tmp_path / "lines"))
     held = Warehouse(spark, tmp_path / "lines").read(deliveries.HELD_LINES)
@@ -98,7 +102,7 @@ def test_a_later_delivery_is_judged_against_what_was_loaded_before(spark, tmp_pa
 def test_the_csv_quarantine_keeps_every_bad_line_exactly(spark, awkward_folder, target):
     ingest.ingest_csv_files(spark, awkward_folder, target=target)
     quarantine = Warehouse(spark, target).read(ingest.QUARANTINE).select("tabela", "texto", F.explode("rules"))
-    sql = f"SELECT tabela, nullif(texto, ''), rule FROM linhas_csv JOIN ({statement('row_violations')}) USING (linha_id)"
+    sql = f"SELECT tabela, nullif(texto, ''), rule FROM linhas_csv NATURAL JOIN ({statement('row_violations')})"
     assert_same_rows(quarantine, duck_rows(awkward_folder, sql))
 
 
@@ -127,7 +131,8 @@ def test_opening_progress_adds_the_missing_rows_under_the_next_ids(spark, reques
     assert_matches_sql(added.drop("id"), folder, "unopened_lessons")
     ((highest,),) = duck_rows(folder, "SELECT coalesce(max(id), 0) FROM progresso_aulas")
     assert_same_rows(added.select("id"), spark.range(highest + 1, highest + 1 + added.count()))
-    assert_same_rows(open_tables(spark, target).progresso_aulas, open_tables(spark, folder).progresso_aulas.unionByName(added))
+    before, after = open_tables(spark, folder).progresso_aulas, open_tables(spark, target).progresso_aulas
+    assert_same_rows(after, before.unionByName(added))
 
 
 def test_imported_trees_are_whole_and_point_at_their_new_parents(spark, medium, target):
@@ -140,7 +145,8 @@ def test_imported_trees_are_whole_and_point_at_their_new_parents(spark, medium,
 
 
 @pytest.mark.parametrize(
-    ("name", "feed"), [("merge_enrollment_changes", "matriculas_mudancas"), ("upsert_lesson_progress", "progresso_envios")]
+    ("name", "feed"),
+    [("merge_enrollment_changes", "matriculas_mudancas"), ("upsert_lesson_progress", "progresso_envios")],
 )
 def test_a_feed_in_shuffled_portions_gives_the_same_table(spark, awkward_folder, tmp_path, target, name, feed):
     rows = awkward.build(seed=1)
@@ -152,7 +158,8 @@ def test_a_feed_in_shuffled_portions_gives_the_same_table(spark, awkward_folder,
 
 def test_upserts_keep_ids_and_account_for_every_invalid_submission(spark, awkward_folder, target):
     merges.upsert_lesson_progress(spark, awkward_folder, target=target)
-    before, after = ({row[1:3]: row[0] for row in rows_of(open_tables(spark, f).progresso_aulas)} for f in (awkward_folder, target))
+    before = {row[1:3]: row[0] for row in rows_of(open_tables(spark, awkward_folder).progresso_aulas)}
+    after = {row[1:3]: row[0] for row in rows_of(open_tables(spark, target).progresso_aulas)}
     new_ids = [row_id for pair, row_id in after.items() if pair not in before]
     assert before.items() <= after.items()
     assert len(set(new_ids)) == len(new_ids) and min(new_ids) > max(before.values())
@@ -168,7 +175,8 @@ def test_upserts_keep_ids_and_account_for_every_invalid_submission(spark, awkwar
 def test_totals_equal_a_recomputation_wherever_the_feed_is_cut(spark, awkward_folder):
     first = utc("2024-08-31 23:30:00")
     cutoffs = [first, first + timedelta(seconds=1), first + timedelta(days=2), first + timedelta(days=16)]
-    assert_matches_sql(totals.refresh_course_totals(spark, awkward_folder, cutoffs=cutoffs), awkward_folder, "refresh_course_totals")
+    saved = totals.refresh_course_totals(spark, awkward_folder, cutoffs=cutoffs)
+    assert_matches_sql(saved, awkward_folder, "refresh_course_totals")
 
 
 def test_totals_take_a_change_received_in_the_same_instant_as_the_last_one(spark, tmp_path, target):
@@ -192,13 +200,14 @@ def test_a_refused_delete_writes_nothing_and_an_accepted_one_cascades(spark, sch
     )
     assert [path.name for path in tmp_path.iterdir()] == ["unused"]
     ids = {name: [row[0] for row in rows] for name, rows in contents(spark, tmp_path / "unused").items()}
-    assert ids == {"cursos": [1, 2, 4], "modulos": [1, 2, 3], "aulas": [1, 2, 3, 4], "progresso_aulas": [1, 2, 3, 4, 5, 6]}
+    assert ids == {"cursos": [1, 2, 4], "modulos": [1, 2, 3], "aulas": [1, 2, 3, 4], "progresso_aulas": [*range(1, 7)]}
 
 
 def test_deleted_and_remaining_rows_add_up(spark, awkward_folder, target):
     deleted = {row[:2] for row in rows_of(deletes.delete_enrollments_cascade(spark, awkward_folder, target=target))}
     for name, remaining in contents(spark, target).items():
-        assert_same_rows(remaining, [row for row in duck_rows(awkward_folder, f"FROM {name}") if (name, row[0]) not in deleted])
+        given = duck_rows(awkward_folder, f"FROM {name}")
+        assert_same_rows(remaining, [row for row in given if (name, row[0]) not in deleted])
     assert deletes.delete_enrollments_cascade(spark, awkward_folder, target=target).isEmpty()
 
 

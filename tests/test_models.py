@@ -110,7 +110,8 @@ def test_recommendations_beat_the_most_popular_courses(spark, sample):
     popular = sorted(sizes, key=lambda course: (-sizes[course], course))[:100]
     later = {student: courses for student, courses in courses_by_student(sample, ">=").items() if student in history}
     hits = sum(bool(courses & offers[student]) for student, courses in later.items())
-    baseline = sum(not courses.isdisjoint([c for c in popular if c not in history[s]][:5]) for s, courses in later.items())
+    untaken = {student: [course for course in popular if course not in history[student]] for student in later}
+    baseline = sum(not courses.isdisjoint(untaken[student][:5]) for student, courses in later.items())
     assert hits > baseline
 
 
@@ -125,7 +126,8 @@ def test_recommendations_ignore_later_enrollments(spark, small):
 
 
 def test_comments_tell_the_rating_far_better_than_the_mean(spark, sample):
-    ((mean,),) = duck_rows(sample, "SELECT avg(nota) FROM avaliacoes WHERE trim(comentario) <> '' AND data_avaliacao < '2024-01-01'")
+    sql = "SELECT avg(nota) FROM avaliacoes WHERE trim(comentario) <> '' AND data_avaliacao < '2024-01-01'"
+    ((mean,),) = duck_rows(sample, sql)
     scored = predict_rating_from_comment(spark, sample).toPandas()
     assert (scored.nota - scored.predicted).abs().mean() <= 0.7 * (scored.nota - mean).abs().mean()
 
@@ -195,7 +197,8 @@ def test_segments_report_each_students_figures(spark, awkward_folder):
 @pytest.mark.parametrize("n_kinds", [1, 2])
 def test_fewer_kinds_of_student_than_segments(spark, tmp_path, n_kinds):
     rows = [(i, i, 1, date(2024, 1, 1), None, "ativa", Decimal(7 + i % n_kinds)) for i in range(12)]
-    assert len({row[-1] for row in rows_of(segment_students(spark, write_tables(tmp_path, matriculas=rows)))}) == n_kinds
+    students = segment_students(spark, write_tables(tmp_path, matriculas=rows))
+    assert students.select("segment").distinct().count() == n_kinds
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample):
@@ -214,5 +217,5 @@ def test_the_forecast_follows_trend_and_weekday_but_not_the_future(spark, tmp_pa
     starts = [(1, day) for day in mondays] + [(3, date(2024, 8, 5))] * 50
     enrollments = [(i, i, course, day, None, "ativa", Decimal(0)) for i, (course, day) in enumerate(starts)]
     folder = write_tables(tmp_path, **school.ROWS | {"matriculas": enrollments})
-    forecasts = {(category, day): value for category, day, _, value in rows_of(forecast_enrollments(spark, folder)) if value}
+    forecasts = {row[:2]: row[-1] for row in rows_of(forecast_enrollments(spark, folder).where("forecast > 0"))}
     assert forecasts == pytest.approx({(1, date(2024, 8, 5 + 7 * week)): 101 + week for week in range(4)}, abs=0.5)

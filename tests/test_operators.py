@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from courselake.operators import joins
 from courselake.operators.frames import empty_frame, first_per_key, last_per_key, side_by_side
 from courselake.operators.graphs import connected_components, page_rank
-from courselake.operators.joins import HotKeys, fits_broadcast, lookup
+from courselake.operators.joins import HotKeys, lookup
 from courselake.operators.numbering import number_in_any_order, number_in_order
 from courselake.operators.ordered import KeyOrder
 from courselake.operators.overlap import Overlaps
+from courselake.operators.sizes import fits_broadcast
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 

@@ -24,7 +24,7 @@ def feed_folders(folder, **tables):
 
 
 @pytest.mark.parametrize("job", GROUPS["Streams"])
-def test_small_batches_with_crashes_on_both_sides_of_a_commit(spark, awkward_folder, tmp_path, target, monkeypatch, job):
+def test_small_batches_with_crashes_around_a_commit(spark, awkward_folder, tmp_path, target, monkeypatch, job):
     monkeypatch.setattr(runner, "MAX_PIECES", 3)
     rows = awkward.build(seed=1)
     source = feed_folders(tmp_path / "source", **rows)
@@ -77,7 +77,8 @@ def test_a_late_submission_bridges_two_sessions(spark, tmp_path, target):
     source = feed_folders(tmp_path / "source")
 
     def sessions_after(*submissions):
-        rows = [(i, 7, lesson, False, None, 0, utc(f"2024-09-01 {at}"), utc("2024-09-09")) for i, lesson, at in submissions]
+        received = utc("2024-09-09")
+        rows = [(i, 7, lesson, False, None, 0, utc(f"2024-09-01 {at}"), received) for i, lesson, at in submissions]
         write_rows(tmp_path / "source" / "progresso_envios.parquet" / f"{rows[0][0]}.parquet", "progresso_envios", rows)
         return player.stream_study_sessions(spark, source, target=target)
 
@@ -89,7 +90,8 @@ def test_a_late_submission_bridges_two_sessions(spark, tmp_path, target):
 def test_any_streaming_dataframe_can_be_the_feed_and_the_session_is_left_alone(spark, awkward_folder):
     stream = spark.readStream.schema(PROGRESSO_ENVIOS.ddl).parquet(f"{awkward_folder}/progresso_envios.*")
     before = spark.conf.getAll
-    assert_matches_sql(player.stream_lesson_activity(spark, {"progresso_envios": stream}), awkward_folder, "stream_lesson_activity")
+    activity = player.stream_lesson_activity(spark, {"progresso_envios": stream})
+    assert_matches_sql(activity, awkward_folder, "stream_lesson_activity")
     assert spark.conf.getAll == before
 
 

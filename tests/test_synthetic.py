@@ -184,7 +184,8 @@ def test_reviews(spark, exports):
     assert rows.id.is_unique and rows.id.min() > duck_rows(folder, "SELECT max(id) FROM avaliacoes")[0][0]
     assert_even(rows.nota, range(1, 6))
     assert_even(days_between(rows.since, rows.data_avaliacao), range(61))
-    assert seeds.seed_reviews(spark, {"matriculas": t.matriculas, "avaliacoes": t.avaliacoes.unionByName(made)}).isEmpty()
+    afterwards = {"matriculas": t.matriculas, "avaliacoes": t.avaliacoes.unionByName(made)}
+    assert seeds.seed_reviews(spark, afterwards).isEmpty()
 
 
 def sizes_of(report):
