@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from courselake.operators.frames import keyed
 from courselake.operators.graphs import page_rank
 from courselake.operators.joins import lookup
-from courselake.operators.ordered import KeyOrder
 from courselake.operators.overlap import Overlaps
 from courselake.plans.measures import is_paying
+from courselake.plans.paths import learning_paths
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
 
 
-def audience_overlaps(enrollments: DataFrame) -> Overlaps:
+def _audience_overlaps(enrollments: DataFrame) -> Overlaps:
     return Overlaps(enrollments.selectExpr("curso_id AS item", "aluno_id AS member"))
 
 
@@ -26,7 +26,7 @@ def courses_taken_together(spark: SparkSession, source: Source, *, k: int = 5) -
 
     ``lift`` is how many times more students the two share than they would by chance.
     """
-    overlaps = audience_overlaps(open_tables(spark, source).matriculas.where(is_paying()))
+    overlaps = _audience_overlaps(open_tables(spark, source).matriculas.where(is_paying()))
     n_students = overlaps.memberships.agg(F.count_distinct("member")).scalar()
     return overlaps.top_partners(k).select(
         F.col("item").alias("curso_id"),
@@ -44,7 +44,7 @@ def similar_course_audiences(
 
     Similarity is the students in both courses divided by the students in either.
     """
-    pairs = audience_overlaps(open_tables(spark, source).matriculas).similar_pairs(min_similarity)
+    pairs = _audience_overlaps(open_tables(spark, source).matriculas).similar_pairs(min_similarity)
     return pairs.toDF("curso_a", "curso_b", "similarity")
 
 
@@ -52,11 +52,7 @@ def course_flow_rank(spark: SparkSession, source: Source, *, iterations: int = 2
     """Every course's PageRank over the moves that students make from one enrollment to their next."""
     t = open_tables(spark, source)
     nodes = keyed(t.cursos, "node")
-    visits = t.matriculas.select("id", "aluno_id", "data_matricula", F.col("curso_id").alias("node"))
-    # One account may enroll in very many courses on one day, so chunks divide a day further by id.
-    chunk = F.struct("data_matricula", F.shiftright("id", 14))
-    order = KeyOrder.suited_to(visits, "aluno_id", ["data_matricula", "id"], chunk)
-    moves = order.following(lookup(visits, nodes, "node", "left_semi"), "target", "node").where("target IS NOT NULL")
+    moves = learning_paths(t.matriculas, t.cursos).selectExpr("curso_id AS node", "next_curso_id AS target").dropna()
     moves = materialize(moves.groupBy("node", "target").agg(F.count("*").alias("n")))
 
     leaving = moves.groupBy("node").agg(F.sum("n").alias("moves_out"))

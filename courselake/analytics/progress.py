@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed
 from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.ordered import KeyOrder, id_block
 from courselake.plans.curriculum import (
     course_lengths,
     course_lessons,
@@ -50,17 +51,15 @@ def next_lesson(spark: SparkSession, source: Source) -> DataFrame:
     active = keyed(t.matriculas.where(F.col("status") == ACTIVE), "matricula_id", "curso_id")
     completed = t.progresso_aulas.where("concluida").select("matricula_id", "aula_id")
 
-    # Up to the first gap, an enrollment's n-th completed lesson is the course's n-th. The window holds at most the
-    # lessons of one course.
-    rank = F.row_number().over(Window.partitionBy("matricula_id").orderBy("position"))
+    # Up to the first gap, an enrollment's n-th completed lesson is the course's n-th.
+    order = KeyOrder.suited_to(completed, "matricula_id", ["position"], id_block("position"))
     done = (
-        own_course_progress(completed, active, numbered)
-        .withColumn("is_before_gap", F.col("position") == rank)
+        order.running(own_course_progress(completed, active, numbered), rank=(F.sum, F.lit(1)))
         .groupBy("matricula_id")
         .agg(
             F.count("*").alias("n_done"),
             F.sum("duracao_minutos").alias("minutes_done"),
-            F.count_if("is_before_gap").alias("n_before_gap"),
+            F.count_if(F.col("position") == F.col("rank")).alias("n_before_gap"),
         )
     )
     hot = HotKeys(active, "curso_id")

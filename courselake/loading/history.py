@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed, union_all
-from courselake.operators.ordered import KeyOrder
+from courselake.operators.ordered import KeyOrder, id_block
 from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete
 from courselake.sources.tables import Source, open_tables
 from courselake.sources.warehouse import open_warehouse
 
-# Change ids are unique, so a chunk of this many consecutive ids bounds the rows that one task sorts for an enrollment.
-CHANGE_ID_BITS_PER_CHUNK = 14
-
 
 def enrollment_history(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Save and return one row per enrollment and state that it went through, with the period in which that held.
@@ -32,8 +29,7 @@ def enrollment_history(spark: SparkSession, source: Source, *, target: str | Non
     touched = broadcast_if_small(feed.select("matricula_id").distinct())
     untouched = stored.join(touched, "matricula_id", "left_anti").withColumn("version", F.lit(1))
 
-    chunk = F.shiftright("mudanca_id", CHANGE_ID_BITS_PER_CHUNK)
-    order = KeyOrder.suited_to(feed, "matricula_id", ["mudanca_id"], chunk)
+    order = KeyOrder.suited_to(feed, "matricula_id", ["mudanca_id"], id_block("mudanca_id"))
     versions = order.distinct(union_all([stored.join(touched, "matricula_id", "left_semi"), changes]))
     versions = order.previous(versions, "state_before", "state").where("NOT state <=> state_before")
     versions = order.following(order.running(versions, version=(F.sum, F.lit(1))), "valid_to", "valid_from")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courselake import defaults
 from courselake.functions.dates import epoch_micros
 from courselake.operators.frames import first_per_key, keyed, union_all
-from courselake.operators.joins import lookup
+from courselake.operators.joins import lookup, relevant_to
 from courselake.operators.numbering import highest_id, number_in_any_order, number_in_order
 from courselake.plans.curriculum import course_lessons
 from courselake.quality.lines import lines_for, parse_lines, typed_rows
@@ -41,9 +41,11 @@ def absent_rows(candidates: DataFrame, existing: DataFrame, table: Table, order:
     key = {f"_key_{i}": F.expr(part) for i, part in enumerate(natural_key(table))}
     if not key:
         return candidates
-    contenders = candidates.withColumns(key)
-    winners = first_per_key(contenders, list(key), order) if order else contenders
-    return winners.join(existing.withColumns(key), list(key), "left_anti").select(candidates.columns)
+    contenders, taken = candidates.withColumns(key), existing.withColumns(key)
+    if order:
+        contenders = materialize(first_per_key(contenders, list(key), order))
+        taken = relevant_to(contenders, taken, list(key))
+    return contenders.join(taken, list(key), "left_anti").select(candidates.columns)
 
 
 def insert_if_absent(
@@ -103,7 +105,7 @@ def insert_reviews_if_absent(spark: SparkSession, source: Source, *, target: str
     """
     t = open_tables(spark, source)
     reviews = materialize(_delivered(t.linhas_csv, AVALIACOES, defaults.AS_OF))
-    enrollments = keyed(t.matriculas, "matricula_id", "curso_id")
+    enrollments = relevant_to(reviews, keyed(t.matriculas, "matricula_id", "curso_id"), ["matricula_id"])
     candidates = lookup(reviews, enrollments, ["matricula_id", "curso_id"], "left_semi")
     warehouse = working_copy(t, ["avaliacoes"], target, "insert_reviews")
     added = insert_if_absent(warehouse, AVALIACOES, candidates, "linha_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed, last_per_key, union_all
-from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.joins import HotKeys, lookup, relevant_to
 from courselake.operators.numbering import highest_id, number_in_any_order
 from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete, latest_changes, newer_than
@@ -55,7 +55,7 @@ def upsert_lesson_progress(spark: SparkSession, source: Source, *, target: str |
     judged = materialize(_judged_submissions(t))
     recency = F.struct("ocorrido_em", "envio_id")
     winners = last_per_key(judged.where(F.size("rules") == 0).drop("rules", "recebido_em"), _PAIR, recency)
-    current = stored.select(*_PAIR, "id", "action", recency.alias("set_by"))
+    current = relevant_to(judged, stored, _PAIR).select(*_PAIR, "id", "action", recency.alias("set_by"))
     is_newer = F.isnull("set_by.envio_id") | (recency > F.col("set_by"))
     changes = materialize(winners.join(current, _PAIR, "left").where(is_newer).drop("set_by"))
 
@@ -76,7 +76,7 @@ def _judged_submissions(t: Tables) -> DataFrame:
     """Each submission once, with its broken ``rules``. An enrollment that only the change feed knows is good enough."""
     feed = t.progresso_envios
     known = union_all([keyed(t.matriculas, "matricula_id"), t.matriculas_mudancas.select("matricula_id")])
-    known = known.distinct().withColumn("is_known", F.lit(True))
+    known = relevant_to(feed, known, ["matricula_id"]).distinct().withColumn("is_known", F.lit(True))
     return with_broken_rules(
         lookup(feed.distinct(), known, "matricula_id", "left", HotKeys(feed, "matricula_id")),
         t.aulas,

@@ -4,57 +4,73 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.analytics.audiences import audience_overlaps
-from courselake.operators.frames import keyed, top_per_key, union_all
+from courselake.operators.frames import top_per_key, union_all
 from courselake.operators.joins import lookup
-from courselake.operators.numbering import number_in_order
+from courselake.operators.ordered import KeyOrder, id_block
+from courselake.plans.paths import learning_paths
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
 
-# As many imagined students who took nothing else, which keeps tiny courses from giving confident advice.
+AFTER_COURSE, AFTER_CATEGORY, ANYONE = range(3)
+# As many imagined students who went elsewhere, which keeps thin evidence from giving confident advice.
 SHRINKAGE = 5
+# Sheer popularity is weighted low, so that it only fills the places that the other two contexts leave open.
+POPULARITY_WEIGHT = 0.001
 RANKS_PER_BLOCK = 1024
 
 
-def recommend_courses(
-    spark: SparkSession, source: Source, *, k: int = 5, before: date = date(2024, 5, 1), neighbours: int = 10
-) -> DataFrame:
+def recommend_courses(spark: SparkSession, source: Source, *, k: int = 5, before: date = date(2024, 5, 1)) -> DataFrame:
     """Recommend ``k`` untaken courses to every student, learned from the enrollments that began before a date.
 
-    This is an item-based nearest-neighbour model. Each course that a student took votes for its closest courses, by the
-    share of its students who also took them. Popular courses fill any places that the votes leave open.
+    A course's score is the highest of three shares: how often it came next after the student's latest course, how often
+    after that course's category, and, weighted low, how popular it is. A student with n courses can have taken at most
+    n of each ranking, so its first n + k places are enough to find the exact best k.
     """
     t = open_tables(spark, source)
-    earlier = t.matriculas.where(F.col("data_matricula") < before)
-    overlaps = audience_overlaps(lookup(earlier, keyed(t.cursos, "curso_id"), "curso_id", "left_semi"))
-    taken = overlaps.memberships
-
-    closest = overlaps.top_partners(neighbours).withColumn("vote", F.col("n_shared") / (F.col("size") + SHRINKAGE))
-    votes = lookup(taken, closest, "item").selectExpr("member", "other_item AS item", "vote")
-    scores = (
-        union_all([votes, _popular_offers(taken, overlaps.sizes, k), taken.withColumn("is_taken", F.lit(True))])
-        .groupBy("member", "item")
-        .agg(F.sum("vote").alias("score"), F.min("rank").alias("rank"), F.max("is_taken").alias("is_taken"))
+    paths = materialize(learning_paths(t.matriculas.where(F.col("data_matricula") < before), t.cursos))
+    offers = lookup(_places_to_consult(paths, k), _rankings(paths), ["kind", "context", "place"])
+    untaken = (
+        union_all([offers, paths.select("aluno_id", "curso_id", F.lit(True).alias("is_taken"))])
+        .groupBy("aluno_id", "curso_id")
+        .agg(F.max("score").alias("score"), F.max("is_taken").alias("is_taken"))
         .where("is_taken IS NULL")
-        .fillna(0.0, "score")
     )
-    best = top_per_key(scores, "member", [F.desc("score"), F.asc_nulls_last("rank"), "item"], k)
-    return best.selectExpr("member AS aluno_id", "position", "item AS curso_id", "score")
-
-
-def _popular_offers(taken: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """``(member, item, rank)``. A student with n courses is offered the n + k most popular, so that k are untaken."""
-    # Most courses have one of a few small sizes. A fraction taken from the id tells them apart for the numbering.
-    by_popularity = materialize(sizes.selectExpr("item", "pmod(xxhash64(item), 1000000) / 1000000 - size AS rarity"))
-    ranking = number_in_order(by_popularity, "rank", "rarity", "item").drop("rarity")
-    # Ranks are spelled out in blocks, so that even an account with every course never needs a long array.
-    wanted = (
-        taken.groupBy("member")
-        .agg((F.count("*") + k).alias("last"))
-        .selectExpr("member", "last", f"explode(sequence(1, last, {RANKS_PER_BLOCK})) AS first")
-        .selectExpr("member", f"explode(sequence(first, least(last, first + {RANKS_PER_BLOCK - 1}))) AS rank")
+    best = top_per_key(untaken, "aluno_id", [F.desc("score"), "curso_id"], k)
+    return best.select("aluno_id", "position", "curso_id", "score")
+
+
+def _contexts() -> Column:
+    """Three ``(kind, context)`` rows for an enrollment."""
+    pairs = f"{AFTER_COURSE}, curso_id, {AFTER_CATEGORY}, categoria_id, {ANYONE}, 0L"
+    return F.expr(f"stack(3, {pairs}) AS (kind, context)")
+
+
+def _rankings(paths: DataFrame) -> DataFrame:
+    """``(kind, context, place, curso_id, score)``: all courses seen in each context, best first."""
+    is_popularity = F.col("kind") == ANYONE
+    seen = F.when(is_popularity, F.col("curso_id")).otherwise(F.col("next_curso_id")).alias("curso_id")
+    sightings = paths.select("*", _contexts()).select(F.struct("kind", "context").alias("list"), seen).dropna()
+    counts = materialize(sightings.groupBy("list", "curso_id").count())
+
+    rarity = -F.col("count")
+    order = KeyOrder.suited_to(counts, "list", [rarity, "curso_id"], F.struct(rarity, id_block("curso_id")))
+    totals = counts.groupBy("list").agg(F.sum("count").alias("total"))
+    ranked = order.running(lookup(counts, totals, "list"), place=(F.sum, F.lit(1))).select("list.*", "*")
+    score = F.when(is_popularity, POPULARITY_WEIGHT).otherwise(1) * F.col("count") / (F.col("total") + SHRINKAGE)
+    return ranked.select("kind", "context", "place", "curso_id", score.alias("score"))
+
+
+def _places_to_consult(paths: DataFrame, k: int) -> DataFrame:
+    """``(aluno_id, kind, context, place)``. Places are spelled out in blocks, so no account needs a long array."""
+    is_latest = F.isnull("next_curso_id")
+    latest = (F.max(F.when(is_latest, F.col(name))).alias(name) for name in ("curso_id", "categoria_id"))
+    return (
+        paths.groupBy("aluno_id")
+        .agg((F.count("*") + k).alias("last"), *latest)
+        .withColumn("first", F.expr(f"explode(sequence(1, last, {RANKS_PER_BLOCK}))"))
+        .withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {RANKS_PER_BLOCK - 1})))"))
+        .select("aluno_id", _contexts(), "place")
     )
-    return lookup(wanted, ranking, "rank")

@@ -75,3 +75,14 @@ def lookup(
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.matches(), n_salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return salted.drop("_salt")
+
+
+def relevant_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a large ``table`` for a join with ``rows``, whose result it does not change.
+
+    If ``rows`` passes the size check, as a day's deliveries do, the table is cut down to their keys while it is
+    scanned, instead of being shuffled whole.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")

@@ -14,6 +14,13 @@ from courselake.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
 
+ID_BITS_PER_BLOCK = 12
+
+
+def id_block(column: str) -> Column:
+    """A chunk for rows in the order of a number that is unique within their key, which bounds the chunk's size."""
+    return F.shiftright(column, ID_BITS_PER_BLOCK)
+
 
 @dataclass(frozen=True)
 class KeyOrder:

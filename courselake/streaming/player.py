@@ -89,8 +89,7 @@ def stream_study_sessions(
     def handle(batch: Batch) -> None:
         slot = period_number(F.col("ocorrido_em"), SESSION_GAP).alias("slot")
         times = [F.min("ocorrido_em").alias("first"), F.max("ocorrido_em").alias("last"), F.count("*").alias("n")]
-        new = warehouse.stage(SLOTS, batch.rows.groupBy("matricula_id", slot, "aula_id").agg(*times))
-        slots = new.read(spark)
+        slots = new = materialize(batch.rows.groupBy("matricula_id", slot, "aula_id").agg(*times))
         if SLOTS in warehouse:
             touched = slots.select("matricula_id").distinct()
             slots = slots.unionByName(materialize(lookup(warehouse.read(SLOTS), touched, "matricula_id", "left_semi")))

@@ -18,8 +18,8 @@ from courselake.sources.tables import Tables
 from courselake.sources.warehouse import Stored, Warehouse, ddl_of
 
 LAST_BATCH = "last_batch"
-# An upserted table is rewritten in one piece once it has this many.
-MAX_PIECES = 16
+# Every batch adds a folder to its tables. Once this many folders are of one size class, they are merged into one.
+FOLDERS_PER_MERGE = 16
 
 # Without a watermark, state grows with the feed. RocksDB keeps it on disk and uploads only what each batch changed.
 _STATE_ON_DISK = {
@@ -71,18 +71,36 @@ class Batch:
     def commit(
         self,
         *,
-        append: Mapping[str, DataFrame | Stored] | None = None,
-        replace: Mapping[str, DataFrame | Stored] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[KeyedTable, DataFrame] | None = None,
     ) -> None:
-        append, replace = dict(append or {}), dict(replace or {})
-        for table, rows in (upsert or {}).items():
-            stamped = rows.withColumn("_batch", F.lit(self.number).cast("bigint"))
-            if table.name in self.warehouse and len(self.warehouse.tables[table.name].paths) >= MAX_PIECES:
-                replace[table.name] = table.merged(self.warehouse.including(table.name, stamped))
-            else:
-                append[table.name] = stamped
-        self.warehouse.commit(append=append, replace=replace, marks={LAST_BATCH: self.number})
+        keyed = {table.name: table for table in upsert or {}}
+        number = F.lit(self.number).cast("bigint")
+        added = {name: upsert[table].withColumn("_batch", number) for name, table in keyed.items()} | dict(append or {})
+        replace = dict(replace or {})
+        if n_folders := self._folders_due():
+            for name in list(added):
+                replace[name] = self._fold(name, added.pop(name), n_folders, keyed.get(name))
+        self.warehouse.commit(append=added, replace=replace, marks={LAST_BATCH: self.number})
+
+    def _folders_due(self) -> int:
+        """How many of a table's newest folders this batch absorbs.
+
+        It works like the carry when counting, so both a table's number of folders and the number of times that a row is
+        rewritten grow only with the logarithm of the number of batches.
+        """
+        n_batches, due = self.number + 1, 0
+        while n_batches and n_batches % FOLDERS_PER_MERGE == 0:
+            n_batches, due = n_batches // FOLDERS_PER_MERGE, due + FOLDERS_PER_MERGE - 1
+        return due
+
+    def _fold(self, name: str, rows: DataFrame, n_folders: int, keyed: KeyedTable | None) -> Stored:
+        """The table with ``rows`` and its newest folders rewritten as one folder."""
+        table = self.warehouse.tables[name]
+        recent = Stored(table.schema, table.paths[-n_folders:]).read(self.warehouse.spark).unionByName(rows)
+        folded = self.warehouse.stage(name, keyed.merged(recent) if keyed else recent)
+        return Stored(table.schema, table.paths[:-n_folders] + folded.paths)
 
 
 def read_feed(tables: Tables, name: str, pace: Pace) -> DataFrame:

@@ -120,6 +120,24 @@ def test_recommendations_fill_every_place_that_they_can(spark, request, as_if_la
     checked_recommendations(spark, request.getfixturevalue(folder))
 
 
+def test_recommendations_have_the_best_scores_of_all_untaken_courses(spark, awkward_folder, as_if_large):
+    sql = """SELECT aluno_id, list(curso_id ORDER BY data_matricula, id) FROM matriculas
+             WHERE data_matricula < '2024-05-01' AND curso_id IN (SELECT id FROM cursos) GROUP BY ALL"""
+    paths = dict(duck_rows(awkward_folder, sql))
+    category = dict(duck_rows(awkward_folder, "SELECT id, categoria_id FROM cursos"))
+    popular = Counter(course for path in paths.values() for course in path)
+    moves = [move for path in paths.values() for move in zip(path, path[1:])]
+    expected = []
+    for student, path in paths.items():
+        after_course = Counter(b for a, b in moves if a == path[-1])
+        after_category = Counter(b for a, b in moves if category[a] == category[path[-1]])
+        evidence = [(1, after_course), (1, after_category), (0.001, popular)]
+        scores = {c: max(w * n[c] / (n.total() + 5) for w, n in evidence) for c in popular if c not in path}
+        best = sorted(scores, key=lambda course: (-scores[course], course))[:3]
+        expected += [(student, position, course, scores[course]) for position, course in enumerate(best, 1)]
+    assert_same_rows(recommend_courses(spark, awkward_folder, k=3), expected)
+
+
 def test_recommendations_ignore_later_enrollments(spark, small):
     past = altered(spark, small, "matriculas", lambda rows: rows.where("data_matricula < '2024-05-01'"))
     assert_same_rows(recommend_courses(spark, past), recommend_courses(spark, small))

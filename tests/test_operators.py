@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courselake.operators import joins
 from courselake.operators.frames import empty_frame, first_per_key, last_per_key, side_by_side
 from courselake.operators.graphs import connected_components, page_rank
-from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.joins import HotKeys, lookup, relevant_to
 from courselake.operators.numbering import number_in_any_order, number_in_order
 from courselake.operators.ordered import KeyOrder
 from courselake.operators.overlap import Overlaps
@@ -49,6 +49,12 @@ def test_only_inputs_within_the_threshold_are_broadcast(spark):
     assert not fits_broadcast(spark.range(1000).join(spark.range(10**9), "id"))
 
 
+def test_a_large_table_is_cut_down_for_small_rows_only(spark):
+    few, many = spark.range(-2, 3), spark.range(5_000_000)
+    assert_same_rows(relevant_to(few, many, ["id"]), [(0,), (1,), (2,)])
+    assert relevant_to(many, many, ["id"]) is many
+
+
 def test_the_list_of_hot_keys_is_bounded_and_has_the_hottest(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     rows = spark.createDataFrame([(key,) for key in range(10) for _ in range(key)], "key int")

@@ -25,7 +25,7 @@ def feed_folders(folder, **tables):
 
 @pytest.mark.parametrize("job", GROUPS["Streams"])
 def test_small_batches_with_crashes_around_a_commit(spark, awkward_folder, tmp_path, target, monkeypatch, job):
-    monkeypatch.setattr(runner, "MAX_PIECES", 3)
+    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 2)
     rows = awkward.build(seed=1)
     source = feed_folders(tmp_path / "source", **rows)
     for feed in FEEDS:
@@ -57,6 +57,7 @@ def test_small_batches_with_crashes_around_a_commit(spark, awkward_folder, tmp_p
 
     done = Warehouse(spark, target)
     assert done.marks[LAST_BATCH] == 4
+    assert all(len(table.paths) <= 2 for table in done.tables.values())
     job(spark, source, target=target)
     assert Warehouse(spark, target).version == done.version
 
