@@ -23,8 +23,8 @@ NEUTRAL_RATING = 3.0
 
 # A Portuguese clause that opens with a definite article names its subject next: "O áudio falha", "mas a edição ajuda".
 _CLAUSE_BREAK = r"[.,;:!?\n]+|\s(?:e|mas|porém)\s+(?=[oa]s?\s)"
-_SUBJECT = r"\A\s*[oa]s?\s+(\p{L}+)(?:\s+(\p{L}+))?"
-# A subject is two words, like "projeto final", if the same second word follows it at least this often.
+_SUBJECT = r"\A\s*[oa]s?\s+(\p{L}+)(?:\s+((?:d[eoa]s?\s+)?\p{L}+))?"
+# A subject is a compound, like "projeto final" or "ordem das aulas", if its noun continues the same way this often.
 COMPOUND_SHARE = 0.8
 
 
@@ -75,7 +75,7 @@ def review_themes(spark: SparkSession, source: Source, *, min_share: float = 0.0
         "is_low",
         F.trim("clause").alias("clause"),
         F.regexp_extract("clause", _SUBJECT, 1).alias("noun"),
-        F.regexp_extract("clause", _SUBJECT, 2).alias("next_word"),
+        F.regexp_extract("clause", _SUBJECT, 2).alias("sequel"),
     )
     mentions = materialize(mentions.where("noun <> ''"))
 
@@ -105,8 +105,8 @@ def review_themes(spark: SparkSession, source: Source, *, min_share: float = 0.0
 
 def _recurring_subjects(mentions: DataFrame, min_share: float) -> DataFrame:
     """``(noun, theme)`` for the nouns that recur and have at least ``min_share`` of the mentions."""
-    phrases = mentions.groupBy("noun", "next_word").count()
-    nouns = phrases.groupBy("noun").agg(F.sum("count").alias("n"), F.max(F.struct("count", "next_word")).alias("usual"))
-    second_word = F.when(F.col("usual.count") >= COMPOUND_SHARE * F.col("n"), F.col("usual.next_word"))
+    phrases = mentions.groupBy("noun", "sequel").count()
+    nouns = phrases.groupBy("noun").agg(F.sum("count").alias("n"), F.max(F.struct("count", "sequel")).alias("usual"))
+    fixed_sequel = F.when(F.col("usual.count") >= COMPOUND_SHARE * F.col("n"), F.col("usual.sequel"))
     recurring = nouns.where(F.col("n") >= max(2, min_share * mentions.count()))
-    return materialize(recurring.select("noun", F.rtrim(F.concat_ws(" ", "noun", second_word)).alias("theme")))
+    return materialize(recurring.select("noun", F.rtrim(F.concat_ws(" ", "noun", fixed_sequel)).alias("theme")))

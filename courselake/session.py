@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("courselake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

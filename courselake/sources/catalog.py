@@ -14,6 +14,9 @@ from courselake.sources.files import Location
 from courselake.sources.scratch import new_folder
 from courselake.sources.tables import Source, open_tables
 
+# The two largest joins are from progress and reviews to their enrollment, so all three are bucketed by it.
+BUCKET_COLUMNS = {"matriculas": "id", "progresso_aulas": "matricula_id", "avaliacoes": "matricula_id"}
+
 
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -23,14 +26,16 @@ def _clause(keyword: str, text: str | None) -> str:
     return f" {keyword} '" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else ""
 
 
-def create_tables(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+def create_tables(spark: SparkSession, namespace: str, location: str | None = None, buckets: int | None = None) -> None:
     """Create the namespace and whichever of the nine tables it lacks. Existing ones are left as they are."""
     folder = location and str(Location(spark, location))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}{_clause('LOCATION', folder)}")
     for name, table in STORED.items():
         columns = ", ".join(f"{field.name} {field.type}{_clause('COMMENT', field.comment)}" for field in table.fields)
-        comment = _clause("COMMENT", table.comment)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(namespace, name)} ({columns}) USING parquet{comment}")
+        key = BUCKET_COLUMNS.get(name)
+        layout = f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets:d} BUCKETS" if buckets and key else ""
+        details = layout + _clause("COMMENT", table.comment)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(namespace, name)} ({columns}) USING parquet{details}")
 
 
 def catalog_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
@@ -49,12 +54,18 @@ def profile_columns(name: str, rows: DataFrame) -> DataFrame:
 
 
 def create_catalog_tables(
-    spark: SparkSession, source: Source, *, namespace: str | None = None, location: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    namespace: str | None = None,
+    location: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Create the nine typed tables in a namespace, fill them from the source, and profile every column.
 
     Rows are appended parents first and unchecked. Ids that a table already holds are skipped, so a stopped run can be
-    started again. Without a namespace, a new one is made in the shared folder.
+    started again. Without a namespace, a new one is made in the shared folder. With ``buckets``, jobs that read these
+    tables join enrollments to their progress and reviews without a shuffle.
     """
     t = open_tables(spark, source)
     if namespace is None:
@@ -63,11 +74,15 @@ def create_catalog_tables(
     def fill(table: Table) -> None:
         name = _identifier(namespace, table.name)
         present, rows = spark.table(name), t[table.name]
-        (rows.join(present, "id", "left_anti") if present.inputFiles() else rows).write.insertInto(name)
+        if present.inputFiles():
+            rows = rows.join(present, "id", "left_anti")
+        if buckets and table.name in BUCKET_COLUMNS:
+            rows = rows.repartition(buckets, BUCKET_COLUMNS[table.name])
+        rows.write.insertInto(name)
 
-    create_tables(spark, namespace, location)
+    create_tables(spark, namespace, location, buckets)
     for tables in generations():
         run_together(spark, fill, tables)
     # Deployments run the creation over filled tables. Profiling after it shows that it leaves them as they are.
-    create_tables(spark, namespace, location)
+    create_tables(spark, namespace, location, buckets)
     return union_all(profile_columns(name, rows) for name, rows in catalog_tables(spark, namespace).items())

@@ -53,7 +53,7 @@ class Warehouse:
         manifest = json.loads(latest.read_text()) if latest else {"version": 0, "tables": {}, "marks": {}}
         self.version: int = manifest["version"]
         self.marks: dict[str, Any] = manifest["marks"]
-        self.tables = {name: Stored(t["schema"], tuple(t["paths"])) for name, t in manifest["tables"].items()}
+        self.tables = {name: self._from_entry(entry) for name, entry in manifest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -99,10 +99,19 @@ class Warehouse:
             kept = tables[name].paths if name in append and name in tables else ()
             tables[name] = Stored(new.schema, kept + new.paths)
         version, marks = self.version + 1, {**self.marks, **(marks or {})}
-        manifest = {"version": version, "marks": marks, "tables": {name: vars(t) for name, t in tables.items()}}
+        entries = {name: self._to_entry(table) for name, table in tables.items()}
+        manifest = {"version": version, "marks": marks, "tables": entries}
         Location(self.spark, f"{self.root}/_manifests/{version:010d}.json").create_text(json.dumps(manifest, indent=1))
         self.version, self.marks, self.tables = version, marks, tables
 
+    def _to_entry(self, table: Stored) -> dict[str, Any]:
+        """Folders under the root are listed relative to it, so that a warehouse can be moved."""
+        return {"schema": table.schema, "paths": [path.replace(f"{self.root}/", "./", 1) for path in table.paths]}
+
+    def _from_entry(self, entry: dict[str, Any]) -> Stored:
+        paths = (self.root + path[1:] if path.startswith("./") else path for path in entry["paths"])
+        return Stored(entry["schema"], tuple(paths))
+
 
 def open_warehouse(spark: SparkSession, target: str | None, label: str) -> Warehouse:
     """The warehouse at ``target``, or without one, a new and empty warehouse in the shared folder."""

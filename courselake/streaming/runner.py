@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courselake.operators.frames import empty_frame
 from courselake.operators.joins import lookup
 from courselake.schema import TABLES
+from courselake.session import is_single_machine
 from courselake.sources.files import Location
 from courselake.sources.scratch import materialize, short_lived_copies
 from courselake.sources.tables import Tables
@@ -147,7 +148,9 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, handle: Callable[[Batch]
         raise RuntimeError(f"{checkpoint} is gone, so new batches could not be told from old ones. Use a new target.")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _unless_set(spark, _STATE_ON_DISK):
+    # Every shuffle partition is a state store of its own, and Spark's default of 200 is far too many for one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _unless_set(spark, _STATE_ON_DISK | (one_per_core if is_single_machine(spark) else {})):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

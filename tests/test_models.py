@@ -191,6 +191,11 @@ def test_the_theme_behind_a_courses_low_ratings_comes_first(spark, tmp_path):
     )
 
 
+def test_the_samples_themes_are_whole_phrases(spark, medium):
+    themes = {theme for (theme,) in rows_of(review_themes(spark, medium).select("theme"))}
+    assert {"áudio", "parte prática", "sequência das aulas"} <= themes and len(themes) == 12
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, exports, scale):
     students = segment_students(spark, str(exports / scale)).toPandas()
