@@ -54,7 +54,7 @@ def next_lesson(spark: SparkSession, source: Source) -> DataFrame:
     # Up to the first gap, an enrollment's n-th completed lesson is the course's n-th.
     order = KeyOrder.suited_to(completed, "matricula_id", ["position"], id_block("position"))
     done = (
-        order.running(own_course_progress(completed, active, numbered), rank=(F.sum, F.lit(1)))
+        order.running(order.distinct(own_course_progress(completed, active, numbered)), rank=(F.sum, F.lit(1)))
         .groupBy("matricula_id")
         .agg(
             F.count("*").alias("n_done"),

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from courselake.analytics import audiences, people, progress, sketches, summaries, timelines
 from courselake.analytics import revenue as revenue_analytics
-from courselake.loading import deletes, deliveries, history, ingest, inserts, merges, reset, sync, totals
+from courselake.loading import deletes, deliveries, history, ingest, inserts, merges, repair, reset, sync, totals
 from courselake.models import cancellation, comments, forecast, ratings, recommendations, segments
-from courselake.quality import audits, lines
+from courselake.quality import audits, changes, lines
 from courselake.quality import deliveries as delivery_checks
 from courselake.reports import courses, export, instructors, revenue, students
 from courselake.sources import catalog, clustered
@@ -53,6 +53,7 @@ GROUPS: dict[str, list[Job]] = {
         audits.audit_review_course,
         audits.audit_watch_time,
         audits.audit_stored_tables,
+        changes.audit_enrollment_changes,
     ],
     "Loading and upkeep": [
         catalog.create_catalog_tables,
@@ -73,6 +74,7 @@ GROUPS: dict[str, list[Job]] = {
         deletes.delete_blockers,
         deletes.delete_courses_cascade,
         deletes.delete_enrollments_cascade,
+        repair.repair_export,
         reset.reset_and_reload,
         clustered.write_clustered_enrollments,
     ],

@@ -12,7 +12,7 @@ from courselake import defaults
 from courselake.functions.dates import epoch_micros
 from courselake.operators.frames import first_per_key, keyed, union_all
 from courselake.operators.joins import lookup, relevant_to
-from courselake.operators.numbering import highest_id, number_in_any_order, number_in_order
+from courselake.operators.numbering import highest_id, number_as_stored, number_in_order
 from courselake.plans.curriculum import course_lessons
 from courselake.quality.lines import lines_for, parse_lines, typed_rows
 from courselake.quality.rules import natural_key
@@ -63,10 +63,7 @@ def insert_if_absent(
     existing = warehouse.read(table.name, table.ddl)
     new = materialize(absent_rows(candidates.drop("id"), existing, table, order))
     after = highest_id(existing)
-    if order:
-        numbered = number_in_order(new, "id", order, after=after)
-    else:
-        numbered = number_in_any_order(new, "id", new.columns, after)
+    numbered = number_in_order(new, "id", order, after) if order else number_as_stored(new, "id", after)
     added = warehouse.stage(table.name, with_defaults(numbered, table, now))
     n_added = added.read(warehouse.spark).count()
     if n_added:

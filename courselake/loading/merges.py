@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed, last_per_key, union_all
 from courselake.operators.joins import HotKeys, lookup, relevant_to
-from courselake.operators.numbering import highest_id, number_in_any_order
+from courselake.operators.numbering import highest_id, number_as_stored
 from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete, latest_changes, newer_than
 from courselake.quality.rules import REQUIRED, fault_if
@@ -61,7 +61,7 @@ def upsert_lesson_progress(spark: SparkSession, source: Source, *, target: str |
 
     updated = changes.where("id IS NOT NULL").fillna("updated", "action")
     inserted = changes.where("id IS NULL").withColumn("action", F.lit("inserted"))
-    inserted = number_in_any_order(inserted, "id", _PAIR, highest_id(stored))
+    inserted = number_as_stored(materialize(inserted), "id", highest_id(stored))
     kept = stored.join(broadcast_if_small(updated), "id", "left_anti")
     rejected = warehouse.missing_from(REJECTED_SUBMISSIONS, judged.where(F.size("rules") > 0), "envio_id")
     warehouse.commit(

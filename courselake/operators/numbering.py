@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselake.operators.sizes import shuffle_partitions
+from courselake.operators.sizes import broadcast_if_small, shuffle_partitions
 
 BUCKETS_PER_PARTITION = 8
 
@@ -25,19 +25,16 @@ def highest_id(table: DataFrame) -> int:
     return table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
-def number_in_order(rows: DataFrame, name: str, order: str, *ties: str, after: int = 0) -> DataFrame:
-    """Add the column ``name``, running from ``after + 1`` in the order of a numeric column and then of ``ties``.
-
-    Rows with the same ``order`` share a bucket, so it should have few repeats.
-    """
+def number_in_order(rows: DataFrame, name: str, order: str, after: int = 0) -> DataFrame:
+    """Add the column ``name``, running from ``after + 1`` in the order of a unique numeric column."""
     n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(order, [i / n_buckets for i in range(1, n_buckets)], 0.5 / n_buckets)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="_bucket").transform(rows)
-    return _number_buckets(bucketed, len(splits), name, [order, *ties], after)
+    return _number_buckets(bucketed, len(splits), name, [order], after)
 
 
-def number_in_any_order(rows: DataFrame, name: str, key: Sequence[str], after: int = 0) -> DataFrame:
+def number_by_hash(rows: DataFrame, name: str, key: Sequence[str], after: int = 0) -> DataFrame:
     """Add the column ``name``, running from ``after + 1`` in the order of a hash of the unique ``key``.
 
     A bucket is a range of hashes, so a row gets the same number however many buckets there are.
@@ -48,6 +45,20 @@ def number_in_any_order(rows: DataFrame, name: str, key: Sequence[str], after: i
     return _number_buckets(bucketed, 2**bits, name, [hashed, *key], after)
 
 
+def number_as_stored(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Add the column ``name``, running from ``after + 1``, to the unfiltered result of ``materialize``.
+
+    Here the buckets are the files, and a row's place in its file never changes, so nothing is shuffled or sorted. The
+    numbers do depend on how the rows were divided among the files.
+    """
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
+    sizes = dict(sorted(placed.groupBy("_file").count().take(len(stored.inputFiles()))))
+    firsts = zip([*sizes, ""], accumulate(sizes.values(), initial=after + 1))
+    one_row_per_file = stored.sparkSession.sql(f"VALUES {', '.join(map(str, firsts))} AS files(_file, _first)")
+    numbered = placed.join(broadcast_if_small(one_row_per_file), "_file").withColumn(name, F.expr("_first + _place"))
+    return numbered.drop("_file", "_place", "_first")
+
+
 def _number_buckets(rows: DataFrame, n_buckets: int, name: str, order: list[Column | str], after: int) -> DataFrame:
     bucket = F.col("_bucket").cast("int")
     sizes = dict(rows.groupBy(bucket).count().take(n_buckets))

@@ -76,6 +76,7 @@ def field_violations(lines: DataFrame, rules: Collection[str], as_of: date = def
         values = _read_fields(table)
         for i, field in enumerate(table.fields):
             conditions = fault_conditions(field, f"fields[{i}]", values, as_of)
+            # Rules before a wanted one stay, because they take precedence over it.
             while conditions and next(reversed(conditions)) not in rules:
                 conditions.popitem()
             if conditions:

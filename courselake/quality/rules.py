@@ -70,12 +70,15 @@ def keys_of(table: Table, prefix: str = "") -> str:
 
     A key is one or two integers, or a text. ``key_kind`` stands for the table and for which of its two keys this is.
     """
-    keys = []
-    for is_natural, parts in enumerate(filter(None, [[f"{prefix}id"], natural_key(table, prefix)])):
-        if is_natural and table.field(table.unique[0]).type == "string":
-            first, second, text = f"xxhash64({parts[0]})", "0", parts[0]
-        else:
-            first, second, text = parts[0], parts[1] if parts[1:] else "0", "''"
-        values = [f"bigint({first})", f"bigint({second})", text, 2 * list(STORED).index(table.name) + is_natural]
-        keys.append(f"struct({', '.join(f'{value} AS {name}' for name, value in zip(KEY, values))})")
+
+    def key(kind: int, first: str, second: str = "0", text: str = "''") -> str:
+        values = [f"bigint({first})", f"bigint({second})", text, kind]
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in zip(KEY, values))})"
+
+    kind, natural = 2 * list(STORED).index(table.name), natural_key(table, prefix)
+    keys = [key(kind, f"{prefix}id")]
+    if natural and table.field(table.unique[0]).type == "string":
+        keys.append(key(kind + 1, f"xxhash64({natural[0]})", text=natural[0]))
+    elif natural:
+        keys.append(key(kind + 1, *natural))
     return as_array(keys)

@@ -1,17 +1,4 @@
-WITH cells AS (
-    UNPIVOT (
-        SELECT 'categorias' AS tabela, COLUMNS(*) IS NULL FROM categorias
-        UNION ALL BY NAME SELECT 'instrutores' AS tabela, COLUMNS(*) IS NULL FROM instrutores
-        UNION ALL BY NAME SELECT 'cursos' AS tabela, COLUMNS(*) IS NULL FROM cursos
-        UNION ALL BY NAME SELECT 'modulos' AS tabela, COLUMNS(*) IS NULL FROM modulos
-        UNION ALL BY NAME SELECT 'aulas' AS tabela, COLUMNS(*) IS NULL FROM aulas
-        UNION ALL BY NAME SELECT 'alunos' AS tabela, COLUMNS(*) IS NULL FROM alunos
-        UNION ALL BY NAME SELECT 'matriculas' AS tabela, COLUMNS(*) IS NULL FROM matriculas
-        UNION ALL BY NAME SELECT 'progresso_aulas' AS tabela, COLUMNS(*) IS NULL FROM progresso_aulas
-        UNION ALL BY NAME SELECT 'avaliacoes' AS tabela, COLUMNS(*) IS NULL FROM avaliacoes
-    ) ON COLUMNS(* EXCLUDE (tabela)) INTO NAME column_name VALUE is_missing
-)
 SELECT tabela AS table_name, column_name, position, if(kind IN ('80', '100', '150'), 'string', kind) AS data_type,
        count(is_missing) AS n_rows, count(*) FILTER (is_missing) AS n_nulls
-FROM ${declared_columns} LEFT JOIN cells USING (tabela, column_name)
+FROM ${declared_columns} LEFT JOIN ${stored_cells} USING (tabela, column_name)
 GROUP BY ALL

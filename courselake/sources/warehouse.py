@@ -6,8 +6,8 @@ manifest, published last, lists the folders that make up each table::
     root/matriculas/3f9c.../part-*.parquet
     root/_manifests/0000000007.json
 
-A job that stops early has published nothing, and readers keep the version that they opened. Files are never changed or
-removed. A warehouse has one writer at a time.
+A job that stops early has published nothing, and readers keep the version that they opened. Published files are never
+changed or removed. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ class Warehouse:
         self.version: int = manifest["version"]
         self.marks: dict[str, Any] = manifest["marks"]
         self.tables = {name: self._from_entry(entry) for name, entry in manifest["tables"].items()}
+        self._unpublished: list[str] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -74,9 +75,15 @@ class Warehouse:
         if isinstance(rows, Stored):
             return rows
         path = f"{self.root}/{name}/{uuid4().hex}"
+        self._unpublished.append(path)
         rows.write.parquet(path)
         return Stored(ddl_of(rows), (path,))
 
+    def discard_staged(self) -> None:
+        """Remove the new folders that this object has staged since its last commit."""
+        while self._unpublished:
+            Location(self.spark, self._unpublished.pop()).remove()
+
     def commit(
         self,
         *,
@@ -92,7 +99,12 @@ class Warehouse:
         if both := append.keys() & replace.keys():
             raise ValueError(f"Cannot both append to and replace {sorted(both)}.")
         changes = append | replace
-        staged = run_together(self.spark, lambda name: self.stage(name, changes[name]), changes)
+        try:
+            staged = run_together(self.spark, lambda name: self.stage(name, changes[name]), changes)
+        except Exception:
+            self.discard_staged()
+            raise
+        self._unpublished.clear()
 
         tables = dict(self.tables)
         for name, new in staged.items():

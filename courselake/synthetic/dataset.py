@@ -54,6 +54,7 @@ def populate(warehouse: Warehouse, generator: Generator, sizes: Sizes, reset: bo
 
     violations = materialize(audit_stored_tables(spark, Tables(spark, result), as_of=generator.as_of))
     if not violations.isEmpty():
+        warehouse.discard_staged()
         raise RulesBroken(violations)
     warehouse.commit(replace=result)
 

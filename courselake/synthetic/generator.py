@@ -15,7 +15,7 @@ from courselake.functions.draws import Dice
 from courselake.functions.exact import discounted, from_hundredths
 from courselake.operators.frames import empty_frame, keyed
 from courselake.operators.joins import lookup
-from courselake.operators.numbering import highest_id, number_in_any_order
+from courselake.operators.numbering import highest_id, number_by_hash
 from courselake.plans.curriculum import course_lengths, course_lessons, teaching_order, with_position
 from courselake.schema import ACTIVE, CANCELLED, COMPLETED, CURSOS, LESSON_KINDS, LEVELS, MATRICULAS
 from courselake.synthetic import wording
@@ -196,7 +196,7 @@ class Generator:
         unreviewed = completed.join(avaliacoes.select("matricula_id"), "matricula_id", "left_anti")
         dice = Dice(self.seed, "avaliacoes", "matricula_id")
         day = F.date_add(F.coalesce("data_conclusao", F.lit(self.as_of)), dice.between("delay", *DAYS_TO_REVIEW))
-        return number_in_any_order(unreviewed, "id", ["matricula_id"], highest_id(avaliacoes)).select(
+        return number_by_hash(unreviewed, "id", ["matricula_id"], highest_id(avaliacoes)).select(
             "id",
             "matricula_id",
             "curso_id",

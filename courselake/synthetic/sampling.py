@@ -9,7 +9,7 @@ from courselake.functions.draws import Dice
 from courselake.functions.exact import quotient
 from courselake.operators.frames import computed_once
 from courselake.operators.joins import lookup
-from courselake.operators.numbering import number_in_any_order
+from courselake.operators.numbering import number_by_hash
 
 FEISTEL_PASSES = 2
 
@@ -23,7 +23,7 @@ class IdPool:
     def __init__(self, table: DataFrame):
         self.size, self._lowest, highest = table.agg(F.count("*"), F.min("id"), F.max("id")).first()
         has_gaps = self.size > 0 and highest - self._lowest + 1 != self.size
-        self._slots = number_in_any_order(table.select("id"), "slot", ["id"], after=-1) if has_gaps else None
+        self._slots = number_by_hash(table.select("id"), "slot", ["id"], after=-1) if has_gaps else None
 
     def with_id(self, rows: DataFrame, slot: str, name: str) -> DataFrame:
         """Add ``name``, the id that is in each row's slot."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courselake.crosscheck import statement
 from courselake.defaults import LOAD_TIME
 from courselake.jobs import JOBS
-from courselake.loading import deletes, deliveries, ingest, inserts, merges, reset, totals
+from courselake.loading import deletes, deliveries, ingest, inserts, merges, repair, reset, totals
 from courselake.quality.audits import audit_stored_tables
 from courselake.schema import ALUNOS, PROGRESSO_AULAS, STORED, TABLES
 from courselake.sources.files import Location
@@ -217,3 +217,11 @@ def test_a_reset_keeps_every_schema_and_the_reloaded_values(spark, small, target
     for name in STORED:
         assert warehouse.read(name).dtypes == given[name].dtypes
         assert_same_rows(warehouse.read(name).drop("id"), [] if TABLES[name].foreign_keys else given[name].drop("id"))
+
+
+def test_a_repaired_export_passes_the_audit_and_lacks_only_the_listed_rows(spark, awkward_folder, target):
+    removed = {row[:2] for row in rows_of(repair.repair_export(spark, awkward_folder, target=target))}
+    assert removed and audit_stored_tables(spark, target).isEmpty()
+    for name in STORED:
+        given = duck_rows(awkward_folder, f"FROM {name}")
+        assert_same_rows(open_tables(spark, target)[name], [row for row in given if (name, row[0]) not in removed])

@@ -13,10 +13,11 @@ from courselake.operators import joins
 from courselake.operators.frames import empty_frame, first_per_key, last_per_key, side_by_side
 from courselake.operators.graphs import connected_components, page_rank
 from courselake.operators.joins import HotKeys, lookup, relevant_to
-from courselake.operators.numbering import number_in_any_order, number_in_order
+from courselake.operators.numbering import number_as_stored, number_by_hash, number_in_order
 from courselake.operators.ordered import KeyOrder
 from courselake.operators.overlap import Overlaps
 from courselake.operators.sizes import fits_broadcast
+from courselake.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 
@@ -67,13 +68,20 @@ def test_numbering_in_order(spark, values):
     assert_same_rows(number_in_order(rows, "n", "value", after=7), [(v, n) for n, v in enumerate(sorted(values), 8)])
 
 
-def test_numbering_in_any_order_is_dense_and_ignores_the_partitioning(spark):
-    first = rows_of(number_in_any_order(spark.range(500, numPartitions=2), "n", ["id"], after=10))
+def test_numbering_by_hash_is_dense_and_ignores_the_partitioning(spark):
+    first = rows_of(number_by_hash(spark.range(500, numPartitions=2), "n", ["id"], after=10))
     with settings(spark, {"spark.sql.shuffle.partitions": "37"}):
-        assert_same_rows(number_in_any_order(spark.range(500, numPartitions=9), "n", ["id"], after=10), first)
+        assert_same_rows(number_by_hash(spark.range(500, numPartitions=9), "n", ["id"], after=10), first)
     assert sorted(n for _, n in first) == list(range(11, 511))
 
 
+@pytest.mark.parametrize("n", [0, 500])
+def test_numbering_as_stored_is_dense_without_a_shuffle(spark, n):
+    numbered = number_as_stored(materialize(spark.range(n, numPartitions=7)), "n", after=2**40)
+    assert "Exchange hashpartitioning" not in plan_of(numbered)
+    assert sorted(number for _, number in rows_of(numbered)) == list(range(2**40 + 1, 2**40 + 1 + n))
+
+
 @pytest.mark.parametrize("chunk_length", [None, 1, 7, 1000])
 def test_neighbours_and_running_totals_do_not_depend_on_the_chunks(spark, chunk_length):
     rng = random.Random(3)

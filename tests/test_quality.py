@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
+from courselake.crosscheck import statement
 from courselake.quality.audits import audit_stored_tables
 from courselake.quality.deliveries import validate_deliveries
 from courselake.quality.lines import check_value_domains
@@ -10,7 +11,7 @@ from courselake.schema import STORED
 from courselake.sources.tables import open_tables
 from courselake.sources.warehouse import Warehouse
 from tests import school
-from tests.support import assert_same_rows, delivery, rows_of, write_tables
+from tests.support import assert_same_rows, delivery, duck_rows, rows_of, write_tables
 
 AT = "2024-01-01 10:00:00"
 LINES = [
@@ -74,7 +75,9 @@ def test_the_audit_finds_each_planted_fault(spark, tmp_path):
     ]
     tables = {name: rows + [row for table, row, _ in planted if table == name] for name, rows in school.ROWS.items()}
     expected = [(table, row[0], rule) for table, row, rules in planted for rule in rules]
-    assert_same_rows(audit_stored_tables(spark, write_tables(tmp_path, **tables)), expected)
+    folder = write_tables(tmp_path, **tables)
+    assert_same_rows(audit_stored_tables(spark, folder), expected)
+    assert_same_rows(duck_rows(folder, statement("audit_stored_tables")), expected)
 
 
 def test_the_audit_finds_values_too_wide_for_their_column(spark, school_folder):

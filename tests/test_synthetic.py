@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from itertools import combinations, product
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -226,4 +227,4 @@ def test_one_bad_table_publishes_nothing(spark, target, monkeypatch):
     with pytest.raises(RulesBroken) as failure:
         populate_dataset(spark, target=target)
     assert {(name, rule) for name, _, rule in rows_of(failure.value.violations)} == {("avaliacoes", "range")}
-    assert Warehouse(spark, target).tables == {}
+    assert Warehouse(spark, target).tables == {} and not list(Path(target).rglob("*.parquet"))
