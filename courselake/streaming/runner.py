@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams of one session start one at a time, because each briefly changes that session's settings.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -151,7 +154,7 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, handle: Callable[[Batch]
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     # Every shuffle partition is a state store of its own, and Spark's default of 200 is far too many for one machine.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _unless_set(spark, _STATE_ON_DISK | (one_per_core if is_single_machine(spark) else {})):
+    with _starting, _unless_set(spark, _STATE_ON_DISK | (one_per_core if is_single_machine(spark) else {})):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from courselake.operators import joins
 from courselake.session import build_session
 from tests import awkward, school
-from tests.support import settings, write_tables
+from tests.support import large_table_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -64,9 +63,6 @@ def target(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small tables down the paths meant for large ones: nothing is broadcast, and three rows make a key hot."""
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_table_paths(spark):
         yield

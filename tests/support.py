@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,9 +12,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from courselake.crosscheck import statement
+from courselake.operators import joins
 from courselake.schema import MONEY, TABLES
 
 _ARROW_TYPES = {
@@ -102,3 +105,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths meant for large ones: nothing is broadcast, and three rows make a key hot."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(joins, "PROBE_FRACTION", 1.0)
+        patch.setattr(joins, "MIN_HOT_ROWS", 3)
+        yield
+
+
+def check_together(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of every selected test that uses the calling fixture, several at a time.
+
+    A job on tiny tables mostly waits for Spark's scheduler. Each test calls ``result()`` on its own outcome, which
+    raises whatever its check raised.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in (item.callspec.params["name"] for item in tests)}

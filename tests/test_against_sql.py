@@ -6,22 +6,41 @@ import pytest
 
 import courselake
 from courselake.jobs import JOBS
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, check_together, large_table_paths, settings
 
 STATED = [name for name in JOBS if any(Path(courselake.__file__).parent.glob(f"*/sql/{name}.sql"))]
 
 
+def compare_all(request, spark, folder):
+    return check_together(request, lambda name: assert_matches_sql(JOBS[name](spark, folder), folder, name))
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, medium):
+    return compare_all(request, spark, medium)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_folder):
+    with large_table_paths(spark), settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return compare_all(request, spark, awkward_folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_folder):
+    return compare_all(request, spark, empty_folder)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_export(spark, medium, name):
-    assert_matches_sql(JOBS[name](spark, medium), medium, name)
+def test_on_the_sample_export(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_hot_keys_split_and_a_far_time_zone(spark, awkward_folder, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(JOBS[name](spark, awkward_folder), awkward_folder, name)
+def test_on_awkward_rows_with_hot_keys_split_and_a_far_time_zone(on_awkward, name):
+    on_awkward[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(JOBS[name](spark, empty_folder), empty_folder, name)
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()

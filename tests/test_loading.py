@@ -16,7 +16,7 @@ from courselake.sources.files import Location
 from courselake.sources.tables import open_tables, working_copy
 from courselake.sources.warehouse import Warehouse
 from tests import awkward, school
-from tests.support import assert_matches_sql, assert_same_rows, duck_rows, rows_of, utc, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, check_together, duck_rows, rows_of, utc, write_tables
 
 
 def contents(spark, target):
@@ -24,6 +24,20 @@ def contents(spark, target):
     return {name: sorted(rows_of(warehouse.read(name)), key=repr) for name in warehouse.tables}
 
 
+@pytest.fixture(scope="module")
+def reruns(request, spark, small, tmp_path_factory):
+    targets = tmp_path_factory.mktemp("reruns")
+
+    def check(name):
+        target = str(targets / name)
+        JOBS[name](spark, small, target=target)
+        after_first = contents(spark, target)
+        JOBS[name](spark, small, target=target)
+        assert contents(spark, target) == after_first
+
+    return check_together(request, check)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -40,11 +54,8 @@ def contents(spark, target):
         "reset_and_reload",
     ],
 )
-def test_a_second_run_changes_nothing(spark, small, target, name):
-    JOBS[name](spark, small, target=target)
-    after_first = contents(spark, target)
-    JOBS[name](spark, small, target=target)
-    assert contents(spark, target) == after_first
+def test_a_second_run_changes_nothing(reruns, name):
+    reruns[name].result()
 
 
 @pytest.mark.parametrize("name", ["load_deliveries_atomic", "merge_enrollment_changes", "upsert_lesson_progress"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from courselake.jobs import JOBS
-from tests.support import plan_of, settings
+from tests.support import check_together, plan_of, settings
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition")
 # These two broadcast the rows of one course, which the table's keys bound.
@@ -24,19 +24,31 @@ def scans_of(frame, table):
     return [line for line in plan_of(frame).splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
-@pytest.mark.parametrize("name", PLANNED)
-def test_no_step_is_unscalable_or_broadcasts_past_the_size_check(spark, small, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def plan_checks(request, spark, small):
+    """Check the plan of each job's result, and of everything that it writes on the way."""
+    write = DataFrameWriter.parquet
+
+    def assert_scalable(frame, broadcasts=False):
+        plan = plan_of(frame)
+        assert not UNSCALABLE.search(plan)
+        assert ("BroadcastExchange" in plan) == broadcasts
 
-    def recording(writer, path):
-        plans.append(plan_of(writer._df))
+    def checked_write(writer, path):
+        assert_scalable(writer._df)
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plans.append(plan_of(JOBS[name](spark, small)))
-    assert not any(UNSCALABLE.search(plan) for plan in plans)
-    assert any("BroadcastExchange" in plan for plan in plans) == (name in BROADCAST_ONE_COURSE)
+    def check(name):
+        assert_scalable(JOBS[name](spark, small), broadcasts=name in BROADCAST_ONE_COURSE)
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        return check_together(request, check)
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_no_step_is_unscalable_or_broadcasts_past_the_size_check(plan_checks, name):
+    plan_checks[name].result()
 
 
 @pytest.mark.parametrize(

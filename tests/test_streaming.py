@@ -1,17 +1,21 @@
 """Streams give the batch answer however the feeds are cut up, and across stops and crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from courselake.jobs import GROUPS
+from courselake.jobs import GROUPS, JOBS
 from courselake.schema import PROGRESSO_ENVIOS
 from courselake.sources.warehouse import Warehouse
 from courselake.streaming import player, runner
 from courselake.streaming.runner import LAST_BATCH, Batch, Pace
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, duck_rows, utc, write_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, check_together, duck_rows, utc, write_rows, write_tables
 
 FEEDS = ("matriculas_mudancas", "progresso_envios")
 FILE_BY_FILE = Pace(batch_bytes=1)
@@ -23,43 +27,51 @@ def feed_folders(folder, **tables):
     return write_tables(folder, **tables | dict.fromkeys(FEEDS))
 
 
-@pytest.mark.parametrize("job", GROUPS["Streams"])
-def test_small_batches_with_crashes_around_a_commit(spark, awkward_folder, tmp_path, target, monkeypatch, job):
-    monkeypatch.setattr(runner, "FOLDERS_PER_MERGE", 2)
-    rows = awkward.build(seed=1)
-    source = feed_folders(tmp_path / "source", **rows)
+@pytest.fixture(scope="module")
+def crash_runs(request, spark, awkward_folder, tmp_path_factory):
+    """Feed each stream five files, one per batch. Batch 1 first crashes before its commit, and batch 2 after it."""
+    root, rows, commit, crashed = tmp_path_factory.mktemp("streams"), awkward.build(seed=1), Batch.commit, set()
     for feed in FEEDS:
         random.Random(4).shuffle(rows[feed])
 
-    def deliver(*portions):
-        for feed in FEEDS:
-            for i in portions:
-                write_rows(tmp_path / "source" / f"{feed}.parquet" / f"{i}.parquet", feed, rows[feed][i::5])
+    def crashing_commit(batch, **changes):
+        if batch.number == 1 and batch.warehouse.root not in crashed:
+            crashed.add(batch.warehouse.root)
+            raise InterruptedError("power cut before the commit")
+        commit(batch, **changes)
+        if batch.number == 2:
+            raise InterruptedError("power cut after the commit")
+
+    def check(name):
+        source, target = feed_folders(root / name, **rows), str(root / name / "target")
+        run = partial(JOBS[name], spark, source, target=target, pace=FILE_BY_FILE)
+
+        def deliver(*portions):
+            for feed, i in product(FEEDS, portions):
+                write_rows(root / name / f"{feed}.parquet" / f"{i}.parquet", feed, rows[feed][i::5])
 
-    def crash(number, is_committed):
-        commit = Batch.commit
+        deliver(0, 1, 2)
+        for moment in ("before", "after"):
+            with pytest.raises(StreamingQueryException, match=f"power cut {moment}"):
+                run()
+        deliver(3, 4)
+        assert_matches_sql(run(), awkward_folder, name)
 
-        def failing(batch, **changes):
-            if batch.number != number or is_committed:
-                commit(batch, **changes)
-            if batch.number == number:
-                raise InterruptedError("power cut")
+        done = Warehouse(spark, target)
+        assert done.marks[LAST_BATCH] == 4
+        assert all(len(table.paths) <= 2 for table in done.tables.values())
+        run()
+        assert Warehouse(spark, target).version == done.version
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(Batch, "commit", failing)
-            job(spark, source, target=target, pace=FILE_BY_FILE)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "FOLDERS_PER_MERGE", 2)
+        patch.setattr(Batch, "commit", crashing_commit)
+        return check_together(request, check)
 
-    deliver(0, 1, 2)
-    crash(1, is_committed=False)
-    crash(2, is_committed=True)
-    deliver(3, 4)
-    assert_matches_sql(job(spark, source, target=target, pace=FILE_BY_FILE), awkward_folder, job.__name__)
 
-    done = Warehouse(spark, target)
-    assert done.marks[LAST_BATCH] == 4
-    assert all(len(table.paths) <= 2 for table in done.tables.values())
-    job(spark, source, target=target)
-    assert Warehouse(spark, target).version == done.version
+@pytest.mark.parametrize("name", [job.__name__ for job in GROUPS["Streams"]])
+def test_small_batches_with_crashes_around_a_commit(crash_runs, name):
+    crash_runs[name].result()
 
 
 @pytest.mark.parametrize("job", GROUPS["Streams"])
@@ -88,6 +100,23 @@ def test_a_late_submission_bridges_two_sessions(spark, tmp_path, target):
     assert_same_rows(sessions_after((3, None, "10:30")), [(7, ten, eleven, 3, 1)])
 
 
+def test_a_stream_on_a_timer_publishes_while_it_keeps_running(spark, awkward_folder, target):
+    pace = Pace(every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(player.stream_lesson_activity, spark, awkward_folder, target=target, pace=pace)
+        try:
+            deadline = time.monotonic() + 120
+            while not Warehouse(spark, target).version and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.2)
+            published = player.LESSON_HOURS.read(Warehouse(spark, target))
+            assert_matches_sql(published, awkward_folder, "stream_lesson_activity")
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), published)
+
+
 def test_any_streaming_dataframe_can_be_the_feed_and_the_session_is_left_alone(spark, awkward_folder):
     stream = spark.readStream.schema(PROGRESSO_ENVIOS.ddl).parquet(f"{awkward_folder}/progresso_envios.*")
     before = spark.conf.getAll
