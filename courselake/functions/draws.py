@@ -7,6 +7,7 @@ the same on any cluster and a lost partition is rebuilt exactly.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from hashlib import blake2b
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -17,16 +18,16 @@ class Dice:
     """The draws of one row. Draws with different tags are independent, and the same tag repeats its draw."""
 
     def __init__(self, seed: int, table: str, *key: Column | str):
-        self._origin = (seed, table, *key)
-        self._state = F.xxhash64(F.lit(f"{seed}/{table}"), *key)
+        self._seed, self._table, self._key = seed, table, key
 
     def split(self, *key: Column | str) -> Dice:
         """Independent draws for a part of the row."""
-        return Dice(*self._origin, *key)
+        return Dice(self._seed, self._table, *self._key, *key)
 
     def below(self, tag: str, limit: Column | int) -> Column:
         """A whole number from 0 to ``limit - 1``, drawn evenly."""
-        return F.pmod(F.xxhash64(F.lit(tag), self._state), F.lit(limit))
+        stream = int.from_bytes(blake2b(f"{self._seed}/{self._table}/{tag}".encode(), digest_size=7).digest())
+        return F.pmod(F.xxhash64(F.lit(stream), *self._key), F.lit(limit))
 
     def between(self, tag: str, low: Column | int, high: Column | int) -> Column:
         """An ``int`` from ``low`` to ``high``, both included, drawn evenly."""

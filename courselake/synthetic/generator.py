@@ -14,7 +14,7 @@ from courselake.functions.dates import utc_midnight
 from courselake.functions.draws import Dice
 from courselake.functions.exact import discounted, from_hundredths
 from courselake.operators.frames import empty_frame, keyed
-from courselake.operators.joins import lookup
+from courselake.operators.joins import HotKeys, lookup
 from courselake.operators.numbering import highest_id, number_by_hash
 from courselake.plans.curriculum import course_lengths, course_lessons, teaching_order, with_position
 from courselake.schema import ACTIVE, CANCELLED, COMPLETED, CURSOS, LESSON_KINDS, LEVELS, MATRICULAS
@@ -173,17 +173,18 @@ class Generator:
         lessons = course_lessons(modulos, aulas)
         numbered = with_position(lessons, teaching_order(lessons))
         enrollments = keyed(matriculas, "matricula_id", "curso_id", "data_matricula", "status")
+        hot = HotKeys(enrollments, "curso_id")
 
         dice, size = Dice(self.seed, "progresso_aulas", "matricula_id"), F.col("n_lessons")
         count = dice.between("lessons", *(F.least(size, F.lit(limit)) for limit in LESSONS_STARTED))
-        picks = lookup(enrollments, course_lengths(lessons), "curso_id").select(
+        picks = lookup(enrollments, course_lengths(lessons), "curso_id", hot=hot).select(
             *enrollments.columns, F.posexplode(distinct_positions(dice, count, size)).alias("pick", "position")
         )
 
         dice, length = dice.split("aula_id"), F.col("duracao_minutos")
         finished_on = F.date_add("data_matricula", dice.between("days", *DAYS_TO_COMPLETE_LESSON))
         return (
-            lookup(picks, numbered, ["curso_id", "position"])
+            lookup(picks, numbered, ["curso_id", "position"], hot=hot)
             .withColumn("tempo_assistido_minutos", dice.between("watched", 0, length))
             .withColumn("concluida", (F.col("tempo_assistido_minutos") == length) & (F.col("status") != CANCELLED))
             .withColumn("data_conclusao", F.when(F.col("concluida"), utc_midnight(finished_on)))
