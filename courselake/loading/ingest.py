@@ -15,7 +15,7 @@ from courselake.schema import MATRICULAS, STORED
 from courselake.sources.csv_files import read_delivery_files, write_delivery_files
 from courselake.sources.scratch import materialize, new_folder
 from courselake.sources.tables import Source, open_tables
-from courselake.sources.warehouse import open_warehouse
+from courselake.sources.warehouse import own_warehouse
 
 QUARANTINE = "quarantine"
 
@@ -35,7 +35,7 @@ def ingest_csv_folder(
     """
     parsed = _keep_bad_text(parse_lines(read_delivery_files(spark, source), as_of))
     bad = parsed.where(F.size("rules") > 0).select("tabela", "file", "texto", "rules")
-    warehouse = open_warehouse(spark, target, "ingest_csv")
+    warehouse = own_warehouse(spark, target, "ingest_csv")
     warehouse.commit(replace={**{name: typed_rows(parsed, table) for name, table in STORED.items()}, QUARANTINE: bad})
 
     valid = (warehouse.read(name).select(F.lit(name).alias("tabela")) for name in STORED)
@@ -65,6 +65,6 @@ def ingest_enrollment_csv(spark: SparkSession, source: Source, *, target: str |
     lines = lines_for(open_tables(spark, source).linhas_csv, [MATRICULAS])
     parsed = _keep_bad_text(parse_lines(lines, defaults.AS_OF, [MATRICULAS]))
     bad = parsed.where(F.size("rules") > 0).select("linha_id", "lote_id", "texto", "rules")
-    warehouse = open_warehouse(spark, target, "ingest_enrollments")
+    warehouse = own_warehouse(spark, target, "ingest_enrollments")
     warehouse.commit(replace={"matriculas": typed_rows(parsed, MATRICULAS, "linha_id"), QUARANTINE: bad})
     return warehouse.read("matriculas").select("linha_id", *MATRICULAS.columns)

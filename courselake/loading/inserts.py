@@ -19,7 +19,7 @@ from courselake.quality.rules import natural_key
 from courselake.schema import ACTIVE, ALUNOS, AULAS, AVALIACOES, CURSOS, MODULOS, PROGRESSO_AULAS, Table
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables, working_copy
-from courselake.sources.warehouse import Stored, Warehouse, open_warehouse
+from courselake.sources.warehouse import Stored, Warehouse, own_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -101,10 +101,11 @@ def insert_reviews_if_absent(spark: SparkSession, source: Source, *, target: str
     A review is refused if its enrollment is missing or is for another course.
     """
     t = open_tables(spark, source)
+    warehouse = working_copy(t, ["avaliacoes"], target, "insert_reviews")
+    t = t.updated_by(warehouse)
     reviews = materialize(_delivered(t.linhas_csv, AVALIACOES, defaults.AS_OF))
     enrollments = relevant_to(reviews, keyed(t.matriculas, "matricula_id", "curso_id"), ["matricula_id"])
     candidates = lookup(reviews, enrollments, ["matricula_id", "curso_id"], "left_semi")
-    warehouse = working_copy(t, ["avaliacoes"], target, "insert_reviews")
     added = insert_if_absent(warehouse, AVALIACOES, candidates, "linha_id")
     return added.select("matricula_id", "id", "curso_id", "nota", "comentario", "data_avaliacao")
 
@@ -115,9 +116,10 @@ def open_lesson_progress(spark: SparkSession, source: Source, *, target: str | N
     Returns the rows that were added.
     """
     t = open_tables(spark, source)
+    warehouse = working_copy(t, ["progresso_aulas"], target, "open_progress")
+    t = t.updated_by(warehouse)
     active = keyed(t.matriculas.where(F.col("status") == ACTIVE), "matricula_id", "curso_id")
     candidates = lookup(active, course_lessons(t.modulos, t.aulas), "curso_id").select("matricula_id", "aula_id")
-    warehouse = working_copy(t, ["progresso_aulas"], target, "open_progress")
     added = insert_if_absent(warehouse, PROGRESSO_AULAS, candidates)
     return added.select("matricula_id", "aula_id", "id", "concluida", "data_conclusao", "tempo_assistido_minutos")
 
@@ -132,7 +134,7 @@ def import_course_trees(spark: SparkSession, source: Source, *, target: str | No
     tree = {CURSOS: None, MODULOS: "curso_id", AULAS: "modulo_id"}
     parsed = parse_lines(lines_for(t.linhas_csv, tree), defaults.AS_OF, tree).where(F.size("rules") == 0)
     parsed = materialize(parsed.drop("texto", "recebido_em"))
-    warehouse = open_warehouse(spark, target, "course_trees")
+    warehouse = own_warehouse(spark, target, "course_trees")
 
     staged: dict[str, Stored] = {}
     mappings: list[DataFrame] = []

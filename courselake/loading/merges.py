@@ -52,7 +52,7 @@ def upsert_lesson_progress(spark: SparkSession, source: Source, *, target: str |
     warehouse = working_copy(t, ["progresso_aulas"], target, "upsert_progress")
     stored = warehouse.read("progresso_aulas", _TRACED_PROGRESS)
 
-    judged = materialize(_judged_submissions(t))
+    judged = materialize(_judged_submissions(t.updated_by(warehouse)))
     recency = F.struct("ocorrido_em", "envio_id")
     winners = last_per_key(judged.where(F.size("rules") == 0).drop("rules", "recebido_em"), _PAIR, recency)
     current = relevant_to(judged, stored, _PAIR).select(*_PAIR, "id", "action", recency.alias("set_by"))

@@ -17,7 +17,7 @@ from courselake.plans.measures import is_paying
 from courselake.schema import ACTIVE
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
-from courselake.sources.warehouse import Warehouse, open_warehouse
+from courselake.sources.warehouse import Warehouse, own_warehouse
 
 TOTALS, VERSIONS, POSITION = "course_totals", "enrollment_versions", "received_through"
 
@@ -104,9 +104,9 @@ def refresh_course_totals(
     run starts from the saved state alone, exactly as a scheduled daily run does.
     """
     t = open_tables(spark, source)
-    root = open_warehouse(spark, target, "course_totals").root
     for cutoff in (*cutoffs, None):
-        totals = refresh_once(Warehouse(spark, root), t.matriculas, t.matriculas_mudancas, cutoff)
+        warehouse = own_warehouse(spark, target, "course_totals")
+        totals, target = refresh_once(warehouse, t.matriculas, t.matriculas_mudancas, cutoff), warehouse.root
     return totals.read().where("curso_id IS NOT NULL").drop("n_payments")
 
 

@@ -33,6 +33,10 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def updated_by(self, warehouse: Warehouse) -> Tables:
+        """These tables, with the warehouse's present version of each one that it holds."""
+        return Tables(self.spark, self.contents | warehouse.tables)
+
 
 Source = str | PathLike | Mapping[str, DataFrame] | Warehouse | Tables
 

@@ -128,3 +128,12 @@ class Warehouse:
 def open_warehouse(spark: SparkSession, target: str | None, label: str) -> Warehouse:
     """The warehouse at ``target``, or without one, a new and empty warehouse in the shared folder."""
     return Warehouse(spark, target or new_folder(spark, label))
+
+
+def own_warehouse(spark: SparkSession, target: str | None, label: str) -> Warehouse:
+    """``open_warehouse`` for a job that would replace another's tables or misread its progress if they shared one."""
+    warehouse = open_warehouse(spark, target, label)
+    if warehouse.version and warehouse.marks.get("owner") != label:
+        raise ValueError(f"Another job writes to {warehouse.root}, and this one needs a target of its own.")
+    warehouse.marks["owner"] = label
+    return warehouse

@@ -17,7 +17,7 @@ from courselake.plans.changes import is_insert
 from courselake.schema import MONEY_TOTAL
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
-from courselake.sources.warehouse import open_warehouse
+from courselake.sources.warehouse import own_warehouse
 from courselake.streaming.runner import Batch, KeyedTable, Pace, first_sightings, read_feed, run_stream
 
 DASHBOARD, MONTHLY, EVENTS = "dashboard", "monthly_enrollments", "enrollment_events"
@@ -32,7 +32,7 @@ def stream_dashboard(
     They are published as ``dashboard`` after every batch. A cancellation or a delete takes its revenue back.
     """
     t = open_tables(spark, source)
-    warehouse = open_warehouse(spark, target, "stream_dashboard")
+    warehouse = own_warehouse(spark, target, "stream_dashboard")
     totals = CourseTotals(warehouse, t.matriculas)
     figures = [
         F.lit(t.alunos.count()).cast("bigint").alias("total_alunos"),
@@ -54,7 +54,7 @@ def stream_monthly_enrollments(
 ) -> DataFrame:
     """Count new enrollments and what they paid per month and category. A backdated one counts in its own month."""
     t = open_tables(spark, source)
-    warehouse = open_warehouse(spark, target, "stream_monthly_enrollments")
+    warehouse = own_warehouse(spark, target, "stream_monthly_enrollments")
     inserts = (
         read_feed(t, "matriculas_mudancas", pace)
         .where(is_insert() & F.col("data_matricula").isNotNull())
@@ -84,7 +84,7 @@ def stream_first_day_activity(
     enrollments that it mentions, and reads only the part of the log that is recent enough to matter to them.
     """
     t = open_tables(spark, source)
-    warehouse = open_warehouse(spark, target, "stream_first_day_activity")
+    warehouse = own_warehouse(spark, target, "stream_first_day_activity")
     at = F.unix_micros("ocorrido_em").alias("at")
     inserts = read_feed(t, "matriculas_mudancas", pace).where(is_insert()).select("matricula_id", at, "mudanca_id")
     submissions = read_feed(t, "progresso_envios", pace).select("matricula_id", at, "envio_id").dropna()

@@ -16,7 +16,7 @@ from courselake.plans.curriculum import course_lengths, course_lessons
 from courselake.quality.submissions import with_broken_rules
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
-from courselake.sources.warehouse import open_warehouse
+from courselake.sources.warehouse import own_warehouse
 from courselake.streaming.runner import Batch, KeyedTable, Pace, first_sightings, read_feed, run_stream
 
 SESSION_GAP = timedelta(minutes=30)
@@ -36,7 +36,7 @@ def stream_progress_quarantine(
     Every submission ends up exactly once, unchanged, in ``accepted_submissions`` or in ``quarantined_submissions``.
     """
     t = open_tables(spark, source)
-    warehouse = open_warehouse(spark, target, "stream_progress_quarantine")
+    warehouse = own_warehouse(spark, target, "stream_progress_quarantine")
 
     def handle(batch: Batch) -> None:
         judged, is_sound = with_broken_rules(batch.rows, t.aulas), F.size("rules") == 0
@@ -50,7 +50,7 @@ def stream_lesson_activity(
     spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count submissions, completions and reports that came over an hour late, per lesson and UTC hour of happening."""
-    warehouse = open_warehouse(spark, target, "stream_lesson_activity")
+    warehouse = own_warehouse(spark, target, "stream_lesson_activity")
     happened = F.col("ocorrido_em")
     hour, is_late = period_start(happened, HOUR), F.col("recebido_em") > later_by(happened, HOUR)
     submissions = (
@@ -79,7 +79,7 @@ def stream_study_sessions(
     A late submission can join two sessions into one, so a batch rebuilds the sessions of the enrollments that it
     mentions. Spark's own session windows need a watermark, or else write every session again in every batch.
     """
-    warehouse = open_warehouse(spark, target, "stream_study_sessions")
+    warehouse = own_warehouse(spark, target, "stream_study_sessions")
     submissions = (
         read_feed(open_tables(spark, source), "progresso_envios", pace)
         .dropna(subset=["matricula_id", "ocorrido_em"])
@@ -132,7 +132,7 @@ def stream_enrollment_completion(
     A lesson is completed once a stored row or any submission says so, with a time. Nothing undoes that.
     """
     t = open_tables(spark, source)
-    warehouse = open_warehouse(spark, target, "stream_enrollment_completion")
+    warehouse = own_warehouse(spark, target, "stream_enrollment_completion")
     is_completion = F.col("concluida") & F.col("data_conclusao").isNotNull()
     # A submission that completes nothing has a null lesson. It passes once, to make its enrollment appear.
     news = (

@@ -10,13 +10,22 @@ from courselake.crosscheck import statement
 from courselake.defaults import LOAD_TIME
 from courselake.jobs import JOBS
 from courselake.loading import deletes, deliveries, ingest, inserts, merges, repair, reset, totals
-from courselake.quality.audits import audit_stored_tables
+from courselake.quality.audits import audit_foreign_keys, audit_stored_tables
 from courselake.schema import ALUNOS, PROGRESSO_AULAS, STORED, TABLES
 from courselake.sources.files import Location
 from courselake.sources.tables import open_tables, working_copy
 from courselake.sources.warehouse import Warehouse
 from tests import awkward, school
-from tests.support import assert_matches_sql, assert_same_rows, check_together, duck_rows, rows_of, utc, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    check_together,
+    delivery,
+    duck_rows,
+    rows_of,
+    utc,
+    write_tables,
+)
 
 
 def contents(spark, target):
@@ -236,3 +245,24 @@ def test_a_repaired_export_passes_the_audit_and_lacks_only_the_listed_rows(spark
     for name in STORED:
         given = duck_rows(awkward_folder, f"FROM {name}")
         assert_same_rows(open_tables(spark, target)[name], [row for row in given if (name, row[0]) not in removed])
+
+
+@pytest.mark.parametrize("name", ["insert_reviews_if_absent", "open_lesson_progress", "upsert_lesson_progress"])
+def test_parents_are_looked_up_in_the_target_once_it_holds_them(spark, tmp_path, target, name):
+    review = delivery(("avaliacoes", "9,4,2,5,,2024-09-01 10:00:00"))
+    submission = [(1, 4, 4, False, None, 3, school.THEN, school.THEN)]
+    folder = write_tables(tmp_path / "source", **school.ROWS, linhas_csv=review, progresso_envios=submission)
+    t = open_tables(spark, folder)
+    deletes.delete_rows(t, "matriculas", t.matriculas.where("id = 4"), working_copy(t, STORED, target, "test"))
+    JOBS[name](spark, folder, target=target)
+    assert rows_of(audit_foreign_keys(spark, target)) == []
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_enrollment_csv", "import_course_trees", "refresh_course_totals", "stream_dashboard"]
+)
+def test_a_job_that_needs_its_own_target_refuses_one_in_other_use(spark, school_folder, target, name):
+    warehouse = working_copy(open_tables(spark, school_folder), STORED, target, "test")
+    with pytest.raises(ValueError, match="target of its own"):
+        JOBS[name](spark, school_folder, target=target)
+    assert Warehouse(spark, target).version == warehouse.version

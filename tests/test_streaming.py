@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from courselake.jobs import GROUPS, JOBS
 from courselake.schema import PROGRESSO_ENVIOS
-from courselake.sources.warehouse import Warehouse
+from courselake.sources.warehouse import Warehouse, own_warehouse
 from courselake.streaming import player, runner
 from courselake.streaming.runner import LAST_BATCH, Batch, Pace
 from tests import awkward
@@ -126,6 +126,6 @@ def test_any_streaming_dataframe_can_be_the_feed_and_the_session_is_left_alone(s
 
 
 def test_results_without_their_checkpoint_are_not_continued(spark, awkward_folder, target):
-    Warehouse(spark, target).commit(marks={LAST_BATCH: 3})
+    own_warehouse(spark, target, "stream_lesson_activity").commit(marks={LAST_BATCH: 3})
     with pytest.raises(RuntimeError, match="new target"):
         player.stream_lesson_activity(spark, awkward_folder, target=target)
