@@ -9,18 +9,26 @@ from courselake.operators.frames import keyed, last_per_key, union_all
 from courselake.operators.joins import HotKeys, lookup, relevant_to
 from courselake.operators.numbering import highest_id, number_as_stored
 from courselake.operators.sizes import broadcast_if_small
-from courselake.plans.changes import is_delete, latest_changes, newer_than
+from courselake.plans.changes import is_delete, latest_changes
 from courselake.quality.rules import REQUIRED, fault_if
 from courselake.quality.submissions import with_broken_rules
 from courselake.schema import MATRICULAS, PROGRESSO_AULAS
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables, working_copy
+from courselake.sources.warehouse import Warehouse
 
-APPLIED_CHANGES, REJECTED_SUBMISSIONS = "applied_changes", "rejected_submissions"
+APPLIED_CHANGES = "applied_changes"
+APPLIED_SUBMISSIONS, REJECTED_SUBMISSIONS = "applied_submissions", "rejected_submissions"
 
 _PAIR = ["matricula_id", "aula_id"]
-# Progress rows remember the submission that set them. Rows that no submission has touched have nulls here.
-_TRACED_PROGRESS = f"{PROGRESSO_AULAS.ddl}, action string, ocorrido_em timestamp, envio_id bigint"
+
+
+def _not_superseded(rows: DataFrame, warehouse: Warehouse, applied: str, keys: list[str], order: str) -> DataFrame:
+    """The rows whose ``order`` is higher than any that the table ``applied`` has for their key."""
+    if applied not in warehouse:
+        return rows
+    reached = relevant_to(rows, warehouse.read(applied), keys).groupBy(keys).agg(F.max(order).alias("reached"))
+    return rows.join(reached, keys, "left").where(f"reached IS NULL OR {order} > reached").select(rows.columns)
 
 
 def merge_enrollment_changes(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -32,7 +40,7 @@ def merge_enrollment_changes(spark: SparkSession, source: Source, *, target: str
     t = open_tables(spark, source)
     warehouse = working_copy(t, ["matriculas"], target, "merge_enrollments")
     latest = latest_changes(t.matriculas_mudancas.drop("ocorrido_em", "recebido_em"))
-    fresh = materialize(newer_than(latest, warehouse.read(APPLIED_CHANGES)) if APPLIED_CHANGES in warehouse else latest)
+    fresh = materialize(_not_superseded(latest, warehouse, APPLIED_CHANGES, ["matricula_id"], "mudanca_id"))
     if not fresh.isEmpty():
         changed = fresh.withColumnRenamed("matricula_id", "id")
         untouched = warehouse.read("matriculas", MATRICULAS.ddl).join(broadcast_if_small(changed), "id", "left_anti")
@@ -47,17 +55,17 @@ def upsert_lesson_progress(spark: SparkSession, source: Source, *, target: str |
 
     ``action`` says whether submissions ``inserted`` or ``updated`` a row, or it was ``kept``. Stored rows keep their
     ids. Invalid submissions are never repaired: they go to ``rejected_submissions`` with the rules that they break.
+    ``applied_submissions`` keeps an older submission that arrives in a later run from winning.
     """
     t = open_tables(spark, source)
     warehouse = working_copy(t, ["progresso_aulas"], target, "upsert_progress")
-    stored = warehouse.read("progresso_aulas", _TRACED_PROGRESS)
+    stored = warehouse.read("progresso_aulas", f"{PROGRESSO_AULAS.ddl}, action string")
 
     judged = materialize(_judged_submissions(t.updated_by(warehouse)))
-    recency = F.struct("ocorrido_em", "envio_id")
-    winners = last_per_key(judged.where(F.size("rules") == 0).drop("rules", "recebido_em"), _PAIR, recency)
-    current = relevant_to(judged, stored, _PAIR).select(*_PAIR, "id", "action", recency.alias("set_by"))
-    is_newer = F.isnull("set_by.envio_id") | (recency > F.col("set_by"))
-    changes = materialize(winners.join(current, _PAIR, "left").where(is_newer).drop("set_by"))
+    valid = judged.where(F.size("rules") == 0).withColumn("recency", F.struct("ocorrido_em", "envio_id"))
+    winners = last_per_key(valid.drop("rules", "envio_id", "ocorrido_em", "recebido_em"), _PAIR, "recency")
+    fresh = _not_superseded(winners, warehouse, APPLIED_SUBMISSIONS, _PAIR, "recency")
+    changes = materialize(fresh.join(relevant_to(judged, stored, _PAIR).select(*_PAIR, "id", "action"), _PAIR, "left"))
 
     updated = changes.where("id IS NOT NULL").fillna("updated", "action")
     inserted = changes.where("id IS NULL").withColumn("action", F.lit("inserted"))
@@ -66,7 +74,7 @@ def upsert_lesson_progress(spark: SparkSession, source: Source, *, target: str |
     rejected = warehouse.missing_from(REJECTED_SUBMISSIONS, judged.where(F.size("rules") > 0), "envio_id")
     warehouse.commit(
         replace={"progresso_aulas": union_all(rows.select(stored.columns) for rows in (kept, updated, inserted))},
-        append={REJECTED_SUBMISSIONS: rejected},
+        append={APPLIED_SUBMISSIONS: changes.select(*_PAIR, "recency"), REJECTED_SUBMISSIONS: rejected},
     )
     columns = [*_PAIR, "concluida", "data_conclusao", "tempo_assistido_minutos", "action"]
     return warehouse.read("progresso_aulas").select(columns).fillna("kept", "action")

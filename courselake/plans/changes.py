@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import last_per_key
-from courselake.operators.joins import relevant_to
 
 INSERT, DELETE = "insert", "delete"
 
@@ -26,11 +25,3 @@ def is_delete() -> Column:
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The one change that counts for each enrollment."""
     return last_per_key(changes, ["matricula_id"], "mudanca_id")
-
-
-def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those ``latest_changes`` that supersede every ``(matricula_id, mudanca_id)`` already applied."""
-    touched = relevant_to(latest, applied, ["matricula_id"])
-    positions = touched.groupBy("matricula_id").agg(F.max("mudanca_id").alias("applied_id"))
-    joined = latest.join(positions, "matricula_id", "left")
-    return joined.where("applied_id IS NULL OR mudanca_id > applied_id").select(latest.columns)

@@ -1,7 +1,7 @@
 """What the loading jobs leave in their target, and that stopping or repeating them does no harm."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -266,3 +266,24 @@ def test_a_job_that_needs_its_own_target_refuses_one_in_other_use(spark, school_
     with pytest.raises(ValueError, match="target of its own"):
         JOBS[name](spark, school_folder, target=target)
     assert Warehouse(spark, target).version == warehouse.version
+
+
+def test_an_older_submission_still_loses_after_a_purge_has_rewritten_the_table(spark, tmp_path, target):
+    def minutes_after(envio_id, minutes, day):
+        submission = [(envio_id, 4, 4, False, None, minutes, utc(day), school.THEN)]
+        folder = write_tables(tmp_path / day, **school.ROWS, progresso_envios=submission)
+        progress = merges.upsert_lesson_progress(spark, folder, target=target)
+        deletes.delete_enrollments_cascade(spark, folder, target=target, before=date(2025, 1, 1))
+        return progress.where("matricula_id = 4 AND aula_id = 4").first().tempo_assistido_minutos
+
+    assert minutes_after(2, 7, "2024-09-02") == 7
+    assert minutes_after(1, 3, "2024-09-01") == 7
+
+
+def test_the_ledger_of_deliveries_outlasts_a_rewrite_of_their_table(spark, tmp_path, target):
+    lines = delivery(("matriculas", "9,4,1,2024-09-01,,ativa,1"))
+    folder = write_tables(tmp_path / "source", **school.ROWS, linhas_csv=lines)
+    for _ in range(2):
+        ledger = deliveries.load_deliveries_atomic(spark, folder, target=target)
+        assert rows_of(ledger) == [(1, "matriculas", 1, 0, True, 1)]
+        deletes.delete_enrollments_cascade(spark, folder, target=target, before=date(2025, 1, 1))
