@@ -3,5 +3,3 @@
 Every job is a function ``job(spark, source, **options) -> DataFrame``. ``source`` is a folder of Parquet exports, a
 warehouse folder that a loading job wrote, or a mapping from table name to DataFrame.
 """
-
-__version__ = "0.1.0"
