@@ -6,6 +6,7 @@ both shuffles directly, which is not so when one side is an aggregate or when th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 from courselake.operators.sizes import fits_broadcast, shuffle_partitions
 
 PROBE_FRACTION = 0.01
+# A key is hot if it has this many rows and also this share of what an even shuffle partition holds.
 MIN_HOT_ROWS = 5_000
+HOT_PARTITION_SHARE = 0.5
 MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 
 
 class HotKeys:
-    """The most frequent keys of a frame, found when first needed.
+    """The keys that would unbalance a shuffle of a frame, found when first needed.
 
     They are estimated from a probe of the key columns. The estimate only decides how work is divided: every row is
-    processed, with the same result, whether or not its key was noticed. A key that does not make the list has at most
-    a thousandth of the rows.
+    processed, with the same result, whether or not its key was noticed. A hot key that does not make the list has at
+    most a thousandth of the rows.
     """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
@@ -35,17 +38,25 @@ class HotKeys:
         return F.xxhash64(*(F.col(name).cast(kind) for name, kind in self._keys.dtypes))
 
     @cached_property
-    def _fingerprints(self) -> list[int]:
-        counts = self._keys.sample(PROBE_FRACTION, seed=0).groupBy(self._fingerprint().alias("key")).count()
-        hottest = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION).orderBy(F.desc("count"))
-        return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+    def _salts(self) -> dict[int, int]:
+        counts = self._keys.sample(PROBE_FRACTION, seed=0).select(self._fingerprint().alias("key")).rollup("key").count()
+        frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION).orderBy(F.desc("count"), "key")
+        sizes = dict(frequent.take(MAX_HOT_KEYS + 1))
+        even = sizes.pop(None, 0) / shuffle_partitions(self._keys.sparkSession)
+        hot = {key: size for key, size in sizes.items() if size >= HOT_PARTITION_SHARE * even}
+        return {key: math.ceil(SALTS_PER_PARTITION * size / even) + 1 for key, size in hot.items()}
 
     def __bool__(self) -> bool:
-        return bool(self._fingerprints)
+        return bool(self._salts)
 
     def matches(self) -> Column:
         """Whether a row's key is hot, for any frame that has the key columns."""
-        return self._fingerprint().isin(self._fingerprints)
+        return self._fingerprint().isin(list(self._salts))
+
+    def n_salts(self) -> Column:
+        """Into how many parts a row's key is split: 1 unless it is hot, and then in proportion to its rows."""
+        by_key = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in self._salts.items())})")
+        return F.when(self.matches(), by_key[self._fingerprint()]).otherwise(1)
 
 
 def lookup(
@@ -53,10 +64,10 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)``, for ``rows`` that may have hot keys.
 
-    A ``table`` whose inputs pass the size check is broadcast, so it must be no larger than what it reads: materialize
-    exploded rows first. Any other is shuffled: the rows of each hot key are salted across all partitions, and only
-    those keys are repeated in ``table``. Pass ``hot`` to share one probe among several joins, or to probe a frame that
-    is cheaper to compute than ``rows``.
+    A ``table`` that passes the size check is broadcast, so it must be no larger than what it reads: materialize
+    exploded rows first. Any other is shuffled: the rows of each hot key are salted in proportion to their number, and
+    only those keys are repeated in ``table``. Finding them runs a small job at once. Pass ``hot`` to share that probe
+    among several joins, or to probe a frame that is cheaper to compute than ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join, which would return the repeated rows of the table.")
@@ -69,10 +80,9 @@ def lookup(
 
     # The salt is not random, so a retried task sends each row where the first attempt did. The input partition spreads
     # rows that are alike, and one more column spreads the rows of one partition.
-    n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     spread = F.xxhash64(F.spark_partition_id(), next((name for name in rows.columns if name not in keys), keys[0]))
-    salt = F.when(hot.matches(), F.pmod(spread, F.lit(n_salts))).otherwise(0).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.matches(), n_salts - 1).otherwise(0)))
+    salt = F.pmod(spread, hot.n_salts()).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), hot.n_salts() - 1))
     salted = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return salted.drop("_salt")
 

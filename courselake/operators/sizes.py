@@ -21,12 +21,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, by either of two bounds.
 
-    That bounds any frame that only filters, aggregates or joins by key. Spark's own estimate for such a frame
-    multiplies the sizes of joined inputs, and so rules out broadcasts that are safe.
+    All that it reads bounds any frame that only filters, aggregates or joins by key, where Spark's own estimate
+    multiplies the sizes of joined inputs. Spark's estimate, in turn, knows which columns are left unread.
     """
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= limit or int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -113,6 +113,7 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
         patch.setattr(joins, "MIN_HOT_ROWS", 3)
+        patch.setattr(joins, "HOT_PARTITION_SHARE", 0)
         yield
 
 
