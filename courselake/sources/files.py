@@ -45,11 +45,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear whole, by renaming a finished draft. Raises ``FileExistsError`` if it is there."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid4().hex}")._path
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):

@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/courselake-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy, in their own session or in ``spark``.
 
     Besides cutting the lineage, this gives later steps a true size to choose joins by, and lets each of them read only
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     copy = Location(spark, path)
     copy.remove_on_exit()
     if (copies := _short_lived.get()) is not None:
