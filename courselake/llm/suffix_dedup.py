@@ -152,11 +152,11 @@ def _sort_passages(rows: list[tuple], window: int) -> Iterator[tuple]:
     is_copy = (np.bincount(ranks)[ranks] > 1) | (lengths == 0)
     yield doc_ids[is_copy], starts[is_copy], ends[is_copy], [None] * is_copy.sum()
 
-    # Sort all suffixes of the passages that differ under one anchor, and of those that a splitter divides.
+    # Sort all suffixes of one of each kind of passage, unless its anchor has nothing but copies of it.
     stands = np.zeros(len(rows), bool)
     stands[np.unique(ranks, return_index=True)[1]] = True
     stands &= lengths > 0
-    is_open = is_divided | stands & (np.bincount(groups, stands)[groups] > 1)
+    is_open = is_divided | stands & (~is_copy | (np.bincount(groups, stands)[groups] > 1))
     owners, shifts = spread(np.where(is_open, lengths - window + 1, 0))
     belongs = np.ones(len(owners), bool)
     belongs[is_divided[owners]] = np.frombuffer(b"".join(chosen), bool)
