@@ -33,6 +33,8 @@ MAX_LANGUAGES = 256
 MAX_WORD_LETTERS = 12
 # The share of each language's probability that is spread evenly, for n-grams that it was never seen with.
 SMOOTHING = 0.01
+# Any word may be a name or a loan, so it counts against a language by at most this ratio of likelihoods.
+MIN_WORD_ODDS = 1e-3
 MAX_ITERATIONS = 50
 CONVERGED = 2e-3
 BLOCK_BYTES = 2**17
@@ -182,6 +184,7 @@ def _guesses(block: TextBlock, shared: Broadcast, penalty: float) -> Iterator[Gu
     # Every letter is seen once per order, so the mean over the orders keeps the evidence from counting repeatedly.
     by_position = sum(table.take(slots, axis=0) for slots in _ngram_slots(letters))
     by_word = np.add.reduceat(by_position, np.column_stack([starts, ends]).ravel())[::2].astype(float) / MAX_ORDER
+    by_word = np.maximum(by_word - by_word.max(axis=1, keepdims=True), math.log(MIN_WORD_ODDS))
     for words in np.split(by_word, np.searchsorted(starts, bounds[1:-1])):
         if not len(words) or not languages:
             yield Guess(UNDETERMINED, 0.0, [])
