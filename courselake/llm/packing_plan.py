@@ -81,7 +81,7 @@ def non_negative_least_squares(matrix: np.ndarray, wanted: np.ndarray) -> np.nda
                 x = free
                 break
             # Go towards the free optimum until an entry reaches zero, and release that entry.
-            reach = np.where(free > 0, np.inf, x / np.maximum(x - free, 1e-300))
+            reach = np.divide(x, np.maximum(x - free, 1e-300), out=np.full_like(x, np.inf), where=free <= 0)
             x, used = np.delete(x + reach.min() * (free - x), reach.argmin()), np.delete(used, reach.argmin())
     return np.bincount(used, x, matrix.shape[1])
 
