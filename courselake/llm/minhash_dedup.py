@@ -8,20 +8,19 @@ from functools import partial
 from hashlib import sha256
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.llm.arrays import text_blocks
 from courselake.llm.bloom import apply_verdicts, narrowed
 from courselake.llm.minhash import band_buckets, rows_per_band, shingle_hashes, shingle_set, sketch
 from courselake.llm.tasks import Batches, each_row, finish, ids_and_texts, map_columns, map_rows
-from courselake.operators.frames import top_per_key
 from courselake.operators.graphs import connected_components
 from courselake.operators.joins import HotKeys, lookup
 
 BLOCK_BYTES = 2**19
-FURTHER_CENTRES = 16
-MAX_CENTRES = 512
+FURTHER_CENTRES = 64
+CENTRE_GROWTH = 16
 
 
 def near_duplicate_groups(
@@ -89,43 +88,53 @@ class _Comparer:
         confirm = partial(_confirm, width=self.width, threshold=self.threshold)
         return map_rows(both.select("centre", "centre_text", "doc_id", "text"), confirm, "a long, b long")
 
-    def overlap_limits(self, members: DataFrame) -> DataFrame:
-        """Each member's ``n_shingles``, and how many of them, ``n_shared``, any member of another component has."""
-        documents = self.texts.join(members.select("doc_id", "component").distinct(), "doc_id")
-        schema = "doc_id long, component long, shingle long"
-        shingles = finish(map_columns(documents, partial(_each_shingle, width=self.width), schema))
-        owners = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-        flagged = lookup(shingles, finish(owners.where("is_shared")), "shingle", "left")
-        return flagged.groupBy("doc_id").agg(F.count("*").alias("n_shingles"), F.count("is_shared").alias("n_shared"))
+    def rarest_shingles(self, ids: DataFrame) -> DataFrame:
+        """Put these documents in one ``bucket`` for each of their rarest shingles.
+
+        With all shingles in order of rarity, two documents share at most those from their first common one on, of which
+        a document has ``remaining``. So only a short prefix of that order can be the first common shingle of a link
+        (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+        """
+        listed = partial(_each_shingle, width=self.width)
+        shingles = finish(map_columns(self.texts.join(ids, "doc_id"), listed, "doc_id long, n long, bucket long"))
+        repeated = finish(shingles.groupBy("bucket").count().where("count > 1"))
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
+        ranked = lookup(shingles, repeated, "bucket").withColumn("remaining", F.row_number().over(commonest_first))
+        return ranked.where(self.is_enough("remaining", "n", "remaining")).drop("count")
+
+    def is_enough(self, shared: str, n: str, other_n: str) -> Column:
+        """Whether sets of ``n`` and ``other_n`` shingles reach the threshold with ``shared`` in common."""
+        union = F.expr(f"{n} + {other_n} - {shared}")
+        return F.expr(shared).cast("long") * self.threshold.denominator >= union * self.threshold.numerator
 
 
 def _link_the_rest(members: DataFrame, roots: DataFrame, comparer: _Comparer) -> DataFrame:
     """Two members of a bucket may be alike although its centre is like neither.
 
-    While a bucket's members lie in several components, more of them become centres, each for the members outside its
-    own component. Members that share too few shingles with all other components together to reach the threshold are
-    ruled out first. That empties the large buckets that a common template or passage causes.
+    The members of buckets that still span several components are put in new buckets by their rarest shingles, which
+    loses no link but breaks up the crowds that a common template causes. There, the members outside a bucket's largest
+    component become centres, more of them in each round, until no bucket spans components.
     """
-    members = _contested(members, roots)
-    if members.isEmpty():
+    undecided = finish(_contested(members, roots).select("doc_id").distinct())
+    if undecided.isEmpty():
         return roots
-    members = finish(members.join(comparer.overlap_limits(members), "doc_id"))
-    smallest = finish(members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")))
-    union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
-    could_link = F.col("n_shared") * comparer.threshold.denominator >= union * comparer.threshold.numerator
-    members = lookup(members, smallest, "bucket").where(could_link)
-
-    n_centres = FURTHER_CENTRES
-    while not (members := _contested(members, roots)).isEmpty():
-        most_typical = [F.desc(F.col("n_shared") / F.col("n_shingles")), "doc_id"]
-        chosen = finish(top_per_key(members, "bucket", most_typical, n_centres))
-        centres = chosen.selectExpr("bucket", "doc_id AS centre", "component AS centre_component")
-        spokes = lookup(members, centres, "bucket").where("component <> centre_component")
+    members, n_centres = comparer.rarest_shingles(undecided), FURTHER_CENTRES
+    while not (members := finish(_contested(members, roots))).isEmpty():
+        is_drawn = F.pmod(F.xxhash64("doc_id"), "n_outside") < n_centres
+        is_centre = (F.col("component") != F.col("largest")) & is_drawn
+        described = ["doc_id AS centre", "component AS its_component", "n AS its_n", "remaining AS its_remaining"]
+        spokes = lookup(members, members.where(is_centre).selectExpr("bucket", *described), "bucket").where(
+            (F.col("component") != F.col("its_component"))
+            & (~is_centre | (F.col("centre") < F.col("doc_id")))
+            & comparer.is_enough("least(remaining, its_remaining)", "n", "its_n")
+        )
         links = finish(comparer.links(spokes))
         if not links.isEmpty():
             roots = connected_components(links.union(roots))
-        members = members.join(chosen, ["bucket", "doc_id"], "left_anti")
-        n_centres = min(4 * n_centres, MAX_CENTRES)
+        members = members.where(~is_centre & (F.col("n_outside") > n_centres)).drop("largest", "n_outside")
+        if members.isEmpty():
+            break
+        n_centres *= CENTRE_GROWTH
     return roots
 
 
@@ -135,10 +144,11 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _contested(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of the buckets that hold more than one."""
+    """The members of buckets that span components, with their ``component``, the ``largest`` one and ``n_outside`` it."""
     members = finish(_with_component(members, roots))
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    return lookup(members, finish(mixed.where("is_mixed").select("bucket")), "bucket", "left_semi")
+    by_bucket = members.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = by_bucket.agg(F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("n_outside"))
+    return lookup(members, finish(buckets.where("n_outside > 0")), "bucket")
 
 
 def _sketches(batches: Batches, width: int, n_bins: int, n_bands: int) -> Iterator[tuple]:
@@ -152,8 +162,9 @@ def _sketches(batches: Batches, width: int, n_bins: int, n_bands: int) -> Iterat
 def _each_shingle(batches: Batches, width: int) -> Iterator[tuple]:
     for block in text_blocks(batches, BLOCK_BYTES):
         sets = list(shingle_hashes(block, width))
-        rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-        yield block.rows["doc_id"].take(rows), block.rows["component"].take(rows), np.concatenate(sets).view(np.int64)
+        sizes = np.array([len(hashes) for hashes in sets])
+        rows = np.repeat(np.arange(len(sets)), sizes)
+        yield block.rows["doc_id"].take(rows), sizes[rows], np.concatenate(sets).view(np.int64)
 
 
 def _confirm(batches: Batches, width: int, threshold: Fraction) -> Iterator[tuple]:
