@@ -14,7 +14,7 @@ from courselake.llm.arrays import spread
 
 
 class Weights(NamedTuple):
-    """``features[f, y]`` scores label ``y`` for a token with feature ``f``; ``transitions[x, y]`` scores it after ``x``.
+    """``features[f, y]`` scores label ``y`` for a token with feature ``f``, and ``transitions[x, y]`` after ``x``.
 
     Feature 0 is padding and scores nothing. A sequence starts as if after label 0.
     """
@@ -71,7 +71,7 @@ def train(
     step_size: float = 0.6,
     shrinkage: float = 0.1,
 ) -> Weights:
-    """Maximise the likelihood of ``labels``, less an L2 penalty, with AdaGrad. ``features[token]`` lists feature ids."""
+    """Maximise the L2-penalised likelihood of ``labels`` with AdaGrad. ``features[token]`` lists feature ids."""
     n_features, n_labels = features.max(initial=0) + 1, labels.max(initial=0) + 1
     weights = Weights(np.zeros((n_features, n_labels)), np.zeros((n_labels, n_labels)))
     previous = np.where(spread(lengths)[1] == 0, 0, np.roll(labels, 1))

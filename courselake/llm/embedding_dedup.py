@@ -28,7 +28,9 @@ from courselake.operators.numbering import number_as_stored
 MAX_FITTED_COMPONENTS = 1_024
 SPLIT_BITS = 4
 
-_BLOCKS = "scope string, ids binary, copies binary, vectors binary, coordinates binary, low array<double>, high array<double>"
+_BLOCKS = (
+    "scope string, ids binary, copies binary, vectors binary, coordinates binary, low array<double>, high array<double>"
+)
 
 
 def embedding_duplicate_groups(
@@ -55,7 +57,8 @@ def embedding_duplicate_groups(
     rows = embeddings.select(F.col("vec_id").cast("long"), scope.alias("scope"), vector.alias("vector"))
 
     usable = finish(rows.where("scope IS NOT NULL").dropDuplicates(["vec_id"]))
-    distinct = finish(usable.groupBy("scope", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    equal = usable.groupBy("scope", "vector")
+    distinct = finish(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     blocks = _grid_blocks(distinct, _principal_axes(distinct, n_axes), epsilon(threshold), block_rows)
     pairs = _near_blocks(blocks, n_axes, epsilon(threshold))
     for side in ("a", "b"):

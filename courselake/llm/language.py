@@ -66,7 +66,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    partial_counts = map_columns(labelled, partial(_count_ngrams, languages=languages), "language int, slot int, n long")
+    count = partial(_count_ngrams, languages=languages)
+    partial_counts = map_columns(labelled, count, "language int, slot int, n long")
     totals = partial_counts.groupBy("slot", "language").sum("n").toArrow()
     slots, columns, n = (column.to_numpy() for column in totals.columns)
 

@@ -35,7 +35,9 @@ def chunk_lines(lines: Sequence[bytes], mean_lines: int, context_lines: int) ->
             start = end
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, context_lines: int = 2, min_lines: int = 2) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, mean_lines: int = 3, context_lines: int = 2, min_lines: int = 2
+) -> DataFrame:
     """For every row: ``doc_id, n_lines, n_removed, n_chunks_removed, spans, text``.
 
     Texts are split at line feeds and chunked by ``chunk_lines``. A chunk with at least ``min_lines`` lines that are not

@@ -63,7 +63,10 @@ def near_duplicate_groups(
     components = finish(_with_component(originals.select("digest", "doc_id"), roots).drop("doc_id"))
     component_id = F.when(is_comparable, F.col("component")).otherwise(F.col("doc_id"))
     return lookup(sketches.drop("buckets"), components, "digest", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
@@ -144,10 +147,11 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _contested(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span components, with their ``component``, the ``largest`` one and ``n_outside`` it."""
+    """The members of mixed buckets, with their ``component``, the bucket's ``largest`` one and ``n_outside`` it."""
     members = finish(_with_component(members, roots))
     by_bucket = members.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = by_bucket.agg(F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("n_outside"))
+    n_outside = (F.sum("count") - F.max("count")).alias("n_outside")
+    buckets = by_bucket.agg(F.max_by("component", "count").alias("largest"), n_outside)
     return lookup(members, finish(buckets.where("n_outside > 0")), "bucket")
 
 

@@ -100,7 +100,8 @@ def _solved_packs(left: np.ndarray) -> Iterator[Pack]:
         wanted = min(repeats[index], *(supply[size - 1].sum() // n for size, n in Counter(fill).items()))
         packs: list[Pack] = [((), int(wanted))]
         for size in fill:
-            packs = [((*lengths, length), n) for lengths, total in packs for length, n in _take(left, size * grain, total)]
+            longest = size * grain
+            packs = [((*lengths, length), n) for lengths, total in packs for length, n in _take(left, longest, total)]
         yield from packs
 
 

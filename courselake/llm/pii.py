@@ -77,7 +77,8 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     A null or empty text has no spans and gives an empty text. Each row is handled on its own, whatever its id.
     """
     search = partial(_search, shared=docs.sparkSession.sparkContext.broadcast(tagger))
-    return map_rows(ids_and_texts(docs), search, f"doc_id long, pattern_spans {_SPANS}, tagged_spans {_SPANS}, text string")
+    schema = f"doc_id long, pattern_spans {_SPANS}, tagged_spans {_SPANS}, text string"
+    return map_rows(ids_and_texts(docs), search, schema)
 
 
 class Decoder:

@@ -36,7 +36,7 @@ FORMATS = (
     ("name", ("Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. ", "Dear ", "my name is ", "Name: ", "signed "), ("^~ ^~", "^~")),
     (None, ("", "in ", "Version ", "page "), ("#", "##", "###", "19##", "20##", "#.#", "#.##.#", "##.##", "#####")),
     (None, ("", "on "), ("20##-0#-1#", "##/##/20##", "##:##", "$##.##", "v#.#", "19##-20##", "~#", "^^^-#", "#.#-~")),
-    (None, ("", "see "), ("https://www.~.com/~/####", "http://~.org/~/^^^-#.#", "~.~", "~_~", "~-~", "(c)", "-", "{~}")),
+    (None, ("", "see "), ("https://www.~.com/~/####", "http://~.org/~/^^^-#.#", "~.~", "~_~", "~-~", "(c)", "{~}")),
     (None, ("", "the ", "under the "), ("^~ ^~", "^^^ ^~ ^~ ^~", "^~ ^~ ^~ ^~ ^~", "^" * 6 + " ^^^^", "^" * 20)),
     (None, ("the name of ", "a key ", "the secret ", "call ", "card ", "token ", "dear ", "phone "), ("~", "~ ~")),
 )

@@ -52,7 +52,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     texts = ids_and_texts(docs)
     suspects = suspect_passages(texts, byte_units, min_bytes)
     splitters = docs.sparkSession.sparkContext.broadcast(_sample_splitters(suspects, texts, min_bytes))
-    routed = map_rows(with_their_texts(suspects, texts), partial(_route, window=min_bytes, splitters=splitters), _ROUTED)
+    route = partial(_route, window=min_bytes, splitters=splitters)
+    routed = map_rows(with_their_texts(suspects, texts), route, _ROUTED)
     buckets = routed.repartition("bucket").sortWithinPartitions("bucket", "anchor")
     found = finish(map_columns(buckets, partial(_sort_buckets, window=min_bytes), _SORTED))
 

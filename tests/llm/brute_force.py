@@ -65,7 +65,8 @@ def near_duplicate_groups(rows, width, percent):
 
     sets = {doc_id: shingles(text) for doc_id, text in distinct_documents(rows)}
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    lowest = components(sets, [(a, b) for a, b, n in shared if 0 < percent * (len(sets[a]) + len(sets[b]) - n) <= 100 * n])
+    links = [(a, b) for a, b, n in shared if 0 < percent * (len(sets[a]) + len(sets[b]) - n) <= 100 * n]
+    lowest = components(sets, links)
     return [(doc_id, len(shingles(text)), lowest.get(doc_id), lowest.get(doc_id) == doc_id) for doc_id, text in rows]
 
 
@@ -90,4 +91,4 @@ def mix_targets(sizes, weights, max_copies=3, share=1.0):
             targets[source] = max_copies * sizes[source]
             left -= targets[source]
             del remaining[source]
-    return targets | {source: weight and left * weight / sum(remaining.values()) for source, weight in remaining.items()}
+    return targets | {source: w and left * w / sum(remaining.values()) for source, w in remaining.items()}

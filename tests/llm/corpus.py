@@ -37,7 +37,7 @@ def repetitive_rows(seed: int) -> list[tuple]:
     texts = [" ".join(random.choice([*passages, prose(random, 15)]) for _ in range(4)) for _ in range(50)]
     texts += [f"{prose(random, 12)} {passages[5]}\n{prose(random, 12)}" for _ in range(40)]
     texts += [passages[6]] * 30 + [prose(random, 60) for _ in range(20)]
-    texts += [None, "", " \t\n\v\f\r", "one", "a" * 900, "ab " * 300, "ab " * 21, "\0" * 250, " ".join("xy" * 30)]
+    texts += [None, "", " \t\n\v\f\r", "one", "a" * 900, "ab " * 300, "ab " * 21, "\0" * 250, "\u00a0".join("xy" * 30)]
     texts += ["日本語のテキスト🙂" * 20, passages[5].replace(" ", "\t \n"), f"{prose(random, 30_000)} {passages[6]}"]
     rows = list(zip(random.sample(range(-50, 10**12, 10**9), len(texts)), texts))
     rows += [(7, prose(random, 70))] * 2 + [(None, passages[6])]

@@ -126,7 +126,8 @@ def test_embedding_groups_equal_brute_force(spark, request, width, block_rows, w
         is_finite = vector and all(x is not None and math.isfinite(x) for x in vector)
         if vec_id is not None and is_finite and any(vector) and not (within and label is None):
             usable[vec_id] = ((len(vector), within and label), np.array(vector) / math.hypot(*vector))
-    links = [(a, b) for a, (s, u) in usable.items() for b, (t, v) in usable.items() if a != b and s == t and u @ v >= 0.97]
+    comparable = ((a, b, u @ v) for a, (s, u) in usable.items() for b, (t, v) in usable.items() if a != b and s == t)
+    links = [(a, b) for a, b, cosine in comparable if cosine >= 0.97]
     lowest = components(usable, links)
     expected = [(i, sum(a == i for a, _ in links), lowest.get(i, i), lowest.get(i, i) == i) for i, *_ in rows]
     vectors = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))

@@ -35,7 +35,7 @@ def texts():
         6: "これは学習していない言語で書かれた長い文章です" * 5,
         7: None,
         8: "",
-        9: "123 -- ½ 🙂 ́",
+        9: "123 -- ½ 🙂 \u0301",
         None: prose(random, 9, sch),
     }
 

@@ -18,7 +18,7 @@ from courselake.llm.tokens import ID_TYPE, Encoder
 from tests.llm.corpus import documents, prose, repetitive_rows
 from tests.support import rows_of
 
-FRAGMENTS = [*" \t\n\v\x01\x1c\x85 ́'sΣİ.7é語🙂", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\v\x01\x1c\x85\u00a0\u0301'sΣİ.7é語🙂", "'ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -26,7 +26,8 @@ def texts_of(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "job", [queries.embedding_duplicates, queries.repeated_word_spans, queries.near_duplicates, queries.exact_duplicates]
+    "job",
+    [queries.embedding_duplicates, queries.repeated_word_spans, queries.near_duplicates, queries.exact_duplicates],
 )
 def test_against_plain_sql(spark, medium, job):
     with duckdb.connect() as connection:
