@@ -39,7 +39,8 @@ class HotKeys:
 
     @cached_property
     def _salts(self) -> dict[int, int]:
-        counts = self._keys.sample(PROBE_FRACTION, seed=0).select(self._fingerprint().alias("key")).rollup("key").count()
+        probe = self._keys.sample(PROBE_FRACTION, seed=0).select(self._fingerprint().alias("key"))
+        counts = probe.rollup("key").count()
         frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * PROBE_FRACTION).orderBy(F.desc("count"), "key")
         sizes = dict(frequent.take(MAX_HOT_KEYS + 1))
         even = sizes.pop(None, 0) / shuffle_partitions(self._keys.sparkSession)

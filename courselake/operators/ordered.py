@@ -54,8 +54,15 @@ class KeyOrder:
 
     def running(self, rows: DataFrame, **totals: tuple[Aggregate, Column]) -> DataFrame:
         """Add ``name=(aggregate, value)`` over each row and those before it. The aggregate is sum, min or max."""
+        return self._accumulate(rows, totals, 0)
+
+    def preceding(self, rows: DataFrame, **totals: tuple[Aggregate, Column]) -> DataFrame:
+        """Like ``running``, but without the row itself, so null for a key's first row."""
+        return self._accumulate(rows, totals, -1)
+
+    def _accumulate(self, rows: DataFrame, totals: dict[str, tuple[Aggregate, Column]], last: int) -> DataFrame:
         if self.chunk is None:
-            so_far = Window.partitionBy(self.key).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+            so_far = Window.partitionBy(self.key).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last)
             return rows.withColumns({name: total(value).over(so_far) for name, (total, value) in totals.items()})
 
         # Each chunk is headed by one extra row that stands for all earlier chunks of its key.
@@ -69,7 +76,7 @@ class KeyOrder:
             .withColumn("_is_row", F.lit(False))
         )
         in_chunk = Window.partitionBy(self.key, "_chunk").orderBy("_is_row", *self.order)
-        so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+        so_far = in_chunk.rowsBetween(Window.unboundedPreceding, last)
         return (
             union_all([chunked, heads])
             .withColumns({name: total(name).over(so_far) for name, (total, _) in totals.items()})

@@ -13,7 +13,8 @@ changed or removed. A warehouse has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -25,6 +26,8 @@ from courselake.operators.frames import empty_frame
 from courselake.sources.files import Location
 from courselake.sources.scratch import new_folder
 
+CLUSTERED_PAGE_ROWS = 1_024
+
 
 def ddl_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
@@ -43,6 +46,17 @@ class Stored:
         return spark.read.schema(schema).parquet(*self.paths) if self.paths else empty_frame(spark, schema)
 
 
+@dataclass(frozen=True)
+class Clustered:
+    """Rows to be written in the order of ``key`` and in small pages, so that a filter on the key reads few of them."""
+
+    rows: DataFrame
+    key: str
+
+
+Content = DataFrame | Clustered | Stored
+
+
 class Warehouse:
     """The latest version of the tables under ``root``. ``marks`` are small values that jobs save with their rows."""
 
@@ -55,6 +69,7 @@ class Warehouse:
         self.marks: dict[str, Any] = manifest["marks"]
         self.tables = {name: self._from_entry(entry) for name, entry in manifest["tables"].items()}
         self._unpublished: list[str] = []
+        self._is_deferring = False
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -70,13 +85,17 @@ class Warehouse:
         """The rows whose key the table does not hold. The table need not exist yet."""
         return rows.join(self.read(name), key, "left_anti").select(rows.columns) if name in self else rows
 
-    def stage(self, name: str, rows: DataFrame | Stored) -> Stored:
+    def stage(self, name: str, rows: Content) -> Stored:
         """Write rows for a table without publishing them, for instance to audit them first."""
         if isinstance(rows, Stored):
             return rows
         path = f"{self.root}/{name}/{uuid4().hex}"
         self._unpublished.append(path)
-        rows.write.parquet(path)
+        if isinstance(rows, Clustered):
+            rows = rows.rows.repartitionByRange(rows.key).sortWithinPartitions(rows.key)
+            rows.write.option("parquet.page.row.count.limit", CLUSTERED_PAGE_ROWS).parquet(path)
+        else:
+            rows.write.parquet(path)
         return Stored(ddl_of(rows), (path,))
 
     def discard_staged(self) -> None:
@@ -87,8 +106,8 @@ class Warehouse:
     def commit(
         self,
         *,
-        append: Mapping[str, DataFrame | Stored] | None = None,
-        replace: Mapping[str, DataFrame | Stored] | None = None,
+        append: Mapping[str, Content] | None = None,
+        replace: Mapping[str, Content] | None = None,
         marks: Mapping[str, Any] | None = None,
     ) -> None:
         """Write the given rows, then publish all changes at once.
@@ -110,7 +129,26 @@ class Warehouse:
         for name, new in staged.items():
             kept = tables[name].paths if name in append and name in tables else ()
             tables[name] = Stored(new.schema, kept + new.paths)
-        version, marks = self.version + 1, {**self.marks, **(marks or {})}
+        marks = {**self.marks, **(marks or {})}
+        if self._is_deferring:
+            self.marks, self.tables = marks, tables
+        else:
+            self._publish(marks, tables)
+
+    @contextmanager
+    def one_commit(self) -> Iterator[None]:
+        """Show the block's commits to this object alone, and publish them together if the block ends well."""
+        before, self._is_deferring = (self.marks, self.tables), True
+        try:
+            yield
+            after = self.marks, self.tables
+        finally:
+            (self.marks, self.tables), self._is_deferring = before, False
+        if after != before:
+            self._publish(*after)
+
+    def _publish(self, marks: dict[str, Any], tables: dict[str, Stored]) -> None:
+        version = self.version + 1
         entries = {name: self._to_entry(table) for name, table in tables.items()}
         manifest = {"version": version, "marks": marks, "tables": entries}
         Location(self.spark, f"{self.root}/_manifests/{version:010d}.json").create_text(json.dumps(manifest, indent=1))

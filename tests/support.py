@@ -19,6 +19,8 @@ from courselake.crosscheck import statement
 from courselake.operators import joins
 from courselake.schema import MONEY, TABLES
 
+FEEDS = ("matriculas_mudancas", "progresso_envios")
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -49,6 +51,13 @@ def write_tables(folder: Path, **rows: Iterable[Sequence] | None) -> str:
     return str(folder)
 
 
+def feed_folders(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """An export folder whose two feeds are empty folders, for files to land in."""
+    for feed in FEEDS:
+        (folder / f"{feed}.parquet").mkdir(parents=True)
+    return write_tables(folder, **rows | dict.fromkeys(FEEDS))
+
+
 def delivery(*lines: tuple[str, str | None], lote_id: int = 1, first_line: int = 1) -> list[tuple]:
     """Rows of ``linhas_csv`` from ``(tabela, texto)`` pairs."""
     return [(i, lote_id, table, text, utc("2024-09-01")) for i, (table, text) in enumerate(lines, start=first_line)]
@@ -85,6 +94,16 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert not extra and not missing, f"{len(extra)} extra: {extra[:4]}; {len(missing)} missing: {missing[:4]}"
 
 
+def result_schema(name: str) -> str:
+    """The column names and types that a job's callers rely on."""
+    lines = Path(__file__).with_name("result_schemas.txt").read_text(encoding="utf-8").splitlines()
+    return dict(line.split(": ") for line in lines)[name]
+
+
+def schema_of(frame: DataFrame) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in frame.dtypes)
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
     expected = duck(folder, statement(name))
     assert frame.columns == expected.column_names
@@ -107,6 +126,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def records_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the records that the block's stages have ``read`` from files, and ``written`` to files or shuffles."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords() + stage.shuffleWriteRecords())
+
+
 @contextmanager
 def large_table_paths(spark: SparkSession) -> Iterator[None]:
     """Send small tables down the paths meant for large ones: nothing is broadcast, and three rows make a key hot."""

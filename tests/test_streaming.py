@@ -15,18 +15,20 @@ from courselake.sources.warehouse import Warehouse, own_warehouse
 from courselake.streaming import player, runner
 from courselake.streaming.runner import LAST_BATCH, Batch, Pace
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, check_together, duck_rows, utc, write_rows, write_tables
+from tests.support import (
+    FEEDS,
+    assert_matches_sql,
+    assert_same_rows,
+    check_together,
+    duck_rows,
+    feed_folders,
+    utc,
+    write_rows,
+)
 
-FEEDS = ("matriculas_mudancas", "progresso_envios")
 FILE_BY_FILE = Pace(batch_bytes=1)
 
 
-def feed_folders(folder, **tables):
-    for feed in FEEDS:
-        (folder / f"{feed}.parquet").mkdir(parents=True)
-    return write_tables(folder, **tables | dict.fromkeys(FEEDS))
-
-
 @pytest.fixture(scope="module")
 def crash_runs(request, spark, awkward_folder, tmp_path_factory):
     """Feed each stream five files, one per batch. Batch 1 first crashes before its commit, and batch 2 after it."""
