@@ -7,30 +7,16 @@ from datetime import UTC, datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import instant
-from courselake.functions.exact import rounded_ratio
 from courselake.functions.text import words
-from courselake.operators.frames import keyed
-from courselake.operators.joins import lookup
-from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
 
 N_TERM_SLOTS = 2**15
 NEUTRAL_RATING = 3.0
 
-# A Portuguese clause that opens with a definite article names its subject next: "O áudio falha", "mas a edição ajuda".
-_CLAUSE_BREAK = r"[.,;:!?\n]+|\s(?:e|mas|porém)\s+(?=[oa]s?\s)"
-_SUBJECT = r"\A\s*[oa]s?\s+(\p{L}+)(?:\s+((?:d[eoa]s?\s+)?\p{L}+))?"
-# A subject is a compound, like "projeto final" or "ordem das aulas", if its noun continues the same way this often.
-COMPOUND_SHARE = 0.8
-
-
-def _commented(avaliacoes: DataFrame) -> DataFrame:
-    return avaliacoes.where(F.trim("comentario") != "")
-
 
 def predict_rating_from_comment(
     spark: SparkSession, source: Source, *, split: datetime = datetime(2024, 1, 1, tzinfo=UTC)
@@ -40,7 +26,8 @@ def predict_rating_from_comment(
     A large gap between ``nota`` and ``predicted`` marks a review whose words and stars disagree. The model is a ridge
     regression on the shares of hashed words and word pairs, so its size is fixed and a comment's length is irrelevant.
     """
-    reviews = _commented(open_tables(spark, source).avaliacoes).withColumn("words", words(F.col("comentario")))
+    commented = open_tables(spark, source).avaliacoes.where(F.trim("comentario") != "")
+    reviews = commented.withColumn("words", words(F.col("comentario")))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(reviews)
     examples = paired.withColumn("terms", F.concat("words", "pairs"))
     is_earlier = F.col("data_avaliacao") < instant(split)
@@ -55,58 +42,3 @@ def predict_rating_from_comment(
     ]
     predictions = Pipeline(stages=stages).fit(training).transform(scored)
     return predictions.selectExpr("id", "nota", "greatest(1D, least(5D, prediction)) AS predicted")
-
-
-def review_themes(spark: SparkSession, source: Source, *, min_share: float = 0.01, low_rating: int = 2) -> DataFrame:
-    """Discover the recurring themes of review comments, and rank them by their part in each course's low ratings.
-
-    A theme is the subject of a clause, such as the audio or the final project, that at least ``min_share`` of all such
-    clauses have. There is one row per course and theme in its reviews. ``excess_low`` is how many more of those reviews
-    are rated ``low_rating`` or less than the course's commented reviews would lead one to expect, and ``position`` 1
-    has the most. ``example`` is a clause on the theme from its lowest-rated review.
-    """
-    t = open_tables(spark, source)
-    reviews = _commented(t.avaliacoes).withColumn("is_low", F.col("nota") <= low_rating)
-    clauses = reviews.withColumn("clause", F.explode(F.split(F.lower("comentario"), _CLAUSE_BREAK)))
-    mentions = clauses.select(
-        "id",
-        "curso_id",
-        "nota",
-        "is_low",
-        F.trim("clause").alias("clause"),
-        F.regexp_extract("clause", _SUBJECT, 1).alias("noun"),
-        F.regexp_extract("clause", _SUBJECT, 2).alias("sequel"),
-    )
-    mentions = materialize(mentions.where("noun <> ''"))
-
-    per_course = (
-        lookup(mentions, _recurring_subjects(mentions, min_share), "noun")
-        .groupBy("id", "curso_id", "nota", "is_low", "theme")
-        .agg(F.min("clause").alias("clause"))
-        .groupBy("curso_id", "theme")
-        .agg(
-            F.count("*").alias("n_reviews"),
-            F.count_if("is_low").alias("n_low"),
-            rounded_ratio(F.sum("nota"), F.count("*")).alias("mean_rating"),
-            F.min(F.struct("nota", "clause"))["clause"].alias("example"),
-        )
-    )
-    baselines = reviews.groupBy("curso_id").agg(F.avg(F.col("is_low").cast("int")).alias("low_share"))
-    # A course has at most 1 / min_share themes.
-    worst_first = Window.partitionBy("curso_id").orderBy(F.desc("excess_low"), "mean_rating", "theme")
-    return (
-        per_course.join(baselines, "curso_id")
-        .join(keyed(t.cursos, "curso_id", "titulo"), "curso_id")
-        .withColumn("excess_low", F.expr("n_low - n_reviews * low_share"))
-        .withColumn("position", F.row_number().over(worst_first))
-        .select("curso_id", "titulo", "position", "theme", "n_reviews", "n_low", "mean_rating", "excess_low", "example")
-    )
-
-
-def _recurring_subjects(mentions: DataFrame, min_share: float) -> DataFrame:
-    """``(noun, theme)`` for the nouns that recur and have at least ``min_share`` of the mentions."""
-    phrases = mentions.groupBy("noun", "sequel").count()
-    nouns = phrases.groupBy("noun").agg(F.sum("count").alias("n"), F.max(F.struct("count", "sequel")).alias("usual"))
-    fixed_sequel = F.when(F.col("usual.count") >= COMPOUND_SHARE * F.col("n"), F.col("usual.sequel"))
-    recurring = nouns.where(F.col("n") >= max(2, min_share * mentions.count()))
-    return materialize(recurring.select("noun", F.rtrim(F.concat_ws(" ", "noun", fixed_sequel)).alias("theme")))

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from courselake.models.cancellation import predict_cancellation
-from courselake.models.comments import predict_rating_from_comment, review_themes
+from courselake.models.comments import predict_rating_from_comment
 from courselake.models.forecast import forecast_enrollments
 from courselake.models.ratings import adjusted_course_ratings
 from courselake.models.recommendations import recommend_courses
 from courselake.models.segments import segment_students
+from courselake.models.themes import review_themes
 from courselake.schema import TABLES
 from courselake.sources.tables import open_tables
 from tests import school
@@ -191,9 +192,25 @@ def test_the_theme_behind_a_courses_low_ratings_comes_first(spark, tmp_path):
     )
 
 
-def test_the_samples_themes_are_whole_phrases(spark, medium):
-    themes = {theme for (theme,) in rows_of(review_themes(spark, medium).select("theme"))}
-    assert {"áudio", "parte prática", "sequência das aulas"} <= themes and len(themes) == 12
+def test_the_samples_main_themes_are_whole_phrases(spark, medium):
+    totals = Counter(dict(rows_of(review_themes(spark, medium).groupBy("theme").sum("n_reviews"))))
+    single = "apostila áudio didática edição explicação fórum material ritmo suporte".split()
+    assert dict(totals.most_common(12)).keys() == {*single, "parte prática", "projeto final", "sequência das aulas"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_one_courses_complaints_rank_first_there_however_worded_and_at_any_scale(spark, exports, scale):
+    # The complaints are made up for the test.
+    free = ["Áudio péssimo", "Não gostei do áudio", "Achei o áudio muito baixo"]
+    complaints = [(2, "O certificado nunca chegou.")] * 150 + [(3, text) for text in free] * 20
+    t = open_tables(spark, exports / scale)
+    courses = [course for (course,) in rows_of(t.cursos.select("id").orderBy("id"))]
+    planted = [(-i, -i, courses[nth], 1, text, school.THEN) for i, (nth, text) in enumerate(complaints, start=1)]
+    reviews = t.avaliacoes.union(spark.createDataFrame(planted, t.avaliacoes.schema))
+    firsts = review_themes(spark, {"avaliacoes": reviews, "cursos": t.cursos}).where("position = 1")
+    found = {course: rest for course, *rest in rows_of(firsts.select("curso_id", "theme", "n_low"))}
+    assert found[courses[2]] == ["certificado", 150]
+    assert found[courses[3]][0] == "áudio" and found[courses[3]][1] >= 60
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
