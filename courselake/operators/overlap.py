@@ -1,24 +1,30 @@
 """Exact overlaps between sets, such as the students that two courses share.
 
 An ordinary member is in few sets, and adds one to each pair of them. That would be quadratic for a *busy* member, such
-as a crawler that enrolls in the whole catalog. Sets with the same busy members have the same *profile*, so what busy
-members add is counted between profiles, and is turned into pairs of sets only where a pair can reach the result.
+as a crawler that enrolls in half the catalog. So a set's busy members are kept as a bitmap, its *profile*, and what two
+sets share of them is counted from their bitmaps. A pair that shares only busy members becomes a row only if it can
+reach the result.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.exact import exactly
 from courselake.operators.frames import top_per_key, union_all
 from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.numbering import number_as_stored
 from courselake.operators.sizes import broadcast_if_small, shuffle_partitions
 from courselake.sources.scratch import materialize
 
 MAX_SETS_PER_ORDINARY_MEMBER = 200
+# Each profile is first compared with this many large ones, to learn how good a partner must be.
+TRIAL_PARTNERS = 64
+
+_PAIR = ["item", "other_item"]
 
 
 def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
@@ -30,111 +36,137 @@ class Overlaps:
     """Overlaps between the sets given by ``(item, member)`` rows. Repeated rows count once."""
 
     def __init__(self, memberships: DataFrame, busy_above: int = MAX_SETS_PER_ORDINARY_MEMBER):
-        self.memberships = materialize(memberships.select("item", "member").distinct())
-        self.sizes = self.memberships.groupBy("item").agg(F.count("*").alias("size"))
-
-        busy = self.memberships.groupBy("member").count().where(F.col("count") > busy_above).select("member")
-        self._ordinary, self._profiles = self.memberships, None
-        if not busy.isEmpty():
-            busy, hot = materialize(busy), HotKeys(self.memberships, "member")
-            self._ordinary = lookup(self.memberships, busy, "member", "left_anti", hot)
-            self._profiles = _Profiles(lookup(self.memberships, busy, "member", "left_semi", hot))
+        self.memberships = self._ordinary = materialize(memberships.select("item", "member").distinct())
+        sizes = self.memberships.groupBy("item").agg(F.count("*").alias("size"))
+        busy = materialize(self.memberships.groupBy("member").count().where(F.col("count") > busy_above).drop("count"))
+        self._has_busy = not busy.isEmpty()
+        if not self._has_busy:
+            self._sets = materialize(sizes.withColumn("n_busy", F.lit(0)))
+            return
+
+        # A profile lists the non-zero 64-bit words of the bitmap.
+        hot = HotKeys(self.memberships, "member")
+        profiles = (
+            lookup(self.memberships, number_as_stored(busy, "number", after=-1), "member", hot=hot)
+            .groupBy("item", F.expr("number div 64").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits"))
+            .groupBy("item")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("profile"),
+                F.sum(F.bit_count("bits")).alias("n_busy"),
+            )
+        )
+        self._ordinary = lookup(self.memberships, busy, "member", "left_anti", hot)
+        self._sets = materialize(sizes.join(profiles, "item", "left").fillna(0, "n_busy"))
 
     def top_partners(self, k: int) -> DataFrame:
         """Each set's ``k`` largest overlaps, ties to the lowest id.
 
         Returns ``(item, size, position, other_item, other_size, n_shared)``.
         """
-        pairs = self._pairs_with_an_ordinary_member().selectExpr(
-            "stack(2, item, other_item, other_item, item) AS (item, other_item)", "n_shared"
-        )
-        if self._profiles:
+        pairs = _co_occurrences(self._ordinary, F.lit(True))
+        if self._has_busy:
+            pairs = self._with_busy_members(pairs)
+        both_ways = pairs.selectExpr("stack(2, item, other_item, other_item, item) AS (item, other_item)", "n_shared")
+        best = materialize(_largest(both_ways, "item", k))
+        if self._has_busy:
             # Where a pair is in both, its whole count is the larger.
-            both = union_all([pairs, self._profiles.best_partners(k)])
-            pairs = both.groupBy("item", "other_item").agg(F.max("n_shared").alias("n_shared"))
-        return self._with_sizes(top_per_key(pairs, "item", [F.desc("n_shared"), "other_item"], k))
+            both = union_all([best, self._best_by_busy_members(best, k)])
+            best = materialize(_largest(both.groupBy(_PAIR).agg(F.max("n_shared").alias("n_shared")), "item", k))
+        sizes = self._sets.select("item", "size")
+        return lookup(best.join(sizes, "item"), _as_other(sizes), "other_item", hot=HotKeys(best, "other_item"))
 
     def similar_pairs(self, min_similarity: float | Decimal) -> DataFrame:
         """Every pair whose Jaccard similarity reaches a positive threshold, as ``(item, other_item, similarity)``."""
         if min_similarity <= 0:
             raise ValueError("min_similarity must be above 0, or every pair of sets would qualify.")
-        similar = _similar_enough(self._with_sizes(self._pairs_with_an_ordinary_member()), min_similarity)
-        if self._profiles:
-            similar, by_busy = materialize(similar), self._profiles.similar_pairs(self.sizes, min_similarity)
-            only_busy = by_busy.join(broadcast_if_small(similar), ["item", "other_item"], "left_anti")
-            similar = union_all([similar, only_busy])
-        return similar.selectExpr("item", "other_item", "n_shared / (size + other_size - n_shared) AS similarity")
-
-    def _pairs_with_an_ordinary_member(self) -> DataFrame:
-        """``(item, other_item, n_shared)`` with the lower id first, counting ordinary and busy members alike."""
-        bounded_lists = self._ordinary.groupBy("member").agg(F.collect_list("item").alias("items"))
-        pairs = (
-            bounded_lists.select(F.explode("items").alias("item"), "items")
-            .select("item", F.explode("items").alias("other_item"))
-            .where("item < other_item")
-            .groupBy("item", "other_item")
-            .agg(F.count("*").alias("n_shared"))
-        )
-        return self._profiles.add_to(materialize(pairs)) if self._profiles else pairs
-
-    def _with_sizes(self, pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs)
-        sized = lookup(pairs, self.sizes, "item")
-        return lookup(sized, _as_other(self.sizes), "other_item", hot=HotKeys(pairs, "other_item"))
-
-
-class _Profiles:
-    """What busy members add to the overlaps. A profile is named after its lowest set."""
-
-    def __init__(self, busy_memberships: DataFrame):
-        # 128 bits that do not depend on row order identify a set's busy members without listing them.
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low")))
-        digests = materialize(busy_memberships.groupBy("item").agg(digest.alias("digest")))
-        names = digests.groupBy("digest").agg(F.min("item").alias("profile"))
-        self.of_item = materialize(lookup(digests, names, "digest").select("item", "profile"))
-
-        members = lookup(busy_memberships.withColumnRenamed("item", "profile"), names, "profile", "left_semi")
-        members = materialize(members)
-        self.overlaps = materialize(
-            _fan_out(members, _as_other(members, "member"), ["member"])
-            .groupBy("profile", "other_profile")
-            .agg(F.count("*").alias("n_shared"))
+
+        def reaches(n_shared: str) -> Column:
+            return F.expr(n_shared) >= exactly(min_similarity) * F.expr(f"size + other_size - ({n_shared})")
+
+        sized = lookup(self._ordinary, self._sets.drop("profile"), "item", hot=HotKeys(self.memberships, "item"))
+        pairs = _co_occurrences(sized, reaches("least(size, other_size)"))
+        similar = pairs.where(reaches("n_shared + least(n_busy, other_n_busy)"))
+        if self._has_busy:
+            similar = materialize(self._with_busy_members(similar).where(reaches("n_shared")))
+            # Sets of one size and profile are compared once, and only if their busy members alone could be enough.
+            sets = self._sets.where(F.col("n_busy") >= exactly(min_similarity) * F.col("size")).drop("n_busy")
+            kinds = materialize(sets.select("profile", "size").distinct())
+            alike = materialize(_compare_profiles(kinds, materialize(_by_word(kinds))).where(reaches("n_shared")))
+            halves = materialize(lookup(sets, alike, ["profile", "size"]))
+            by_busy = _fan_out(halves, _as_other(sets), ["other_profile", "other_size"]).where("item < other_item")
+            similar = union_all([similar, by_busy.join(broadcast_if_small(similar), _PAIR, "left_anti")])
+        return similar.selectExpr(*_PAIR, "n_shared / (size + other_size - n_shared) AS similarity")
+
+    def _with_busy_members(self, pairs: DataFrame) -> DataFrame:
+        profiles = self._sets.where("n_busy > 0").select("item", "profile")
+        both = lookup(pairs, profiles, "item", "left", HotKeys(self.memberships, "item"))
+        hot_others = HotKeys(_as_other(self.memberships), "other_item")
+        both = lookup(both, _as_other(profiles), "other_item", "left", hot_others)
+        n_shared = F.col("n_shared") + F.zeroifnull(_bits_in_common())
+        return both.withColumn("n_shared", n_shared).select(pairs.columns)
+
+    def _best_by_busy_members(self, best: DataFrame, k: int) -> DataFrame:
+        """The best partners by busy members alone, for the sets where those could displace one of the ``best``.
+
+        Any other set that shares only busy members is beaten by ``k`` of these. One more than ``k`` is kept because a
+        set may find itself among them.
+        """
+        sets = self._sets.where("n_busy > 0")
+        lowest = materialize(top_per_key(sets.drop("size"), "profile", ["item"], k + 1))
+        partners = materialize(_by_word(lowest.where("position = 1").drop("position")))
+        to_beat = best.where(F.col("position") == k).selectExpr("item", "n_shared AS needed")
+        hopeful = sets.join(to_beat, "item", "left").fillna(1, "needed").where("needed <= n_busy")
+        seekers = materialize(hopeful.groupBy("profile").agg(F.min("needed").alias("needed")))
+
+        large = top_per_key(partners, "word", [F.desc("n_busy"), "item"], max(TRIAL_PARTNERS, k + 1)).drop("position")
+        trial = _largest(_compare_profiles(seekers, materialize(large)), "profile", k + 1).where(f"position = {k + 1}")
+        bars = trial.selectExpr("profile", "n_shared AS bar", "other_item AS bar_item")
+        offers = _compare_profiles(materialize(seekers.join(bars, "profile", "left")), partners).where(
+            "n_shared >= needed AND (bar IS NULL OR n_shared > bar OR n_shared = bar AND other_item <= bar_item)"
         )
+        best_profiles = materialize(_largest(offers, "profile", k + 1).select("profile", "other_profile", "n_shared"))
+        members = lookup(best_profiles, _as_other(lowest.select("profile", "item")), "other_profile")
+        chosen = materialize(_largest(members, "profile", k + 1).select("profile", "other_item", "n_shared"))
+        return lookup(sets, chosen, "profile").where("item <> other_item").select(*_PAIR, "n_shared")
 
-    def add_to(self, pairs: DataFrame) -> DataFrame:
-        profiled = lookup(pairs, self.of_item, "item", "left")
-        profiled = lookup(profiled, _as_other(self.of_item), "other_item", "left", HotKeys(pairs, "other_item"))
-        busy = self.overlaps.withColumnRenamed("n_shared", "n_busy")
-        counted = lookup(profiled, busy, ["profile", "other_profile"], "left")
-        return counted.selectExpr("item", "other_item", "n_shared + coalesce(n_busy, 0) AS n_shared")
 
-    def best_partners(self, k: int) -> DataFrame:
-        """Each set's best partners by busy members alone.
+def _largest(pairs: DataFrame, key: str, k: int) -> DataFrame:
+    return top_per_key(pairs, key, [F.desc("n_shared"), "other_item"], k)
 
-        Any other set that shares only busy members with it is beaten by ``k`` of these. One more than ``k`` is kept
-        because a set may find itself among the best.
-        """
-        lowest = top_per_key(self.of_item, "profile", ["item"], k + 1).drop("position")
-        offers = lookup(self.overlaps, _as_other(lowest), "other_profile")
-        best = materialize(top_per_key(offers, "profile", [F.desc("n_shared"), "other_item"], k + 1))
-        return lookup(self.of_item, best, "profile").where("item <> other_item")
 
-    def similar_pairs(self, sizes: DataFrame, min_similarity: float | Decimal) -> DataFrame:
-        """The pairs that are similar enough by busy members alone, found by profile and size before they are listed."""
-        items = materialize(self.of_item.join(sizes, "item"))
-        kinds = items.select("profile", "size").distinct()
-        is_possible = F.col("n_shared") >= exactly(min_similarity) * F.col("size")
-        near = lookup(self.overlaps, kinds, "profile").where(is_possible)
-        similar = materialize(_similar_enough(lookup(near, _as_other(kinds), "other_profile"), min_similarity))
-        halves = materialize(lookup(items, similar, ["profile", "size"]))
-        return _fan_out(halves, _as_other(items), ["other_profile", "other_size"]).where("item < other_item")
+def _co_occurrences(memberships: DataFrame, is_possible: Column) -> DataFrame:
+    """``n_shared`` for the pairs, lower id first, that share an ordinary member. Other columns describe the sets."""
+    columns = memberships.drop("member").columns
+    bounded_lists = memberships.groupBy("member").agg(F.sort_array(F.collect_list(F.struct(columns))).alias("sets"))
+    firsts = bounded_lists.select(F.posexplode("sets").alias("place", "set"), "sets")
+    pairs = firsts.selectExpr("set", "explode(slice(sets, place + 2, size(sets))) AS other")
+    named = pairs.selectExpr("set.*", *(f"other.{name} AS other_{name}" for name in columns)).where(is_possible)
+    return named.groupBy(named.columns).agg(F.count("*").alias("n_shared"))
+
+
+def _bits_in_common() -> Column:
+    other_bits = "coalesce(try_element_at(map_from_entries(other_profile), entry.word), 0)"
+    return F.expr(f"aggregate(profile, 0L, (n, entry) -> n + bit_count(entry.bits & {other_bits}))")
+
+
+def _by_word(profiles: DataFrame) -> DataFrame:
+    return profiles.select("*", F.inline("profile"))
+
 
+def _compare_profiles(profiles: DataFrame, partner_words: DataFrame) -> DataFrame:
+    """``n_shared`` for the profiles that overlap. They meet at the first word in which they do.
 
-def _similar_enough(pairs: DataFrame, min_similarity: float | Decimal) -> DataFrame:
-    return pairs.where(F.col("n_shared") >= exactly(min_similarity) * F.expr("size + other_size - n_shared"))
+    A filter on the result is applied inside the join, so the pairs that fail it never become rows.
+    """
+    met = _fan_out(_by_word(profiles), _as_other(partner_words, "word"), ["word"]).where("bits & other_bits <> 0")
+    met_earlier = """size(profile) > 1 AND exists(profile, entry -> entry.word < word AND
+        entry.bits & coalesce(try_element_at(map_from_entries(other_profile), entry.word), 0) <> 0)"""
+    n_shared = F.when(F.size("profile") == 1, F.expr("bit_count(bits & other_bits)")).otherwise(_bits_in_common())
+    return met.where(f"NOT ({met_earlier})").withColumn("n_shared", n_shared).drop("word", "bits", "other_bits")
 
 
 def _fan_out(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
-    """A join that yields far more rows than it reads, and so needs more tasks than the size of its input suggests."""
+    """A join that does far more work than it reads rows, and so needs more tasks than its input suggests."""
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
     return lookup(spread, partners, on, hot=HotKeys(rows, on))

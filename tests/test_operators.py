@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courselake.operators import joins
+from courselake.operators import joins, overlap
 from courselake.operators.frames import empty_frame, first_per_key, last_per_key, side_by_side
 from courselake.operators.graphs import connected_components, page_rank
 from courselake.operators.joins import HotKeys, lookup, relevant_to
@@ -18,7 +18,7 @@ from courselake.operators.ordered import KeyOrder
 from courselake.operators.overlap import Overlaps
 from courselake.operators.sizes import fits_broadcast
 from courselake.sources.scratch import materialize
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from tests.support import assert_same_rows, plan_of, records_moved, rows_of, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -40,6 +40,13 @@ def test_lookup_spreads_a_hot_key_over_the_partitions(spark):
     assert max(sizes) < 90_000 / 5
 
 
+def test_even_keys_are_not_hot_and_a_hot_key_is_salted_by_its_share(spark):
+    assert not HotKeys(spark.range(2_000_000).selectExpr("id % 100 AS key"), "key")
+    rows = spark.range(2_000_000).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id % 8 = 1 THEN 1 ELSE id END AS key")
+    salts = [n for (n,) in rows_of(spark.range(3).toDF("key").select(HotKeys(rows, "key").n_salts()))]
+    assert salts == pytest.approx([33, 9, 1], rel=0.15)
+
+
 def test_lookup_refuses_joins_that_would_show_its_salt(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")
@@ -125,10 +132,11 @@ def test_page_rank_equals_the_power_method(spark, iterations):
     assert_same_rows(page_rank(spark.range(5).toDF("node"), frame, iterations, 0.85), enumerate(scores.tolist()))
 
 
-@pytest.mark.parametrize("busy_above", [0, 4, 100])
-def test_overlaps_are_exact_whoever_counts_as_busy(spark, as_if_large, busy_above):
+@pytest.mark.parametrize(("busy_above", "n"), [(0, 25), (4, 25), (100, 25), (1, 180)])
+def test_overlaps_are_exact_whoever_counts_as_busy(spark, as_if_large, monkeypatch, busy_above, n):
+    monkeypatch.setattr(overlap, "TRIAL_PARTNERS", 5)
     rng = random.Random(8)
-    baskets = [range(30), range(5, 25), *(rng.sample(range(18), rng.randint(1, 7)) for _ in range(25)), [40], [41, 42]]
+    baskets = [range(30), range(5, 25), *(rng.sample(range(18), rng.randint(1, 7)) for _ in range(n)), [40], [41, 42]]
     rows = [(item, member) for member, basket in enumerate(baskets) for item in basket]
     sets = defaultdict(set)
     for item, member in rows:
@@ -156,6 +164,19 @@ def test_a_member_of_every_set_does_not_make_the_work_quadratic(spark):
     assert_same_rows(best.where("item = 501").select("position", "other_item", "n_shared"), [(1, 500, 2), (2, 0, 1)])
 
 
+def test_rows_grow_with_the_catalog_when_twenty_members_each_take_half_of_it(spark):
+    def rows_written(n_sets):
+        chosen = spark.range(20 * n_sets).where("xxhash64(id) % 2 = 0")
+        halves = chosen.selectExpr("id div 20 AS item", "id % 20 AS member")
+        with records_moved(spark) as moved:
+            overlaps = Overlaps(halves)
+            assert overlaps.top_partners(5).count() == 5 * n_sets
+            assert overlaps.similar_pairs(Decimal("0.9")).count() < n_sets
+        return moved["written"]
+
+    assert rows_written(2000) < 2.3 * rows_written(1000) < 1_000_000
+
+
 def test_one_row_per_key_keeps_its_nulls(spark):
     rows = spark.createDataFrame([(1, "k", None), (2, "k", "b"), (3, "k", None)], "n int, key string, value string")
     assert rows_of(first_per_key(rows, ["key"], "n")) == [(1, "k", None)]
