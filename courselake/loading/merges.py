@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.operators.frames import keyed, last_per_key, union_all
+from courselake.operators.frames import keyed, last_per_key
 from courselake.operators.joins import HotKeys, lookup, relevant_to
 from courselake.operators.numbering import highest_id, number_as_stored
 from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete, latest_changes
 from courselake.quality.rules import REQUIRED, fault_if
-from courselake.quality.submissions import with_broken_rules
+from courselake.quality.submissions import ENROLLMENT_MISSING, LESSON_MISSING, with_broken_rules
 from courselake.schema import MATRICULAS, PROGRESSO_AULAS
+from courselake.sources.inbox import Inbox
+from courselake.sources.ranges import with_rows_replaced
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables, working_copy
 from courselake.sources.warehouse import Warehouse
 
 APPLIED_CHANGES = "applied_changes"
 APPLIED_SUBMISSIONS, REJECTED_SUBMISSIONS = "applied_submissions", "rejected_submissions"
+MERGED_FILES, UPSERTED_FILES = "merged_change_files", "upserted_submission_files"
 
 _PAIR = ["matricula_id", "aula_id"]
 
@@ -34,19 +37,22 @@ def _not_superseded(rows: DataFrame, warehouse: Warehouse, applied: str, keys: l
 def merge_enrollment_changes(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into the enrollments, and return the merged table.
 
-    ``applied_changes`` remembers how far each enrollment has got, deleted ones included, so that an older change that
-    arrives late neither overwrites nor revives it.
+    Only new feed files are read, and only the table's files with a changed row are rewritten. ``applied_changes``
+    remembers how far each enrollment has got, deleted ones included, so that an older change that arrives late neither
+    overwrites nor revives it.
     """
     t = open_tables(spark, source)
     warehouse = working_copy(t, ["matriculas"], target, "merge_enrollments")
-    latest = latest_changes(t.matriculas_mudancas.drop("ocorrido_em", "recebido_em"))
+    inbox = Inbox(t, "matriculas_mudancas", warehouse, MERGED_FILES)
+    latest = latest_changes(inbox.rows.drop("ocorrido_em", "recebido_em"))
     fresh = materialize(_not_superseded(latest, warehouse, APPLIED_CHANGES, ["matricula_id"], "mudanca_id"))
     if not fresh.isEmpty():
         changed = fresh.withColumnRenamed("matricula_id", "id")
-        untouched = warehouse.read("matriculas", MATRICULAS.ddl).join(broadcast_if_small(changed), "id", "left_anti")
-        merged = untouched.unionByName(changed.where(~is_delete()).select(MATRICULAS.columns))
+        merged = with_rows_replaced(warehouse, MATRICULAS, changed, changed.where(~is_delete()))
         positions = fresh.select("matricula_id", "mudanca_id")
-        warehouse.commit(replace={"matriculas": merged}, append={APPLIED_CHANGES: positions})
+        warehouse.commit(replace={"matriculas": merged}, append={APPLIED_CHANGES: positions, **inbox.receipts})
+    elif inbox.receipts:
+        warehouse.commit(append=inbox.receipts)
     return warehouse.read("matriculas", MATRICULAS.ddl)
 
 
@@ -54,41 +60,61 @@ def upsert_lesson_progress(spark: SparkSession, source: Source, *, target: str |
     """Upsert the latest valid submission for each enrollment and lesson into the progress table, and return that table.
 
     ``action`` says whether submissions ``inserted`` or ``updated`` a row, or it was ``kept``. Stored rows keep their
-    ids. Invalid submissions are never repaired: they go to ``rejected_submissions`` with the rules that they break.
-    ``applied_submissions`` keeps an older submission that arrives in a later run from winning.
+    ids. Invalid submissions are never repaired: they go to ``rejected_submissions`` with the rules that they break. An
+    enrollment that only the change feed knows is good enough.
     """
     t = open_tables(spark, source)
     warehouse = working_copy(t, ["progresso_aulas"], target, "upsert_progress")
-    stored = warehouse.read("progresso_aulas", f"{PROGRESSO_AULAS.ddl}, action string")
+    enrollments = keyed(t.updated_by(warehouse).matriculas, "matricula_id")
+    upsert_submissions(t, warehouse, enrollments.union(t.matriculas_mudancas.select("matricula_id")))
 
-    judged = materialize(_judged_submissions(t.updated_by(warehouse)))
+    first_action = F.min_by("action", "recency").alias("action")
+    actions = broadcast_if_small(warehouse.read(APPLIED_SUBMISSIONS).groupBy(_PAIR).agg(first_action))
+    progress = warehouse.read("progresso_aulas", PROGRESSO_AULAS.ddl).drop("id")
+    return progress.join(actions, _PAIR, "left").fillna("kept", "action")
+
+
+def upsert_submissions(t: Tables, warehouse: Warehouse, enrollments: DataFrame, last_used_id: int = 0) -> None:
+    """Judge the new submissions against the ``matricula_id`` of ``enrollments``, and commit the winners.
+
+    ``applied_submissions`` keeps an older submission that arrives in a later run from winning. A submission that was
+    rejected only because its enrollment or lesson had not arrived yet is tried again. New rows get ids above the stored
+    ones and above ``last_used_id``.
+    """
+    inbox, stored = Inbox(t, "progresso_envios", warehouse, UPSERTED_FILES), t.updated_by(warehouse)
+    feed = inbox.rows
+    if REJECTED_SUBMISSIONS in warehouse:
+        came_early = F.size(F.array_except("rules", F.lit([ENROLLMENT_MISSING, LESSON_MISSING]))) == 0
+        feed = feed.unionByName(warehouse.read(REJECTED_SUBMISSIONS).where(came_early).drop("rules"))
+
+    judged = materialize(_judged_submissions(feed, enrollments, stored.aulas))
     valid = judged.where(F.size("rules") == 0).withColumn("recency", F.struct("ocorrido_em", "envio_id"))
     winners = last_per_key(valid.drop("rules", "envio_id", "ocorrido_em", "recebido_em"), _PAIR, "recency")
-    fresh = _not_superseded(winners, warehouse, APPLIED_SUBMISSIONS, _PAIR, "recency")
-    changes = materialize(fresh.join(relevant_to(judged, stored, _PAIR).select(*_PAIR, "id", "action"), _PAIR, "left"))
-
-    updated = changes.where("id IS NOT NULL").fillna("updated", "action")
-    inserted = changes.where("id IS NULL").withColumn("action", F.lit("inserted"))
-    inserted = number_as_stored(materialize(inserted), "id", highest_id(stored))
-    kept = stored.join(broadcast_if_small(updated), "id", "left_anti")
+    fresh = materialize(_not_superseded(winners, warehouse, APPLIED_SUBMISSIONS, _PAIR, "recency"))
     rejected = warehouse.missing_from(REJECTED_SUBMISSIONS, judged.where(F.size("rules") > 0), "envio_id")
+    if APPLIED_SUBMISSIONS in warehouse and not inbox.receipts and fresh.isEmpty() and rejected.isEmpty():
+        return
+
+    ids = relevant_to(fresh, stored.progresso_aulas, _PAIR).select(*_PAIR, "id")
+    changes = materialize(fresh.join(ids, _PAIR, "left"))
+    last_used_id = max(last_used_id, highest_id(stored.progresso_aulas))
+    inserted = number_as_stored(materialize(changes.where("id IS NULL")), "id", last_used_id)
+    updated = changes.where("id IS NOT NULL")
+    progress = with_rows_replaced(warehouse, PROGRESSO_AULAS, updated, updated.unionByName(inserted))
+    applied = changes.selectExpr(*_PAIR, "recency", "IF(id IS NULL, 'inserted', 'updated') AS action")
     warehouse.commit(
-        replace={"progresso_aulas": union_all(rows.select(stored.columns) for rows in (kept, updated, inserted))},
-        append={APPLIED_SUBMISSIONS: changes.select(*_PAIR, "recency"), REJECTED_SUBMISSIONS: rejected},
+        replace={"progresso_aulas": progress},
+        append={APPLIED_SUBMISSIONS: applied, REJECTED_SUBMISSIONS: rejected, **inbox.receipts},
     )
-    columns = [*_PAIR, "concluida", "data_conclusao", "tempo_assistido_minutos", "action"]
-    return warehouse.read("progresso_aulas").select(columns).fillna("kept", "action")
 
 
-def _judged_submissions(t: Tables) -> DataFrame:
-    """Each submission once, with its broken ``rules``. An enrollment that only the change feed knows is good enough."""
-    feed = t.progresso_envios
-    known = union_all([keyed(t.matriculas, "matricula_id"), t.matriculas_mudancas.select("matricula_id")])
-    known = relevant_to(feed, known, ["matricula_id"]).distinct().withColumn("is_known", F.lit(True))
+def _judged_submissions(feed: DataFrame, enrollments: DataFrame, aulas: DataFrame) -> DataFrame:
+    """Each submission once, with its broken ``rules``."""
+    known = relevant_to(feed, enrollments, ["matricula_id"]).distinct().withColumn("is_known", F.lit(True))
     return with_broken_rules(
         lookup(feed.distinct(), known, "matricula_id", "left", HotKeys(feed, "matricula_id")),
-        t.aulas,
+        aulas,
         fault_if("ocorrido_em IS NULL", REQUIRED),
-        fault_if("matricula_id IS NOT NULL AND is_known IS NULL", "enrollment_missing"),
+        fault_if("matricula_id IS NOT NULL AND is_known IS NULL", ENROLLMENT_MISSING),
         hot=HotKeys(feed, "aula_id"),
     ).select(*feed.columns, "rules")

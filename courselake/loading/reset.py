@@ -18,9 +18,17 @@ def empty_tables() -> dict[str, Stored]:
     return {name: Stored(table.ddl) for name, table in STORED.items()}
 
 
+def emptied(warehouse: Warehouse) -> dict[str, Stored]:
+    """The nine tables and all others of the warehouse without rows.
+
+    Those others include the ledgers of what was loaded and merged, which would otherwise keep it from being done again.
+    """
+    return {name: Stored(table.schema) for name, table in warehouse.tables.items()} | empty_tables()
+
+
 def reset_tables(warehouse: Warehouse) -> None:
-    """Empty all nine tables in one commit."""
-    warehouse.commit(replace=empty_tables())
+    """Empty all nine tables, and what jobs have recorded about them, in one commit."""
+    warehouse.commit(replace=emptied(warehouse))
 
 
 def reset_and_reload(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:

@@ -8,46 +8,51 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import instant
 from courselake.functions.exact import total_or_zero
 from courselake.operators.frames import keyed, union_all
 from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete
 from courselake.plans.measures import is_paying
 from courselake.schema import ACTIVE
+from courselake.sources.inbox import Inbox
+from courselake.sources.ranges import ranges_of
 from courselake.sources.scratch import materialize
-from courselake.sources.tables import Source, open_tables
-from courselake.sources.warehouse import Warehouse, own_warehouse
+from courselake.sources.tables import Source, Tables, open_tables
+from courselake.sources.warehouse import Clustered, Warehouse, own_warehouse
 
-TOTALS, VERSIONS, POSITION = "course_totals", "enrollment_versions", "received_through"
+TOTALS, CONSUMED_FILES = "course_totals", "consumed_files"
+FIRST_VERSIONS, VERSIONS = "exported_enrollments", "enrollment_versions"
 
 _VALUES = ["curso_id", "status", "valor_pago"]
 
 
 class CourseTotals:
-    """Enrollment and revenue totals per course, starting from ``matriculas``, which must not change afterwards.
+    """Enrollment and revenue totals per course, starting from ``matriculas`` as it is at the first run.
 
-    A change takes back what its enrollment added so far and adds its own share. ``enrollment_versions`` keeps the
-    changes that were applied, to tell what that was. Enrollments without a course are totalled under a null course.
+    A change takes back what its enrollment added so far and adds its own share. To tell what that was, the exported
+    rows and the applied changes are kept in order of enrollment, and only the ranges that new changes touch are read.
+    Enrollments without a course are totalled under a null course.
     """
 
     def __init__(self, warehouse: Warehouse, matriculas: DataFrame):
         self._warehouse = warehouse
-        self._stored = keyed(matriculas, "matricula_id", F.struct(*_VALUES).alias("row"))
         if TOTALS not in warehouse:
-            warehouse.commit(replace={TOTALS: _add_up(_shares(self._stored, "row", 1))})
+            stored = keyed(matriculas, "matricula_id", F.struct(*_VALUES).alias("row"))
+            totals = _add_up(_shares(stored, "row", 1))
+            warehouse.commit(replace={TOTALS: totals, FIRST_VERSIONS: Clustered(stored, "matricula_id")})
 
     def read(self) -> DataFrame:
         """``(curso_id, n_enrollments, matriculas_ativas, n_payments, faturamento)``."""
         return self._warehouse.read(TOTALS)
 
-    def after(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def after(self, changes: DataFrame) -> tuple[DataFrame, Clustered]:
         """The totals after some changes, and the versions to append. Repeated and outdated changes have no effect."""
         row = F.when(~is_delete(), F.struct(*_VALUES)).alias("row")
         incoming = changes.select("matricula_id", "mudanca_id", row, F.lit(True).alias("is_incoming"))
-        history = [self._stored, *([self._warehouse.read(VERSIONS)] if VERSIONS in self._warehouse else [])]
+        saved = [name for name in (FIRST_VERSIONS, VERSIONS) if name in self._warehouse]
+        history = union_all(map(self._warehouse.read, saved))
         touched = broadcast_if_small(changes.select("matricula_id").distinct())
-        known = union_all(history).join(touched, "matricula_id", "left_semi")
+        known = history.where(ranges_of(changes, "matricula_id")).join(touched, "matricula_id", "left_semi")
 
         # The stored row has no mudanca_id. Inside a struct that null sorts first instead of being skipped.
         age = F.struct("mudanca_id")
@@ -64,7 +69,7 @@ class CourseTotals:
             .where("old_id IS NULL OR mudanca_id > old_id")
         )
         totals = _add_up(self.read(), _shares(moves, "old_row", -1), _shares(moves, "row", 1))
-        return totals, moves.select("matricula_id", "mudanca_id", "row")
+        return totals, Clustered(moves.select("matricula_id", "mudanca_id", "row"), "matricula_id")
 
 
 def _shares(versions: DataFrame, row: str, sign: int) -> DataFrame:
@@ -106,22 +111,15 @@ def refresh_course_totals(
     t = open_tables(spark, source)
     for cutoff in (*cutoffs, None):
         warehouse = own_warehouse(spark, target, "course_totals")
-        totals, target = refresh_once(warehouse, t.matriculas, t.matriculas_mudancas, cutoff), warehouse.root
+        totals, target = refresh_once(t, warehouse, cutoff), warehouse.root
     return totals.read().where("curso_id IS NOT NULL").drop("n_payments")
 
 
-def refresh_once(warehouse: Warehouse, matriculas: DataFrame, feed: DataFrame, cutoff: datetime | None) -> CourseTotals:
-    """Apply the changes received since the saved position and before ``cutoff``, and save the new position.
-
-    The position is the latest receipt time seen and the number of changes seen at that very instant. The instant is
-    read again, since more changes may have come in during it.
-    """
-    totals = CourseTotals(warehouse, matriculas)
-    received, position = F.col("recebido_em"), warehouse.marks.get(POSITION)
-    new = feed.where(received < instant(cutoff)) if cutoff else feed
-    new = new.where(received >= F.timestamp_micros(F.lit(position[0]))) if position else new
-    reached = new.groupBy(F.unix_micros(received).alias("at")).count().orderBy(F.desc("at")).first()
-    if reached and list(reached) != position:
-        new_totals, versions = totals.after(new)
-        warehouse.commit(replace={TOTALS: new_totals}, append={VERSIONS: versions}, marks={POSITION: list(reached)})
+def refresh_once(t: Tables, warehouse: Warehouse, cutoff: datetime | None) -> CourseTotals:
+    """Apply the unconsumed changes that were received before ``cutoff``, and save how far each feed file was read."""
+    totals = CourseTotals(warehouse, t.matriculas)
+    inbox = Inbox(t, "matriculas_mudancas", warehouse, CONSUMED_FILES, cutoff)
+    new_totals, versions = totals.after(inbox.rows)
+    if inbox.receipts or not versions.rows.isEmpty():
+        warehouse.commit(replace={TOTALS: new_totals}, append={VERSIONS: versions, **inbox.receipts})
     return totals

@@ -69,7 +69,7 @@ def audit_stored_tables(spark: SparkSession, source: Source, *, as_of: date = de
     t = open_tables(spark, source)
     keys = stored_keys(t)
     repeated = materialize(keys.groupBy(KEY).count().where("count > 1"))
-    clashes = lookup(keys, repeated, KEY, "left_semi")
+    clashes = keys.limit(0) if repeated.isEmpty() else lookup(keys, repeated, KEY, "left_semi")
     # A repeated parent id, which is a finding of its own, would repeat the findings of its children.
     by_row = union_all(_row_and_parent_violations(t, table, as_of) for table in STORED.values()).distinct()
     return union_all([by_row, clashes.selectExpr(f"{KEY_TABLE} AS table_name", "id AS row_id", f"{KEY_RULE} AS rule")])

@@ -11,6 +11,8 @@ from courselake.operators.joins import HotKeys, lookup
 from courselake.quality.rules import as_array, broken_rules, fault_if, typed_faults
 from courselake.schema import PROGRESSO_AULAS
 
+ENROLLMENT_MISSING, LESSON_MISSING = "enrollment_missing", "lesson_missing"
+
 
 def with_broken_rules(
     submissions: DataFrame, aulas: DataFrame, *more_faults: str, hot: HotKeys | None = None
@@ -18,7 +20,7 @@ def with_broken_rules(
     """Add ``rules``: what keeps each submission from being a progress row. Enrollments are not looked up."""
     faults = [
         *typed_faults([field for field in PROGRESSO_AULAS.fields if field.name != "id"], defaults.AS_OF),
-        fault_if("aula_id IS NOT NULL AND duracao_minutos IS NULL", "lesson_missing"),
+        fault_if("aula_id IS NOT NULL AND duracao_minutos IS NULL", LESSON_MISSING),
         fault_if("tempo_assistido_minutos > duracao_minutos", "watch_time"),
         *more_faults,
     ]

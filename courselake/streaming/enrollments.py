@@ -15,9 +15,10 @@ from courselake.operators.joins import lookup
 from courselake.operators.ordered import KeyOrder
 from courselake.plans.changes import is_insert
 from courselake.schema import MONEY_TOTAL
+from courselake.sources.ranges import ranges_of
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
-from courselake.sources.warehouse import own_warehouse
+from courselake.sources.warehouse import Clustered, own_warehouse
 from courselake.streaming.runner import Batch, KeyedTable, Pace, first_sightings, read_feed, run_stream
 
 DASHBOARD, MONTHLY, EVENTS = "dashboard", "monthly_enrollments", "enrollment_events"
@@ -81,7 +82,7 @@ def stream_first_day_activity(
     """For every new enrollment, its submissions in the first 24 hours and the time of the first one.
 
     Either side may arrive first and any amount late, so both feeds go into one log of events. A batch recounts only the
-    enrollments that it mentions, and reads only the part of the log that is recent enough to matter to them.
+    enrollments that it mentions, and reads only their ranges of the log.
     """
     t = open_tables(spark, source)
     warehouse = own_warehouse(spark, target, "stream_first_day_activity")
@@ -92,11 +93,11 @@ def stream_first_day_activity(
     def handle(batch: Batch) -> None:
         events = batch.rows
         if EVENTS in warehouse:
-            (earliest,) = events.agg(F.min("at")).first()
-            recent = warehouse.read(EVENTS).where(F.col("at") > F.lit(earliest) - micros(DAY))
-            related = lookup(recent, events.select("matricula_id").distinct(), "matricula_id", "left_semi")
+            nearby = warehouse.read(EVENTS).where(ranges_of(events, "matricula_id"))
+            related = lookup(nearby, events.select("matricula_id").distinct(), "matricula_id", "left_semi")
             events = events.unionByName(materialize(related))
-        batch.commit(append={EVENTS: batch.rows}, upsert={FIRST_DAYS: _activity_within(events, DAY)})
+        activity = _activity_within(events, DAY)
+        batch.commit(append={EVENTS: Clustered(batch.rows, "matricula_id")}, upsert={FIRST_DAYS: activity})
 
     run_stream(first_sightings(union_all([inserts, submissions])), warehouse, handle, pace)
     return FIRST_DAYS.read(warehouse)

@@ -14,15 +14,17 @@ from courselake.operators.joins import lookup
 from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.curriculum import course_lengths, course_lessons
 from courselake.quality.submissions import with_broken_rules
+from courselake.sources.ranges import ranges_of
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, open_tables
-from courselake.sources.warehouse import own_warehouse
+from courselake.sources.warehouse import Clustered, own_warehouse
 from courselake.streaming.runner import Batch, KeyedTable, Pace, first_sightings, read_feed, run_stream
 
 SESSION_GAP = timedelta(minutes=30)
 
 ACCEPTED, QUARANTINED = "accepted_submissions", "quarantined_submissions"
 SLOTS, COMPLETIONS = "activity_slots", "submitted_completions"
+ENROLLMENTS, LESSONS, STORED_COMPLETIONS = "enrollment_courses", "lesson_courses", "exported_completions"
 LESSON_HOURS = KeyedTable("lesson_activity", ("aula_id", "hour_start"), additive=True)
 SESSIONS = KeyedTable("study_sessions", ("matricula_id",))
 PERCENTAGES = KeyedTable("enrollment_completion", ("matricula_id",))
@@ -91,9 +93,10 @@ def stream_study_sessions(
         times = [F.min("ocorrido_em").alias("first"), F.max("ocorrido_em").alias("last"), F.count("*").alias("n")]
         slots = new = materialize(batch.rows.groupBy("matricula_id", slot, "aula_id").agg(*times))
         if SLOTS in warehouse:
-            touched = slots.select("matricula_id").distinct()
-            slots = slots.unionByName(materialize(lookup(warehouse.read(SLOTS), touched, "matricula_id", "left_semi")))
-        batch.commit(append={SLOTS: new}, upsert={SESSIONS: _sessions(slots)})
+            nearby = warehouse.read(SLOTS).where(ranges_of(new, "matricula_id"))
+            earlier = lookup(nearby, new.select("matricula_id").distinct(), "matricula_id", "left_semi")
+            slots = slots.unionByName(materialize(earlier))
+        batch.commit(append={SLOTS: Clustered(new, "matricula_id")}, upsert={SESSIONS: _sessions(slots)})
 
     run_stream(first_sightings(submissions), warehouse, handle, pace)
     return SESSIONS.read(warehouse)
@@ -130,6 +133,9 @@ def stream_enrollment_completion(
     """Keep current, for every enrollment that submissions mention, the percentage of its course's lessons completed.
 
     A lesson is completed once a stored row or any submission says so, with a time. Nothing undoes that.
+
+    The first run copies what it needs of the stored tables, in order of id. A batch reads only the ranges of those
+    copies that it touches, so later changes to the stored tables need a new target.
     """
     t = open_tables(spark, source)
     warehouse = own_warehouse(spark, target, "stream_enrollment_completion")
@@ -140,22 +146,33 @@ def stream_enrollment_completion(
         .where("matricula_id IS NOT NULL")
         .select("matricula_id", F.when(is_completion, F.col("aula_id")).alias("aula_id"))
     )
-    stored = t.progresso_aulas.where(is_completion).select(news.columns)
-    lessons = course_lessons(t.modulos, t.aulas)
+    if ENROLLMENTS not in warehouse:
+        lessons = materialize(course_lessons(t.modulos, t.aulas))
+        lengths = course_lengths(lessons).drop("n_minutes")
+        enrollments = lookup(keyed(t.matriculas, "matricula_id", "curso_id"), lengths, "curso_id")
+        copies = {
+            ENROLLMENTS: Clustered(enrollments, "matricula_id"),
+            LESSONS: Clustered(lessons.select("aula_id", "curso_id"), "aula_id"),
+            STORED_COMPLETIONS: Clustered(t.progresso_aulas.where(is_completion).select(news.columns), "matricula_id"),
+        }
+        warehouse.commit(replace=copies)
 
     def handle(batch: Batch) -> None:
+        nearby = ranges_of(batch.rows, "matricula_id")
         mentioned = broadcast_if_small(batch.rows.select("matricula_id").distinct())
-        touched = materialize(keyed(t.matriculas, "matricula_id", "curso_id").join(mentioned, "matricula_id"))
-        completions = union_all([stored, warehouse.including(COMPLETIONS, batch.rows)])
-        own = lookup(lookup(completions, touched, "matricula_id"), lessons, ["aula_id", "curso_id"], "left_semi")
+        touched = materialize(warehouse.read(ENROLLMENTS).where(nearby).join(mentioned, "matricula_id"))
+        completions = union_all([warehouse.read(STORED_COMPLETIONS), warehouse.including(COMPLETIONS, batch.rows)])
+        completions = materialize(lookup(completions.where(nearby), touched, "matricula_id"))
+        lessons = warehouse.read(LESSONS).where(ranges_of(completions, "aula_id"))
+        own = lookup(completions, lessons, ["aula_id", "curso_id"], "left_semi")
         counts = own.groupBy("matricula_id").agg(F.count_distinct("aula_id").alias("n_completed"))
         changed = (
-            lookup(touched, course_lengths(lessons), "curso_id")
-            .join(counts, "matricula_id", "left")
+            touched.join(counts, "matricula_id", "left")
             .select("matricula_id", "n_lessons", F.zeroifnull("n_completed").alias("n_completed"))
             .withColumn("perc_conclusao", percentage(F.col("n_completed"), F.col("n_lessons")))
         )
-        batch.commit(append={COMPLETIONS: batch.rows.dropna()}, upsert={PERCENTAGES: changed})
+        submitted = Clustered(batch.rows.dropna(), "matricula_id")
+        batch.commit(append={COMPLETIONS: submitted}, upsert={PERCENTAGES: changed})
 
     run_stream(first_sightings(news), warehouse, handle, pace)
     return PERCENTAGES.read(warehouse)

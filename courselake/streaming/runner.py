@@ -17,7 +17,7 @@ from courselake.session import is_single_machine
 from courselake.sources.files import Location
 from courselake.sources.scratch import materialize, short_lived_copies
 from courselake.sources.tables import Tables
-from courselake.sources.warehouse import Stored, Warehouse, ddl_of
+from courselake.sources.warehouse import Clustered, Stored, Warehouse, ddl_of
 
 LAST_BATCH = "last_batch"
 # Every batch adds a folder to its tables. Once this many folders are of one size class, they are merged into one.
@@ -76,7 +76,7 @@ class Batch:
     def commit(
         self,
         *,
-        append: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame | Clustered] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[KeyedTable, DataFrame] | None = None,
     ) -> None:
@@ -100,11 +100,15 @@ class Batch:
             n_batches, due = n_batches // FOLDERS_PER_MERGE, due + FOLDERS_PER_MERGE - 1
         return due
 
-    def _fold(self, name: str, rows: DataFrame, n_folders: int, keyed: KeyedTable | None) -> Stored:
-        """The table with ``rows`` and its newest folders rewritten as one folder."""
+    def _fold(self, name: str, new: DataFrame | Clustered, n_folders: int, keyed: KeyedTable | None) -> Stored:
+        """The table with the new rows and its newest folders rewritten as one folder."""
         table = self.warehouse.tables[name]
-        recent = Stored(table.schema, table.paths[-n_folders:]).read(self.warehouse.spark).unionByName(rows)
-        folded = self.warehouse.stage(name, keyed.merged(recent) if keyed else recent)
+        recent = Stored(table.schema, table.paths[-n_folders:]).read(self.warehouse.spark)
+        if isinstance(new, Clustered):
+            rows = Clustered(recent.unionByName(new.rows), new.key)
+        else:
+            rows = keyed.merged(recent.unionByName(new)) if keyed else recent.unionByName(new)
+        folded = self.warehouse.stage(name, rows)
         return Stored(table.schema, table.paths[:-n_folders] + folded.paths)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courselake.concurrency import run_together
 from courselake.defaults import AS_OF, SEED
 from courselake.loading.inserts import absent_rows
-from courselake.loading.reset import empty_tables
+from courselake.loading.reset import emptied, empty_tables
 from courselake.operators.frames import row_counts
 from courselake.operators.numbering import highest_id
 from courselake.quality.audits import audit_stored_tables
@@ -56,7 +56,7 @@ def populate(warehouse: Warehouse, generator: Generator, sizes: Sizes, reset: bo
     if not violations.isEmpty():
         warehouse.discard_staged()
         raise RulesBroken(violations)
-    warehouse.commit(replace=result)
+    warehouse.commit(replace=emptied(warehouse) | result if reset else result)
 
     broken = violations.groupBy("table_name").agg(F.count_distinct("row_id").alias("n_violations"))
     return row_counts({name: warehouse.read(name) for name in STORED}).join(broken, "table_name", "left").fillna(0)
