@@ -28,11 +28,20 @@ _SPELLINGS = {
 }
 
 
+def is_record(line: str) -> str:
+    return rf"""{line} || ',' RLIKE r'\A(?:(?:{_FIELD}),)*+\z'"""
+
+
+def ends_inside_quotes(line: str) -> str:
+    """Whether the line is the beginning of a record whose last field so far is quoted and still open."""
+    return rf"""{line} RLIKE r'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z'"""
+
+
 def split_record(line: str) -> str:
     """The line's fields without their quoting, or null if the line is not a record."""
     pieces = rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} || ',' RLIKE r'\A(?:(?:{_FIELD}),)*+\z' THEN regexp_extract_all({line} || ',', r'({_FIELD}),', 1)
+        WHEN {is_record(line)} THEN regexp_extract_all({line} || ',', r'({_FIELD}),', 1)
     END"""
     return f"""transform({pieces}, piece -> CASE
         WHEN piece IN ('', '""') THEN NULL

@@ -26,14 +26,19 @@ def _keep_bad_text(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_csv_folder(
-    spark: SparkSession, source: str, *, target: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    as_of: date = defaults.AS_OF,
+    one_record_per_line: bool = False,
 ) -> DataFrame:
     """Read the CSV files in ``source/tabela=<table>/`` into nine typed tables and a quarantine, and count the outcomes.
 
     The quarantine has each bad line's text, file and broken rules. A header line is just another bad line. The counts
-    are read back from what was written.
+    are read back from what was written. A quoted field may hold line breaks, unless ``one_record_per_line`` is set.
     """
-    parsed = _keep_bad_text(parse_lines(read_delivery_files(spark, source), as_of))
+    parsed = _keep_bad_text(parse_lines(read_delivery_files(spark, source, one_record_per_line), as_of))
     bad = parsed.where(F.size("rules") > 0).select("tabela", "file", "texto", "rules")
     warehouse = own_warehouse(spark, target, "ingest_csv")
     warehouse.commit(replace={**{name: typed_rows(parsed, table) for name, table in STORED.items()}, QUARANTINE: bad})
@@ -57,7 +62,7 @@ def ingest_csv_files(
 ) -> DataFrame:
     """Land the delivered lines as CSV files per table, then ingest those files as ``ingest_csv_folder`` does."""
     folder = write_delivery_files(open_tables(spark, source).linhas_csv, new_folder(spark, "landing"))
-    return ingest_csv_folder(spark, folder, target=target, as_of=as_of)
+    return ingest_csv_folder(spark, folder, target=target, as_of=as_of, one_record_per_line=True)
 
 
 def ingest_enrollment_csv(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:

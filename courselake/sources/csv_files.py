@@ -1,14 +1,17 @@
-"""CSV files: delivered ones with one record per line, and exported ones for people and other tools."""
+"""CSV files: delivered ones, which may be damaged, and exported ones for people and other tools."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courselake.operators.frames import union_all
 from courselake.schema import STORED
 from courselake.sources.files import Location
+from courselake.sources.records import join_broken_records
 
 # Spark skips names that start with an underscore, so this folder is not mistaken for the files of a table.
 _IRREGULAR = "_irregular/lines"
@@ -20,7 +23,10 @@ _EXPORT_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
+RECORDS_PER_FILE = 2_000_000
 
 
 def write_delivery_files(lines: DataFrame, folder: str) -> str:
@@ -36,26 +42,36 @@ def write_delivery_files(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(tabela, texto, file)`` for every line of the files in ``folder/tabela=<table>/``.
+def read_delivery_files(spark: SparkSession, folder: str, one_record_per_line: bool = False) -> DataFrame:
+    """``(tabela, texto, file)`` for every record of the files in ``folder/tabela=<table>/``.
 
     The files are read as plain lines, so they split across tasks and an unclosed quote cannot swallow its neighbours.
+    Unless they are known to have ``one_record_per_line``, the lines of a quoted field are then put together again.
     """
-    reader = spark.read.schema("texto string, tabela string")
-    columns = ["tabela", "nullif(texto, '') AS texto", "_metadata.file_path AS file"]
-    parts = []
+
+    def reader() -> DataFrameReader:
+        return spark.read.schema("texto string, tabela string")
+
+    columns, parts = ["tabela", "texto", "_metadata.file_path AS file"], []
     if Location(spark, f"{folder}/tabela=*").last_match():
-        parts.append(reader.text(folder))
+        if one_record_per_line:
+            parts.append(reader().text(folder).selectExpr(*columns))
+        else:
+            parts.append(join_broken_records(reader().text(folder, lineSep="\n")))
     if Location(spark, f"{folder}/{_IRREGULAR}").exists():
-        parts.append(reader.json(f"{folder}/{_IRREGULAR}"))
+        parts.append(reader().json(f"{folder}/{_IRREGULAR}").selectExpr(*columns))
     if not parts:
         raise FileNotFoundError(f"{folder} has no folder named tabela=<table>.")
-    return union_all(part.selectExpr(*columns) for part in parts)
+    return union_all(parts).withColumn("texto", F.expr("nullif(texto, '')"))
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
-    rows.write.options(**_EXPORT_DIALECT).csv(folder)
+    """A file with quoted line breaks is read by one task, so each holds a limited number of records."""
+    rows.write.options(**_EXPORT_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    return spark.read.options(**_EXPORT_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST").csv(folder, schema)
+    # Under the defaults of these two options, a quoted empty field would be read as null and a NUL character be lost.
+    exact = {"nullValue": uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+    reader = spark.read.options(**_EXPORT_DIALECT, **exact, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return reader.csv(folder, schema)
