@@ -1,4 +1,7 @@
-"""The platform's eighteen standard reports. Each returns a lazy DataFrame in its stated order.
+"""The platform's eighteen standard reports. Each returns a DataFrame in its stated order.
+
+The rows are computed when asked for. Only a join with a table too large to broadcast runs anything before that: a
+probe of its key column, for hot keys.
 
 Counts include cancelled enrollments and revenue leaves them out, unless a report says otherwise. Text sorts by code
 point. Every sort ends in a unique column, which makes it repeatable and lets Spark split a long run of equal values.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +14,18 @@ from courselake.concurrency import run_together
 from courselake.operators.frames import union_all
 from courselake.reports import courses, instructors, revenue, students
 from courselake.sources import csv_files
+from courselake.sources.editions import Edition
 from courselake.sources.scratch import checkpoint
-from courselake.sources.tables import Source, open_tables
+from courselake.sources.tables import Source, Tables, open_tables
 from courselake.sources.warehouse import Warehouse, open_warehouse
 
+Reports = dict[str, Callable[[SparkSession, Source], DataFrame]]
+
 FORMATS = ("csv", "parquet")
 CURRENT_EDITION = "reports_edition"
 
 
-def standard_reports(curso_id: int, titulo: str, as_of: date) -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
+def standard_reports(curso_id: int, titulo: str, as_of: date) -> Reports:
     """The eighteen reports by name, with their parameters filled in."""
     return {
         "course_catalog": courses.course_catalog,
@@ -65,19 +67,12 @@ def export_reports(
     """Save all eighteen reports in each format, and return how many records were read back from each output.
 
     Files hold a report's rows in its order when taken by name. A run writes a whole new edition, which replaces the
-    earlier one as ``current_edition`` only once it is complete, so readers never see reports of two different runs.
+    earlier one as ``current_edition`` only once it is complete. If no report has changed, the earlier one stays alone.
     """
-    if not formats or set(formats) - set(FORMATS):
-        raise ValueError(f"Choose formats from {FORMATS}, not {list(formats)}.")
-    t = open_tables(spark, source)
-    warehouse = open_warehouse(spark, target, "reports")
-    edition = f"{warehouse.root}/edition-{warehouse.version + 1:06d}-{uuid4().hex[:8]}"
-    reports = standard_reports(curso_id, titulo, as_of)
-    saved = run_together(spark, lambda name: _save(reports[name](spark, t), f"{edition}/{name}", formats), reports)
-    warehouse.commit(marks={CURRENT_EDITION: edition})
+    warehouse, reports = open_warehouse(spark, target, "reports"), standard_reports(curso_id, titulo, as_of)
+    outputs = publish_reports(open_tables(spark, source), warehouse, reports, formats)
 
     # Every output starts from zero, so that an empty one is listed too.
-    outputs = {(name, kind): rows for name, written in saved.items() for kind, rows in written.items()}
     zeros = spark.sql(f"VALUES {', '.join(str((*output, 0)) for output in outputs)} AS saved(report, format, n)")
     ones = (
         rows.selectExpr(f"'{name}' AS report", f"'{kind}' AS format", "1 AS n")
@@ -86,14 +81,26 @@ def export_reports(
     return union_all([zeros, *ones]).groupBy("report", "format").agg(F.sum("n").alias("n_rows"))
 
 
-def _save(report: DataFrame, folder: str, formats: Sequence[str]) -> dict[str, DataFrame]:
-    """Compute a report once, write it in each format, and open what was written."""
-    spark, written = report.sparkSession, {}
-    rows = checkpoint(report) if len(formats) > 1 else report
-    if "csv" in formats:
-        csv_files.write_export(rows, f"{folder}/csv")
-        written["csv"] = csv_files.read_export(spark, f"{folder}/csv", rows.schema)
-    if "parquet" in formats:
-        rows.write.parquet(f"{folder}/parquet")
-        written["parquet"] = spark.read.schema(rows.schema).parquet(f"{folder}/parquet")
-    return written
+def publish_reports(
+    t: Tables, warehouse: Warehouse, reports: Reports, formats: Sequence[str]
+) -> dict[tuple[str, str], DataFrame]:
+    """Compute each report once, publish it in each format, and open the published files by report and format."""
+    if not formats or set(formats) - set(FORMATS):
+        raise ValueError(f"Choose formats from {FORMATS}, not {list(formats)}.")
+    spark, edition = t.spark, Edition(warehouse, CURRENT_EDITION)
+
+    def save(name: str) -> DataFrame:
+        rows = checkpoint(reports[name](spark, t))
+        if "csv" in formats:
+            csv_files.write_export(rows, f"{edition.folder}/{name}/csv")
+        if "parquet" in formats:
+            rows.write.parquet(f"{edition.folder}/{name}/parquet")
+        return rows
+
+    def read_back(name: str, kind: str) -> DataFrame:
+        path, schema = f"{folder}/{name}/{kind}", saved[name].schema
+        return csv_files.read_export(spark, path, schema) if kind == "csv" else spark.read.schema(schema).parquet(path)
+
+    saved = run_together(spark, save, reports)
+    folder = edition.publish({f"{name} as {' and '.join(sorted(formats))}": rows for name, rows in saved.items()})
+    return {(name, kind): read_back(name, kind) for name in reports for kind in formats}

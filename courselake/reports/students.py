@@ -19,19 +19,20 @@ from courselake.schema import COMPLETED
 from courselake.sources.tables import Source, Tables, open_tables
 
 
-def _roster(t: Tables, enrollments: DataFrame) -> DataFrame:
-    students = keyed(t.alunos, "aluno_id", "nome", "email")
-    return (
-        lookup(enrollments, students, "aluno_id", hot=HotKeys(t.matriculas, "aluno_id"))
-        .orderBy("nome", "aluno_id", "curso_id")
-        .select(F.col("aluno_id").alias("id"), "nome", "email", "status", "data_matricula")
-    )
+def _students(t: Tables) -> DataFrame:
+    return keyed(t.alunos, "aluno_id", "nome", "email")
+
+
+def _roster(enrolled: DataFrame) -> DataFrame:
+    columns = [F.col("aluno_id").alias("id"), "nome", "email", "status", "data_matricula"]
+    return enrolled.orderBy("nome", "aluno_id", "curso_id").select(columns)
 
 
 def roster_by_course(spark: SparkSession, source: Source, *, curso_id: int = defaults.STARTER_COURSE) -> DataFrame:
     """The students enrolled in one course, whatever their status, by name."""
     t = open_tables(spark, source)
-    return _roster(t, t.matriculas.where(F.col("curso_id") == curso_id))
+    # A student is in a course once, so this join has no hot key.
+    return _roster(t.matriculas.where(F.col("curso_id") == curso_id).join(_students(t), "aluno_id"))
 
 
 def roster_by_title(spark: SparkSession, source: Source, *, titulo: str = defaults.TITLE_SEARCH) -> DataFrame:
@@ -41,7 +42,8 @@ def roster_by_title(spark: SparkSession, source: Source, *, titulo: str = defaul
     """
     t = open_tables(spark, source)
     matching = keyed(t.cursos.where(contains_pattern(F.col("titulo"), titulo)), "curso_id")
-    return _roster(t, lookup(t.matriculas, matching, "curso_id", "left_semi"))
+    enrollments = lookup(t.matriculas, matching, "curso_id", "left_semi")
+    return _roster(lookup(enrollments, _students(t), "aluno_id", hot=HotKeys(t.matriculas, "aluno_id")))
 
 
 def enrollment_completion(spark: SparkSession, source: Source) -> DataFrame:

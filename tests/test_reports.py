@@ -97,7 +97,10 @@ def test_a_second_export_replaces_the_first(spark, school_folder, target):
     first = rows_of(export_reports(spark, school_folder, target=target, formats=["csv"]))
     earlier = current_edition(spark, target)
     assert rows_of(export_reports(spark, school_folder, target=target, formats=["csv"])) == first
-    assert len(first) == 18 and current_edition(spark, target) != earlier
+    assert len(first) == len(list(Path(target).glob("*/*/csv"))) == 18
+
+    assert ("roster_by_course", "csv", 1) in rows_of(export_reports(spark, school_folder, target=target, curso_id=2))
+    assert current_edition(spark, target) != earlier
 
 
 def test_an_unknown_format_is_refused(spark, school_folder):
