@@ -46,6 +46,16 @@ def duplicate_student_groups(spark: SparkSession, source: Source) -> DataFrame:
     Accounts are linked by the same mailbox, or by the same name and known birth date, through chains of any length.
     """
     students = open_tables(spark, source).alunos
+    members = duplicate_accounts(students)
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    grouped = union_all([lookup(members, sizes, "group_id"), sizes.withColumn("id", F.col("group_id"))])
+    return students.join(grouped, "id", "left").selectExpr(
+        "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    )
+
+
+def duplicate_accounts(students: DataFrame) -> DataFrame:
+    """``(id, group_id)`` for the accounts of a person other than the one with the lowest id."""
     birth = F.col("data_nascimento").cast("string")
     identity = F.when(birth != EARLIEST_BIRTH, F.concat_ws(" ", birth, tidy_name(F.col("nome"))))
     both = F.array(mailbox(F.col("email")), identity)
@@ -54,10 +64,4 @@ def duplicate_student_groups(spark: SparkSession, source: Source) -> DataFrame:
     # Linking each account to the lowest one with the same clue connects as much as linking all pairs would.
     shared = clues.groupBy("kind", "clue").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     links = lookup(clues, materialize(shared), ["kind", "clue"]).select(F.col("id").alias("a"), "b")
-    members = connected_components(links).toDF("id", "group_id")
-
-    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = union_all([lookup(members, sizes, "group_id"), sizes.withColumn("id", F.col("group_id"))])
-    return students.join(grouped, "id", "left").selectExpr(
-        "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
-    )
+    return connected_components(links).toDF("id", "group_id")

@@ -10,19 +10,24 @@ from courselake.operators.frames import keyed
 from courselake.plans import measures
 from courselake.plans.curriculum import course_lengths, course_lessons
 from courselake.reports.courses import with_category_and_instructor
-from courselake.sources.tables import Source, open_tables
+from courselake.sources.tables import Source, Tables, open_tables
 from courselake.sources.warehouse import open_warehouse
 
 
 def course_scorecard(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Save and return the catalog, enrollment, revenue, rating and completion figures of every course."""
-    t = open_tables(spark, source)
+    warehouse = open_warehouse(spark, target, "course_scorecard")
+    warehouse.commit(replace={"course_scorecard": scorecard_of(open_tables(spark, source))})
+    return warehouse.read("course_scorecard")
+
+
+def scorecard_of(t: Tables) -> DataFrame:
     activity = (
         measures.with_completions(t.matriculas, t.progresso_aulas, "curso_id", "status", "valor_pago")
         .groupBy("curso_id")
         .agg(*measures.enrollment_measures(), F.sum("n_completions").alias("n_completions"))
     )
-    scorecard = (
+    return (
         keyed(with_category_and_instructor(t, "left"), "curso_id", "titulo", "categoria", "instrutor")
         .join(activity, "curso_id", "left")
         .join(measures.rating_totals(t.avaliacoes, "curso_id"), "curso_id", "left")
@@ -42,9 +47,6 @@ def course_scorecard(spark: SparkSession, source: Source, *, target: str | None
             percentage(F.col("n_completions"), measures.possible_completions()).alias("taxa_perc"),
         )
     )
-    warehouse = open_warehouse(spark, target, "course_scorecard")
-    warehouse.commit(replace={"course_scorecard": scorecard})
-    return warehouse.read("course_scorecard")
 
 
 def student_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,13 +1,17 @@
 """Values that jobs use when the caller gives none.
 
-No job reads the clock: "today" is always the ``as_of`` option, so that a rerun gives the same result.
+No job reads the clock: "today" is always the ``as_of`` option, so that a rerun gives the same result. The command
+line fills in the clock for the options in ``CLOCK_OPTIONS``.
 """
 
 from datetime import UTC, date, datetime
 
 AS_OF = date(2024, 8, 31)
+FEEDS_END = date(2024, 9, 30)
 LOAD_TIME = datetime(2024, 10, 1, tzinfo=UTC)
 SEED = 42
 STARTER_COURSE = 1
 TITLE_SEARCH = "ATELIÊ"
 NAME_SEARCH = "Brelina Tavorin"
+
+CLOCK_OPTIONS = {"as_of": "today", "report_date": "today", "now": "now"}

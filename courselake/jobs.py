@@ -8,11 +8,26 @@ from pyspark.sql import DataFrame
 
 from courselake.analytics import audiences, people, progress, sketches, summaries, timelines
 from courselake.analytics import revenue as revenue_analytics
-from courselake.loading import deletes, deliveries, history, ingest, inserts, merges, repair, reset, sync, totals
-from courselake.models import cancellation, comments, forecast, ratings, recommendations, segments
+from courselake.loading import (
+    accounts,
+    checked_changes,
+    deletes,
+    deliveries,
+    dumps,
+    history,
+    ingest,
+    inserts,
+    merges,
+    repair,
+    reset,
+    roll_forward,
+    sync,
+    totals,
+)
+from courselake.models import cancellation, comments, forecast, ratings, recommendations, segments, themes
 from courselake.quality import audits, changes, lines
 from courselake.quality import deliveries as delivery_checks
-from courselake.reports import courses, export, instructors, revenue, students
+from courselake.reports import courses, documents, export, instructors, revenue, students
 from courselake.sources import catalog, clustered
 from courselake.streaming import enrollments, player
 from courselake.synthetic import dataset, seeds
@@ -40,6 +55,7 @@ GROUPS: dict[str, list[Job]] = {
         courses.popular_categories,
         students.monthly_enrollments,
         export.export_reports,
+        documents.publish_api_documents,
     ],
     "Data quality": [
         lines.check_required_fields,
@@ -68,14 +84,21 @@ GROUPS: dict[str, list[Job]] = {
         inserts.import_course_trees,
         inserts.open_lesson_progress,
         merges.merge_enrollment_changes,
+        checked_changes.apply_checked_changes,
         merges.upsert_lesson_progress,
+        roll_forward.roll_forward_export,
+        accounts.merge_student_accounts,
         history.enrollment_history,
         totals.refresh_course_totals,
         deletes.delete_blockers,
+        deletes.delete_named_rows,
         deletes.delete_courses_cascade,
         deletes.delete_enrollments_cascade,
         repair.repair_export,
         reset.reset_and_reload,
+        dumps.dump_tables,
+        dumps.restore_tables,
+        dumps.dump_and_restore_tables,
         clustered.write_clustered_enrollments,
     ],
     "Synthetic data": [
@@ -115,7 +138,7 @@ GROUPS: dict[str, list[Job]] = {
         cancellation.predict_cancellation,
         recommendations.recommend_courses,
         comments.predict_rating_from_comment,
-        comments.review_themes,
+        themes.review_themes,
         segments.segment_students,
         forecast.forecast_enrollments,
     ],

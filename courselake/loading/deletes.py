@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from courselake.concurrency import run_together
 from courselake.operators.frames import empty_frame, keyed, union_all
-from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.joins import lookup
 from courselake.operators.sizes import broadcast_if_small
 from courselake.schema import CANCELLED, CASCADE, RESTRICT, STORED, children_of
+from courselake.sources.ranges import with_rows_replaced
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables, working_copy
-from courselake.sources.warehouse import Warehouse, open_warehouse
+from courselake.sources.warehouse import Stored, Warehouse, open_warehouse
+
+REQUESTS = "request int, table_name string, row_id bigint"
 
 
 class DeleteRefused(Exception):
@@ -49,21 +52,56 @@ def delete_rows(t: Tables, name: str, rows: DataFrame, warehouse: Warehouse) ->
         raise DeleteRefused(name, blockers)
 
     deleted = {name: requested}
-    remaining = {name: t[name].join(broadcast_if_small(requested), "id", "left_anti")}
     for parent in STORED:
         for child, key in children_of(parent, CASCADE) if parent in deleted else ():
-            children, parents = t[child.name], keyed(deleted[parent], key.column, "root_id")
-            hot = HotKeys(children, key.column)
-            deleted[child.name] = lookup(children, parents, key.column, hot=hot).select("id", "root_id")
-            remaining[child.name] = lookup(children, parents, key.column, "left_anti", hot).select(child.columns)
+            doomed = lookup(t[child.name], keyed(deleted[parent], key.column, "root_id"), key.column)
+            deleted[child.name] = materialize(doomed.select("id", "root_id"))
+
+    def remaining(table: str) -> Stored:
+        return with_rows_replaced(warehouse, STORED[table], deleted[table])
 
-    if any(table not in warehouse for table in remaining) or not requested.isEmpty():
-        warehouse.commit(replace=remaining)
+    with warehouse.one_commit():
+        warehouse.commit(replace={table: t.contents[table] for table in deleted})
+        warehouse.commit(replace=run_together(t.spark, remaining, deleted))
     return union_all(
         ids.selectExpr(f"'{table}' AS table_name", "id AS row_id", "root_id") for table, ids in deleted.items()
     )
 
 
+def delete_named_rows(
+    spark: SparkSession, source: Source, *, requests: DataFrame | str, target: str | None = None
+) -> DataFrame:
+    """Delete the rows that a user names, in any of the nine tables, and return what each request did.
+
+    ``requests`` is a DataFrame, or a CSV file with a header, of ``request, table_name, row_id``. A request names rows
+    of one table. Requests run in the order of their numbers, each on what the earlier ones left, and each changes all
+    its tables or none. The ``effect`` on a row is ``deleted``, for named rows and their descendants; ``blocks``, for
+    the rows that made the request fail; or ``not_found``, for a named id that was absent.
+    """
+    if isinstance(requests, str):
+        requests = spark.read.csv(requests, REQUESTS, header=True, enforceSchema=False, mode="FAILFAST")
+    requests = materialize(requests.selectExpr("request", "table_name", "bigint(row_id) AS id").distinct())
+    steps = requests.select("request", "table_name").distinct().orderBy("request").collect()
+    if len(dict(steps)) < len(steps) or any(number is None or name not in STORED for number, name in steps):
+        raise ValueError(f"Each request needs a number and exactly one of the tables {list(STORED)}.")
+
+    warehouse = working_copy(open_tables(spark, source), STORED, target, "delete_named_rows")
+    effects = [empty_frame(spark, f"{REQUESTS}, effect string")]
+    for number, name in steps:
+        t, named = open_tables(spark, warehouse), requests.where(F.col("request") == number)
+        found = materialize(t[name].select("id").join(broadcast_if_small(named), "id", "left_semi"))
+        outcomes = {"not_found": named.join(found, "id", "left_anti").withColumnRenamed("id", "row_id")}
+        try:
+            outcomes["deleted"] = delete_rows(t, name, found, warehouse)
+        except DeleteRefused as refusal:
+            outcomes["blocks"] = refusal.blockers
+        effects += [
+            rows.selectExpr(f"int({number}) AS request", "table_name", "row_id", f"'{effect}' AS effect")
+            for effect, rows in outcomes.items()
+        ]
+    return union_all(effects)
+
+
 def delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
     """The categories, instructors, students and courses that cannot be deleted, with the children that block them."""
     t = open_tables(spark, source)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators.frames import last_per_key
 
-INSERT, DELETE = "insert", "delete"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
 def is_insert() -> Column:

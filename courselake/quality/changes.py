@@ -1,4 +1,4 @@
-"""The rules of enrollments, for the change feed. Merging applies the feed unchecked, and this says what it let in."""
+"""The rules of enrollments, for the change feed."""
 
 from __future__ import annotations
 
@@ -9,37 +9,125 @@ from courselake import defaults
 from courselake.operators.frames import keyed, union_all
 from courselake.operators.joins import HotKeys, lookup, relevant_to
 from courselake.operators.ordered import KeyOrder, id_block
-from courselake.plans.changes import DELETE, INSERT, is_delete
-from courselake.quality.rules import FOREIGN_KEY, as_array, broken_rules, fault_if, typed_faults
+from courselake.operators.sizes import broadcast_if_small
+from courselake.plans.changes import DELETE, INSERT, UPDATE, is_delete, is_insert
+from courselake.quality.rules import FOREIGN_KEY, UNIQUE, as_array, broken_rules, fault_if, typed_faults
 from courselake.schema import MATRICULAS
-from courselake.sources.tables import Source, open_tables
+from courselake.sources.scratch import materialize
+from courselake.sources.tables import Source, Tables, open_tables
+
+_PAIR = list(MATRICULAS.unique)
 
 
 def audit_enrollment_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every rule that a change in the feed breaks, as ``(mudanca_id, matricula_id, operacao, rule)``.
 
-    The row that a change leaves must pass the row rules and have its student and course. The change must also follow
-    from the version before it: an insert is ``already_present``, and an update or delete ``not_present``, when the feed
-    has lost a change or overlaps the export.
+    This says what an unchecked merge lets in, so each change is judged as if all earlier ones took effect. The row that
+    it leaves must pass the row rules, have its student and course, and be ``unique``: no other enrollment may have that
+    student and course at that moment. An insert is ``already_present``, and an update or delete ``not_present``, when
+    the feed has lost a change or overlaps the export.
     """
     t = open_tables(spark, source)
-    feed = t.matriculas_mudancas.drop("ocorrido_em", "recebido_em")
-    stored = relevant_to(feed, keyed(t.matriculas, "matricula_id"), ["matricula_id"])
-    versions = union_all([feed.withColumn("is_present", ~is_delete()), stored.withColumn("is_present", F.lit(True))])
+    timeline = Timeline(t, t.matriculas_mudancas)
+    steps = timeline.with_pair_before(timeline.steps.withColumn("is_applied", F.lit(True)))
+    judged = timeline.with_rules(steps, timeline.pair_taken(steps))
+    return judged.select("mudanca_id", "matricula_id", "operacao", F.explode("rules").alias("rule"))
+
+
+class Timeline:
+    """Some changes, each once, after the stored rows that matter to them as inserts without a ``mudanca_id``."""
+
+    def __init__(self, stored: Tables, feed: DataFrame):
+        feed = feed.drop("ocorrido_em", "recebido_em")
+        self.changes = materialize(_with_row_faults(stored, feed))
+        enrollments = keyed(stored.matriculas, "matricula_id", *_PAIR, F.lit(INSERT).alias("operacao"))
+        related = union_all(
+            enrollments.join(broadcast_if_small(feed.select(keys).distinct()), keys, "left_semi")
+            for keys in (["matricula_id"], _PAIR)
+        )
+        self.steps = materialize(
+            union_all([self.changes, related.distinct()]).select(
+                "mudanca_id",
+                "matricula_id",
+                "operacao",
+                F.when(~is_delete(), F.struct(*_PAIR)).alias("pair"),
+                F.coalesce(F.size("faults") <= 0, F.lit(True)).alias("is_sound"),
+            )
+        )
+        claims, chunk = self.steps.where("pair IS NOT NULL"), id_block("mudanca_id")
+        self._by_enrollment = KeyOrder.suited_to(self.steps, "matricula_id", ["mudanca_id"], chunk)
+        self._by_pair = KeyOrder.suited_to(claims, "pair", ["mudanca_id", "is_release"], chunk)
+
+    def with_pair_before(self, steps: DataFrame) -> DataFrame:
+        """Add ``before``: the pair that the earlier applied steps left the enrollment, or null if it is absent."""
+        outcome = F.when(F.col("is_applied"), F.struct("mudanca_id", "pair"))
+        latest = self._by_enrollment.preceding(steps, before=(F.max, outcome))
+        return materialize(latest.withColumn("before", F.col("before.pair")))
+
+    def pair_taken(self, steps: DataFrame) -> DataFrame:
+        """The ``mudanca_id`` of the changes whose pair another enrollment holds, by a running count of its holders."""
+        claims = steps.selectExpr("pair", "mudanca_id", "false AS is_release", "int(is_applied) AS change", "before")
+        applied = steps.where("is_applied")
+        releases = applied.selectExpr("before AS pair", "mudanca_id", "true AS is_release", "-1 AS change")
+        events = union_all([claims, releases]).where("pair.aluno_id IS NOT NULL AND pair.curso_id IS NOT NULL")
+        counted = self._by_pair.preceding(events, holders=(F.sum, F.col("change")))
+        taken = counted.where("mudanca_id IS NOT NULL AND NOT is_release AND holders > int(before <=> pair)")
+        return materialize(taken.select("mudanca_id"))
+
+    def with_rules(self, steps: DataFrame, taken: DataFrame) -> DataFrame:
+        """The changes with the ``rules`` that they break."""
+        in_order = [
+            fault_if(f"operacao = '{INSERT}' AND before IS NOT NULL", "already_present"),
+            fault_if(f"operacao <> '{INSERT}' AND before IS NULL", "not_present"),
+            fault_if("is_taken", UNIQUE),
+        ]
+        joined = _with_flag(self.changes.join(steps.select("mudanca_id", "before"), "mudanca_id"), taken)
+        rules = F.expr(broken_rules(f"faults || {as_array(in_order)}"))
+        return joined.withColumn("rules", rules).drop("faults", "before", "is_taken")
+
+    def judged_one_by_one(self) -> DataFrame:
+        """``with_rules``, where a change that breaks a rule has no effect on the later ones.
+
+        Whether a pair is taken depends on which changes were applied, and the reverse. So both are worked out in turn
+        until nothing moves. Each turn corrects at least the earliest wrong verdict, which makes the outcome that of
+        applying the changes in order. Only enrollments that compete for a pair take part in the turns.
+        """
+        claims = self.steps.where("pair IS NOT NULL")
+        contested = claims.groupBy("pair").agg((F.min("matricula_id") < F.max("matricula_id")).alias("is_contested"))
+        rivals = lookup(claims, materialize(contested.where("is_contested")), "pair", "left_semi")
+        rivals = materialize(rivals.select("matricula_id").distinct())
+        competing = materialize(lookup(self.steps, rivals, "matricula_id", "left_semi"))
+
+        taken, is_settled = self.steps.select("mudanca_id").limit(0), rivals.isEmpty()
+        while not is_settled:
+            assumed, taken = taken, self.pair_taken(self._replay(competing, taken))
+            is_settled = taken.union(assumed).groupBy("mudanca_id").count().where("count = 1").isEmpty()
+        return self.with_rules(self._replay(self.steps, taken), taken)
+
+    def _replay(self, steps: DataFrame, taken: DataFrame) -> DataFrame:
+        """An allowed insert leaves its enrollment present and a delete leaves it absent, whether applied or not."""
+        is_allowed = F.col("is_sound") & F.isnull("is_taken")
+        switch = F.when(is_allowed & (is_insert() | is_delete()), F.struct("mudanca_id", is_insert().alias("is_on")))
+        switched = self._by_enrollment.preceding(_with_flag(steps, taken), switch=(F.max, switch))
+        is_applied = is_allowed & (is_insert() != F.col("switch.is_on").eqNullSafe(True))
+        return self.with_pair_before(switched.select(*steps.columns, is_applied.alias("is_applied")))
+
+
+def _with_flag(steps: DataFrame, taken: DataFrame) -> DataFrame:
+    return steps.join(taken.withColumn("is_taken", F.lit(True)), "mudanca_id", "left")
 
-    order = KeyOrder.suited_to(feed, "matricula_id", ["mudanca_id"], id_block("mudanca_id"))
-    changes = order.previous(order.distinct(versions), "was_present", "is_present").where("mudanca_id IS NOT NULL")
 
+def _with_row_faults(stored: Tables, feed: DataFrame) -> DataFrame:
+    """Each change once, with the ``faults`` that it has whatever came before it."""
+    changes = feed.distinct()
     row_faults = typed_faults([field for field in MATRICULAS.fields if field.name != "id"], defaults.AS_OF)
     for key in MATRICULAS.foreign_keys:
         found = f"{key.column}_found"
-        parents = relevant_to(feed, keyed(t[key.parent], key.column, F.lit(True).alias(found)), [key.column])
+        parents = relevant_to(feed, keyed(stored[key.parent], key.column, F.lit(True).alias(found)), [key.column])
         changes = lookup(changes, parents, key.column, "left", HotKeys(feed, key.column))
         row_faults.append(fault_if(f"{key.column} IS NOT NULL AND {found} IS NULL", FOREIGN_KEY))
     faults = [
+        fault_if(f"operacao NOT IN {(INSERT, UPDATE, DELETE)}", "operation"),
         *(f"IF(operacao = '{DELETE}', NULL, {fault})" for fault in row_faults),
-        fault_if(f"operacao = '{INSERT}' AND was_present", "already_present"),
-        fault_if(f"operacao <> '{INSERT}' AND was_present IS NOT TRUE", "not_present"),
     ]
-    rule = F.explode(F.expr(broken_rules(as_array(faults)))).alias("rule")
-    return changes.select("mudanca_id", "matricula_id", "operacao", rule)
+    return changes.select(*feed.columns, F.expr(broken_rules(as_array(faults))).alias("faults"))

@@ -61,6 +61,8 @@ def reruns(request, spark, small, tmp_path_factory):
         "refresh_course_totals",
         "delete_enrollments_cascade",
         "reset_and_reload",
+        "apply_checked_changes",
+        "merge_student_accounts",
     ],
 )
 def test_a_second_run_changes_nothing(reruns, name):
@@ -166,7 +168,11 @@ def test_imported_trees_are_whole_and_point_at_their_new_parents(spark, medium,
 
 @pytest.mark.parametrize(
     ("name", "feed"),
-    [("merge_enrollment_changes", "matriculas_mudancas"), ("upsert_lesson_progress", "progresso_envios")],
+    [
+        ("merge_enrollment_changes", "matriculas_mudancas"),
+        ("refresh_course_totals", "matriculas_mudancas"),
+        ("upsert_lesson_progress", "progresso_envios"),
+    ],
 )
 def test_a_feed_in_shuffled_portions_gives_the_same_table(spark, awkward_folder, tmp_path, target, name, feed):
     rows = awkward.build(seed=1)
