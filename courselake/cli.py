@@ -7,11 +7,14 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any, get_type_hints
 
+from pyspark.sql import DataFrame
+
+from courselake.defaults import CLOCK_OPTIONS
 from courselake.jobs import JOBS, Job
 from courselake.session import build_session
 from courselake.sources.csv_files import write_export
@@ -20,7 +23,11 @@ from courselake.streaming.runner import Pace
 
 
 def day(text: str) -> date:
-    return date.today() if text == "today" else date.fromisoformat(text)
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
+def moment(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 
 def database_file(path: str) -> Database:
@@ -37,11 +44,12 @@ _FLAG_BY_TYPE: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     date: {"type": day, "metavar": "YYYY-MM-DD|today"},
-    datetime: {"type": datetime.fromisoformat},
+    datetime: {"type": moment, "metavar": "TIME|now"},
+    DataFrame | str: {"metavar": "CSV_FILE"},
     tuple[int, int]: {"type": int, "nargs": 2, "metavar": ("FEWEST", "MOST")},
     Sequence[str]: {"nargs": "+"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "*"},
-    Database: {"type": database_file, "metavar": "JSON_FILE", "required": True},
+    Database: {"type": database_file, "metavar": "JSON_FILE"},
 }
 
 
@@ -54,9 +62,11 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument("--batch-bytes", type=int, default=Pace.batch_bytes, help="size of a micro-batch")
             parser.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
         elif parameter.kind is parameter.KEYWORD_ONLY and types[name] in _FLAG_BY_TYPE:
-            shown = None if parameter.default in (None, parameter.empty) else f"default: {parameter.default}"
+            is_required = parameter.default is parameter.empty
+            default = None if is_required else CLOCK_OPTIONS.get(name, parameter.default)
+            shown = None if default is None else f"default: {default}"
             flag = "--" + name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help=shown, **_FLAG_BY_TYPE[types[name]])
+            parser.add_argument(flag, default=default, required=is_required, help=shown, **_FLAG_BY_TYPE[types[name]])
     result = parser.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="N", help="print this many rows of the result")
     result.add_argument("--save-parquet", metavar="FOLDER", help="write the whole result to a new folder")

@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -25,6 +25,14 @@ def test_flags_are_read_as_the_types_of_the_options():
     assert parse("low_completion_courses in --threshold 0.1".split()).threshold == Decimal("0.1")
 
 
+def test_today_and_now_come_from_the_clock_unless_given():
+    parse, started = build_parser().parse_args, datetime.now(UTC)
+    options = parse(["register_students", "in"])
+    assert started <= options.now <= datetime.now(UTC) and started.date() <= options.as_of <= datetime.now(UTC).date()
+    assert parse(["roll_forward_export", "in"]).report_date >= started.date()
+    assert parse("register_students in --now 2024-10-01T00:00Z".split()).now == datetime(2024, 10, 1, tzinfo=UTC)
+
+
 def test_a_result_is_shown_or_saved(spark, school_folder, target, capsys):
     main(["course_summary", school_folder, "--curso-id", "3"])
     assert "Formação Kotlin" in capsys.readouterr().out
