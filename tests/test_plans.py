@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from courselake.jobs import JOBS
-from tests.support import check_together, plan_of, settings
+from tests.support import check_together, plan_of, records_moved, result_schema, schema_of, settings
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition")
 # These two broadcast the rows of one course, which the table's keys bound.
 BROADCAST_ONE_COURSE = {"course_syllabus", "course_summary"}
-PLANNED = [name for name in JOBS if name not in ("sync_with_database", "ingest_csv_folder", "export_reports")]
+NEED_MORE_THAN_TABLES = "sync_with_database ingest_csv_folder delete_named_rows dump_tables restore_tables".split()
+PLANNED = [name for name in JOBS if name not in NEED_MORE_THAN_TABLES]
 
 
 @pytest.fixture(autouse=True)
@@ -26,7 +27,7 @@ def scans_of(frame, table):
 
 @pytest.fixture(scope="module")
 def plan_checks(request, spark, small):
-    """Check the plan of each job's result, and of everything that it writes on the way."""
+    """Check the plan and types of each job's result, and the plan of everything that it writes on the way."""
     write = DataFrameWriter.parquet
 
     def assert_scalable(frame, broadcasts=False):
@@ -34,12 +35,14 @@ def plan_checks(request, spark, small):
         assert not UNSCALABLE.search(plan)
         assert ("BroadcastExchange" in plan) == broadcasts
 
-    def checked_write(writer, path):
+    def checked_write(writer, path, **options):
         assert_scalable(writer._df)
-        write(writer, path)
+        write(writer, path, **options)
 
     def check(name):
-        assert_scalable(JOBS[name](spark, small), broadcasts=name in BROADCAST_ONE_COURSE)
+        result = JOBS[name](spark, small)
+        assert_scalable(result, broadcasts=name in BROADCAST_ONE_COURSE)
+        assert schema_of(result) == result_schema(name)
 
     with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(DataFrameWriter, "parquet", checked_write)
@@ -89,3 +92,15 @@ def test_only_the_needed_columns_are_read_even_when_salting(spark, small, as_if_
 def test_top_lists_are_cut_before_any_shuffle(spark, small):
     assert "TakeOrderedAndProject" in plan_of(JOBS["top_revenue_courses"](spark, small))
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS["top_courses_per_category"](spark, small)))
+
+
+def test_a_roster_runs_no_probe_however_large_the_tables(spark, small, as_if_large):
+    with records_moved(spark) as moved:
+        roster = JOBS["roster_by_course"](spark, small)
+    assert moved["read"] == 0 and all("EqualTo(curso_id,1)" in scan for scan in scans_of(roster, "matriculas"))
+
+
+def test_a_join_that_spark_would_broadcast_is_not_salted(spark, exports):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = plan_of(JOBS["instructor_summary"](spark, str(exports / "sf0.1")))
+    assert "BroadcastHashJoin" in plan and not re.search("BroadcastHashJoin .*_salt", plan)
