@@ -3,61 +3,77 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 500_000
-WORDS_PER_CALL = 200
+MAX_CACHED_WORDS = 600_000
+WORDS_PER_CALL = 500
 # A word that text hardly ever holds. It marks where one word's ids end when many words are encoded together.
-SEPARATOR = "\x01"
-# Splitting patterns whose matches never hold white space and never depend on it.
+SEPARATOR = b"^"
+# The steps under which a text's ids are those of its words, and a word's letters are apart from its punctuation.
 WORDWISE_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 WORDWISE_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
-WORDWISE_SPLITTERS = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
+WORDWISE_SPLITTERS = ("Whitespace", "BertPreTokenizer")
+
+_is_plain = re.compile(rb"[A-Za-z]+[.,]?").fullmatch
 
 
 class Encoder:
     """Turns UTF-8 texts into little-endian 32-bit ids, without special tokens.
 
-    If the tokenizer discards white space, a text's ids are those of its words. Each distinct word is then encoded once
-    and remembered, which is several times faster. Any other tokenizer gets the whole texts.
+    If the tokenizer discards white space, each distinct word is encoded once and remembered, and words of plain ASCII
+    letters go straight to its model. That is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.is_wordwise = _is_wordwise(json.loads(definition))
-        self._separator = self._ids(SEPARATOR)
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        self.is_wordwise = _is_wordwise(settings)
+        self._lowers = {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self.is_wordwise:
-            return [self._ids(text.decode(errors="replace")).tobytes() for text in texts]
+            return [self._any_ids(text).tobytes() for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > MAX_CACHED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        for first in range(0, len(new), WORDS_PER_CALL):
-            words = new[first : first + WORDS_PER_CALL]
-            self._known.update(zip(words, self._encode_words([word.decode(errors="replace") for word in words])))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        new = list(filterfalse(self._known.__contains__, distinct))
+        self._learn(list(filter(_is_plain, new)), self._plain_ids)
+        self._learn(list(filterfalse(self._known.__contains__, new)), self._any_ids)
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _any_ids(self, text: bytes) -> np.ndarray:
+        return _ids(self._tokenizer, text)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    def _plain_ids(self, text: bytes) -> np.ndarray:
+        return _ids(self._model, (text.lower() if self._lowers else text).replace(b".", b" .").replace(b",", b" ,"))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = self._ids(f" {SEPARATOR} ".join([*words, ""]))
-        ends = (np.flatnonzero(np.isin(ids, self._separator)) * ID_TYPE.itemsize).tolist()
-        if len(self._separator) != 1 or len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[previous + ID_TYPE.itemsize : end] for previous, end in zip([-ID_TYPE.itemsize, *ends], ends)]
+    def _learn(self, new: list[bytes], encode: Callable[[bytes], np.ndarray]) -> None:
+        mark, width = encode(SEPARATOR), ID_TYPE.itemsize
+        for first in range(0, len(new), WORDS_PER_CALL):
+            words = new[first : first + WORDS_PER_CALL]
+            ids = encode((b" %s " % SEPARATOR).join([*words, b""]))
+            data, ends = ids.tobytes(), (np.flatnonzero(ids == mark) * width).tolist() if len(mark) == 1 else []
+            if len(ends) == len(words):
+                self._known.update(zip(words, [data[last + width : end] for last, end in zip([-width, *ends], ends)]))
+            else:
+                self._known.update((word, encode(word).tobytes()) for word in words)
 
 
 @lru_cache(maxsize=1)
@@ -66,21 +82,26 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
+
+
 def _steps(stage: dict | None, name: str) -> list[dict]:
     return [] if stage is None else stage.get(name, [stage])
 
 
-def _is_wordwise(definition: dict) -> bool:
+def _is_wordwise(settings: dict) -> bool:
     joins_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     keeps_matches = [
         {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}
         for pattern in WORDWISE_PATTERNS
     ]
-    normalizers = _steps(definition["normalizer"], "normalizers")
-    splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
+    normalizers = _steps(settings["normalizer"], "normalizers")
+    splitters = _steps(settings["pre_tokenizer"], "pretokenizers")
     return (
         all(step["type"] in WORDWISE_NORMALIZERS or step == joins_spaces for step in normalizers)
         and any(step["type"] in WORDWISE_SPLITTERS or step in keeps_matches for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters[1:])
+        and all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in settings["added_tokens"])
     )
