@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from courselake.llm import crf
 from courselake.llm.arrays import merge_spans, text_blocks
-from courselake.llm.pii_patterns import Span, pattern_spans
+from courselake.llm.pii_patterns import Span, passes_luhn, pattern_spans
 from courselake.llm.tasks import Batches, ids_and_texts, map_rows
 from courselake.llm.word_shapes import CONTEXT, form_features, tokenize
 
 BLOCK_BYTES = 2**20
 MAX_CACHED_FORMS = 50_000
+# Shapes cannot tell a card from any other long number, so tagged spans of these kinds must also pass their check.
+CHECKS = {"card_like": passes_luhn}
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _OUTSIDE = ("", True)
@@ -121,7 +123,8 @@ def _search(batches: Batches, shared: Broadcast) -> Iterator[tuple]:
         for row, (doc_id, encoded) in enumerate(zip(block.rows["doc_id"].to_pylist(), block.texts)):
             text = encoded.decode(errors="replace")
             matched = pattern_spans(text) if any(mark in encoded for mark in b"@0123456789") else []
-            added = sorted(_clear_of(matched, _in_code_points(encoded, tagged[row])))
+            further = _clear_of(matched, _in_code_points(encoded, tagged[row]))
+            added = sorted(span for span in further if CHECKS.get(span.kind, bool)(text[span.start : span.end]))
             yield doc_id, matched, added, _masked(text, matched + added)
 
 

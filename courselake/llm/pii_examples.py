@@ -38,6 +38,7 @@ FORMATS = (
     (None, ("", "on "), ("20##-0#-1#", "##/##/20##", "##:##", "$##.##", "v#.#", "19##-20##", "~#", "^^^-#", "#.#-~")),
     (None, ("", "see "), ("https://www.~.com/~/####", "http://~.org/~/^^^-#.#", "~.~", "~_~", "~-~", "(c)", "{~}")),
     (None, ("", "the ", "under the "), ("^~ ^~", "^^^ ^~ ^~ ^~", "^~ ^~ ^~ ^~ ^~", "^" * 6 + " ^^^^", "^" * 20)),
+    (None, ("", "| "), ("^~. ^~ ^~", "^~: ^~ ^~", "^~. ^~", "^~ | ^~ | ^~")),
     (None, ("the name of ", "a key ", "the secret ", "call ", "card ", "token ", "dear ", "phone "), ("~", "~ ~")),
 )
 

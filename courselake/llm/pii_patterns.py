@@ -35,8 +35,9 @@ def pattern_spans(text: str) -> list[Span]:
     return [Span(kind, *match.span()) for kind in KINDS for match in matches[kind]]
 
 
-def passes_luhn(digits: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + i % 2), 10)) for i, digit in enumerate(reversed(digits))) % 10 == 0
+def passes_luhn(number: str) -> bool:
+    from_the_right = enumerate(reversed(_digits(number)))
+    return sum(sum(divmod(int(digit) * (1 + i % 2), 10)) for i, digit in from_the_right) % 10 == 0
 
 
 def _emails(text: str) -> Iterator[re.Match]:
@@ -47,7 +48,7 @@ def _emails(text: str) -> Iterator[re.Match]:
 
 
 def _digits(text: str) -> str:
-    return "".join(filter(str.isdigit, text))
+    return "".join(filter(str.isdecimal, text))
 
 
 def _is_octet(digits: str) -> bool:

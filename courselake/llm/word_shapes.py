@@ -10,7 +10,7 @@ import numpy as np
 
 from courselake.llm.arrays import WHITE_SPACE, changes, hash_spans, word_spans
 
-SEPARATORS = WHITE_SPACE + b'"=,;<>|'
+SEPARATORS = WHITE_SPACE + b'"=,;<>'
 # Words that often announce personal data. Their features name them, besides their shape.
 CUES = b"mr mrs ms dr prof dear name signed tel phone fax call mobile card ssn iban password token secret key".split()
 # The tokens whose shapes count for a token's label, by their distance from it.

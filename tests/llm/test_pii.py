@@ -72,6 +72,7 @@ def test_spans_count_code_points_and_are_masked(spark, tagger):
         3: "+1.2.3.4.555.0100 overlaps",
         4: None,
         5: "",
+        6: "lo 9111111111111111 mi 12345 4111111111111111 ka",
         None: f"{long} 078-05-1120",
     }
     found = find_pii(documents(spark, [*texts.items(), (2, texts[2])]), tagger)
@@ -84,6 +85,7 @@ def test_spans_count_code_points_and_are_masked(spark, tagger):
     assert by_id[2][2] == "çor [phone_like] lo password=[secret], [card]."
     assert by_id[3][2] == "[phone] overlaps"
     assert by_id[4] == by_id[5] == [[], [], ""]
+    assert by_id[6][2] == "lo 9111111111111111 mi 12345 [card_like] ka"
     assert by_id[None][2] == f"{long} [national_id]"
 
 
