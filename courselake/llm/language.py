@@ -38,6 +38,7 @@ MIN_WORD_ODDS = 1e-3
 MAX_ITERATIONS = 50
 CONVERGED = 2e-3
 BLOCK_BYTES = 2**17
+WORDS_AT_ONCE = 2**13
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -147,8 +148,9 @@ def _letters() -> np.ndarray:
 
 
 def _characters(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The block's letters, with zeros for all else and between the texts, and where each text starts."""
-    texts = [text.decode(errors="replace") + " " * MAX_ORDER for text in block.texts]
+    """The block's letters, with zeros for all else and around each text, and where each text starts."""
+    margin = " " * MAX_ORDER
+    texts = [margin + text.decode(errors="replace") + margin for text in block.texts]
     code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     return _letters().take(code_points), np.cumsum([0, *map(len, texts)])
 
@@ -174,18 +176,27 @@ def _count_ngrams(batches: Batches, languages: list[str]) -> Iterator[tuple]:
         yield np.full(len(seen), languages.index(language)), seen, by_slot[seen]
 
 
+def _word_scores(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each word's log-likelihood under each column of the table, relative to its best one."""
+    scores = np.empty((len(starts), table.shape[1]))
+    for first in range(0, len(starts), WORDS_AT_ONCE):
+        some = slice(first, first + WORDS_AT_ONCE)
+        edges = np.column_stack([starts[some], ends[some]]).ravel()
+        origin = edges[0] - MAX_ORDER
+        by_position = sum(table.take(slots, axis=0) for slots in _ngram_slots(letters[origin : edges[-1] + 1]))
+        # Every letter is seen once per order, so the mean over the orders keeps the evidence from counting repeatedly.
+        means = np.add.reduceat(by_position, edges - origin)[::2] / MAX_ORDER
+        scores[some] = np.maximum(means - means.max(axis=1, keepdims=True), math.log(MIN_WORD_ODDS))
+    return scores
+
+
 def _guesses(block: TextBlock, shared: Broadcast, penalty: float) -> Iterator[Guess]:
-    languages, table = shared.value.languages, shared.value.log_probabilities
     letters, bounds = _characters(block)
     starts, ends = runs_of(letters > 0)
     run, part = spread(-(-(ends - starts) // MAX_WORD_LETTERS))
     starts = starts[run] + part * MAX_WORD_LETTERS
     ends = np.minimum(starts + MAX_WORD_LETTERS, ends[run] + 1)
-
-    # Every letter is seen once per order, so the mean over the orders keeps the evidence from counting repeatedly.
-    by_position = sum(table.take(slots, axis=0) for slots in _ngram_slots(letters))
-    by_word = np.add.reduceat(by_position, np.column_stack([starts, ends]).ravel())[::2].astype(float) / MAX_ORDER
-    by_word = np.maximum(by_word - by_word.max(axis=1, keepdims=True), math.log(MIN_WORD_ODDS))
+    languages, by_word = shared.value.languages, _word_scores(letters, starts, ends, shared.value.log_probabilities)
     for words in np.split(by_word, np.searchsorted(starts, bounds[1:-1])):
         if not len(words) or not languages:
             yield Guess(UNDETERMINED, 0.0, [])
