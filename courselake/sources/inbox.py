@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.dates import instant
 from courselake.operators.frames import union_all
+from courselake.sources.files import Location
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Tables
 from courselake.sources.warehouse import Stored, Warehouse
@@ -41,8 +42,12 @@ class Inbox:
             due, by_start = materialize(files), defaultdict(list)
             for file in due.collect():
                 by_start[file.start].append(file.path)
-            parts = [_received_since(Stored(content.schema, tuple(by_start[at])).read(spark), at) for at in by_start]
-            self.rows = union_all(parts) if parts else self.rows.limit(0)
+            # The base path keeps the columns that a partitioned feed has in its folder names.
+            is_one_folder = len(content.paths) == 1 and Location(spark, content.paths[0]).is_folder()
+            reader = spark.read.schema(content.schema)
+            reader = reader.option("basePath", content.paths[0]) if is_one_folder else reader
+            parts = [_received_since(reader.parquet(*paths), start) for start, paths in by_start.items()]
+            self.rows = union_all(parts).select(self.rows.columns) if parts else self.rows.limit(0)
             self.receipts = {ledger: due.select(*_FILE, reached.alias("reached"))} if parts else {}
         if before:
             self.rows = self.rows.where(F.col("recebido_em") < instant(before))

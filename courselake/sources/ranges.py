@@ -39,7 +39,12 @@ def with_rows_replaced(warehouse: Warehouse, table: Table, ids: DataFrame, new_r
     touched = {_path_of(row.file_path) for row in hits.take(len(files))}
     if not touched and (new_rows is None or new_rows.isEmpty()):
         return warehouse.tables[table.name]
-    rest = Stored(table.ddl, tuple(sorted(touched))).read(spark).join(ids, "id", "left_anti")
+    if any(f"/{column}=" in file for file in files for column in table.columns):
+        # These files keep a column in their folder names, and cannot be listed one by one.
+        touched = set(files)
+    else:
+        rows = Stored(table.ddl, tuple(sorted(touched))).read(spark)
+    rest = rows.join(ids, "id", "left_anti").select(table.columns)
     rewritten = rest if new_rows is None else rest.unionByName(new_rows.select(table.columns))
     staged = warehouse.stage(table.name, Clustered(rewritten, "id"))
     return Stored(table.ddl, (*(file for file in files if file not in touched), *staged.paths))

@@ -17,6 +17,7 @@ from courselake.sources.warehouse import Warehouse
 from courselake.synthetic.dataset import populate_dataset
 from tests import school
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     delivery,
     feed_folders,
@@ -89,6 +90,14 @@ def test_a_merge_rewrites_only_the_files_with_a_change(spark, platform, tmp_path
     assert spark.read.parquet(f"{target}/{table}/*").columns == STORED[table].columns
 
 
+def test_tables_partitioned_by_one_of_their_columns_keep_it(spark, awkward_folder, tmp_path, target):
+    t = open_tables(spark, awkward_folder)
+    for name, column in (("matriculas", "status"), ("matriculas_mudancas", "operacao")):
+        t[name].write.partitionBy(column).parquet(str(tmp_path / "source" / f"{name}.parquet"))
+    merged = merges.merge_enrollment_changes(spark, str(tmp_path / "source"), target=target)
+    assert_matches_sql(merged, awkward_folder, "merge_enrollment_changes")
+
+
 def test_a_submission_that_came_before_its_enrollment_is_taken_later(spark, tmp_path, target):
     feeds = feed_rows([50], 0)
     early = write_tables(tmp_path / "early", **school.ROWS, progresso_envios=feeds["progresso_envios"])
