@@ -20,6 +20,20 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, plan_of, rows_of
 
+RESULT_TYPES = {
+    queries.document_languages: "bigint boolean string double array",
+    queries.embedding_duplicates: "bigint bigint bigint boolean",
+    queries.repeated_word_spans: "bigint bigint bigint string",
+    queries.repeated_byte_spans: "bigint bigint bigint bigint string",
+    queries.near_duplicates: "bigint bigint bigint boolean",
+    queries.personal_data: "bigint bigint bigint bigint bigint string string",
+    queries.exact_duplicates: "bigint bigint bigint boolean string",
+    queries.source_mix: "bigint bigint bigint double bigint bigint string",
+    queries.repeated_line_chunks: "bigint bigint bigint bigint array string",
+    queries.packed_pieces: "bigint bigint bigint bigint bigint bigint bigint",
+    corpus_pipeline.run: "bigint bigint bigint bigint bigint bigint binary bigint",
+}
+
 
 def texts_of(spark, folder):
     return rows_of(queries.read_documents(spark, folder).select("doc_id", "text"))
@@ -86,6 +100,16 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
     assert sorted(row[0] for row in rows_of(docs.where("start = 0"))) == kept[3]
 
 
-def test_the_pipeline_on_an_empty_table(spark, small, tmp_path):
-    queries.read_documents(spark, small).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+@pytest.fixture(scope="module")
+def empty_corpus(spark, small, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    for name in ("documents.parquet", "embeddings.parquet"):
+        spark.read.parquet(f"{small}/{name}").limit(0).write.parquet(str(folder / name))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", RESULT_TYPES)
+def test_empty_tables_give_no_rows_and_the_usual_types(spark, empty_corpus, job):
+    result = job(spark, empty_corpus)
+    assert [kind.split("<")[0] for _, kind in result.dtypes] == RESULT_TYPES[job].split()
+    assert rows_of(result) == []
