@@ -1,8 +1,8 @@
 """Bloom filters made of DataFrame operations, and joins that use them to keep most rows out of the shuffle.
 
-A filter is a table of 64-bit words. A key sets a few bits of one word, so a probe is one broadcast join. The table has
-at most ``MAX_WORDS`` rows. With more keys than that suits, more rows pass the filter and take the exact join that
-always follows it; results never change.
+A key sets a few bits of one 64-bit word, and a filter is a table of pages of such words, so a probe is one broadcast
+join. A filter has at most ``MAX_WORDS`` words, or 128 MB. With more keys than that suits, more rows pass it and take
+the exact join that always follows; results never change.
 """
 
 from __future__ import annotations
@@ -14,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm.tasks import finish
+from courselake.operators.frames import computed_once
 from courselake.operators.sizes import fits_broadcast
 
 BITS_PER_KEY = 4
 KEYS_PER_WORD = 4
-MAX_WORDS = 2**22
+WORDS_PER_PAGE = 32
+MAX_WORDS = 2**24
 # Beyond this many keys nearly every bit is set, and probing would be wasted work.
 MAX_USEFUL_KEYS = 32 * MAX_WORDS
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    words: DataFrame
+    pages: DataFrame
     n_words: int
     key: str
 
@@ -33,28 +35,39 @@ class BloomFilter:
     def of_keys(cls, rows: DataFrame, key: str, n_rows: int) -> BloomFilter:
         """A filter that passes every value of the column ``key``."""
         n_words = _words_for(n_rows)
-        words = rows.groupBy(_word(key, n_words).alias("word")).agg(F.bit_or(_mask(key)).alias("bits"))
-        return cls(words, n_words, key)
+        return cls(_pages(rows.select(_word(key, n_words).alias("word"), _mask(key).alias("bits"))), n_words, key)
 
     @classmethod
     def of_repeated_keys(cls, rows: DataFrame, key: str, n_rows: int) -> BloomFilter:
         """A counting filter cut down to the bits that were set twice. It passes every key that occurs twice."""
         n_words = _words_for(n_rows)
-        cells = rows.select(_word(key, n_words).alias("word"), F.explode(F.array_distinct(_bits(key))).alias("bit"))
-        set_twice = cells.groupBy("word", "bit").count().where("count > 1")
-        return cls(set_twice.groupBy("word").agg(F.bit_or("bit").alias("bits")), n_words, key)
+        cells = rows.select(_word(key, n_words).alias("word"), F.explode(F.array_distinct(_bits(key))).alias("bits"))
+        return cls(_pages(cells.groupBy("word", "bits").count().where("count > 1")), n_words, key)
 
     def written(self) -> BloomFilter:
         """The same filter, built once for several uses."""
-        return replace(self, words=finish(self.words))
+        return replace(self, pages=finish(self.pages))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is surely not. Neither is shuffled."""
-        word, bits = (f"{name}_{uuid4().hex}" for name in ("word", "bits"))
-        words, mask = F.broadcast(self.words.toDF(word, bits)), _mask(self.key)
-        probed = rows.join(words, _word(self.key, self.n_words) == F.col(word), "left")
-        passes = F.col(self.key).isNotNull() & F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
-        return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
+        page, words = (f"{name}_{uuid4().hex}" for name in self.pages.columns)
+        word, mask = _word(self.key, self.n_words), _mask(self.key)
+        probed = rows.join(F.broadcast(self.pages.toDF(page, words)), _page(word) == F.col(page), "left")
+        passes = F.col(self.key).isNotNull() & F.col(words)[word % WORDS_PER_PAGE].bitwiseAND(mask).eqNullSafe(mask)
+        return probed.where(passes).drop(page, words), probed.where(~passes).drop(page, words)
+
+
+def _pages(settings: DataFrame) -> DataFrame:
+    """``(page, words)`` from rows that each set some ``bits`` of a ``word``."""
+    by_word = settings.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    entries = F.map_from_entries(F.collect_list(F.struct(F.col("word") % WORDS_PER_PAGE, "bits"))).alias("entries")
+    by_page = by_word.groupBy(_page(F.col("word")).alias("page")).agg(entries)
+    words = f"transform(sequence(0L, {WORDS_PER_PAGE - 1}), slot -> nvl(try_element_at(entries, slot), 0))"
+    return computed_once(by_page, "entries", F.col("entries")).selectExpr("page", f"{words} AS words")
+
+
+def _page(word: Column) -> Column:
+    return F.call_function("div", word, F.lit(WORDS_PER_PAGE))
 
 
 def _words_for(n_keys: int) -> int:
