@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courselake.llm.pii_patterns import Span
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
+WORDS_PER_CARRIER = 200
 
 # In a format, each of these marks stands for one random character, and ~ for a few lower-case letters.
 MARKS = {
@@ -46,11 +47,12 @@ FORMATS = (
 def starter_examples(docs: DataFrame, n_examples: int = 3_000, n_documents: int = 200, seed: int = 0) -> DataFrame:
     """``text, spans``: made-up values set among ordinary words, so that a tagger learns what the corpus is like.
 
-    The words come from a sample of ``n_documents``, and have neither digits nor an at sign.
+    The words come from a sample of at most ``n_documents``, and have neither digits nor an at sign.
     """
     words = F.filter(F.split(F.col("text").cast("string"), r"\s+"), lambda word: word.rlike(r"^[^0-9@=]{1,40}$"))
-    drawn = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "text").limit(n_documents)
-    carriers = [row.words for row in drawn.select(F.slice(words, 1, 200).alias("words")).collect() if row.words]
+    drawn = docs.where(F.xxhash64(F.lit(seed), "doc_id") % (docs.count() // n_documents + 1) == 0)
+    excerpts = drawn.select(F.slice(words, 1, WORDS_PER_CARRIER).alias("words")).distinct()
+    carriers = [row.words for row in excerpts.orderBy(F.xxhash64("words")).take(n_documents) if row.words]
     return docs.sparkSession.createDataFrame(list(made_up_examples(carriers, n_examples, seed)), LABELLED)
 
 
