@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from courselake.llm.arrays import gaps_between, merge_spans
-from courselake.llm.bloom import narrowed
+from courselake.llm.bloom import BloomFilter
 from courselake.llm.passages import SPANS, with_spans
 from courselake.llm.tasks import Batches, each_row, finish, ids_and_texts, map_rows
-from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.joins import lookup
 
 # The rolling hash is a polynomial in BASE, modulo a Mersenne prime.
 BASE, MODULUS = 1_000_003, 2**61 - 1
@@ -46,19 +46,17 @@ def remove_repeated_chunks(
 
     A null or empty text has no lines. A row without an id loses nothing. A repeated row is not earlier than itself.
 
-    Only hashes are shuffled for the whole corpus. The bytes are fetched and compared where a hash occurs twice.
+    Only hashes are shuffled for the whole corpus. A second scan keeps the bytes of the chunks whose hash passes a
+    filter of the repeated ones, and those are compared.
     """
     texts = ids_and_texts(docs)
-    fingerprint = partial(_fingerprints, mean_lines=mean_lines, context_lines=context_lines, min_lines=min_lines)
-    schema = "doc_id long, start int, end int, fingerprint long"
-    chunks = finish(map_rows(texts.where("doc_id IS NOT NULL"), fingerprint, schema))
-    repeated = finish(chunks.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    hot = HotKeys(chunks, "fingerprint")
-    suspects = lookup(narrowed(chunks, repeated, "fingerprint"), repeated, "fingerprint", "left_semi", hot)
-
-    wanted = finish(suspects.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("chunks")))
-    holders = narrowed(texts, wanted, "doc_id").join(wanted, "doc_id")
-    contents = finish(map_rows(holders, _contents, "doc_id long, start int, end int, content binary"))
+    named, schema = texts.where("doc_id IS NOT NULL"), "doc_id long, start int, end int, hash long, content binary"
+    chunk = partial(_chunks, mean_lines=mean_lines, context_lines=context_lines, min_lines=min_lines)
+    hashes = map_rows(named, partial(chunk, with_content=False), schema)
+    repeated = finish(hashes.groupBy("hash").count().where("count > 1"))
+    suspects, _ = BloomFilter.of_keys(repeated, "hash", repeated.count()).split(map_rows(named, chunk, schema))
+
+    contents = finish(suspects.drop("hash"))
     place = F.struct("doc_id", "start")
     firsts = finish(contents.groupBy("content").agg(F.min(place).alias("first")))
     later = lookup(contents, firsts, "content").where(place > F.col("first")).select("doc_id", "start", "end")
@@ -71,18 +69,15 @@ def _lines(text: bytes) -> list[bytes]:
     return text.split(b"\n") if text else []
 
 
-def _fingerprints(batches: Batches, mean_lines: int, context_lines: int, min_lines: int) -> Iterator[tuple]:
+def _chunks(
+    batches: Batches, mean_lines: int, context_lines: int, min_lines: int, with_content: bool = True
+) -> Iterator[tuple]:
     for doc_id, text in each_row(batches):
         lines = _lines(text)
         for start, end in chunk_lines(lines, mean_lines, context_lines):
             if sum(1 for line in lines[start:end] if line.strip()) >= min_lines:
-                yield doc_id, start, end, xxh3_64_intdigest(b"\n".join(lines[start:end])) - 2**63
-
-
-def _contents(batches: Batches) -> Iterator[tuple]:
-    for doc_id, text, chunks in each_row(batches):
-        lines = _lines(text)
-        yield from ((doc_id, start, end, b"\n".join(lines[start:end])) for start, end in chunks)
+                content = b"\n".join(lines[start:end])
+                yield doc_id, start, end, xxh3_64_intdigest(content) - 2**63, content if with_content else None
 
 
 def _cut(batches: Batches) -> Iterator[tuple]:
