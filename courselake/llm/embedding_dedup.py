@@ -50,15 +50,17 @@ def embedding_duplicate_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie between -1 and 1.")
-    vector = F.col("embedding").cast("array<double>")
-    label = F.col(within).cast("string") if within else F.lit("")
+    vector, label = F.col("embedding"), F.col(within).cast("string") if within else F.lit("")
     is_usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
-    scope = F.when(is_usable & F.col("vec_id").isNotNull(), F.concat(F.size(vector).cast("string"), F.lit(":"), label))
-    rows = embeddings.select(F.col("vec_id").cast("long"), scope.alias("scope"), vector.alias("vector"))
+    scope = F.concat(F.size(vector).cast("string"), F.lit(":"), label)
+    digest = F.struct(*(F.xxhash64(F.lit(half), scope, vector).alias(half) for half in ("high", "low")))
+    usable = embeddings.where(is_usable & F.col("vec_id").isNotNull() & label.isNotNull()).select(
+        F.col("vec_id").cast("long").alias("node"), scope.alias("scope"), vector.alias("vector"), digest.alias("digest")
+    )
 
-    usable = finish(rows.where("scope IS NOT NULL").dropDuplicates(["vec_id"]))
-    equal = usable.groupBy("scope", "vector")
-    distinct = finish(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    members = finish(usable.groupBy("node").agg(F.min("digest").alias("digest")))
+    originals = finish(members.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies")))
+    distinct = finish(usable.join(originals, ["node", "digest"]).dropDuplicates(["node", "digest"]).drop("digest"))
     blocks = _grid_blocks(distinct, _principal_axes(distinct, n_axes), epsilon(threshold), block_rows)
     pairs = _near_blocks(blocks, n_axes, epsilon(threshold))
     for side in ("a", "b"):
@@ -68,11 +70,12 @@ def embedding_duplicate_groups(
     found = finish(map_columns(pairs.select("a", "b", "a_rows", "b_rows"), compare, "node long, n long, root long"))
 
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
-    linked = distinct.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").join(roots, "node", "left")
-    outcomes = linked.selectExpr("scope", "vector", "copies - 1 + nvl(n, 0) AS n", "nvl(root, node) AS root")
-    by_id = lookup(usable, finish(outcomes), ["scope", "vector"]).select("vec_id", "n", "root")
+    degrees = found.groupBy("node").agg(F.sum("n").alias("n"))
+    linked = originals.join(degrees, "node", "left").join(roots, "node", "left")
+    outcomes = linked.selectExpr("digest", "copies - 1 + nvl(n, 0) AS n", "nvl(root, node) AS root")
+    by_id = lookup(members, finish(outcomes), "digest").selectExpr("node AS vec_id", "n", "root")
     return (
-        rows.select("vec_id")
+        embeddings.select(F.col("vec_id").cast("long"))
         .join(by_id, "vec_id", "left")
         .selectExpr("vec_id", "nvl(n, 0) AS n_links", "nvl(root, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -81,7 +84,7 @@ def embedding_duplicate_groups(
 
 def _unit_vectors(column: pa.ListArray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The vectors at length 1, and a matrix of their first ``width`` components, filled up with zeros."""
-    sizes, values = column.value_lengths().to_numpy(), column.flatten().to_numpy()
+    sizes, values = column.value_lengths().to_numpy(), column.flatten().to_numpy().astype(float)
     (rows, places), firsts = spread(sizes), np.cumsum(sizes) - sizes
     values = values / np.maximum.reduceat(np.abs(values), firsts)[rows]
     values /= np.sqrt(np.add.reduceat(values**2, firsts))[rows]
