@@ -19,7 +19,7 @@ from courselake.llm.minhash_dedup import drop_near_duplicates
 from courselake.llm.mixing import cycling_weights, mix_sources
 from courselake.llm.packing import pack_documents
 from courselake.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, default_tokenizer, read_documents
-from courselake.llm.tasks import finish
+from courselake.llm.steps import finish
 from courselake.session import build_session
 
 

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.llm.tasks import finish
+from courselake.llm.steps import finish
 from courselake.operators.frames import computed_once
 from courselake.operators.sizes import fits_broadcast
 

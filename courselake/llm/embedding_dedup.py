@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from courselake.llm.arrays import spread
 from courselake.llm.grid_join import Run, epsilon, similar_rows, unite
-from courselake.llm.tasks import Batches, each_row, finish, map_columns, map_rows
+from courselake.llm.steps import finish
+from courselake.llm.tasks import Batches, each_row, map_columns, map_rows
 from courselake.operators.graphs import connected_components
 from courselake.operators.joins import lookup
 from courselake.operators.numbering import number_as_stored

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm.bloom import BloomFilter, apply_verdicts
-from courselake.llm.tasks import finish
+from courselake.llm.steps import finish
 from courselake.operators.joins import HotKeys, lookup
 
 WHITE_SPACE = " \t\n\v\f\r"

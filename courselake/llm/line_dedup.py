@@ -13,7 +13,8 @@ from xxhash import xxh3_64_intdigest
 from courselake.llm.arrays import gaps_between, merge_spans
 from courselake.llm.bloom import BloomFilter
 from courselake.llm.passages import SPANS, with_spans
-from courselake.llm.tasks import Batches, each_row, finish, ids_and_texts, map_rows
+from courselake.llm.steps import finish
+from courselake.llm.tasks import Batches, each_row, ids_and_texts, map_rows
 from courselake.operators.joins import lookup
 
 # The rolling hash is a polynomial in BASE, modulo a Mersenne prime.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from courselake.llm.arrays import text_blocks
 from courselake.llm.bloom import apply_verdicts, narrowed
 from courselake.llm.minhash import band_buckets, rows_per_band, shingle_hashes, shingle_set, sketch
-from courselake.llm.tasks import Batches, each_row, finish, ids_and_texts, map_columns, map_rows
+from courselake.llm.steps import finish
+from courselake.llm.tasks import Batches, each_row, ids_and_texts, map_columns, map_rows
 from courselake.operators.graphs import connected_components
 from courselake.operators.joins import HotKeys, lookup
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm.bloom import narrowed
-from courselake.llm.tasks import finish
+from courselake.llm.steps import finish
 from courselake.operators.joins import lookup
 from courselake.operators.numbering import number_as_stored
 from courselake.operators.ordered import KeyOrder

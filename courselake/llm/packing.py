@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from courselake.llm.arrays import text_blocks
 from courselake.llm.packing_plan import Placement, plan_packing
-from courselake.llm.tasks import Batches, finish, ids_and_texts, map_rows
+from courselake.llm.steps import finish
+from courselake.llm.tasks import Batches, ids_and_texts, map_rows
 from courselake.llm.tokens import ID_TYPE, encoder_for
 
 BLOCK_BYTES = 2**22

@@ -26,7 +26,8 @@ from courselake.llm.arrays import (
     word_spans,
 )
 from courselake.llm.bloom import narrowed, with_findings
-from courselake.llm.tasks import Batches, finish, map_columns
+from courselake.llm.steps import finish
+from courselake.llm.tasks import Batches, map_columns
 from courselake.operators.joins import HotKeys, lookup
 
 # For a block and a width: the hash of the run of that many units from each unit on, and the first unit of each text.

@@ -21,7 +21,8 @@ from xxhash import xxh3_64_intdigest
 from courselake.llm.arrays import gaps_between, merge_spans
 from courselake.llm.automaton import Place, SuffixAutomaton
 from courselake.llm.passages import SPANS, suspect_passages, with_spans, with_their_texts, word_units
-from courselake.llm.tasks import Batches, each_row, finish, ids_and_texts, map_rows
+from courselake.llm.steps import finish
+from courselake.llm.tasks import Batches, each_row, ids_and_texts, map_rows
 
 PASSAGES_PER_SHARD = 250
 MAX_BROADCAST_BYTES = 64 * 2**20

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from courselake.llm.arrays import changes, gaps_between, merge_spans, spread
 from courselake.llm.multikey import sorted_ranks
 from courselake.llm.passages import SPANS, byte_units, suspect_passages, with_spans, with_their_texts
-from courselake.llm.tasks import Batches, each_row, finish, ids_and_texts, map_columns, map_rows
+from courselake.llm.steps import finish
+from courselake.llm.tasks import Batches, each_row, ids_and_texts, map_columns, map_rows
 from courselake.operators.sizes import shuffle_partitions
 
 PASSAGES_PER_BUCKET = 8_192

@@ -1,4 +1,4 @@
-"""Running Python on the executors, and finishing one step of a job before the next begins."""
+"""Running Python on the executors, over Arrow batches of bounded size."""
 
 from __future__ import annotations
 
@@ -16,13 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courselake.sources.files import Location
-from courselake.sources.scratch import materialize, new_folder
+from courselake.sources.scratch import new_folder
 
 Batches = Iterable[pa.RecordBatch]
 
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 4 * 2**20
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -36,17 +35,6 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes())
 
 
-def finish(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Write the rows to the shared folder and free the shuffle files that led to them, which nothing reads again."""
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows, compression=compression)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
-
-
 def map_columns(rows: DataFrame, work: Callable[[Batches], Iterable[Iterable]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields each batch as its columns, in the order of ``schema``."""
     _supply_library(rows.sparkSession)

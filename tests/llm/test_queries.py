@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from courselake.crosscheck import statement
 from courselake.llm import queries
-from courselake.llm.tasks import finish
+from courselake.llm.steps import finish
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, plan_of, rows_of
