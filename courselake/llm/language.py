@@ -35,6 +35,8 @@ MAX_WORD_LETTERS = 12
 SMOOTHING = 0.01
 # Any word may be a name or a loan, so it counts against a language by at most this ratio of likelihoods.
 MIN_WORD_ODDS = 1e-3
+# Characters this far apart keep a text's letter frequencies but none of its spelling.
+SCRAMBLING_STEP = 11
 MAX_ITERATIONS = 50
 CONVERGED = 2e-3
 BLOCK_BYTES = 2**17
@@ -45,8 +47,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities[slot, i]`` belongs to ``languages[i]``. One more column, the last, is even over all slots and
-    stands for languages that were not learned."""
+    """``log_probabilities[slot, i]`` belongs to ``languages[i]``. One more column, the last, stands for languages that
+    were not learned. Half of it is even over all slots, for other scripts. The other half is counted from scrambled
+    text, for other languages in a known script."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
@@ -73,8 +76,9 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     slots, columns, n = (column.to_numpy() for column in totals.columns)
 
     counts = np.zeros((2**SLOT_BITS, len(languages) + 1), np.float32)
-    counts[slots, columns], counts[:, -1] = n, 1
+    counts[slots, columns] = n
     shares = counts / np.maximum(counts.sum(axis=0), 1)
+    shares[:, -1] = (shares[:, -1] + 1 / len(counts)) / 2
     return LanguageModel(tuple(languages), np.log((1 - SMOOTHING) * shares + SMOOTHING / len(counts)))
 
 
@@ -82,8 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     """For every row: ``doc_id, lang_pred, score, mixture``, from its text alone and without a shuffle.
 
     ``mixture`` lists the selected languages by their share of the words. ``lang_pred`` is the first and ``score`` its
-    share. Words in a script that was not learned belong to none, so such a text gets the nearest language with a score
-    of 0. Each further language must raise the log-likelihood by ``penalty`` times the log of the number of words.
+    share. Words that random letters explain better belong to none, so a text of them gets the nearest language with a
+    score of 0. Each further language must raise the log-likelihood by ``penalty`` times the log of the number of words.
 
     A null text, a text without a letter, and any text under a model without languages give ``und`` and 0.
     """
@@ -147,10 +151,10 @@ def _letters() -> np.ndarray:
     return np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in characters), np.uint32)
 
 
-def _characters(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The block's letters, with zeros for all else and around each text, and where each text starts."""
+def _characters(block: TextBlock, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Every ``step``-th character, with zeros for all but letters and around each text, and where each text starts."""
     margin = " " * MAX_ORDER
-    texts = [margin + text.decode(errors="replace") + margin for text in block.texts]
+    texts = [margin + text.decode(errors="replace")[::step] + margin for text in block.texts]
     code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     return _letters().take(code_points), np.cumsum([0, *map(len, texts)])
 
@@ -164,16 +168,18 @@ def _ngram_slots(letters: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _count_ngrams(batches: Batches, languages: list[str]) -> Iterator[tuple]:
-    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(2**SLOT_BITS, np.int64))
+    counts: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(2**SLOT_BITS, np.int64))
     for block in text_blocks(batches, BLOCK_BYTES):
         letters, bounds = _characters(block)
-        labels = block.rows["lang"].to_pylist()
+        columns = list(map(languages.index, block.rows["lang"].to_pylist()))
         for slots in _ngram_slots(letters):
-            for language, own in zip(labels, np.split(slots.astype(np.intp), bounds[1:-1])):
-                np.add.at(counts[language], own, 1)
-    for language, by_slot in counts.items():
+            for column, own in zip(columns, np.split(slots.astype(np.intp), bounds[1:-1])):
+                np.add.at(counts[column], own, 1)
+        for slots in _ngram_slots(_characters(block, SCRAMBLING_STEP)[0]):
+            np.add.at(counts[len(languages)], slots.astype(np.intp), 1)
+    for column, by_slot in counts.items():
         seen = np.flatnonzero(by_slot[1:]) + 1
-        yield np.full(len(seen), languages.index(language)), seen, by_slot[seen]
+        yield np.full(len(seen), column), seen, by_slot[seen]
 
 
 def _word_scores(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:

@@ -59,6 +59,19 @@ def test_the_filter_keeps_mixtures_of_learned_languages_unchanged(spark, model,
     assert_same_rows(keep_identified(docs, model), docs.where("doc_id <= 5 OR doc_id IS NULL"))
 
 
+def test_the_filter_rejects_an_unlearned_language_in_a_learned_script(spark, model):
+    random = Random(3)
+    unlearned, ka = "hab ums irt bo ne sug ech ak".split(), LANGUAGES["ka"]
+    rows = [(n, f"{prose(random, n, unlearned)} {prose(random, 100 - n, ka)}") for n in (0, 20, 80, 100)]
+    assert_same_rows(keep_identified(documents(spark, rows), model).select("doc_id"), [(0,), (20,)])
+
+
+def test_the_model_does_not_depend_on_the_partitions(spark, small):
+    docs = read_documents(spark, small)
+    whole, divided = (train_language_model(rows) for rows in (docs, docs.repartition(7)))
+    assert np.array_equal(whole.log_probabilities, divided.log_probabilities)
+
+
 def test_a_higher_penalty_selects_fewer_languages():
     words = np.log([[0.9, 0.001, 0.01]] * 90 + [[0.001, 0.9, 0.01]] * 10)
     assert select_mixture(words, penalty=2) == pytest.approx({0: 0.9, 1: 0.1}, abs=0.01)
