@@ -56,21 +56,8 @@ def plan_mix(
     outcome depends on the rows and the seed alone. A null source is a source of its own. A document without words
     gets no copy. Repeated rows and rows without an id are documents like any other.
     """
-    sizes = finish(docs.select(*_identity()))
-    targets = _targets(sizes, weighting, share, max_copies)
-    rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(max_copies))).otherwise(0)
-    by_source = lookup(sizes.withColumn("key", F.struct("source")), targets, "key").drop("key")
-    rated = by_source.withColumns({"expected": rate.cast(COPIES), "draw": F.xxhash64(F.lit(seed), "doc_id")})
-
-    # Range partitions cut a large source into stretches, and only one total per stretch meets the others.
-    order = ["size", "draw", "doc_id"]
-    in_stretches = KeyOrder("source", order, chunk=F.spark_partition_id())
-    summed = in_stretches.running(rated.repartitionByRange("source", *order), reach=(F.sum, F.col("expected")))
-    offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9).cast(COPIES)
-    end = F.col("reach").cast("decimal(30,12)") + offset
-    copies = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")
-    taken = (copies * F.col("size")).alias("taken")
-    return summed.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source")
+    plan = _with_copies(docs, weighting, share, max_copies, seed)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 
 
 def mix_sources(
@@ -78,24 +65,36 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says.
 
-    Rows that the plan cannot tell apart, having the same id, or no id and the same source and size, are represented
-    by one of them.
+    Rows with the same id, source and text are represented by one of them, which gets the copies of all.
     """
-    plan = plan_mix(docs, weighting, share, max_copies, seed).where("copies > 0")
-    key = _row_key(F.col("doc_id"), F.col("source"), F.col("size"))
+    plan = _with_copies(docs, weighting, share, max_copies, seed).where("copies > 0")
+    key = F.struct("doc_id", "source", "text_hash").alias("key")
     chosen = finish(plan.groupBy(key).agg(F.sum("copies").alias("copies")))
-    rows = narrowed(docs.select(_row_key(*_identity()), F.struct("*").alias("row")), chosen, "key")
-    once = rows.join(chosen, "key").dropDuplicates(["key"])
+    rows = narrowed(docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row")), chosen, "key")
+    once = rows.dropDuplicates(["key"]).join(chosen, "key")
     return once.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _identity() -> tuple[Column, Column, Column]:
-    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0))
-    return F.col("doc_id").cast("long"), F.col("source").cast("string"), size.cast("long").alias("size")
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    return F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), text_hash
 
 
-def _row_key(doc_id: Column, source: Column, size: Column) -> Column:
-    return F.coalesce(doc_id.cast("string"), F.to_json(F.array(source, size.cast("string")))).alias("key")
+def _with_copies(docs: DataFrame, weighting: Weighting, share: float, max_copies: int, seed: int) -> DataFrame:
+    size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0))
+    sizes = finish(docs.select(*_identity(), size.cast("long").alias("size")))
+    targets = _targets(sizes, weighting, share, max_copies)
+    rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(max_copies))).otherwise(0)
+    by_source = lookup(sizes.withColumn("key", F.struct("source")), targets, "key").drop("key")
+    rated = by_source.withColumns({"expected": rate.cast(COPIES), "draw": F.xxhash64(F.lit(seed), "doc_id")})
+
+    # Range partitions cut a large source into stretches, and only one total per stretch meets the others.
+    order = ["size", "draw", "doc_id", "text_hash"]
+    in_stretches = KeyOrder("source", order, chunk=F.spark_partition_id())
+    summed = in_stretches.running(rated.repartitionByRange("source", *order), reach=(F.sum, F.col("expected")))
+    offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9).cast(COPIES)
+    end = F.col("reach").cast("decimal(30,12)") + offset
+    return summed.withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected"))).cast("long"))
 
 
 def _targets(sizes: DataFrame, weighting: Weighting, share: float, max_copies: int) -> DataFrame:
