@@ -65,14 +65,16 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says.
 
-    Rows with the same id, source and text are represented by one of them, which gets the copies of all.
+    Rows with the same id, source and text are represented by one of them, which gets the copies of all. Without such
+    rows no text is grouped, and none is shuffled while the plan is small enough to broadcast.
     """
-    plan = _with_copies(docs, weighting, share, max_copies, seed).where("copies > 0")
+    plan = _with_copies(docs, weighting, share, max_copies, seed)
     key = F.struct("doc_id", "source", "text_hash").alias("key")
-    chosen = finish(plan.groupBy(key).agg(F.sum("copies").alias("copies")))
+    totals = plan.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+    chosen = finish(totals.where("copies > 0"))
     rows = narrowed(docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row")), chosen, "key")
-    once = rows.dropDuplicates(["key"]).join(chosen, "key")
-    return once.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    once = rows if chosen.where("n_rows > 1").isEmpty() else rows.dropDuplicates(["key"])
+    return once.join(chosen, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _identity() -> tuple[Column, Column, Column]:
