@@ -19,7 +19,7 @@ from courselake.llm.steps import finish
 from courselake.llm.tasks import Batches, ids_and_texts, map_rows
 from courselake.llm.tokens import ID_TYPE, encoder_for
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 MAX_BROADCAST_ROWS = 1_000_000
 
 _PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary, task int, rank_in_task long"

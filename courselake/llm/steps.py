@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 
 from courselake.sources.scratch import materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all of them outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def finish(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and free the shuffle files that led to them, which nothing reads again."""
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in STEP_SETTINGS}
+    for name, value in STEP_SETTINGS.items():
+        conf.set(name, value)
     try:
         return materialize(rows, compression=compression)
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import filterfalse
 
@@ -14,8 +14,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+from courselake.llm.arrays import hash_spans
+
 ID_TYPE = np.dtype("<u4")
 MAX_CACHED_WORDS = 600_000
+CACHE_SLOTS = 2**21
 WORDS_PER_CALL = 500
 # A word that text hardly ever holds. It marks where one word's ids end when many words are encoded together.
 SEPARATOR = b"^"
@@ -27,6 +30,35 @@ WORDWISE_SPLITTERS = ("Whitespace", "BertPreTokenizer")
 _is_plain = re.compile(rb"[A-Za-z]+[.,]?").fullmatch
 
 
+class WordCache:
+    """Remembers what ``compute`` gave for each word, in Arrow arrays, which need far less memory than a dict.
+
+    A word's hash names a slot, and the slot the last word stored under it. A word that is not there is computed again.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]]):
+        self._compute = compute
+        self._forget()
+
+    def look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        if len(self._words) > MAX_CACHED_WORDS:
+            self._forget()
+        bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1]
+        slots = hash_spans(bytes(words.buffers()[2]) + b" ", bounds[:-1], bounds[1:]) % CACHE_SLOTS
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
+        values = self._compute(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._values = pa.concat_arrays([self._values, pa.array(values, pa.binary())])
+        pa.default_memory_pool().release_unused()
+        return self._values.take(places)
+
+    def _forget(self) -> None:
+        self._words, self._values = pa.array([b""]), pa.array(self._compute([b""]), pa.binary())
+        self._places = np.zeros(CACHE_SLOTS, np.int32)
+
+
 class Encoder:
     """Turns UTF-8 texts into little-endian 32-bit ids, without special tokens.
 
@@ -42,38 +74,38 @@ class Encoder:
         self._model.pre_tokenizer = CharDelimiterSplit(" ")
         self.is_wordwise = _is_wordwise(settings)
         self._lowers = {"type": "Lowercase"} in _steps(settings["normalizer"], "normalizers")
-        self._known: dict[bytes, bytes] = {}
+        self._cache = WordCache(self._word_ids)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self.is_wordwise:
             return [self._any_ids(text).tobytes() for text in texts]
         split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = split.values.view(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        new = list(filterfalse(self._known.__contains__, distinct))
-        self._learn(list(filter(_is_plain, new)), self._plain_ids)
-        self._learn(list(filterfalse(self._known.__contains__, new)), self._any_ids)
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(words.indices)
+        ids = self._cache.look_up(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        ids = dict(_each_word(list(filter(_is_plain, words)), self._plain_ids))
+        ids.update(_each_word(list(filterfalse(ids.__contains__, words)), self._any_ids))
+        return list(map(ids.__getitem__, words))
+
     def _any_ids(self, text: bytes) -> np.ndarray:
         return _ids(self._tokenizer, text)
 
     def _plain_ids(self, text: bytes) -> np.ndarray:
         return _ids(self._model, (text.lower() if self._lowers else text).replace(b".", b" .").replace(b",", b" ,"))
 
-    def _learn(self, new: list[bytes], encode: Callable[[bytes], np.ndarray]) -> None:
-        mark, width = encode(SEPARATOR), ID_TYPE.itemsize
-        for first in range(0, len(new), WORDS_PER_CALL):
-            words = new[first : first + WORDS_PER_CALL]
-            ids = encode((b" %s " % SEPARATOR).join([*words, b""]))
-            data, ends = ids.tobytes(), (np.flatnonzero(ids == mark) * width).tolist() if len(mark) == 1 else []
-            if len(ends) == len(words):
-                self._known.update(zip(words, [data[last + width : end] for last, end in zip([-width, *ends], ends)]))
-            else:
-                self._known.update((word, encode(word).tobytes()) for word in words)
+
+def _each_word(new: list[bytes], encode: Callable[[bytes], np.ndarray]) -> Iterator[tuple[bytes, bytes]]:
+    mark, width = encode(SEPARATOR), ID_TYPE.itemsize
+    for first in range(0, len(new), WORDS_PER_CALL):
+        words = new[first : first + WORDS_PER_CALL]
+        ids = encode((b" %s " % SEPARATOR).join([*words, b""]))
+        data, ends = ids.tobytes(), (np.flatnonzero(ids == mark) * width).tolist() if len(mark) == 1 else []
+        if len(ends) == len(words):
+            yield from zip(words, [data[last + width : end] for last, end in zip([-width, *ends], ends)])
+        else:
+            yield from ((word, encode(word).tobytes()) for word in words)
 
 
 @lru_cache(maxsize=1)

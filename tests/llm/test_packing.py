@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from courselake.llm import packing
 from courselake.llm.packing import assemble_sequences, pack_documents
 from courselake.llm.packing_plan import exact_fills, non_negative_least_squares, plan_packing
 from courselake.llm.queries import default_tokenizer
-from courselake.llm.tokens import ID_TYPE, Encoder
+from courselake.llm.tokens import ID_TYPE, Encoder, WordCache
 from tests.llm.corpus import documents, prose, repetitive_rows
 from tests.support import rows_of
 
@@ -37,6 +38,16 @@ def test_remembering_words_does_not_change_the_ids(both_encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize(("n_slots", "max_words"), [(1, 1000), (7, 10), (2**21, 1000)])
+def test_the_word_cache_is_right_when_slots_collide_and_when_it_is_full(monkeypatch, n_slots, max_words):
+    monkeypatch.setattr("courselake.llm.tokens.CACHE_SLOTS", n_slots)
+    monkeypatch.setattr("courselake.llm.tokens.MAX_CACHED_WORDS", max_words)
+    cache = WordCache(lambda words: [word[::-1] for word in words])
+    for first in (0, 40, 20, 0, 60):
+        words = [b"", *(b"word %d" % i for i in range(first, 60))]
+        assert cache.look_up(pa.array([b"unused", *words])[1:]).to_pylist() == [word[::-1] for word in words]
+
+
 def test_exact_fills():
     assert sorted(exact_fills(6)) == [(2, 2, 2), (3, 2, 1), (3, 3), (4, 1, 1), (4, 2), (5, 1), (6,)]
 
