@@ -21,6 +21,10 @@ MIN_HOT_ROWS = 5_000
 HOT_PARTITION_SHARE = 0.5
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 8
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 2**21
+# Beyond this many keys nearly every bit of the filter is set, and probing it would be wasted work.
+MAX_FILTER_KEYS = 32 * MAX_FILTER_WORDS
 
 
 class HotKeys:
@@ -97,3 +101,22 @@ def relevant_to(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     if fits_broadcast(table) or not fits_broadcast(rows):
         return table
     return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
+
+
+def pick_out(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of a large ``table`` with a written one, ``wanted``, that matches few of its rows.
+
+    If ``wanted`` fails the size check, a Bloom filter of its keys keeps most of ``table`` out of the shuffle. A key
+    sets two bits in one of at most ``MAX_FILTER_WORDS`` words, and the exact join always follows. The keys must have
+    the same types on both sides.
+    """
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), list(keys))
+    if (n_keys := wanted.count()) <= MAX_FILTER_KEYS:
+        hashed = f"xxhash64({', '.join(keys)})"
+        word = F.expr(f"shiftrightunsigned({hashed}, 12)") % min(n_keys // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+        bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
+        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        table = table.join(F.broadcast(words), passes, "left_semi")
+    return table.join(wanted, list(keys))

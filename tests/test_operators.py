@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courselake.operators import joins, overlap
 from courselake.operators.frames import empty_frame, first_per_key, last_per_key, side_by_side
 from courselake.operators.graphs import connected_components, page_rank
-from courselake.operators.joins import HotKeys, lookup, relevant_to
+from courselake.operators.joins import HotKeys, lookup, pick_out, relevant_to
 from courselake.operators.numbering import number_as_stored, number_by_hash, number_in_order
 from courselake.operators.ordered import KeyOrder
 from courselake.operators.overlap import Overlaps
@@ -63,6 +63,19 @@ def test_a_large_table_is_cut_down_for_small_rows_only(spark):
     assert relevant_to(many, many, ["id"]) is many
 
 
+@pytest.mark.parametrize(("max_words", "max_shuffled"), [(joins.MAX_FILTER_WORDS, 10_000), (1, 210_000)])
+def test_keys_too_many_to_broadcast_still_keep_the_table_out_of_the_shuffle(
+    spark, as_if_large, monkeypatch, max_words, max_shuffled
+):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
+    table = spark.range(200_000).selectExpr("id", "nullif(string(id % 7), '0') AS kind")
+    wanted = materialize(spark.range(-400, 200_000, 200).selectExpr("id", "nullif(string(id % 7), '0') AS kind"))
+    with records_moved(spark) as moved:
+        found = rows_of(pick_out(table, wanted, ["id", "kind"]))
+    assert_same_rows(found, [(i, str(i % 7)) for i in range(0, 200_000, 200) if i % 7])
+    assert moved["written"] < max_shuffled
+
+
 def test_the_list_of_hot_keys_is_bounded_and_has_the_hottest(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
     rows = spark.createDataFrame([(key,) for key in range(10) for _ in range(key)], "key int")
