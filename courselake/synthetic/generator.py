@@ -18,6 +18,7 @@ from courselake.operators.joins import HotKeys, lookup
 from courselake.operators.numbering import highest_id, number_by_hash
 from courselake.plans.curriculum import course_lengths, course_lessons, teaching_order, with_position
 from courselake.schema import ACTIVE, CANCELLED, COMPLETED, CURSOS, LESSON_KINDS, LEVELS, MATRICULAS
+from courselake.sources.scratch import materialize
 from courselake.synthetic import wording
 from courselake.synthetic.sampling import IdPool, distinct_positions, with_distinct_pair
 
@@ -170,7 +171,7 @@ class Generator:
         The lessons are drawn as positions, so an enrollment is never joined with its whole course. Instead of an id,
         each row has ``pick``, its number from 0 within the enrollment.
         """
-        lessons = course_lessons(modulos, aulas)
+        lessons = materialize(course_lessons(modulos, aulas))
         numbered = with_position(lessons, teaching_order(lessons))
         enrollments = keyed(matriculas, "matricula_id", "curso_id", "data_matricula", "status")
         hot = HotKeys(enrollments, "curso_id")
