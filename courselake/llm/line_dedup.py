@@ -21,19 +21,27 @@ from courselake.operators.joins import lookup
 BASE, MODULUS = 1_000_003, 2**61 - 1
 
 
-def chunk_lines(lines: Sequence[bytes], mean_lines: int, context_lines: int) -> Iterator[tuple[int, int]]:
+def chunk_lines(
+    lines: Sequence[bytes], mean_lines: int, context_lines: int, min_lines: int = 1
+) -> Iterator[tuple[int, int]]:
     """The chunks of a document, as half-open line numbers.
 
     A chunk ends where the rolling hash of the last ``context_lines`` line hashes is divisible by ``mean_lines``. That
-    depends on those lines alone, so inserting a line moves no boundary further away.
+    depends on those lines alone, so the boundaries soon fall back into step after an inserted line.
+
+    A boundary is passed over unless both the chunk and the rest of the document have ``min_lines`` lines that are not
+    blank. So a chunk has fewer only if it is the whole document.
     """
     hashes, oldest = [xxh3_64_intdigest(line) for line in lines], pow(BASE, context_lines, MODULUS)
-    start = rolling = 0
-    for end, (entering, leaving) in enumerate(zip(hashes, [0] * context_lines + hashes), start=1):
+    has_text = [bool(line.strip()) for line in lines]
+    start = rolling = held = 0
+    left = sum(has_text)
+    for end, (entering, leaving, counts) in enumerate(zip(hashes, [0] * context_lines + hashes, has_text), start=1):
         rolling = (rolling * BASE + entering - leaving * oldest) % MODULUS
-        if rolling % mean_lines == 0 or end == len(lines):
+        held, left = held + counts, left - counts
+        if (rolling % mean_lines == 0 and min(held, left) >= min_lines) or end == len(lines):
             yield start, end
-            start = end
+            start, held = end, 0
 
 
 def remove_repeated_chunks(
@@ -75,8 +83,8 @@ def _chunks(
 ) -> Iterator[tuple]:
     for doc_id, text in each_row(batches):
         lines = _lines(text)
-        for start, end in chunk_lines(lines, mean_lines, context_lines):
-            if sum(1 for line in lines[start:end] if line.strip()) >= min_lines:
+        if sum(1 for line in lines if line.strip()) >= min_lines:
+            for start, end in chunk_lines(lines, mean_lines, context_lines, min_lines):
                 content = b"\n".join(lines[start:end])
                 yield doc_id, start, end, xxh3_64_intdigest(content) - 2**63, content if with_content else None
 

@@ -89,6 +89,17 @@ def test_chunk_boundaries_stay_put_when_lines_are_inserted_before_them():
     assert [end for end in shifted if end >= 2] == [end for _, end in chunks if end >= 2]
 
 
+def test_a_later_copy_of_a_document_loses_every_line(spark):
+    random = Random(7)
+    texts = [gap.join(prose(random, 6) for _ in range(n)) for n in range(2, 20) for gap in ("\n", "\n\n", "\n \n")]
+    texts += [f"\n{prose(random, 6)}\n{prose(random, 6)}" + "\n" * n for n in range(6)]
+    result = {row[0]: row for row in rows_of(remove_repeated_chunks(documents(spark, enumerate(texts * 2))))}
+    for doc_id, text in enumerate(texts):
+        original, copy = result[doc_id], result[doc_id + len(texts)]
+        assert (original[2], original[5]) == (0, text)
+        assert (copy[2], copy[5]) == (text.count("\n") + 1, "")
+
+
 def test_repeated_chunks_go_and_their_first_occurrence_stays(spark, either_path):
     random = Random(6)
 
@@ -101,7 +112,7 @@ def test_repeated_chunks_go_and_their_first_occurrence_stays(spark, either_path)
     seen, removed = set(), {}
     for doc_id, text in brute_force.distinct_documents(rows):
         own = text.encode().split(b"\n")
-        for start, end in chunk_lines(own, 3, 2):
+        for start, end in chunk_lines(own, 3, 2, 2):
             if tuple(own[start:end]) in seen and sum(bool(line.strip()) for line in own[start:end]) > 1:
                 removed.setdefault(doc_id, []).append(range(start, end))
             seen.add(tuple(own[start:end]))
