@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from hashlib import sha256
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -17,20 +18,25 @@ from courselake.llm.steps import finish
 from courselake.llm.tasks import Batches, each_row, ids_and_texts, map_rows
 from courselake.operators.joins import lookup
 
+# Half-open line numbers.
+Spans = Sequence[tuple[int, int]]
+# The start and end of some lines, and the bytes by which they are compared.
+Pieces = Iterator[tuple[int, int, bytes]]
+
 # The rolling hash is a polynomial in BASE, modulo a Mersenne prime.
 BASE, MODULUS = 1_000_003, 2**61 - 1
 
 
 def chunk_lines(
-    lines: Sequence[bytes], mean_lines: int, context_lines: int, min_lines: int = 1
+    lines: Sequence[bytes], mean_lines: int, context_lines: int, min_lines: int = 1, max_lines: int | None = None
 ) -> Iterator[tuple[int, int]]:
     """The chunks of a document, as half-open line numbers.
 
     A chunk ends where the rolling hash of the last ``context_lines`` line hashes is divisible by ``mean_lines``. That
     depends on those lines alone, so the boundaries soon fall back into step after an inserted line.
 
-    A boundary is passed over unless both the chunk and the rest of the document have ``min_lines`` lines that are not
-    blank. So a chunk has fewer only if it is the whole document.
+    A chunk also ends once it has ``max_lines`` lines. Either boundary is passed over unless both the chunk and the rest
+    of the document have ``min_lines`` lines that are not blank. So a chunk has fewer only if it is the whole document.
     """
     hashes, oldest = [xxh3_64_intdigest(line) for line in lines], pow(BASE, context_lines, MODULUS)
     has_text = [bool(line.strip()) for line in lines]
@@ -39,58 +45,111 @@ def chunk_lines(
     for end, (entering, leaving, counts) in enumerate(zip(hashes, [0] * context_lines + hashes, has_text), start=1):
         rolling = (rolling * BASE + entering - leaving * oldest) % MODULUS
         held, left = held + counts, left - counts
-        if (rolling % mean_lines == 0 and min(held, left) >= min_lines) or end == len(lines):
+        is_due = rolling % mean_lines == 0 or (max_lines is not None and end - start >= max_lines)
+        if (is_due and min(held, left) >= min_lines) or end == len(lines):
             yield start, end
             start, held = end, 0
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, mean_lines: int = 3, context_lines: int = 2, min_lines: int = 2
+    docs: DataFrame, mean_lines: int = 3, context_lines: int = 2, min_lines: int = 2, max_lines: int = 12
 ) -> DataFrame:
     """For every row: ``doc_id, n_lines, n_removed, n_chunks_removed, spans, text``.
 
-    Texts are split at line feeds and chunked by ``chunk_lines``. A chunk with at least ``min_lines`` lines that are not
-    blank goes if the same bytes form an earlier chunk: in a document with a lower id, or earlier in the same one.
-    ``spans`` are the removed runs, as half-open line numbers, and ``text`` is the other lines.
+    Texts are split at line feeds. Every block of consecutive lines, of which at least ``min_lines`` are not blank, goes
+    if the same block starts earlier: in a document with a lower id, or earlier in the same one. ``spans`` are the
+    removed runs, as half-open line numbers, and ``text`` is the other lines. ``n_chunks_removed`` counts the chunks
+    that went wholly or in part.
 
     A null or empty text has no lines. A row without an id loses nothing. A repeated row is not earlier than itself.
 
-    Only hashes are shuffled for the whole corpus. A second scan keeps the bytes of the chunks whose hash passes a
-    filter of the repeated ones, and those are compared.
+    The chunks of ``chunk_lines`` are compared first, which settles long copies. The rest is compared in windows that
+    advance line by line. Those extend each match both ways, and find the blocks that hold no whole chunk. So the lines
+    that go do not depend on where the boundaries fall.
     """
+    if min_lines < 1:
+        raise ValueError("A block needs at least one line that is not blank.")
     texts = ids_and_texts(docs)
-    named, schema = texts.where("doc_id IS NOT NULL"), "doc_id long, start int, end int, hash long, content binary"
-    chunk = partial(_chunks, mean_lines=mean_lines, context_lines=context_lines, min_lines=min_lines)
-    hashes = map_rows(named, partial(chunk, with_content=False), schema)
+    named = texts.where("doc_id IS NOT NULL")
+    chunker = partial(
+        chunk_lines, mean_lines=mean_lines, context_lines=context_lines, min_lines=min_lines, max_lines=max_lines
+    )
+    chunks = finish(_later_copies(named, partial(_chunks, chunker=chunker, min_lines=min_lines)))
+    windows = _later_copies(with_spans(named, chunks), partial(_windows, min_lines=min_lines))
+
+    schema = f"doc_id long, n_lines long, n_removed long, n_chunks_removed long, spans {SPANS}, text binary"
+    cleaned = map_rows(with_spans(texts, chunks.unionByName(windows)), partial(_cut, chunker=chunker), schema)
+    return cleaned.withColumn("text", F.col("text").cast("string"))
+
+
+def _later_copies(texts: DataFrame, pieces: Callable[..., Pieces]) -> DataFrame:
+    """``doc_id, start, end`` of the pieces that equal an earlier one.
+
+    ``pieces`` is given the lines of a text, and any columns that follow it.
+
+    Only hashes are shuffled for the whole corpus. A second scan keeps the bytes of the pieces whose hash passes a
+    filter of the repeated ones, and those are compared.
+    """
+    hashed, schema = partial(_hashed, pieces=pieces), "doc_id long, start int, end int, hash long, content binary"
+    hashes = map_rows(texts, partial(hashed, with_content=False), schema)
     repeated = finish(hashes.groupBy("hash").count().where("count > 1"))
-    suspects, _ = BloomFilter.of_keys(repeated, "hash", repeated.count()).split(map_rows(named, chunk, schema))
+    suspects, _ = BloomFilter.of_keys(repeated, "hash", repeated.count()).split(map_rows(texts, hashed, schema))
 
     contents = finish(suspects.drop("hash"))
     place = F.struct("doc_id", "start")
     firsts = finish(contents.groupBy("content").agg(F.min(place).alias("first")))
-    later = lookup(contents, firsts, "content").where(place > F.col("first")).select("doc_id", "start", "end")
-
-    schema = f"doc_id long, n_lines long, n_removed long, n_chunks_removed long, spans {SPANS}, text binary"
-    return map_rows(with_spans(texts, later), _cut, schema).withColumn("text", F.col("text").cast("string"))
+    return lookup(contents, firsts, "content").where(place > F.col("first")).select("doc_id", "start", "end")
 
 
 def _lines(text: bytes) -> list[bytes]:
     return text.split(b"\n") if text else []
 
 
-def _chunks(
-    batches: Batches, mean_lines: int, context_lines: int, min_lines: int, with_content: bool = True
-) -> Iterator[tuple]:
-    for doc_id, text in each_row(batches):
-        lines = _lines(text)
-        if sum(1 for line in lines if line.strip()) >= min_lines:
-            for start, end in chunk_lines(lines, mean_lines, context_lines, min_lines):
-                content = b"\n".join(lines[start:end])
-                yield doc_id, start, end, xxh3_64_intdigest(content) - 2**63, content if with_content else None
+def _hashed(batches: Batches, pieces: Callable[..., Pieces], with_content: bool = True) -> Iterator[tuple]:
+    for doc_id, text, *more in each_row(batches):
+        for start, end, content in pieces(_lines(text), *more):
+            yield doc_id, start, end, xxh3_64_intdigest(content) - 2**63, content if with_content else None
+
+
+def _chunks(lines: list[bytes], chunker: Callable, min_lines: int) -> Pieces:
+    if sum(1 for line in lines if line.strip()) >= min_lines:
+        for start, end in chunker(lines):
+            yield start, end, b"\n".join(lines[start:end])
+
+
+def _windows(lines: list[bytes], copied_chunks: Spans, min_lines: int) -> Pieces:
+    """Each shortest block with ``min_lines`` lines that are not blank, and the blank lines on either side of it.
+
+    A window inside one copied chunk is left out: it goes anyway, and cannot be a first occurrence.
+    """
+    chunk_ends = {i: end for start, end in copied_chunks for i in range(start, end)}
+    marks = [-1, *(i for i, line in enumerate(lines) if line.strip()), len(lines)]
+    for before, first, last, after in zip(marks, marks[1:], marks[min_lines:], marks[min_lines + 1 :]):
+        window = b"\n".join(lines[first : last + 1])
+        if last >= chunk_ends.get(first, 0):
+            yield first, last + 1, window
+        if before + 1 < first:
+            yield from _margin(lines, range(first - 1, before, -1), b"<" + window)
+        if last + 1 < after:
+            yield from _margin(lines, range(last + 1, after), b">" + window)
+
+
+def _margin(lines: list[bytes], outwards: range, window: bytes) -> Pieces:
+    """Blank lines beside a window, each compared by all that lies from the window up to itself.
+
+    A digest stands for those bytes, which would grow with the square of the margin. No window starts with a line feed,
+    so none equals such a piece.
+    """
+    digest = sha256(window)
+    for i in outwards:
+        digest.update(b"\n" + lines[i])
+        yield i, i + 1, b"\n" + digest.digest()
 
 
-def _cut(batches: Batches) -> Iterator[tuple]:
-    for doc_id, text, chunks in each_row(batches):
-        lines, runs = _lines(text), merge_spans(chunks)
+def _cut(batches: Batches, chunker: Callable) -> Iterator[tuple]:
+    for doc_id, text, spans in each_row(batches):
+        lines, runs = _lines(text), merge_spans(spans)
         kept = list(chain.from_iterable(lines[gap] for gap in gaps_between(runs, len(lines))))
-        yield doc_id, len(lines), len(lines) - len(kept), len(set(chunks)), runs, b"\n".join(kept)
+        gone = {i for run in runs for i in range(*run)}
+        n_chunks = sum(not gone.isdisjoint(range(*chunk)) for chunk in chunker(lines)) if gone else 0
+        yield doc_id, len(lines), len(lines) - len(kept), n_chunks, runs, b"\n".join(kept)

@@ -58,6 +58,21 @@ def without_repeated_bytes(rows, window):
         yield doc_id, len(data), int(removed.sum()), runs(np.flatnonzero(removed).tolist()), kept
 
 
+def without_repeated_lines(rows, min_lines):
+    seen, removed = set(), defaultdict(set)
+    for doc_id, text in distinct_documents(rows):
+        lines = text.encode().split(b"\n")
+        for start, end in combinations(range(len(lines) + 1), 2):
+            block = tuple(lines[start:end])
+            if block in seen and sum(bool(line.strip()) for line in block) >= min_lines:
+                removed[doc_id].update(range(start, end))
+            seen.add(block)
+    for doc_id, text in rows:
+        lines = text.split("\n") if text else []
+        kept = "\n".join(line for i, line in enumerate(lines) if i not in removed[doc_id])
+        yield doc_id, len(lines), len(removed[doc_id]), runs(removed[doc_id]), kept
+
+
 def near_duplicate_groups(rows, width, percent):
     def shingles(text):
         words = WORD.findall(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))

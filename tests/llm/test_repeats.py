@@ -89,6 +89,11 @@ def test_chunk_boundaries_stay_put_when_lines_are_inserted_before_them():
     assert [end for end in shifted if end >= 2] == [end for _, end in chunks if end >= 2]
 
 
+def test_a_run_of_one_line_is_cut_into_chunks_of_bounded_length():
+    lengths = {end - start for n in range(20) for start, end in chunk_lines([b"%d" % n] * 97, 3, 2, 2, 12)}
+    assert (min(lengths), max(lengths)) == (2, 13)
+
+
 def test_a_later_copy_of_a_document_loses_every_line(spark):
     random = Random(7)
     texts = [gap.join(prose(random, 6) for _ in range(n)) for n in range(2, 20) for gap in ("\n", "\n\n", "\n \n")]
@@ -109,23 +114,39 @@ def test_repeated_chunks_go_and_their_first_occurrence_stays(spark, either_path)
     block, rows = lines(40), repetitive_rows(seed=6)
     rows += [(100 + i, "\n".join([*lines(i), *block, *lines(3), "a lone common line", *lines(2)])) for i in range(9)]
     rows += [(200, "\n" * 50), (201, "\n" * 50), (202, "\r\n".join(lines(25) * 2)), (None, "\n".join(block))]
-    seen, removed = set(), {}
-    for doc_id, text in brute_force.distinct_documents(rows):
-        own = text.encode().split(b"\n")
-        for start, end in chunk_lines(own, 3, 2, 2):
-            if tuple(own[start:end]) in seen and sum(bool(line.strip()) for line in own[start:end]) > 1:
-                removed.setdefault(doc_id, []).append(range(start, end))
-            seen.add(tuple(own[start:end]))
-
     expected = []
-    for doc_id, text in rows:
-        own, gone = text.split("\n") if text else [], {i for chunk in removed.get(doc_id, ()) for i in chunk}
-        kept = "\n".join(line for i, line in enumerate(own) if i not in gone)
-        expected.append((doc_id, len(own), len(gone), len(removed.get(doc_id, ())), brute_force.runs(gone), kept))
+    for (_, text), (*counts, spans, kept) in zip(rows, brute_force.without_repeated_lines(rows, 2)):
+        gone = {i for span in spans for i in range(span["start"], span["end"])}
+        chunks = chunk_lines((text or "").encode().split(b"\n"), 3, 2, 2, 12)
+        expected.append((*counts, sum(not gone.isdisjoint(range(*chunk)) for chunk in chunks), spans, kept))
     result = rows_of(remove_repeated_chunks(documents(spark, rows)))
     assert sorted(result, key=repr) == sorted(expected, key=repr)
     lost = {row[0]: row[2] for row in result}
-    assert lost[100] == lost[201] == 0 and all(20 <= lost[100 + i] <= 40 for i in range(1, 9)) and lost[202] > 0
+    assert lost[100] == lost[201] == 0 and all(lost[100 + i] == 40 for i in range(1, 9))
+    # The very last line has no carriage return, so it differs from its counterpart.
+    assert lost[202] == 24
+
+
+def test_short_blocks_and_runs_of_one_line_go_wherever_the_boundaries_fall(spark):
+    random = Random(8)
+
+    def lines(n):
+        return [prose(random, 6) for _ in range(n)]
+
+    blocks = [lines(n) for n in range(2, 6)]
+    inserts = [*blocks * 10, *(lines(1) * 30 for _ in range(10))]
+    rows = [(i, "\n".join([*lines(i % 5), *insert, *lines(i % 3)])) for i, insert in enumerate(inserts)]
+    result = sorted(rows_of(remove_repeated_chunks(documents(spark, rows)).drop("n_chunks_removed")))
+    assert [row[2] for row in result] == [0] * 4 + [2, 3, 4, 5] * 9 + [29] * 10
+    assert result == list(brute_force.without_repeated_lines(rows, 2))
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_blank_lines_go_only_as_part_of_a_repeated_block(spark, min_lines):
+    random, choices = Random(9), [*"abcdefgh", "", "", "", " ", "\r"]
+    rows = [(i, "\n".join(random.choices(choices, k=random.randint(1, 30)))) for i in range(300)]
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines=min_lines).drop("n_chunks_removed")
+    assert_equal_rows(cleaned, brute_force.without_repeated_lines(rows, min_lines))
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_spans, remove_repeated_bytes, remove_repeated_chunks])
