@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courselake import defaults
 from courselake.operators.frames import keyed, union_all
 from courselake.operators.joins import HotKeys, lookup
+from courselake.operators.task_sizes import tasks_sized_for
 from courselake.quality.deliveries import stored_keys
 from courselake.quality.rules import (
     FOREIGN_KEY,
@@ -35,7 +36,9 @@ def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         found = lookup(children, keyed(t[key.parent], "missing_id"), "missing_id", "left_anti")
         return found.selectExpr(f"'{name}' AS table_name", "row_id", f"'{key.column}' AS column_name", "missing_id")
 
-    return union_all(orphans(name, key) for name, table in STORED.items() for key in table.foreign_keys)
+    with tasks_sized_for(t[name] for name in STORED):
+        found = union_all(orphans(name, key) for name, table in STORED.items() for key in table.foreign_keys)
+        return materialize(found)
 
 
 def audit_review_course(spark: SparkSession, source: Source) -> DataFrame:
