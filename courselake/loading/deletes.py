@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from courselake.concurrency import run_together
 from courselake.operators.frames import empty_frame, keyed, union_all
 from courselake.operators.joins import lookup
 from courselake.operators.sizes import broadcast_if_small
+from courselake.operators.task_sizes import tasks_sized_for
 from courselake.schema import CANCELLED, CASCADE, RESTRICT, STORED, children_of
 from courselake.sources.ranges import with_rows_replaced
 from courselake.sources.scratch import materialize
@@ -54,8 +55,9 @@ def delete_rows(t: Tables, name: str, rows: DataFrame, warehouse: Warehouse) ->
     deleted = {name: requested}
     for parent in STORED:
         for child, key in children_of(parent, CASCADE) if parent in deleted else ():
-            doomed = lookup(t[child.name], keyed(deleted[parent], key.column, "root_id"), key.column)
-            deleted[child.name] = materialize(doomed.select("id", "root_id"))
+            with tasks_sized_for([t[child.name]]):
+                doomed = lookup(t[child.name], keyed(deleted[parent], key.column, "root_id"), key.column)
+                deleted[child.name] = materialize(doomed.select("id", "root_id"))
 
     def remaining(table: str) -> Stored:
         return with_rows_replaced(warehouse, STORED[table], deleted[table])
@@ -86,6 +88,12 @@ def delete_named_rows(
         raise ValueError(f"Each request needs a number and exactly one of the tables {list(STORED)}.")
 
     warehouse = working_copy(open_tables(spark, source), STORED, target, "delete_named_rows")
+    with tasks_sized_for(warehouse.read(name) for name in STORED):
+        return materialize(_run_requests(warehouse, requests, steps))
+
+
+def _run_requests(warehouse: Warehouse, requests: DataFrame, steps: Iterable[tuple[int, str]]) -> DataFrame:
+    spark = warehouse.spark
     effects = [empty_frame(spark, f"{REQUESTS}, effect string")]
     for number, name in steps:
         t, named = open_tables(spark, warehouse), requests.where(F.col("request") == number)
