@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.frames import keyed, last_per_key
-from courselake.operators.joins import HotKeys, lookup, relevant_to
+from courselake.operators.joins import HotKeys, lookup, pick_out, relevant_to
 from courselake.operators.numbering import highest_id, number_as_stored
 from courselake.operators.sizes import broadcast_if_small
 from courselake.plans.changes import is_delete, latest_changes
@@ -95,7 +95,7 @@ def upsert_submissions(t: Tables, warehouse: Warehouse, enrollments: DataFrame,
     if APPLIED_SUBMISSIONS in warehouse and not inbox.receipts and fresh.isEmpty() and rejected.isEmpty():
         return
 
-    ids = relevant_to(fresh, stored.progresso_aulas, _PAIR).select(*_PAIR, "id")
+    ids = pick_out(stored.progresso_aulas.select(*_PAIR, "id"), fresh.select(_PAIR), _PAIR)
     changes = materialize(fresh.join(ids, _PAIR, "left"))
     last_used_id = max(last_used_id, highest_id(stored.progresso_aulas))
     inserted = number_as_stored(materialize(changes.where("id IS NULL")), "id", last_used_id)

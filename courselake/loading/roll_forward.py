@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from courselake import defaults
 from courselake.analytics.summaries import scorecard_of
+from courselake.concurrency import run_together
 from courselake.loading.checked_changes import apply_changes
 from courselake.loading.deliveries import load_whole_deliveries
 from courselake.loading.merges import upsert_submissions
 from courselake.operators.frames import keyed, union_all
 from courselake.operators.numbering import highest_id
+from courselake.operators.task_sizes import tasks_sized_for
 from courselake.reports.export import FORMATS, publish_reports, standard_reports
-from courselake.schema import STORED
+from courselake.schema import STORED, TABLES
+from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables, working_copy
 
 ROW_COUNTS, SCORECARD = "roll_forward_counts", "course_scorecard"
@@ -45,7 +48,7 @@ def roll_forward_export(
     t = open_tables(spark, source)
     warehouse = working_copy(t, STORED, target, "roll_forward")
     before, earlier = t.updated_by(warehouse), dict(warehouse.tables)
-    with warehouse.one_commit():
+    with tasks_sized_for(before[name] for name in TABLES), warehouse.one_commit():
         load_whole_deliveries(t, warehouse, as_of)
         last_used_id = highest_id(warehouse.read("progresso_aulas"))
         apply_changes(t, warehouse)
@@ -60,13 +63,31 @@ def roll_forward_export(
 def _row_counts(before: Tables, after: Tables) -> DataFrame:
     def counts(name: str) -> DataFrame:
         old, new = before[name].selectExpr("id", "1 AS old"), after[name].selectExpr("id", "1 AS new")
-        is_unchanged = before.contents[name] == after.contents[name]
-        return (old.withColumn("new", F.lit(1)) if is_unchanged else old.join(new, "id", "full")).agg(
-            F.lit(name).alias("table_name"),
-            F.count("old").alias("rows_before"),
-            F.count_if(F.isnull("old")).alias("rows_added"),
-            F.count_if(F.isnull("new")).alias("rows_deleted"),
-            F.count("new").alias("rows_after"),
-        )
-
-    return union_all(map(counts, STORED))
+        if before.contents[name] == after.contents[name]:
+            figures = _count_matches(old.withColumn("new", F.lit(1)))
+        else:
+            figures = _count_bits(old, new)
+            if figures.isEmpty():
+                figures = _count_matches(old.join(new, "id", "full"))
+        return figures.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(run_together(before.spark, counts, STORED).values())
+
+
+def _count_matches(matched: DataFrame) -> DataFrame:
+    return matched.agg(
+        F.count("old").alias("rows_before"),
+        F.count_if(F.isnull("old")).alias("rows_added"),
+        F.count_if(F.isnull("new")).alias("rows_deleted"),
+        F.count("new").alias("rows_after"),
+    )
+
+
+def _count_bits(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The same figures from words of 64 ids, so that no id is sorted. There is no row if an id is null or repeated."""
+    sides = (F.expr(f"nvl(bit_or(shiftleft(bigint({side}), int(id & 63))), 0) AS {side}") for side in ("old", "new"))
+    words = union_all([old, new]).groupBy(F.shiftright("id", 6)).agg(*sides, F.count("*").alias("n_rows"))
+    masks = {"rows_before": "old", "rows_added": "new & ~old", "rows_deleted": "old & ~new", "rows_after": "new"}
+    sums = (f"nvl(sum(bit_count({mask})), 0) AS {figure}" for figure, mask in masks.items())
+    totals = words.selectExpr(*sums, "nvl(sum(n_rows), 0) AS n_rows")
+    return materialize(totals.where("rows_before + rows_after = n_rows").drop("n_rows"))

@@ -7,7 +7,9 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.sizes import broadcast_if_small
+from courselake.operators.joins import MAX_BROADCAST_KEYS, KeyFilter
+from courselake.operators.sizes import fits_broadcast
+from courselake.operators.task_sizes import tasks_sized_for
 from courselake.schema import Table
 from courselake.sources.warehouse import Clustered, Stored, Warehouse
 
@@ -33,9 +35,21 @@ def with_rows_replaced(warehouse: Warehouse, table: Table, ids: DataFrame, new_r
     Only the files that hold one of the ids are rewritten. The new files are ranges of ids, so that later changes,
     which mostly concern recent rows, touch few of them.
     """
-    spark, rows, ids = warehouse.spark, warehouse.read(table.name, table.ddl), broadcast_if_small(ids.select("id"))
+    with tasks_sized_for([warehouse.read(table.name)]):
+        return _replace_rows(warehouse, table, ids.select("id"), new_rows)
+
+
+def _replace_rows(warehouse: Warehouse, table: Table, ids: DataFrame, new_rows: DataFrame | None) -> Stored:
+    spark, rows, screen = warehouse.spark, warehouse.read(table.name, table.ddl), KeyFilter(ids, ["id"])
+    are_few = screen.n_keys <= MAX_BROADCAST_KEYS and fits_broadcast(ids)
+    ids = ids.hint("broadcast" if are_few else "merge")
+
+    def split(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (frame, frame.limit(0)) if are_few else screen.split(frame)
+
     files = sorted(map(_path_of, rows.inputFiles()))
-    hits = rows.select("id", "_metadata.file_path").join(ids, "id", "left_semi").select("file_path").distinct()
+    likely, _ = split(rows.select("id", "_metadata.file_path"))
+    hits = likely.join(ids, "id", "left_semi").select("file_path").distinct()
     touched = {_path_of(row.file_path) for row in hits.take(len(files))}
     if not touched and (new_rows is None or new_rows.isEmpty()):
         return warehouse.tables[table.name]
@@ -44,7 +58,8 @@ def with_rows_replaced(warehouse: Warehouse, table: Table, ids: DataFrame, new_r
         touched = set(files)
     else:
         rows = Stored(table.ddl, tuple(sorted(touched))).read(spark)
-    rest = rows.join(ids, "id", "left_anti").select(table.columns)
+    likely, others = split(rows)
+    rest = likely.join(ids, "id", "left_anti").unionByName(others).select(table.columns)
     rewritten = rest if new_rows is None else rest.unionByName(new_rows.select(table.columns))
     staged = warehouse.stage(table.name, Clustered(rewritten, "id"))
     return Stored(table.ddl, (*(file for file in files if file not in touched), *staged.paths))

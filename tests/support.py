@@ -133,8 +133,12 @@ def records_moved(spark: SparkSession) -> Iterator[Counter]:
     first = context.dagScheduler().nextJobId()
     yield moved
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    jobs = [tracker.getJobInfo(job) for job in range(first, context.dagScheduler().nextJobId())]
+    # In a long session Spark soon forgets the skipped stages, which moved nothing. None that ran may be missing.
+    known = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert all(len(known.intersection(job.stageIds)) >= store.job(job.jobId).numCompletedStages() for job in jobs)
+    for stage in map(store.lastStageAttempt, known):
         moved.update(read=stage.inputRecords(), written=stage.outputRecords() + stage.shuffleWriteRecords())
 
 
