@@ -14,9 +14,9 @@ from courselake.loading.inserts import absent_rows
 from courselake.loading.reset import emptied, empty_tables
 from courselake.operators.frames import row_counts
 from courselake.operators.numbering import highest_id
+from courselake.operators.task_sizes import small_tasks
 from courselake.quality.audits import audit_stored_tables
 from courselake.schema import CATEGORIAS, STORED
-from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables
 from courselake.sources.warehouse import Stored, Warehouse, open_warehouse
 from courselake.synthetic.generator import LESSONS_PER_MODULE, LESSONS_STARTED, MODULES_PER_COURSE, Generator
@@ -40,6 +40,12 @@ class Sizes:
     modules: tuple[int, int] = MODULES_PER_COURSE
     lessons: tuple[int, int] = LESSONS_PER_MODULE
 
+    @property
+    def most_rows(self) -> int:
+        """The most rows that any one of the tables can get."""
+        lessons = self.courses * max(self.modules) * max(self.lessons)
+        return max(self.instructors, self.students, self.courses, lessons, self.enrollments * max(LESSONS_STARTED))
+
 
 def populate(warehouse: Warehouse, generator: Generator, sizes: Sizes, reset: bool) -> DataFrame:
     """Add a synthetic data set to the warehouse, or with ``reset``, replace its tables by one whose ids start at 1.
@@ -49,10 +55,11 @@ def populate(warehouse: Warehouse, generator: Generator, sizes: Sizes, reset: bo
     """
     spark = warehouse.spark
     kept = empty_tables() | ({} if reset else {name: warehouse.tables[name] for name in STORED if name in warehouse})
-    new = _stage_tables(warehouse, generator, sizes, Tables(spark, kept))
+    with small_tasks(spark, sizes.most_rows):
+        new = _stage_tables(warehouse, generator, sizes, Tables(spark, kept))
     result = {name: Stored(table.ddl, kept[name].paths + new[name].paths) for name, table in STORED.items()}
 
-    violations = materialize(audit_stored_tables(spark, Tables(spark, result), as_of=generator.as_of))
+    violations = audit_stored_tables(spark, Tables(spark, result), as_of=generator.as_of)
     if not violations.isEmpty():
         warehouse.discard_staged()
         raise RulesBroken(violations)

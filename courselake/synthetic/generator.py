@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from courselake import defaults
 from courselake.functions.dates import utc_midnight
 from courselake.functions.draws import Dice
-from courselake.functions.exact import discounted, from_hundredths
-from courselake.operators.frames import empty_frame, keyed
+from courselake.functions.exact import discounted, from_hundredths, quotient
+from courselake.operators.frames import computed_once, empty_frame, keyed
 from courselake.operators.joins import HotKeys, lookup
 from courselake.operators.numbering import highest_id, number_by_hash
 from courselake.plans.curriculum import course_lengths, course_lessons, teaching_order, with_position
@@ -55,6 +55,7 @@ RATING = (1, 5)
 DAYS_TO_REVIEW = (0, 60)
 
 ROWS_PER_TASK = 2_000_000
+LESSONS_PER_PAGE = 32
 
 
 @dataclass(frozen=True)
@@ -168,8 +169,9 @@ class Generator:
     def progress(self, matriculas: DataFrame, modulos: DataFrame, aulas: DataFrame) -> DataFrame:
         """Progress on a few lessons of each enrollment's course, or on all of them if the course has under three.
 
-        The lessons are drawn as positions, so an enrollment is never joined with its whole course. Instead of an id,
-        each row has ``pick``, its number from 0 within the enrollment.
+        The lessons are drawn as positions, and an enrollment is joined with just those pages of its course that hold
+        one. The progress rows arise after that join and are never shuffled. Instead of an id, each row has ``pick``,
+        its number from 0 within the enrollment.
         """
         lessons = materialize(course_lessons(modulos, aulas))
         numbered = with_position(lessons, teaching_order(lessons))
@@ -178,15 +180,22 @@ class Generator:
 
         dice, size = Dice(self.seed, "progresso_aulas", "matricula_id"), F.col("n_lessons")
         count = dice.between("lessons", *(F.least(size, F.lit(limit)) for limit in LESSONS_STARTED))
-        picks = lookup(enrollments, course_lengths(lessons), "curso_id", hot=hot).select(
-            *enrollments.columns, F.posexplode(distinct_positions(dice, count, size)).alias("pick", "position")
+        sized = lookup(enrollments, course_lengths(lessons), "curso_id", hot=hot)
+        drawn = computed_once(sized, "positions", distinct_positions(dice, count, size))
+        wanted = drawn.withColumn("page", F.explode(F.array_distinct(F.transform("positions", _page_of))))
+        listed = F.collect_list(F.struct("position", "aula_id", "duracao_minutos")).alias("lessons")
+        pages = numbered.groupBy("curso_id", _page_of(F.col("position")).alias("page")).agg(listed)
+        picks = (
+            lookup(wanted, pages, ["curso_id", "page"], hot=hot)
+            .select(*enrollments.columns, "positions", F.inline("lessons"))
+            .withColumn("pick", F.expr("int(array_position(positions, position)) - 1"))
+            .where("pick >= 0")
         )
 
         dice, length = dice.split("aula_id"), F.col("duracao_minutos")
         finished_on = F.date_add("data_matricula", dice.between("days", *DAYS_TO_COMPLETE_LESSON))
         return (
-            lookup(picks, numbered, ["curso_id", "position"], hot=hot)
-            .withColumn("tempo_assistido_minutos", dice.between("watched", 0, length))
+            picks.withColumn("tempo_assistido_minutos", dice.between("watched", 0, length))
             .withColumn("concluida", (F.col("tempo_assistido_minutos") == length) & (F.col("status") != CANCELLED))
             .withColumn("data_conclusao", F.when(F.col("concluida"), utc_midnight(finished_on)))
             .select("matricula_id", "aula_id", "concluida", "data_conclusao", "tempo_assistido_minutos", "pick")
@@ -229,3 +238,7 @@ class Generator:
         children = parents.withColumn("ordem", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
         position = F.col("ordem")
         return children.withColumns({"id": F.col("slot") * most + position + after, "ordem": position.cast("smallint")})
+
+
+def _page_of(position: Column) -> Column:
+    return quotient(position, LESSONS_PER_PAGE)
