@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courselake.concurrency import run_together
 from courselake.operators.frames import row_counts, union_all
+from courselake.operators.task_sizes import tasks_sized_for
 from courselake.schema import STORED, Table
 from courselake.sources.csv_files import read_export, write_export
 from courselake.sources.scratch import materialize, new_folder
@@ -50,13 +51,14 @@ def dump_and_restore_tables(spark: SparkSession, source: Source, *, target: str
     Raises ``RestoreDiffers`` unless every value came back exactly. ``n_chars`` counts the code points of text columns.
     """
     given, target = open_tables(spark, source), target or new_folder(spark, "dump")
-    dump_tables(spark, given, target=f"{target}/dump")
-    restore_tables(spark, f"{target}/dump", target=f"{target}/restored")
-    restored = open_tables(spark, f"{target}/restored")
-    differences = materialize(union_all(_differences(given, restored, name) for name in STORED))
-    if not differences.isEmpty():
-        raise RestoreDiffers(differences)
-    return _profile(restored)
+    with tasks_sized_for(given[name] for name in STORED):
+        dump_tables(spark, given, target=f"{target}/dump")
+        restore_tables(spark, f"{target}/dump", target=f"{target}/restored")
+        restored = open_tables(spark, f"{target}/restored")
+        differences = materialize(union_all(_differences(given, restored, name) for name in STORED))
+        if not differences.isEmpty():
+            raise RestoreDiffers(differences)
+        return materialize(_profile(restored))
 
 
 def _differences(given: Tables, restored: Tables, name: str) -> DataFrame:
