@@ -13,11 +13,12 @@ from courselake.concurrency import run_together
 from courselake.operators.frames import keyed, union_all
 from courselake.operators.joins import lookup
 from courselake.operators.sizes import broadcast_if_small
+from courselake.operators.task_sizes import tasks_sized_for
 from courselake.quality.audits import audit_stored_tables
 from courselake.schema import STORED, Table, generations
 from courselake.sources.scratch import materialize
 from courselake.sources.tables import Source, Tables, open_tables
-from courselake.sources.warehouse import open_warehouse
+from courselake.sources.warehouse import Content, open_warehouse
 
 SET_ASIDE, PARENT_SET_ASIDE = "rows_set_aside", "parent_set_aside"
 
@@ -31,11 +32,18 @@ def repair_export(
     ``rows_set_aside``. No value is ever guessed or corrected, and a table that loses no row is not rewritten.
     """
     t = open_tables(spark, source)
-    violations = materialize(audit_stored_tables(spark, t, as_of=as_of))
+    warehouse = open_warehouse(spark, target, "repair_export")
+    with tasks_sized_for(t[name] for name in STORED):
+        warehouse.commit(replace=_repaired(t, audit_stored_tables(spark, t, as_of=as_of)))
+    return warehouse.read(SET_ASIDE)
+
+
+def _repaired(t: Tables, violations: DataFrame) -> dict[str, Content]:
+    """What remains of the nine tables, and the list of the rows set aside."""
     removed: dict[str, DataFrame] = {}
     for tables in generations():
         names = [table.name for table in tables]
-        removed |= run_together(spark, lambda name: _rows_to_remove(t, STORED[name], violations, removed), names)
+        removed |= run_together(t.spark, lambda name: _rows_to_remove(t, STORED[name], violations, removed), names)
 
     findings = union_all(
         rows.selectExpr(f"'{name}' AS table_name", "id AS row_id", "rule") for name, rows in removed.items()
@@ -43,9 +51,7 @@ def repair_export(
     tables = {name: t.contents[name] for name in STORED}
     for (name,) in findings.select("table_name").distinct().take(len(STORED)):
         tables[name] = t[name].join(broadcast_if_small(removed[name]), "id", "left_anti").where("id IS NOT NULL")
-    warehouse = open_warehouse(spark, target, "repair_export")
-    warehouse.commit(replace={**tables, SET_ASIDE: findings})
-    return warehouse.read(SET_ASIDE)
+    return {**tables, SET_ASIDE: findings}
 
 
 def _rows_to_remove(t: Tables, table: Table, violations: DataFrame, removed: Mapping[str, DataFrame]) -> DataFrame:
