@@ -75,23 +75,26 @@ def remove_repeated_chunks(
         chunk_lines, mean_lines=mean_lines, context_lines=context_lines, min_lines=min_lines, max_lines=max_lines
     )
     chunks = finish(_later_copies(named, partial(_chunks, chunker=chunker, min_lines=min_lines)))
-    windows = _later_copies(with_spans(named, chunks), partial(_windows, min_lines=min_lines))
+    windows = _later_copies(named, partial(_windows, min_lines=min_lines), settled=chunks)
 
     schema = f"doc_id long, n_lines long, n_removed long, n_chunks_removed long, spans {SPANS}, text binary"
     cleaned = map_rows(with_spans(texts, chunks.unionByName(windows)), partial(_cut, chunker=chunker), schema)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-def _later_copies(texts: DataFrame, pieces: Callable[..., Pieces]) -> DataFrame:
+def _later_copies(texts: DataFrame, pieces: Callable[..., Pieces], settled: DataFrame | None = None) -> DataFrame:
     """``doc_id, start, end`` of the pieces that equal an earlier one.
 
-    ``pieces`` is given the lines of a text, and any columns that follow it.
+    ``pieces`` is given the lines of a text. Pieces inside the ``settled`` spans, which are known to be later copies,
+    may be left out of the result.
 
     Only hashes are shuffled for the whole corpus. A second scan keeps the bytes of the pieces whose hash passes a
-    filter of the repeated ones, and those are compared.
+    filter of the repeated ones, and those are compared. Only the first scan also gives ``pieces`` the settled spans, so
+    that they make no hash a repeated one. The second reads the texts where they lie, without a join.
     """
     hashed, schema = partial(_hashed, pieces=pieces), "doc_id long, start int, end int, hash long, content binary"
-    hashes = map_rows(texts, partial(hashed, with_content=False), schema)
+    counted = texts if settled is None else with_spans(texts, settled)
+    hashes = map_rows(counted, partial(hashed, with_content=False), schema)
     repeated = finish(hashes.groupBy("hash").count().where("count > 1"))
     suspects, _ = BloomFilter.of_keys(repeated, "hash", repeated.count()).split(map_rows(texts, hashed, schema))
 
@@ -117,7 +120,7 @@ def _chunks(lines: list[bytes], chunker: Callable, min_lines: int) -> Pieces:
             yield start, end, b"\n".join(lines[start:end])
 
 
-def _windows(lines: list[bytes], copied_chunks: Spans, min_lines: int) -> Pieces:
+def _windows(lines: list[bytes], copied_chunks: Spans = (), *, min_lines: int) -> Pieces:
     """Each shortest block with ``min_lines`` lines that are not blank, and the blank lines on either side of it.
 
     A window inside one copied chunk is left out: it goes anyway, and cannot be a first occurrence.

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courselake.llm import passages, substring_dedup, suffix_dedup
+from courselake.llm import line_dedup, passages, substring_dedup, suffix_dedup
 from courselake.llm.automaton import SuffixAutomaton
 from courselake.llm.line_dedup import chunk_lines, remove_repeated_chunks
 from courselake.llm.multikey import sorted_ranks
@@ -16,7 +16,7 @@ from courselake.llm.substring_dedup import remove_repeated_spans
 from courselake.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, repetitive_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def assert_equal_rows(frame, expected):
@@ -141,6 +141,21 @@ def test_short_blocks_and_runs_of_one_line_go_wherever_the_boundaries_fall(spark
     assert result == list(brute_force.without_repeated_lines(rows, 2))
 
 
+def test_texts_are_not_joined_again_to_fetch_the_suspect_windows(spark, as_if_large, monkeypatch):
+    plans, finish = [], line_dedup.finish
+
+    def recorded(step):
+        if "content" in step.columns:
+            plans.append(plan_of(step))
+        return finish(step)
+
+    monkeypatch.setattr(line_dedup, "finish", recorded)
+    rows = repetitive_rows(seed=7)
+    cleaned = remove_repeated_chunks(documents(spark, rows)).drop("n_chunks_removed")
+    assert_equal_rows(cleaned, brute_force.without_repeated_lines(rows, 2))
+    assert plans and not any("Join [doc_id" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_blank_lines_go_only_as_part_of_a_repeated_block(spark, min_lines):
     random, choices = Random(9), [*"abcdefgh", "", "", "", " ", "\r"]
