@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from courselake.operators.frames import keyed
 from courselake.operators.joins import HotKeys, lookup
 from courselake.schema import CANCELLED, EARLIEST_BIRTH
-from courselake.sources.scratch import materialize
+from courselake.sources.files import Location
+from courselake.sources.scratch import materialize, new_folder
 from courselake.sources.tables import Source, Tables, open_tables
 
 N_FEATURE_SLOTS = 1024
@@ -45,6 +46,17 @@ def _examples(t: Tables) -> DataFrame:
     return keyed(rows, "matricula_id", "data_matricula", (F.col("status") == CANCELLED).alias("cancelled"), *features)
 
 
+def _without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """A saved and reloaded copy, which has the same coefficients and no training summary.
+
+    The summary holds the session, and a session that has observed metrics cannot be sent to the scoring tasks.
+    """
+    path = new_folder(spark, "model")
+    model.save(path)
+    Location(spark, path).remove_on_exit()
+    return PipelineModel.load(path)
+
+
 def predict_cancellation(spark: SparkSession, source: Source, *, split: date = date(2024, 1, 1)) -> DataFrame:
     """Learn from the enrollments before ``split``, and give each later one its probability of being cancelled.
 
@@ -61,6 +73,7 @@ def predict_cancellation(spark: SparkSession, source: Source, *, split: date = d
     else:
         hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=N_FEATURE_SLOTS)
         regression = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4, probabilityCol="odds")
-        scored = Pipeline(stages=[hasher, regression]).fit(training).transform(scored)
+        model = Pipeline(stages=[hasher, regression]).fit(training)
+        scored = _without_summary(spark, model).transform(scored)
         probability = vector_to_array(F.col("odds"))[1]
     return scored.select("matricula_id", "cancelled", probability.alias("probability"))

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from courselake.models.cancellation import predict_cancellation
@@ -61,6 +62,13 @@ def test_adjusted_ratings_equal_the_plain_iteration(spark, request, folder):
     assert_same_rows(adjusted_course_ratings(spark, folder), expected.itertuples())
 
 
+def test_cancellations_are_scored_in_a_session_that_has_observed_metrics(spark, school_folder):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scored = sorted(rows_of(predict_cancellation(spark, school_folder, split=date(2024, 3, 1))))
+    assert [(enrollment, cancelled) for enrollment, cancelled, _ in scored] == [(4, False), (5, False), (6, False)]
+    assert all(0 < probability < 1 for _, _, probability in scored)
+
+
 def test_cancellations_are_ranked_and_calibrated(spark, sample):
     scored = predict_cancellation(spark, sample).toPandas()
     n_cancelled, n_kept = scored.cancelled.sum(), (~scored.cancelled).sum()
